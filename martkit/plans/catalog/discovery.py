@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.scalars import words
 from martkit.operators.relational import with_costly_column
 from martkit.operators.similarity import near_copies
 
@@ -16,25 +15,21 @@ def search(entities: DataFrame, terms: Sequence[str]) -> DataFrame:
 
     A term scores 3 in the table's name, 2 in a column's name and 1 in any description.
     """
-    if not terms:
-        raise ValueError("give at least one search term")
-    wanted = F.lit(sorted({term.lower() for term in terms}))
-
-    def terms_in(*texts: str) -> Column:
-        return F.array_intersect(wanted, words(F.concat_ws(" ", *texts)))
-
-    found = F.struct(
-        terms_in("table_name").alias("name"),
-        terms_in("column_list.column_name").alias("columns"),
-        terms_in("description", "column_list.description").alias("texts"),
-    )
-    score = "3 * size(found.name) + 2 * size(found.columns) + size(found.texts) AS score"
-    anywhere = F.concat("found.name", "found.columns", "found.texts")
-    return (
-        with_costly_column(entities.where("NOT deleted"), "found", found)
-        .where(F.size(F.array_except(wanted, anywhere)) == 0)
-        .selectExpr("fqn", score)
-    )
+    if not terms or not all(term.isalnum() for term in terms):
+        raise ValueError("give at least one search term, each of letters and digits only")
+    fields = {
+        3: F.col("table_name"),
+        2: F.concat_ws(" ", "column_list.column_name"),
+        1: F.concat_ws(" ", "description", "column_list.description"),
+    }
+    scores = [
+        sum(text.rlike(_whole_word(term)).cast("int") * weight for weight, text in fields.items())
+        for term in sorted({term.lower() for term in terms})
+    ]
+    matching = entities.where("NOT deleted")
+    for score in scores:
+        matching = matching.where(score > 0)
+    return matching.select("fqn", sum(scores).alias("score"))
 
 
 def similar_tables(
@@ -46,3 +41,10 @@ def similar_tables(
     items = with_costly_column(live, "elements", F.expr(names)).select("id", "elements")
     pairs = near_copies(items.where(f"size(elements) >= {min_columns}"), threshold)
     return pairs.toDF("fqn", "similar_fqn", "similarity")
+
+
+def _whole_word(term: str) -> str:
+    """A pattern for `term` in any case, with no letter or digit on either side."""
+    cases = ({c for c in (letter, letter.upper()) if c.lower() == letter} for letter in term)
+    any_case = "".join(f"[{''.join(sorted(letters))}]" for letters in cases)
+    return rf"(?:\A|[^\p{{L}}\p{{N}}]){any_case}(?![\p{{L}}\p{{N}}])"
