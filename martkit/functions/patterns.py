@@ -1,5 +1,10 @@
 """Regular expressions, in Java's dialect, for picking names and lists out of SQL text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A bare or double-quoted identifier, and any quoted text.
 NAME = r'(?:(?:"[^"]*+")++|[\p{L}_][\p{L}\p{N}_$]*+)'
 QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
@@ -13,3 +18,18 @@ def parenthesized(max_depth: int = 16) -> str:
 
 # One item of a comma-separated list. Commas in quotes or parentheses do not end it.
 LIST_ITEM = rf"""(?:[^,()"']++|{QUOTED}|{parenthesized()})++"""
+
+
+def unquoted(name: Column) -> Column:
+    """An identifier without its double quotes, if it has any."""
+    return F.coalesce(_inside_quotes(name), name)
+
+
+def resolved_name(name: Column) -> Column:
+    """Like `unquoted`, but a bare identifier is folded to lower case as the database would."""
+    return F.coalesce(_inside_quotes(name), F.translate(name, ascii_uppercase, ascii_lowercase))
+
+
+def _inside_quotes(name: Column) -> Column:
+    inside = F.substr(name, F.lit(2), F.length(name) - 2)
+    return F.when(name.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))

@@ -8,11 +8,6 @@ from martkit.plans.accounts import documents
 from martkit.sources.tables import read_source
 from martkit.sources.warehouse import Warehouse
 
-# What the address of an administrator starts with, and the marker that locks an account until
-# its owner has chosen a new password.
-ADMIN_PREFIX = "admin@"
-RESET_MARKER = "reset-required"
-
 
 def access_review(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's names, bot flag and way of signing in."""
@@ -29,8 +24,8 @@ def reset_administrators(spark: SparkSession, folder: str) -> DataFrame:
     """Reset the stored password of all administrators, and return the accounts that were hit."""
     warehouse = Warehouse.scratch(spark)
     warehouse.attach_source(documents.ACCOUNTS, folder, "catalog_users")
-    is_admin = F.col("email").startswith(ADMIN_PREFIX)
-    return documents.reset_passwords(warehouse, is_admin, F.lit(RESET_MARKER))
+    is_admin = F.col("email").startswith(documents.ADMIN_PREFIX)
+    return documents.reset_passwords(warehouse, is_admin, F.lit(documents.RESET_MARKER))
 
 
 def _accounts(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from martkit.plans.catalog.physical import (
 )
 from martkit.plans.lineage.declared import table_nodes
 from martkit.session import shuffle_partitions
-from martkit.sources.artifacts import CATALOGS
+from martkit.sources.artifacts import CATALOGS, read_documents
 from martkit.sources.warehouse import Warehouse
 
 GENERATED_DOCS = "artifacts.generated"
@@ -53,11 +53,10 @@ def generate_docs(
 
 def read_generated_docs(spark: SparkSession, folder: str, service: str = SERVICE) -> DataFrame:
     """The physical columns in the documents that `generate_docs` wrote to `folder`."""
-    lines = spark.read.schema("value string, project string").text(folder)
-    node = json.parse(F.expr("concat('{', substr(value, 3), '}')"), f"map<string, {CATALOG_NODE}>")
-    entries = lines.where("startswith(value, ' ')").select(
-        F.expr("coalesce(project, '') AS project_name"), F.map_entries(node).alias("entries")
-    )
+    lines = read_documents(spark, folder, by_line=True).where("startswith(document, ' ')")
+    entry = F.expr("concat('{', substr(document, 3), '}')")
+    parsed = json.parse(entry, f"map<string, {CATALOG_NODE}>")
+    entries = lines.select("project_name", F.map_entries(parsed).alias("entries"))
     return catalog_columns(entries, service)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.aggregates import row_count
+from martkit.functions.patterns import unquoted
 from martkit.scratch import broadcast_if_small, checkpoint
 
 # How a binary archive starts, how a block ends, and how a header names its table and columns.
@@ -21,7 +22,7 @@ BINARY_SIGNATURE = "PGDMP"
 END_MARK = "\\."
 TABLE_NAME = r'(?:"[^"]*+"|[^\s."(])++\.(?:"[^"]*+"|[^\s"(])++'
 HEADER = rf"(?s)\ACOPY ({TABLE_NAME}) \((.+)\) FROM stdin;\z"
-HEADER_COLUMN = r'(?:"[^"]*+"|[^,"])++'
+HEADER_COLUMN = r'(?! )(?:"[^"]*+"|[^,])++'
 
 PAGE_LINES = 16_384
 
@@ -142,8 +143,3 @@ class DumpText:
         inside = """dump_id = span_dump AND page = span_page
             AND coalesce(line_no > after, true) AND coalesce(line_no < before, true)"""
         return self._lines.join(spans, F.expr(inside), how)
-
-
-def unquoted(name: Column) -> Column:
-    """An identifier as a dump writes it, without padding and double quotes."""
-    return F.replace(F.regexp_replace(F.trim(name), r'\A"|"\z', ""), F.lit('""'), F.lit('"'))

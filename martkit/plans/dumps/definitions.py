@@ -7,10 +7,10 @@ text, which loses nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.patterns import LIST_ITEM, NAME, parenthesized
+from martkit.functions.patterns import LIST_ITEM, NAME, parenthesized, unquoted
 from martkit.operators.ordered import OrderedGroups
-from martkit.plans.dumps.blocks import TABLE_NAME, DumpText, unquoted
-from martkit.plans.dumps.fields import DumpTable
+from martkit.plans.dumps.blocks import TABLE_NAME, DumpText
+from martkit.plans.dumps.fields import DECLARED_TABLES, DumpTable
 from martkit.scratch import checkpoint
 
 # Each table becomes a job of its own, so more than this many call for another approach.
@@ -31,7 +31,8 @@ _COLUMN_OPTIONS = "not|null|default|primary|unique|references|check|constraint|c
 _TYPE_END = rf"(\s+({_COLUMN_OPTIONS})\b|\s*\z)"
 _DECIMAL = rf"(?i)\A(?:numeric|decimal)\((\d\d?)(?:, ?(\d\d?))?\){_TYPE_END}"
 _CREATE_TABLE = rf"(?is)\A\s*CREATE (?:UNLOGGED )?TABLE (?:IF NOT EXISTS )?({TABLE_NAME})\s*"
-_COLUMN = rf"(?is)\A\s*(?!(?:constraint|primary|unique|foreign|check|exclude|like)\b)({NAME})\s+(.*)"
+_CONSTRAINTS = "constraint|primary|unique|foreign|check|exclude|like"
+_COLUMN = rf"(?is)\A\s*(?!(?:{_CONSTRAINTS})\b)({NAME})\s+(.*)"
 
 
 def tables_defined_in(dumps: DumpText) -> list[DumpTable]:
@@ -47,7 +48,7 @@ def tables_defined_in(dumps: DumpText) -> list[DumpTable]:
         defined_columns(dumps)
         .unionByName(listed, allowMissingColumns=True)
         .groupBy("table_name", "column_name")
-        .agg(F.expr("min(position) AS position"), F.expr(agreed))
+        .agg(F.expr("avg(position) AS position"), F.expr(agreed))
         .groupBy("table_name")
         .agg(F.expr("sort_array(collect_list(struct(position, column_name, data_type)))"))
         .take(MAX_TABLES + 1)
@@ -55,7 +56,7 @@ def tables_defined_in(dumps: DumpText) -> list[DumpTable]:
     if len(tables) > MAX_TABLES:
         raise ValueError(f"the dumps hold more than {MAX_TABLES} tables; restore fewer at a time")
     return [
-        DumpTable(name, {column.column_name: column.data_type for column in columns})
+        _with_known_renames(name, {column.column_name: column.data_type for column in columns})
         for name, columns in sorted(tables)
     ]
 
@@ -78,6 +79,14 @@ def defined_columns(dumps: DumpText) -> DataFrame:
     )
 
 
+def _with_known_renames(name: str, types: dict[str, str]) -> DumpTable:
+    """Load a column that is known to have been renamed under its present name alone."""
+    former_names = next((table.former_names for table in DECLARED_TABLES if table.name == name), {})
+    present = {former: column for column, former in former_names.items()}
+    renamed = {present.get(column, column): data_type for column, data_type in types.items()}
+    return DumpTable(name, renamed, former_names)
+
+
 def _create_statements(dumps: DumpText) -> DataFrame:
     """Each `CREATE TABLE` line, joined with those up to the next one that ends in a semicolon."""
     text = F.col("line_text")

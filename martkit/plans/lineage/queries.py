@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators.paths import transitive_closure
+from martkit.plans.catalog import artifacts
 from martkit.plans.catalog.queries import named_relations
 from martkit.plans.lineage import analysis
+from martkit.plans.lineage.columns import trace_columns
 from martkit.plans.lineage.declared import lineage_edges
 from martkit.plans.runs.events import read_valid_events
 from martkit.plans.runs.history import runs_with_datasets
@@ -61,6 +63,12 @@ def drift(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.drift(_nodes(spark, folder), _runs(spark, folder))
 
 
+def column_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The source columns behind each column of the artifacts' models."""
+    manifests, catalogs = artifacts.read_parsed_artifacts(spark, folder)
+    return trace_columns(artifacts.manifest_nodes(manifests), artifacts.catalog_columns(catalogs))
+
+
 def _nodes(spark: SparkSession, folder: str) -> DataFrame:
     return read_source(spark, folder, "model_nodes")
 

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.operators.checks import Check
+from martkit.operators.relational import literal_rows, with_costly_column
 from martkit.sources.files import FilePath
 
 MANIFESTS = "manifests"
 CATALOGS = "catalogs"
 
 # A document is `<project>.json`, optionally after `project=`, or the one file in a folder
-# `project=<project>`, which is how Spark writes it.
-_PROJECT_OF_FOLDER = r"/project=([^/]*)/[^/]+$"
+# `project=<project>`, which is how Spark writes it, with its own stand-in for an empty name.
+_PROJECT_OF_FOLDER = r"/project=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/[^/]+$"
 _PROJECT_OF_FILE = r"/(?:project=)?([^/]*)\.json$"
 
 
@@ -58,21 +59,21 @@ def document_name(project: str) -> str:
     return f"project={name}" if name[0] in "._" else name
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """`project_name` and the text of its `document`, for each non-empty file in a folder.
+def read_documents(spark: SparkSession, folder: str, by_line: bool = False) -> DataFrame:
+    """`project_name` and `document` for each non-empty file in a folder, or for each of its lines.
 
     A folder that does not exist has no documents.
     """
     if not FilePath(spark, folder).exists():
-        return spark.range(0).selectExpr("'' AS project_name", "'' AS document")
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        return literal_rows(spark, [], "project_name string, document string")
+    files = spark.read.text(folder, wholetext=not by_line, recursiveFileLookup=True)
     path = _percent_decoded(F.col("_metadata.file_path"))
     names = [
         F.when(path.rlike(pattern), F.regexp_extract(path, pattern, 1))
         for pattern in (_PROJECT_OF_FOLDER, _PROJECT_OF_FILE)
     ]
-    project = _percent_decoded(F.coalesce(*names))
-    return files.select(project.alias("project_name"), F.col("value").alias("document")).dropna()
+    named = with_costly_column(files, "project_name", _percent_decoded(F.coalesce(*names)))
+    return named.where("project_name IS NOT NULL").selectExpr("project_name", "value AS document")
 
 
 def write_project_artifacts(
