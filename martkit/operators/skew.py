@@ -71,5 +71,5 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str, how: str = "i
     reuses the aggregate's partitioning instead. A null-safe comparison hashes differently, so
     both sides get their own. It takes no scan in advance, which suits joins inside a loop.
     """
-    keyed = aggregate.withColumnRenamed(on, "_key")
+    keyed = aggregate.withColumnRenamed(on, "_key").where("_key IS NOT NULL")
     return rows.join(keyed, F.expr(f"`{on}` <=> _key"), how).drop("_key")

@@ -46,7 +46,7 @@ def refresh(
             rebuild_mart(warehouse, refreshed_at)
     finally:
         relations = _published_relations(warehouse)
-        report = _check(warehouse, relations)
+        report = _check(warehouse, relations, mart_is_due="marts" in layers)
     _document(warehouse, relations, database)
     return report
 
@@ -86,10 +86,13 @@ def _published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     return relations
 
 
-def _check(warehouse: Warehouse, relations: dict[str, DataFrame]) -> DataFrame:
-    report = warehouse.replace(CHECK_RESULTS, run_checks(warehouse.spark, relations, CHECKS))
-    for row in report.take(len(CHECKS)):
-        log.info("%s.%s %s: %s failures", *row[:3], row.failures)
+def _check(warehouse: Warehouse, relations: dict[str, DataFrame], mart_is_due: bool) -> DataFrame:
+    """Store and log the checks. A mart that is neither due nor built yet is not missed."""
+    skips_mart = not mart_is_due and MART.name not in relations
+    checks = [check for check in CHECKS if not (skips_mart and check.relation == MART.name)]
+    report = warehouse.replace(CHECK_RESULTS, run_checks(warehouse.spark, relations, checks))
+    for relation, column, kind, failures, *_ in report.take(len(checks)):
+        log.info("%s on %s.%s: %s failures", kind, relation, column, failures)
     return report
 
 

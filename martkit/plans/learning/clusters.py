@@ -44,7 +44,7 @@ def route_features(flights: DataFrame, min_values: int = 10) -> DataFrame:
 def cluster_routes(flights: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
     """Give each route a `cluster_id` below `k` by k-means, taking the best of several starts."""
     routes = route_features(flights)
-    if routes.isEmpty():
+    if len(routes.take(2)) < 2:
         return routes.selectExpr("route_no", "flight_count", "0 AS cluster_id")
     models = [
         KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(routes)

@@ -122,7 +122,7 @@ def _update_watched_runs(warehouse: Warehouse, changed: DataFrame, allowed: time
     is_stored = warehouse.location(WATCHED_RUNS) is not None
     if is_stored and measured["now"] is None:
         return
-    runs = changed.drop("latest_micros")
+    runs = changed.where("run_id IS NOT NULL").drop("latest_micros")
     if is_stored:
         runs = upsert(warehouse.read(WATCHED_RUNS).drop("overdue"), runs, RUN)
     deadline = F.unix_micros("started_at") + allowed // timedelta(microseconds=1)

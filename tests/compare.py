@@ -12,6 +12,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from martkit.sources.tables import SCHEMAS, source_path
 
+# Makes small data behave like large: nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def local_path(location: str) -> Path:
+    """A location in a test's warehouse, as a path."""
+    return Path(location.removeprefix("file:"))
+
 
 def run_sql(sql: str, folder: str) -> pyarrow.Table:
     """Run `sql` with the folder's source tables as views."""

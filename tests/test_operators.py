@@ -14,13 +14,7 @@ from martkit.operators.medians import coarse_median, fine_median
 from martkit.operators.ordered import OrderedGroups, number_rows
 from martkit.operators.skew import HotKeys, join_aggregate, lookup_join
 from martkit.session import overridden
-from tests.compare import assert_same_rows, in_any_order, rows_of
-
-# Makes small data behave like large: nothing is broadcast and no partitions are merged.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.compare import AS_IF_LARGE, assert_same_rows, in_any_order, rows_of
 
 
 @pytest.fixture
@@ -55,6 +49,10 @@ class TestHotKeys:
         lookup = spark.range(first_key, 300).selectExpr("id AS k", "id * 2 AS v")
         assert_same_rows(lookup_join(rows, lookup, ["k"], how), rows.join(lookup, "k", how))
 
+    def test_a_null_key_matches_no_aggregate(self, frame):
+        rows = frame([(1,), (None,)], "k int")
+        assert rows_of(join_aggregate(rows, rows.groupBy("k").count(), "k")) == [(1, 1)]
+
     def test_salting_spreads_even_identical_rows(self, spark, skewed):
         joined = lookup_join(skewed.select("k"), spark.range(501).toDF("k"), ["k"], "inner")
         assert largest_share(joined.withColumn("task", F.spark_partition_id()), ["task"]) < 0.35
