@@ -21,17 +21,13 @@ def parse(text: Column, schema: str = "variant") -> Column:
     """`text` as the type `schema`, or null unless it is one complete JSON value of that kind.
 
     Keys match exactly. A nested value that is absent or does not fit its type is null on its own.
+    Any value fits `string`, as its text; only a JSON string fits `binary`.
     """
     # Spark ignores whatever follows the first value. Inside an envelope, that is a syntax error.
     enveloped = F.concat(F.lit('[[[{"body":'), text, F.lit("}]]]"))
     return F.try_variant_get(F.try_parse_json(enveloped), "$[0][0][0].body", schema)
 
 
-def string_only(value: Column) -> Column:
-    """The content of a variant that is a JSON string, and null for any other."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def parse_exact(text: Column) -> Column:
     """Like `parse`, for `json_text`, `json_set` and `render`, which keep numbers as written."""
     tagged = f'$1"{_NUMBER_TAG}<$2>{_NUMBER_TAG}"'

@@ -79,7 +79,7 @@ def to_fixed(number: str, precision: int = 8, scale: int = 1) -> str:
     """`number` as a decimal, halves away from zero. A value that does not fit fails the job."""
     target = f"DECIMAL({precision}, {scale})"
     overflow = f"raise_error('value out of range for {target}')"
-    return when_present(number, f"coalesce(try_cast({number} AS {target}), {overflow})")
+    return f"coalesce(try_cast({number} AS {target}), {when_present(number, overflow)})"
 
 
 def _wall_clock_seconds(instant: str, zone: str) -> str:

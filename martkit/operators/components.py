@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martkit.operators.paths import smallest_labels
 from martkit.operators.relational import union_all
 from martkit.operators.skew import join_aggregate, lookup_join
-from martkit.scratch import LoopState, checkpoint
+from martkit.scratch import checkpoint, save_pass
 
 # Dead ends are trimmed again as long as a pass leaves less than this share of the edges.
 WORTHWHILE_TRIM = 0.9
@@ -15,17 +15,16 @@ WORTHWHILE_TRIM = 0.9
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its `component`, named after the smallest member, and that one's `size`.
 
-    Direction is ignored. In each pass every node merges into the neighbour, or itself, with the
-    smallest hash. The graph shrinks by a constant factor whatever its shape, so a long chain
-    takes a logarithmic number of passes and a hub takes two (randomised contraction; Bögeholz,
-    Brand and Todor, 2020).
+    Direction is ignored. In each pass every node picks its first neighbour by a fresh hash, and
+    merges into the earlier of that and that one's pick. The graph shrinks by a constant factor,
+    so a long chain takes a logarithmic number of passes, and a hub's leaves take one. This is a
+    variant of randomised contraction (Bögeholz, Brand and Todor, 2020).
     """
-    state = LoopState()
     merges = []
-    links, found = state.save(edges.select("upstream", "downstream"), links="count(*)")
+    links, found = save_pass(edges.select("upstream", "downstream"), links="count(*)")
     while found["links"]:
-        leaders, _ = state.save(_leaders(links, seed=len(merges)))
-        links, found = state.save(_contracted(links, leaders), links="count(*)")
+        leaders, _ = save_pass(_leaders(links, seed=len(merges)))
+        links, found = save_pass(_contracted(links, leaders), links="count(*)")
         merges.append(leaders)
     # From the last merge back to the first, so that each join is only as large as its pass was.
     members = None
@@ -41,10 +40,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     the first that it reaches. Where the two are the same, it is in that node's component. An edge
     whose ends disagree on either lies on no cycle and is dropped, and the rest is searched again.
     """
-    state = LoopState()
     settled = [edges.limit(0).selectExpr("upstream AS node", "upstream AS label")]
-    while (edges := _without_dead_ends(edges, state)) is not None:
-        marks, _ = state.save(_first_relatives(edges))
+    while (edges := _without_dead_ends(edges)) is not None:
+        marks, _ = save_pass(_first_relatives(edges))
         done = "relatives.ancestor = relatives.descendant"
         settled.append(marks.where(done).selectExpr("node", "relatives.ancestor AS label"))
         open_marks = marks.where(f"NOT ({done})")
@@ -56,8 +54,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     ends = links.selectExpr("stack(2, upstream, downstream, downstream, upstream) AS (node, other)")
-    own, other = (f"struct(xxhash64({seed}, {end}) AS h, {end} AS n)" for end in ends.columns)
-    return ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})).n AS label"))
+    first = F.expr(f"min(struct(xxhash64({seed}, other) AS hash, other AS name)) AS pick")
+    picks = ends.groupBy("node").agg(first)
+    next_picks = picks.selectExpr("node AS picked", "pick AS next_pick")
+    both = join_aggregate(picks.selectExpr("*", "pick.name AS picked"), next_picks, "picked")
+    return both.selectExpr("node", "least(pick, next_pick).name AS label")
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -75,9 +76,9 @@ def _relabelled(members: DataFrame, later: DataFrame) -> DataFrame:
     return members.join(moves, "label", "left").selectExpr("node", "nvl(final, label) AS label")
 
 
-def _without_dead_ends(edges: DataFrame, state: LoopState) -> DataFrame | None:
+def _without_dead_ends(edges: DataFrame) -> DataFrame | None:
     """Drop most edges that no edge precedes or none follows. None if no edge is left."""
-    edges, found = state.save(edges.select("upstream", "downstream"), edges="count(*)")
+    edges, found = save_pass(edges.select("upstream", "downstream"), edges="count(*)")
     before = float("inf")
     while 0 < found["edges"] < WORTHWHILE_TRIM * before:
         before = found["edges"]
@@ -89,7 +90,7 @@ def _without_dead_ends(edges: DataFrame, state: LoopState) -> DataFrame | None:
         )
         for end in ("upstream", "downstream"):
             edges = join_aggregate(edges, inner.selectExpr(f"node AS {end}"), end, "left_semi")
-        edges, found = state.save(edges, edges="count(*)")
+        edges, found = save_pass(edges, edges="count(*)")
     return edges if found["edges"] else None
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.skew import join_aggregate
-from martkit.scratch import LoopState, scratch_table
+from martkit.scratch import save_pass, scratch_table
 
 
 def pagerank(
@@ -18,8 +18,7 @@ def pagerank(
     The floor is whatever that leaves of the total, so an iteration is one join and one sum, and
     nodes without links take no part in it.
     """
-    state = LoopState()
-    nodes, found = state.save(nodes.select("node"), nodes="count(*)")
+    nodes, found = save_pass(nodes.select("node"), nodes="count(*)")
     node_count = max(found["nodes"], 1)
     shares = links.groupBy("giver").agg(F.expr(f"{damping!r}D / count(*) AS share"))
     links = scratch_table(join_aggregate(links, shares, "giver"))
@@ -27,7 +26,7 @@ def pagerank(
     floor = 1 / node_count
     receipts = nodes.limit(0).withColumn("received", F.lit(0.0))
     for _ in range(iterations):
-        receipts, found = state.save(
+        receipts, found = save_pass(
             links.join(receipts.withColumnRenamed("node", "giver"), "giver", "left")
             .groupBy(F.expr("taker AS node"))
             .agg(F.expr(f"sum(share * {_score(floor)}) AS received")),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.skew import join_aggregate
-from martkit.scratch import LoopState
+from martkit.scratch import save_pass
 
 # A search that is still going after this many passes also leaps along paths of doubling length.
 PASSES_BEFORE_LEAPING = 8
@@ -23,15 +23,14 @@ def transitive_closure(edges: DataFrame, max_depth: int | None = None) -> DataFr
     A shortest path of up to 2n edges is one of exactly n followed by one of up to n, so every
     pass doubles the depth covered.
     """
-    state = LoopState()
-    paths, found = state.save(edges.withColumn("depth", F.lit(1)), longest="count(*)")
+    paths, found = save_pass(edges.withColumn("depth", F.lit(1)), longest="count(*)")
     covered = 1
     while found["longest"] and (max_depth is None or covered < max_depth):
         heads = paths.where(f"depth = {covered}").selectExpr("upstream", "downstream AS via")
         tails = paths.selectExpr("upstream AS via", "downstream", f"depth + {covered} AS depth")
         longer = heads.join(tails, "via").drop("via").where("upstream != downstream")
         covered *= 2
-        paths, found = state.save(
+        paths, found = save_pass(
             paths.unionByName(longer)
             .groupBy("upstream", "downstream")
             .agg(F.expr("min(depth) AS depth")),
@@ -65,16 +64,15 @@ def heaviest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     terms that wait for it. That settles a level of the graph and halves every chain, while the
     number of terms never grows. Terms that stop disappearing wait for a cycle.
     """
-    state = LoopState()
     incoming = edges.selectExpr("downstream AS node", "upstream AS via").join(nodes, "node")
     terms = incoming.unionByName(nodes, allowMissingColumns=True)
-    terms, found = state.save(
+    terms, found = save_pass(
         terms.selectExpr("node", "via", "double(weight) AS weight"), waiting="count(via)"
     )
     earlier = None
     while found["waiting"] and found != earlier:
         earlier = found
-        terms, found = state.save(_substituted(terms), waiting="count(via)")
+        terms, found = save_pass(_substituted(terms), waiting="count(via)")
     return terms.groupBy("node").agg(F.expr("if(count(via) = 0, max(weight), NULL) AS total"))
 
 
@@ -110,7 +108,6 @@ def _as_seeds(origins: DataFrame) -> DataFrame:
 
 def _spread(seeds: DataFrame, edges: DataFrame, keys: list[str], edge_length: int) -> DataFrame:
     """Pass `origin` labels along saved edges until none improves, keeping the best per `keys`."""
-    state, leap_state = LoopState(), LoopState()
     steps = edges.withColumn("length", F.lit(edge_length))
     # Leaps follow one edge into each node, so there are never more of them than nodes.
     leaps = steps.groupBy("downstream", "length").agg(F.expr("min(upstream) AS upstream"))
@@ -120,7 +117,7 @@ def _spread(seeds: DataFrame, edges: DataFrame, keys: list[str], edge_length: in
     for passes in count():
         senders, routes = labels.where("improved"), steps
         if passes >= PASSES_BEFORE_LEAPING and can_leap:
-            leaps, found = leap_state.save(_doubled(leaps), leaps="count(*)")
+            leaps, found = save_pass(_doubled(leaps), leaps="count(*)")
             can_leap = found["leaps"] > 0
             senders, routes = labels, steps.unionByName(leaps)
         offers = senders.join(routes, F.expr("node = upstream")).selectExpr(
@@ -133,7 +130,7 @@ def _spread(seeds: DataFrame, edges: DataFrame, keys: list[str], edge_length: in
             .groupBy(*keys)
             .agg(F.min(F.struct(*ranking)).alias("best"))
         )
-        labels, found = state.save(best.select(*keys, "best.*"), improved="count_if(improved)")
+        labels, found = save_pass(best.select(*keys, "best.*"), improved="count_if(improved)")
         if not found["improved"]:
             break
     return labels.select("node", "origin", "depth")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from martkit.scratch import estimated_bytes
+
 # Spark does not cut files into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -112,8 +114,6 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out a scan that is too small to give every core a split, ahead of costly parsing."""
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scanned_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if scanned_bytes < cores * SMALLEST_SPLIT_BYTES else rows
+    is_small = estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import json
+from martkit.operators.relational import with_costly_column
 from martkit.plans.catalog.artifacts import CATALOG_NODE, catalog_columns
 from martkit.plans.catalog.physical import (
     SERVICE,
@@ -56,8 +57,7 @@ def read_generated_docs(spark: SparkSession, folder: str, service: str = SERVICE
     lines = read_documents(spark, folder, by_line=True).where("startswith(document, ' ')")
     entry = F.expr("concat('{', substr(document, 3), '}')")
     parsed = json.parse(entry, f"map<string, {CATALOG_NODE}>")
-    entries = lines.select("project_name", F.map_entries(parsed).alias("entries"))
-    return catalog_columns(entries, service)
+    return catalog_columns(with_costly_column(lines, "entries", F.map_entries(parsed)), service)
 
 
 def _node_entries(nodes: DataFrame, metadata: DatabaseMetadata, service: str) -> DataFrame:

@@ -76,16 +76,15 @@ class DumpText:
             )
         )
 
-    def data_lines(self) -> DataFrame:
-        """The lines inside blocks, with their block's `table_name` and `header_columns`."""
-        return self._against_spans("inner").select(
-            "dump_id", "line_no", "line_text", "table_name", "header_columns"
-        )
+    def data_lines(self, spans: DataFrame | None = None) -> DataFrame:
+        """The lines inside all `spans` or some of them, with what those say about the block."""
+        joined = self._against(self.spans if spans is None else spans, "inner")
+        return joined.drop("span_dump", "span_page", "after", "before", "opens_block")
 
     def other_lines(self) -> DataFrame:
         """The lines of plain dumps that hold no data: comments, statements and block marks."""
-        binary = self.dumps().where("is_binary")
-        return self._against_spans("left_anti").join(binary, "dump_id", "left_anti").drop("page")
+        binary = broadcast_if_small(self.dumps().where("is_binary").select("dump_id"))
+        return self._against(self.spans, "left_anti").join(binary, "dump_id", "left_anti")
 
     def table_totals(self) -> DataFrame:
         """`block_count` and `data_lines` per dump and table, empty blocks included."""
@@ -138,8 +137,8 @@ class DumpText:
             .select("dump_id", "page", "header")
         )
 
-    def _against_spans(self, how: str) -> DataFrame:
-        spans = self.spans.withColumnsRenamed({"dump_id": "span_dump", "page": "span_page"})
+    def _against(self, spans: DataFrame, how: str) -> DataFrame:
+        spans = spans.withColumnsRenamed({"dump_id": "span_dump", "page": "span_page"})
         inside = """dump_id = span_dump AND page = span_page
             AND coalesce(line_no > after, true) AND coalesce(line_no < before, true)"""
-        return self._lines.join(spans, F.expr(inside), how)
+        return self._lines.join(spans, F.expr(inside), how).drop("page")

@@ -1,7 +1,8 @@
 """Turn a dump's data lines into typed rows, or say why they cannot be."""
 
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from martkit.functions import sql
 from martkit.functions.scalars import strict_cast
 from martkit.operators.relational import with_costly_column
+from martkit.plans.dumps.blocks import DumpText
 from martkit.sources.tables import FLIGHT_TYPES
 
 # The column of a loaded table that says which dump a row came from.
@@ -21,7 +23,7 @@ ESCAPES = {r"\t": "\t", r"\n": "\n", r"\r": "\r", r"\b": "\b", r"\f": "\f", r"\v
 
 # How the text format writes a value of each type. Decimals follow from their precision.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = rf"{_DATE} \d\d:\d\d:\d\d(\.\d{{1,6}})?"
+_TIME = rf"{_DATE} \d\d:\d\d:\d\d(?:\.\d{{1,6}})?+"
 FIELD_PATTERNS = {
     "smallint": r"-?\d+",
     "int": r"-?\d+",
@@ -30,7 +32,7 @@ FIELD_PATTERNS = {
     "boolean": r"[tf]",
     "date": _DATE,
     "timestamp_ntz": _TIME,
-    "timestamp": rf"{_TIME}[+-]\d\d(:\d\d)?",
+    "timestamp": rf"{_TIME}[+-]\d\d(?::\d\d)?+",
 }
 
 
@@ -42,6 +44,10 @@ class DumpTable:
     types: Mapping[str, str]
     former_names: Mapping[str, str] = field(default_factory=dict)
 
+    def header_names(self) -> list[tuple[str, str]]:
+        """For each column, the two names under which a header may list it."""
+        return [(name, self.former_names.get(name, name)) for name in self.types]
+
 
 FLIGHTS = DumpTable("bookings.flights", FLIGHT_TYPES, former_names={"route_no": "flight_no"})
 TICKETS = DumpTable(
@@ -58,16 +64,31 @@ TICKETS = DumpTable(
 DECLARED_TABLES = (FLIGHTS, TICKETS)
 
 
-def loaded_rows(data_lines: DataFrame, table: DumpTable) -> DataFrame:
+def lines_of(dumps: DumpText, tables: Sequence[DumpTable]) -> DataFrame:
+    """The data lines of `tables`, ready for `loaded_rows` and `rejected_lines`.
+
+    Each carries its header's `width`, and the `places` at which that puts its table's columns.
+    """
+    names = sql.literal(json.dumps({table.name: table.header_names() for table in tables}))
+    places = f"""transform(
+        from_json({names}, 'map<string, array<array<string>>>')[table_name],
+        column -> int(coalesce(
+            nullif(array_position(header_columns, column[0]), 0),
+            nullif(array_position(header_columns, column[1]), 0)))) AS places"""
+    spans = dumps.spans.selectExpr("*", "size(header_columns) AS width", places)
+    return dumps.data_lines(spans.where("places IS NOT NULL")).drop("header_columns")
+
+
+def loaded_rows(lines: DataFrame, table: DumpTable) -> DataFrame:
     """The table's good lines as typed rows. Columns that a block's header lacks are null."""
     columns = [f"value_{i} AS {sql.identifier(name)}" for i, name in enumerate(table.types)]
-    good = _decoded(data_lines, table).where("reason IS NULL")
+    good = _decoded(lines, table).where("reason IS NULL")
     return good.selectExpr(f"dump_id AS {SOURCE_DUMP}", *columns)
 
 
-def rejected_lines(data_lines: DataFrame, table: DumpTable) -> DataFrame:
+def rejected_lines(lines: DataFrame, table: DumpTable) -> DataFrame:
     """The table's other lines as written, with the `reason`: field_count or bad_value."""
-    bad = _decoded(data_lines, table).where("reason IS NOT NULL")
+    bad = _decoded(lines, table).where("reason IS NOT NULL")
     return bad.selectExpr("dump_id", "line_no", "table_name", "line_text AS raw_line", "reason")
 
 
@@ -91,39 +112,29 @@ def typed_value(text: Column, data_type: str) -> Column:
 def _field_pattern(data_type: str) -> str:
     if decimal := re.fullmatch(r"decimal\((\d+), ?(\d+)\)", data_type):
         precision, scale = map(int, decimal.groups())
-        fraction = rf"(\.\d{{1,{scale}}})?" if scale else ""
+        fraction = rf"(?:\.\d{{1,{scale}}})?+" if scale else ""
         return rf"-?\d{{1,{max(precision - scale, 1)}}}{fraction}"
     if data_type not in FIELD_PATTERNS:
         raise ValueError(f"cannot load a column of type {data_type} from a dump")
     return FIELD_PATTERNS[data_type]
 
 
-def _decoded(data_lines: DataFrame, table: DumpTable) -> DataFrame:
+def _decoded(lines: DataFrame, table: DumpTable) -> DataFrame:
     """Add `field_i` and `value_i` for the table's i-th column, and a `reason` for bad lines."""
     fields, values, misfits = {}, {}, ["false"]
-    for i, (name, data_type) in enumerate(table.types.items()):
-        fields[f"field_{i}"] = _field(name, table.former_names.get(name))
+    for i, data_type in enumerate(table.types.values()):
+        text = f"try_element_at(fields, places[{i}])"
+        fields[f"field_{i}"] = F.expr(f"nullif({text}, {sql.literal(NULL_FIELD)})")
         values[f"value_{i}"] = typed_value(F.col(f"field_{i}"), data_type)
         if data_type != "string":
             misfits.append(f"field_{i} IS NOT NULL AND value_{i} IS NULL")
     reason = f"""CASE
-        WHEN size(fields) != size(header_columns) THEN 'field_count'
+        WHEN size(fields) != width THEN 'field_count'
         WHEN true IN ({", ".join(misfits)}) THEN 'bad_value' END"""
     decoded = (
-        data_lines.where(F.col("table_name") == table.name)
+        lines.where(F.col("table_name") == table.name)
         .withColumn("fields", F.split("line_text", "\t"))
         .withColumns(fields)
         .withColumns(values)
     )
     return with_costly_column(decoded, "reason", F.expr(reason))
-
-
-def _field(name: str, former_name: str | None) -> Column:
-    """The raw field that the header puts under a column's name, or null."""
-    places = [
-        f"nullif(array_position(header_columns, {sql.literal(candidate)}), 0)"
-        for candidate in (name, former_name)
-        if candidate is not None
-    ]
-    text = f"try_element_at(fields, int(coalesce({', '.join(places)})))"
-    return F.expr(f"nullif({text}, {sql.literal(NULL_FIELD)})")

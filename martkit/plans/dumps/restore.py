@@ -17,6 +17,7 @@ from martkit.plans.dumps.fields import (
     DECLARED_TABLES,
     FLIGHTS,
     DumpTable,
+    lines_of,
     loaded_rows,
     rejected_lines,
 )
@@ -75,7 +76,7 @@ def restore(
 
 def load_table(warehouse: Warehouse, dumps: DumpText, table: DumpTable) -> DataFrame:
     """Replace one table with its rows from all dumps, and return it."""
-    return warehouse.replace(stored_name(table.name), loaded_rows(dumps.data_lines(), table))
+    return warehouse.replace(stored_name(table.name), loaded_rows(lines_of(dumps, [table]), table))
 
 
 def quarantine_rejects(
@@ -112,7 +113,7 @@ def _refuse_binary_dumps(warehouse: Warehouse, dumps: DumpText) -> DataFrame:
 
 def _lines_by_table(dumps: DumpText, tables: Sequence[DumpTable]) -> dict[str, DataFrame]:
     """For each table, data lines that include all of its own."""
-    lines, names = dumps.data_lines(), [table.name for table in tables]
+    lines, names = lines_of(dumps, tables), [table.name for table in tables]
     if len(names) <= TABLES_WORTH_ROUTING:
         return dict.fromkeys(names, lines)
     numbered = lines.withColumn("table_no", F.array_position(F.lit(names), F.col("table_name")))
@@ -130,7 +131,7 @@ def _all_rejected_lines(
     dumps: DumpText, lines_by_table: dict[str, DataFrame], tables: Sequence[DumpTable]
 ) -> DataFrame:
     if not tables:
-        return rejected_lines(dumps.data_lines().limit(0), FLIGHTS)
+        return rejected_lines(lines_of(dumps, tables), FLIGHTS)
     return union_all(rejected_lines(lines_by_table[table.name], table) for table in tables)
 
 

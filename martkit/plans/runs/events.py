@@ -12,14 +12,14 @@ JOB = ("job_namespace", "job_name")
 RUN = (*JOB, "run_id")
 EVENT = (*RUN, "event_type", "event_time")
 
-# The declared schema of a payload. Fields that must be JSON strings are read as variants, which
-# keep a number apart from its text.
+# The declared schema of a payload. Fields that must be JSON strings are read as binary, which
+# unlike string does not take a number or an object.
 PAYLOAD_SCHEMA = """struct<
-    eventType: variant, eventTime: string,
-    run: struct<runId: variant>, job: struct<namespace: variant, name: variant>,
+    eventType: binary, eventTime: string,
+    run: struct<runId: binary>, job: struct<namespace: binary, name: binary>,
     inputs: array<struct<namespace: string, name: string>>,
     outputs: array<struct<namespace: string, name: string>>>"""
-ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
+ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d:\d\d)"
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -31,10 +31,10 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     parsed = with_costly_column(deliveries, "body", json.parse(F.col("payload"), PAYLOAD_SCHEMA))
     fields = parsed.withColumns(
         {
-            "job_namespace": json.string_only(F.col("body.job.namespace")),
-            "job_name": json.string_only(F.col("body.job.name")),
-            "run_id": json.string_only(F.col("body.run.runId")),
-            "event_type": json.string_only(F.col("body.eventType")),
+            "job_namespace": F.col("body.job.namespace").cast("string"),
+            "job_name": F.col("body.job.name").cast("string"),
+            "run_id": F.col("body.run.runId").cast("string"),
+            "event_type": F.col("body.eventType").cast("string"),
             "event_time": strict_cast(F.col("body.eventTime"), ISO_TIME, "timestamp"),
             "inputs": _datasets("body.inputs"),
             "outputs": _datasets("body.outputs"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+RUNAWAY_ESTIMATE_BYTES = 2**1024
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -68,20 +69,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(saved) if measured["size"] <= BROADCAST_LIMIT_BYTES else saved
 
 
-class LoopState:
-    """Saves the state of an iterative job between passes.
+def save_pass(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`save_and_measure` for the state of a loop.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies until merely
-    computing it stalls the planner. Every few saves therefore go to a table, which resets it.
+    computing it stalls the planner. State whose estimate has run away therefore goes to a table.
     """
 
-    SAVES_PER_TABLE = 8
+    def save(state: DataFrame) -> DataFrame:
+        has_run_away = estimated_bytes(state) > RUNAWAY_ESTIMATE_BYTES
+        return scratch_table(state) if has_run_away else checkpoint(state)
 
-    def __init__(self) -> None:
-        self._saves = 0
+    return save_and_measure(rows, save, **measures)
 
-    def save(self, rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-        """Save `rows` and return them with the values of the SQL aggregates in `measures`."""
-        self._saves += 1
-        save = checkpoint if self._saves % self.SAVES_PER_TABLE else scratch_table
-        return save_and_measure(rows, save, **measures)
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner assumes. For a plain scan it follows from the files' sizes."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martkit.plans.dumps import duckdb_sql, inspection, restore
 from martkit.plans.dumps.blocks import DumpText
 from martkit.plans.dumps.definitions import tables_defined_in
-from martkit.plans.dumps.fields import FLIGHTS, SOURCE_DUMP, TICKETS, loaded_rows, unescape
+from martkit.plans.dumps.fields import FLIGHTS, SOURCE_DUMP, TICKETS, unescape
 from martkit.plans.flights.project import MART
 from martkit.session import overridden
 from martkit.sources.dump_files import read_dump_files
@@ -109,7 +109,7 @@ class TestRestore:
             read_dump_files(spark, str(tmp_path / "absent"))
 
 
-def test_a_file_read_in_many_splits_loses_nothing(spark, tmp_path, typical):
+def test_a_file_read_in_many_splits_loses_nothing(spark, warehouse, tmp_path, typical):
     flights = read_source(spark, typical, "flights")
     header = f"COPY bookings.flights ({', '.join(FLIGHT_COLUMNS)}) FROM stdin;"
     data = ["\t".join(map(escaped, row)) for row in rows_of(flights)]
@@ -118,14 +118,15 @@ def test_a_file_read_in_many_splits_loses_nothing(spark, tmp_path, typical):
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         read = read_dump_files(spark, str(tmp_path / "flights.sql"))
     assert sorted(read.select("line_no", "line_text").collect()) == list(enumerate(lines, start=1))
-    assert_same_rows(loaded_rows(DumpText(read).data_lines(), FLIGHTS).drop(SOURCE_DUMP), flights)
+    loaded = restore.load_table(warehouse, DumpText(read), FLIGHTS)
+    assert_same_rows(loaded.drop(SOURCE_DUMP), flights)
 
 
 @pytest.mark.parametrize("page_lines", [1, 2, 7])
-def test_blocks_do_not_depend_on_where_pages_end(spark, awkward, page_lines):
+def test_blocks_do_not_depend_on_where_pages_end(spark, warehouse, awkward, page_lines):
     dumps = DumpText(read_source(spark, awkward, "dump_lines"), page_lines)
     assert_matches_sql(inspection.preflight(dumps), duckdb_sql.PREFLIGHT_REPORT, awkward)
-    tickets = loaded_rows(dumps.data_lines(), TICKETS).withColumnRenamed(SOURCE_DUMP, "dump_id")
+    tickets = restore.load_table(warehouse, dumps, TICKETS).toDF("dump_id", *TICKETS.types)
     assert_matches_sql(tickets, duckdb_sql.LOADED_TICKETS, awkward)
 
 

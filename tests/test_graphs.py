@@ -7,10 +7,10 @@ from random import Random
 
 import pytest
 
+from martkit import scratch
 from martkit.operators import paths
 from martkit.operators.components import connected_components, strong_components
 from martkit.operators.pagerank import pagerank
-from martkit.scratch import LoopState
 
 
 @dataclass(frozen=True)
@@ -76,13 +76,13 @@ def nodes(frame, graph):
 @pytest.fixture(autouse=True)
 def far_fewer_passes_than_depth(monkeypatch):
     saves = []
-    save = LoopState.save
+    save = scratch.save_and_measure
 
-    def counted_save(state, rows, **measures):
-        saves.append(rows)
-        return save(state, rows, **measures)
+    def counted_save(*arguments, **measures):
+        saves.append(arguments)
+        return save(*arguments, **measures)
 
-    monkeypatch.setattr(LoopState, "save", counted_save)
+    monkeypatch.setattr(scratch, "save_and_measure", counted_save)
     yield
     assert len(saves) < 50
 

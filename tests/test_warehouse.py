@@ -101,6 +101,12 @@ class TestScratch:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.scratch_root(self.session("yarn", {}))
 
+    def test_size_estimates_of_a_loop_stay_bounded(self, spark):
+        state = spark.range(2)
+        for _ in range(7):
+            state, _ = scratch.save_pass(state.join(state, "id").join(state, "id"))
+            assert scratch.estimated_bytes(state) <= scratch.RUNAWAY_ESTIMATE_BYTES
+
     @pytest.mark.parametrize(("size", "is_hinted"), [(5, True), (500, False)])
     def test_only_small_rows_are_broadcast(self, spark, monkeypatch, size, is_hinted):
         monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 100)
