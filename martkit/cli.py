@@ -61,7 +61,8 @@ def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for subject in iter_modules(plans.__path__):
         module = import_module(f"{plans.__name__}.{subject.name}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and inspect.signature(function).return_annotation is DataFrame:
                 found[f"{subject.name}.{name}"] = function
     return found
 

@@ -64,8 +64,8 @@ def heaviest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     terms that wait for it. That settles a level of the graph and halves every chain, while the
     number of terms never grows. Terms that stop disappearing wait for a cycle.
     """
-    incoming = edges.selectExpr("downstream AS node", "upstream AS via").join(nodes, "node")
-    terms = incoming.unionByName(nodes, allowMissingColumns=True)
+    incoming = edges.selectExpr("downstream AS node", "upstream AS via")
+    terms = join_aggregate(incoming, nodes, "node").unionByName(nodes, allowMissingColumns=True)
     terms, found = save_pass(
         terms.selectExpr("node", "via", "double(weight) AS weight"), waiting="count(via)"
     )

@@ -54,6 +54,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of lookup rows")
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise TypeError("keys of different types hash differently; cast them to one type first")
     if hot is None:
         hot = HotKeys.find(rows, on)
     if not hot:

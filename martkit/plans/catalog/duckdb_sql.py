@@ -15,11 +15,12 @@ def _first_by_name(tables: str, column_list: str) -> str:
         SELECT fqn, c.column_name, c
         FROM (SELECT fqn, unnest({column_list}) AS c, generate_subscripts({column_list}, 1) AS i
             FROM {tables})
-        WHERE c.column_name IS NOT NULL QUALIFY i = min(i) OVER (PARTITION BY fqn, c.column_name))"""
+        WHERE c.column_name IS NOT NULL
+        QUALIFY i = min(i) OVER (PARTITION BY fqn, c.column_name))"""
 
 
 def document_entries(document: str) -> str:
-    """A subquery of `project_name`, `node_id` and `node` for the entries of one kind of document."""
+    """A subquery of `project_name`, `node_id` and `node` for the entries of `document`."""
     sections = " || ".join(
         f"""coalesce(map_entries(json_transform(
             json_extract(doc, '$.{section}'), '"MAP(VARCHAR, JSON)"')), [])"""
@@ -147,7 +148,8 @@ FROM {_first_by_name("live", "column_list")} p
 FULL JOIN {_first_by_name("nodes", "column_docs")} d USING (fqn, column_name)"""
 
 SCHEMA_DRIFT = f"""
-WITH known AS (SELECT fqn, relation_id, column_list FROM ({_SCANNED}) JOIN catalog_entities USING (fqn))
+WITH known AS (
+    SELECT fqn, relation_id, column_list FROM ({_SCANNED}) JOIN catalog_entities USING (fqn))
 SELECT fqn, column_name,
     CASE WHEN o.c IS NULL THEN 'added' WHEN n.ordinal IS NULL THEN 'dropped'
         WHEN o.c.data_type IS DISTINCT FROM n.data_type THEN 'retyped' ELSE 'moved' END AS drift,

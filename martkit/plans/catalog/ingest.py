@@ -17,6 +17,7 @@ from martkit.operators.relational import literal_rows
 from martkit.plans.catalog import artifacts
 from martkit.plans.catalog.enrichment import CLASSIFICATION, apply_documentation, entity_tags
 from martkit.plans.catalog.physical import (
+    CURATED_FIELDS,
     SERVICE,
     DatabaseMetadata,
     ScanSettings,
@@ -122,10 +123,7 @@ def ingest_artifacts(warehouse: Warehouse, settings: ArtifactSettings) -> dict[s
         TAGS: entity_tags(nodes, settings.classification),
         EDGES: lineage_edges(nodes, within_project=True),
     }
-    counts = {
-        name: warehouse.replace_and_measure(name, rows, rows="count(*)")["rows"]
-        for name, rows in outputs.items()
-    }
+    counts = warehouse.replace_all(outputs)
     if unreadable := counts[UNREADABLE_ARTIFACTS]:
         log.warning("unreadable artifacts in %d projects: see %s", unreadable, UNREADABLE_ARTIFACTS)
     return counts
@@ -152,6 +150,24 @@ def catalog_overview(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def entity_documentation(warehouse: Warehouse) -> DataFrame:
+    """The part of `catalog_overview` that artifacts supply."""
+    fields = ["fqn", "description", *CURATED_FIELDS, "tags", "upstream"]
+    return catalog_overview(warehouse).select(*fields)
+
+
+def entity_summary(warehouse: Warehouse) -> DataFrame:
+    """`catalog_overview` in brief, with counts in place of the lists."""
+    return catalog_overview(warehouse).selectExpr(
+        "fqn",
+        "deleted",
+        "description",
+        "owner_name",
+        "coalesce(array_size(column_list), 0) AS column_count",
+        "size(upstream) AS upstream_count",
+    )
+
+
 def _run_stage(name: str, run: Callable[[], Mapping[str, int]]) -> StageResult:
     try:
         return StageResult(name, "succeeded", run())

@@ -16,6 +16,7 @@ from martkit.sources.tables import FLIGHT_TYPES
 
 # The column of a loaded table that says which dump a row came from.
 SOURCE_DUMP = "_dump_id"
+_REJECT_COLUMNS = ("dump_id", "line_no", "table_name", "raw_line", "reason")
 
 # How the text format writes null, and the characters that it escapes with a backslash.
 NULL_FIELD = r"\N"
@@ -65,7 +66,7 @@ DECLARED_TABLES = (FLIGHTS, TICKETS)
 
 
 def lines_of(dumps: DumpText, tables: Sequence[DumpTable]) -> DataFrame:
-    """The data lines of `tables`, ready for `loaded_rows` and `rejected_lines`.
+    """The data lines of `tables`, ready to `decode`.
 
     Each carries its header's `width`, and the `places` at which that puts its table's columns.
     """
@@ -79,17 +80,46 @@ def lines_of(dumps: DumpText, tables: Sequence[DumpTable]) -> DataFrame:
     return dumps.data_lines(spans.where("places IS NOT NULL")).drop("header_columns")
 
 
-def loaded_rows(lines: DataFrame, table: DumpTable) -> DataFrame:
-    """The table's good lines as typed rows. Columns that a block's header lacks are null."""
+def decode(lines: DataFrame, table: DumpTable) -> DataFrame:
+    """Each of the table's lines as typed values, or as a `raw_line` with the `reason` against it.
+
+    The reason is `field_count` or `bad_value`. Columns that a block's header lacks are null.
+    """
+    fields, values, misfits = {}, {}, ["false"]
+    for i, data_type in enumerate(table.types.values()):
+        text = f"try_element_at(fields, places[{i}])"
+        fields[f"field_{i}"] = F.expr(f"nullif({text}, {sql.literal(NULL_FIELD)})")
+        values[f"value_{i}"] = typed_value(F.col(f"field_{i}"), data_type)
+        if data_type != "string":
+            misfits.append(f"field_{i} IS NOT NULL AND value_{i} IS NULL")
+    reason = f"""CASE
+        WHEN size(fields) != width THEN 'field_count'
+        WHEN true IN ({", ".join(misfits)}) THEN 'bad_value' END"""
+    return (
+        lines.where(F.col("table_name") == table.name)
+        .withColumn("fields", F.split("line_text", "\t"))
+        .withColumns(fields)
+        .withColumns(values)
+        .transform(with_costly_column, "reason", F.expr(reason))
+        .withColumn("raw_line", F.expr(sql.when_present("reason", "line_text")))
+        .select(*_REJECT_COLUMNS, *values)
+    )
+
+
+def loaded_rows(decoded: DataFrame, table: DumpTable) -> DataFrame:
+    """The good lines of a decoded table, under the table's own column names."""
     columns = [f"value_{i} AS {sql.identifier(name)}" for i, name in enumerate(table.types)]
-    good = _decoded(lines, table).where("reason IS NULL")
-    return good.selectExpr(f"dump_id AS {SOURCE_DUMP}", *columns)
+    return decoded.where("reason IS NULL").selectExpr(f"dump_id AS {SOURCE_DUMP}", *columns)
 
 
-def rejected_lines(lines: DataFrame, table: DumpTable) -> DataFrame:
-    """The table's other lines as written, with the `reason`: field_count or bad_value."""
-    bad = _decoded(lines, table).where("reason IS NOT NULL")
-    return bad.selectExpr("dump_id", "line_no", "table_name", "line_text AS raw_line", "reason")
+def rejected_lines(decoded: DataFrame) -> DataFrame:
+    """The other lines of a decoded table, as they were written."""
+    return decoded.where("reason IS NOT NULL").select(*_REJECT_COLUMNS)
+
+
+def table_rows(dumps: DumpText, table: DumpTable) -> DataFrame:
+    """One table's typed rows from all dumps."""
+    return loaded_rows(decode(lines_of(dumps, [table]), table), table)
 
 
 def unescape(text: Column) -> Column:
@@ -117,24 +147,3 @@ def _field_pattern(data_type: str) -> str:
     if data_type not in FIELD_PATTERNS:
         raise ValueError(f"cannot load a column of type {data_type} from a dump")
     return FIELD_PATTERNS[data_type]
-
-
-def _decoded(lines: DataFrame, table: DumpTable) -> DataFrame:
-    """Add `field_i` and `value_i` for the table's i-th column, and a `reason` for bad lines."""
-    fields, values, misfits = {}, {}, ["false"]
-    for i, data_type in enumerate(table.types.values()):
-        text = f"try_element_at(fields, places[{i}])"
-        fields[f"field_{i}"] = F.expr(f"nullif({text}, {sql.literal(NULL_FIELD)})")
-        values[f"value_{i}"] = typed_value(F.col(f"field_{i}"), data_type)
-        if data_type != "string":
-            misfits.append(f"field_{i} IS NOT NULL AND value_{i} IS NULL")
-    reason = f"""CASE
-        WHEN size(fields) != width THEN 'field_count'
-        WHEN true IN ({", ".join(misfits)}) THEN 'bad_value' END"""
-    decoded = (
-        lines.where(F.col("table_name") == table.name)
-        .withColumn("fields", F.split("line_text", "\t"))
-        .withColumns(fields)
-        .withColumns(values)
-    )
-    return with_costly_column(decoded, "reason", F.expr(reason))

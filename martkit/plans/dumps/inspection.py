@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.plans.dumps.blocks import DumpText
-from martkit.plans.dumps.fields import FLIGHTS, SOURCE_DUMP, lines_of, loaded_rows
+from martkit.plans.dumps.fields import FLIGHTS, SOURCE_DUMP, table_rows
 from martkit.sources.tables import FLIGHT_COLUMNS
 
 
@@ -40,7 +40,7 @@ def reconcile_flights(dumps: DumpText, flights: DataFrame) -> DataFrame:
     live_rows = live.select(flight, F.lit(True).alias("same")).distinct()
     live_ids = live.selectExpr("flight_id", "true AS known").distinct()
     by_id = (
-        loaded_rows(lines_of(dumps, [FLIGHTS]), FLIGHTS)
+        table_rows(dumps, FLIGHTS)
         .groupBy(F.col(SOURCE_DUMP).alias("dump_id"), flight)
         .count()
         .join(live_rows, "flight", "left")

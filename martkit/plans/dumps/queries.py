@@ -6,7 +6,7 @@ from martkit.operators.relational import literal_rows, union_all
 from martkit.plans.dumps import inspection, restore
 from martkit.plans.dumps.blocks import DumpText
 from martkit.plans.dumps.definitions import tables_defined_in
-from martkit.plans.dumps.fields import DECLARED_TABLES, SOURCE_DUMP, lines_of, loaded_rows
+from martkit.plans.dumps.fields import DECLARED_TABLES, SOURCE_DUMP, table_rows
 from martkit.sources.tables import read_source
 from martkit.sources.warehouse import Warehouse
 
@@ -18,9 +18,9 @@ def preflight_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The loadable rows of all declared tables side by side, told apart by `table_name`."""
-    lines = lines_of(_read_dumps(spark, folder), DECLARED_TABLES)
+    dumps = _read_dumps(spark, folder)
     tables = (
-        loaded_rows(lines, table).selectExpr(f"'{table.name}' AS table_name", "*")
+        table_rows(dumps, table).selectExpr(f"'{table.name}' AS table_name", "*")
         for table in DECLARED_TABLES
     )
     return union_all(tables).withColumnRenamed(SOURCE_DUMP, "dump_id")

@@ -17,9 +17,11 @@ from martkit.plans.dumps.fields import (
     DECLARED_TABLES,
     FLIGHTS,
     DumpTable,
+    decode,
     lines_of,
     loaded_rows,
     rejected_lines,
+    table_rows,
 )
 from martkit.plans.flights.project import MODELS
 from martkit.plans.flights.refresh import refresh
@@ -32,6 +34,8 @@ log = logging.getLogger(__name__)
 REJECTED_LINES = "quarantine.dump_lines"
 REFUSED_DUMPS = "quarantine.dumps"
 REFUSAL = "this is a binary archive; convert it to plain SQL with pg_restore and load that"
+# The log names this many refused dumps; the table has them all.
+REFUSALS_LOGGED = 100
 
 # With more tables than this, sorting the lines by table once beats scanning all for each.
 TABLES_WORTH_ROUTING = 3
@@ -59,32 +63,36 @@ def restore(
     """
     for model in MODELS:
         warehouse.create_schema(model.schema)
-    refused = _refuse_binary_dumps(warehouse, dumps)
-    lines_by_table = _lines_by_table(dumps, tables)
-    sizes = [_store_table(warehouse, lines_by_table[table.name], table) for table in tables]
-    rejected = warehouse.replace(REJECTED_LINES, _all_rejected_lines(dumps, lines_by_table, tables))
-
-    table_sizes = (
-        literal_rows(warehouse.spark, sizes, "table_name string, row_count long, total_bytes long")
-        .withColumn("size", pretty_size(F.col("total_bytes")))
-        .orderBy(F.desc("total_bytes"), "table_name")
+    decoded = [scratch_table(rows) for rows in _decode_each(dumps, tables)]
+    typed = {stored_name(t.name): loaded_rows(rows, t) for t, rows in zip(tables, decoded)}
+    binary = dumps.dumps().where("is_binary").select("dump_id", F.lit(REFUSAL).alias("message"))
+    row_counts = warehouse.replace_all(
+        {**typed, REJECTED_LINES: _all_rejected(dumps, decoded), REFUSED_DUMPS: binary}
     )
-    for row in table_sizes.take(len(tables)):
-        log.info("restored %s: %s rows, %s", row.table_name, row.row_count, row["size"])
-    return RestoreReport(_line_counts(dumps, rejected, tables), table_sizes, refused)
+    report = RestoreReport(
+        lines=_line_counts(dumps, warehouse.read(REJECTED_LINES), tables),
+        tables=_table_sizes(warehouse, {name: row_counts[name] for name in typed}),
+        refused=warehouse.read(REFUSED_DUMPS),
+    )
+    for name, rows, _, size in report.tables.take(len(tables)):
+        log.info("restored %s: %d rows, %s", name, rows, size)
+    for dump_id, message in report.refused.take(min(row_counts[REFUSED_DUMPS], REFUSALS_LOGGED)):
+        log.warning("refused dump %s: %s", dump_id, message)
+    for name in (REJECTED_LINES, REFUSED_DUMPS):
+        log.info("set aside in %s: %d", name, row_counts[name])
+    return report
 
 
 def load_table(warehouse: Warehouse, dumps: DumpText, table: DumpTable) -> DataFrame:
     """Replace one table with its rows from all dumps, and return it."""
-    return warehouse.replace(stored_name(table.name), loaded_rows(lines_of(dumps, [table]), table))
+    return warehouse.replace(stored_name(table.name), table_rows(dumps, table))
 
 
 def quarantine_rejects(
     warehouse: Warehouse, dumps: DumpText, tables: Sequence[DumpTable] = DECLARED_TABLES
 ) -> DataFrame:
     """Replace the quarantine table with the lines of `tables` that do not load, and return it."""
-    rejected = _all_rejected_lines(dumps, _lines_by_table(dumps, tables), tables)
-    return warehouse.replace(REJECTED_LINES, rejected)
+    return warehouse.replace(REJECTED_LINES, _all_rejected(dumps, _decode_each(dumps, tables)))
 
 
 def set_up_warehouse(
@@ -103,36 +111,31 @@ def stored_name(table_name: str) -> str:
     return f"{plain}_{hashlib.sha256(table_name.encode()).hexdigest()[:8]}"
 
 
-def _refuse_binary_dumps(warehouse: Warehouse, dumps: DumpText) -> DataFrame:
-    binary = dumps.dumps().where("is_binary").select("dump_id", F.lit(REFUSAL).alias("message"))
-    refused = warehouse.replace(REFUSED_DUMPS, binary)
-    for row in refused.toLocalIterator():
-        log.warning("refused dump %s: %s", row.dump_id, row.message)
-    return refused
-
+def _decode_each(dumps: DumpText, tables: Sequence[DumpTable]) -> list[DataFrame]:
+    lines = lines_of(dumps, tables)
+    if len(tables) <= TABLES_WORTH_ROUTING:
+        return [decode(lines, table) for table in tables]
+    table_no = F.array_position(F.lit([table.name for table in tables]), F.col("table_name"))
+    routed = scratch_table(lines.withColumn("table_no", table_no), partition_by=["table_no"])
+    return [decode(routed.where(f"table_no = {i}"), t) for i, t in enumerate(tables, start=1)]
 
-def _lines_by_table(dumps: DumpText, tables: Sequence[DumpTable]) -> dict[str, DataFrame]:
-    """For each table, data lines that include all of its own."""
-    lines, names = lines_of(dumps, tables), [table.name for table in tables]
-    if len(names) <= TABLES_WORTH_ROUTING:
-        return dict.fromkeys(names, lines)
-    numbered = lines.withColumn("table_no", F.array_position(F.lit(names), F.col("table_name")))
-    routed = scratch_table(numbered.where("table_no > 0"), partition_by=["table_no"])
-    return {name: routed.where(f"table_no = {i}") for i, name in enumerate(names, start=1)}
 
+def _all_rejected(dumps: DumpText, decoded: Sequence[DataFrame]) -> DataFrame:
+    # With no tables, decoding no lines still gives the quarantine table its columns.
+    return union_all(map(rejected_lines, decoded or [decode(lines_of(dumps, []), FLIGHTS)]))
 
-def _store_table(warehouse: Warehouse, lines: DataFrame, table: DumpTable) -> tuple[str, int, int]:
-    name = stored_name(table.name)
-    measured = warehouse.replace_and_measure(name, loaded_rows(lines, table), rows="count(*)")
-    return name, measured["rows"], FilePath(warehouse.spark, warehouse.location(name)).total_bytes()
 
-
-def _all_rejected_lines(
-    dumps: DumpText, lines_by_table: dict[str, DataFrame], tables: Sequence[DumpTable]
-) -> DataFrame:
-    if not tables:
-        return rejected_lines(lines_of(dumps, tables), FLIGHTS)
-    return union_all(rejected_lines(lines_by_table[table.name], table) for table in tables)
+def _table_sizes(warehouse: Warehouse, row_counts: dict[str, int]) -> DataFrame:
+    spark = warehouse.spark
+    sizes = [
+        (name, rows, FilePath(spark, warehouse.location(name)).total_bytes())
+        for name, rows in row_counts.items()
+    ]
+    return (
+        literal_rows(spark, sizes, "table_name string, row_count bigint, total_bytes bigint")
+        .withColumn("size", pretty_size(F.col("total_bytes")))
+        .orderBy(F.desc("total_bytes"), "table_name")
+    )
 
 
 def _line_counts(dumps: DumpText, rejected: DataFrame, tables: Sequence[DumpTable]) -> DataFrame:

@@ -15,7 +15,7 @@ from martkit.operators.relational import last_per_key
 from martkit.operators.skew import HotKeys, lookup_join
 from martkit.plans.flights.models import daily_flight_stats, stage_flights
 from martkit.plans.flights.project import MART, SOURCE
-from martkit.scratch import scratch_table
+from martkit.scratch import save_and_measure, scratch_table
 from martkit.sources.tables import FLIGHT_COLUMNS
 from martkit.sources.warehouse import Warehouse
 
@@ -27,6 +27,27 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return last_per_key(updates.where("flight_id IS NOT NULL"), ["flight_id"], UPDATE_ORDER)
 
 
+class TouchedDays:
+    """The days in `zone` on which some flights are scheduled. No date counts as a day too."""
+
+    def __init__(self, flights: DataFrame, zone: str) -> None:
+        self._day = sql.local_date("scheduled_departure", zone)
+        self.rows, self._bounds = save_and_measure(
+            flights.selectExpr(f"{self._day} AS touched_day").distinct(),
+            scratch_table,
+            # Epoch seconds that enclose all of the days in any zone.
+            start=f"(coalesce(unix_date(min(touched_day)), 0) - 1L) * {sql.SECONDS_PER_DAY}",
+            end=f"(coalesce(unix_date(max(touched_day)), 0) + 2L) * {sql.SECONDS_PER_DAY}",
+        )
+
+    def restrict(self, flights: DataFrame) -> DataFrame:
+        """The flights on these days. The plain range lets the scan skip files of other times."""
+        start, end = (f"timestamp_seconds({self._bounds[bound]})" for bound in ("start", "end"))
+        in_range = f"scheduled_departure IS NULL OR scheduled_departure BETWEEN {start} AND {end}"
+        on_day = F.expr(f"{self._day} <=> touched_day")
+        return flights.where(in_range).join(self.rows, on_day, "left_semi")
+
+
 class FlightMerge:
     """What a feed of updates does to a table of flights: the rows kept, taken out and put in."""
 
@@ -35,36 +56,28 @@ class FlightMerge:
         # Stored, so that Spark sees its size and shuffles the flights only for a large feed.
         self._latest = scratch_table(latest_updates(updates))
         self._hot_ids = HotKeys.find(flights, ["flight_id"])
-
-    @property
-    def kept(self) -> DataFrame:
-        """The flights without an update, repeats and null ids included."""
-        return self._against_updates("left_anti")
-
-    @property
-    def taken_out(self) -> DataFrame:
-        """The flights that an update replaces or removes."""
-        return self._against_updates("left_semi")
-
-    @property
-    def put_in(self) -> DataFrame:
-        """One row for each updated flight that is not removed."""
-        return self._latest.where("NOT removed").select(*FLIGHT_COLUMNS)
+        self._taken_out = self._against_updates(self._flights, "left_semi")
+        self._put_in = self._latest.where("NOT removed").select(*FLIGHT_COLUMNS)
 
     def result(self) -> DataFrame:
         """The merged table, with each row's `origin`: kept, updated or inserted."""
-        known = self.taken_out.selectExpr("flight_id", "'updated' AS origin").distinct()
-        changed = self.put_in.join(known, "flight_id", "left").fillna({"origin": "inserted"})
-        return self.kept.withColumn("origin", F.lit("kept")).unionByName(changed)
+        known = self._taken_out.selectExpr("flight_id", "'updated' AS origin").distinct()
+        changed = self._put_in.join(known, "flight_id", "left").fillna({"origin": "inserted"})
+        kept = self._against_updates(self._flights, "left_anti")
+        return kept.withColumn("origin", F.lit("kept")).unionByName(changed)
+
+    def touched_days(self, zone: str = "UTC") -> TouchedDays:
+        """The days that lose or gain a row. A moved flight touches two."""
+        return TouchedDays(self._taken_out.unionByName(self._put_in), zone)
 
-    def touched_days(self, zone: str = "UTC") -> DataFrame:
-        """Each `touched_day` that loses or gains a row. A moved flight touches two."""
-        day = f"{sql.local_date('scheduled_departure', zone)} AS touched_day"
-        return self.taken_out.unionByName(self.put_in).selectExpr(day).distinct()
+    def result_on(self, days: TouchedDays) -> DataFrame:
+        """The merged flights of the touched days alone."""
+        kept = self._against_updates(days.restrict(self._flights), "left_anti")
+        return kept.unionByName(self._put_in)
 
-    def _against_updates(self, how: str) -> DataFrame:
+    def _against_updates(self, flights: DataFrame, how: str) -> DataFrame:
         ids = self._latest.select("flight_id")
-        return lookup_join(self._flights, ids, ["flight_id"], how, self._hot_ids)
+        return lookup_join(flights, ids, ["flight_id"], how, self._hot_ids)
 
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
@@ -83,13 +96,12 @@ def refresh_touched_days(
 
     Returns the stored mart with a `touched` flag. It equals a full rebuild after the merge.
     """
-    days = scratch_table(merge.touched_days(zone))
+    days = merge.touched_days(zone)
     on_day = F.expr("flight_date <=> touched_day")
-    staged = stage_flights(merge.kept.unionByName(merge.put_in), zone)
-    recomputed = daily_flight_stats(staged.join(days, on_day, "left_semi"), refreshed_at)
-    carried = warehouse.read(MART.table).join(days, on_day, "left_anti")
+    recomputed = daily_flight_stats(stage_flights(merge.result_on(days), zone), refreshed_at)
+    carried = warehouse.read(MART.table).join(days.rows, on_day, "left_anti")
     mart = warehouse.replace(MART.table, carried.unionByName(recomputed))
-    flagged = mart.join(days.withColumn("touched", F.lit(True)), on_day, "left")
+    flagged = mart.join(days.rows.withColumn("touched", F.lit(True)), on_day, "left")
     return flagged.drop("touched_day").fillna({"touched": False})
 
 

@@ -7,13 +7,14 @@ from martkit.functions.aggregates import row_count
 from martkit.operators.checks import count_rule_failures, duplicate_keys, null_rows
 from martkit.operators.skew import lookup_join
 from martkit.plans.flights.project import REQUIRED_STAGING_COLUMNS
-from martkit.scratch import scratch_table
+from martkit.scratch import checkpoint, scratch_table
 from martkit.sources.tables import FLIGHT_COLUMNS
 from martkit.sources.warehouse import Warehouse
 
 CLEAN_FLIGHTS = "public_staging.clean_flights"
 QUARANTINED_FLIGHTS = "quarantine.flights"
 
+_DERIVED_FROM = {"flight_date": "scheduled_departure"}
 _NOT_LEFT = "'Scheduled', 'On Time', 'Delayed', 'Boarding', 'Cancelled'"
 _LEFT = "'Departed', 'Arrived'"
 
@@ -28,9 +29,13 @@ CONSISTENCY_RULES = {
 }
 
 
-def incomplete_flights(staged: DataFrame) -> DataFrame:
-    """The rows behind the staging layer's not-null failures, once per null column."""
-    return null_rows(staged, REQUIRED_STAGING_COLUMNS).select("column_name", *FLIGHT_COLUMNS)
+def incomplete_flights(flights: DataFrame) -> DataFrame:
+    """The rows behind the staging layer's not-null failures, once per null column.
+
+    The date is tested through the column it comes from, which lets the scan skip clean files.
+    """
+    checked = {_DERIVED_FROM.get(name, name): name for name in REQUIRED_STAGING_COLUMNS}
+    return null_rows(flights, list(checked)).replace(checked, subset="column_name")
 
 
 def repeated_flight_ids(flights: DataFrame) -> DataFrame:
@@ -62,11 +67,15 @@ def with_quarantine_reasons(flights: DataFrame) -> DataFrame:
 def quarantine_flights(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
     """Replace the clean and the quarantine table, and return both with `accepted` and `reasons`."""
     judged = with_quarantine_reasons(flights)
-    clean = warehouse.replace(CLEAN_FLIGHTS, judged.where("size(reasons) = 0").drop("reasons"))
-    held = warehouse.replace(QUARANTINED_FLIGHTS, judged.where("size(reasons) > 0"))
-    return clean.selectExpr(*FLIGHT_COLUMNS, "true AS accepted", "array() AS reasons").unionByName(
-        held.withColumn("accepted", F.lit(False))
+    warehouse.replace_all(
+        {
+            CLEAN_FLIGHTS: judged.where("size(reasons) = 0").drop("reasons"),
+            QUARANTINED_FLIGHTS: judged.where("size(reasons) > 0"),
+        }
     )
+    clean = warehouse.read(CLEAN_FLIGHTS).selectExpr("*", "true AS accepted", "array() AS reasons")
+    held = warehouse.read(QUARANTINED_FLIGHTS).selectExpr("*", "false AS accepted")
+    return clean.unionByName(held)
 
 
 def check_daily_volume(staged: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:
@@ -75,7 +84,7 @@ def check_daily_volume(staged: DataFrame, low: float = 0.5, high: float = 1.5) -
     An empty, `low` or `high` day points to a load that was skipped, cut short or doubled. Past
     the first aggregation there is one row per day, however many flights there are.
     """
-    counts = staged.where("flight_date IS NOT NULL").groupBy("flight_date").count()
+    counts = checkpoint(staged.where("flight_date IS NOT NULL").groupBy("flight_date").count())
     span = counts.agg(F.sequence(F.min("flight_date"), F.max("flight_date")).alias("days"))
     days = (
         span.selectExpr("explode(days) AS flight_date")

@@ -70,7 +70,7 @@ def declared_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def incomplete_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The flights that fail a not-null check."""
-    return quality.incomplete_flights(read_staged(spark, folder))
+    return quality.incomplete_flights(read_source(spark, folder, "flights"))
 
 
 def repeated_flight_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import sql
@@ -32,10 +32,7 @@ def route_features(flights: DataFrame, min_values: int = 10) -> DataFrame:
     )
     moments = {name: f"array(avg({name}), stddev_pop({name}))" for name in FEATURES}
     routes, measured = save_and_measure(routes, checkpoint, **moments)
-    standardized = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in sorted(measured.items())
-    ]
+    standardized = [_standardized(name, *measured[name]) for name in FEATURES]
     return routes.select(
         "route_no", "flight_count", array_to_vector(F.array(*standardized)).alias("features")
     )
@@ -44,11 +41,17 @@ def route_features(flights: DataFrame, min_values: int = 10) -> DataFrame:
 def cluster_routes(flights: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
     """Give each route a `cluster_id` below `k` by k-means, taking the best of several starts."""
     routes = route_features(flights)
-    if len(routes.take(2)) < 2:
+    if routes.isEmpty():
         return routes.selectExpr("route_no", "flight_count", "0 AS cluster_id")
-    models = [
-        KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(routes)
-        for seed in range(starts)
-    ]
+    # The default solver fails on a block of fewer routes than features.
+    k_means = KMeans(k=k, solver="row", maxIter=50, tol=0.01, predictionCol="cluster_id")
+    models = [k_means.fit(routes, {k_means.seed: seed}) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(routes).drop("features")
+
+
+def _standardized(feature: str, mean: float | None, deviation: float | None) -> Column:
+    """The feature with mean 0 and deviation 1, or 0 if it varies by rounding noise at most."""
+    if not deviation or deviation < 1e-12 * abs(mean):
+        return F.lit(0.0)
+    return (F.col(feature) - mean) / deviation

@@ -105,11 +105,8 @@ def drift(nodes: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("upstream", "downstream")
         .agg(F.expr("sum(count) AS runs"))
     )
-    declared = (
-        lineage_edges(nodes)
-        .join(writes.select("downstream").distinct(), "downstream", "left_semi")
-        .withColumn("declared", F.lit(True))
-    )
+    edges = lineage_edges(nodes).withColumn("declared", F.lit(True))
+    declared = join_aggregate(edges, writes.select("downstream").distinct(), "downstream")
     return declared.join(observed, ["upstream", "downstream"], "full").selectExpr(
         "upstream",
         "downstream",

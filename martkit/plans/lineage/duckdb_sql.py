@@ -64,7 +64,7 @@ SELECT a.upstream AS fqn, min(a.downstream) AS cycle_id, count(*) AS cycle_size
 FROM walks a JOIN walks b ON a.upstream = b.downstream AND a.downstream = b.upstream GROUP BY 1"""
 
 INDEPENDENT_GROUPS = f"""{_GRAPH},
-links(a, b) AS (SELECT upstream, downstream FROM edges UNION SELECT downstream, upstream FROM edges),
+links(a, b) AS (SELECT * FROM edges UNION SELECT downstream, upstream FROM edges),
 labels(fqn, label) USING KEY (fqn) AS (
     SELECT fqn, fqn FROM declared
     UNION ALL

@@ -1,9 +1,12 @@
 """Named tables and views, stored as Parquet below one root folder."""
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -12,6 +15,9 @@ from martkit.scratch import save_and_measure, scratch_folder
 from martkit.sources.files import FilePath, VersionedFolder
 from martkit.sources.tables import SCHEMAS, read_declared, source_path
 
+# Enough for one write to fill the executors that the last tasks of another leave idle.
+CONCURRENT_WRITES = 4
+
 
 class Warehouse:
     """Publishes DataFrames under `schema.table` names in the session's catalog.
@@ -79,6 +85,16 @@ class Warehouse:
         """`replace` a table, and return SQL aggregates over it that are taken on the way."""
         return save_and_measure(rows, partial(self.replace, name), **measures)[1]
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """`replace` independent tables side by side, each on its own, and count their rows."""
+
+        @inheritable_thread_target(self.spark)
+        def replace(name: str) -> int:
+            return self.replace_and_measure(name, tables[name], rows="count(*)")["rows"]
+
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+            return dict(zip(tables, pool.map(replace, tables)))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return it as stored."""
         location = self.folder(name).current()

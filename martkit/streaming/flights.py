@@ -33,7 +33,7 @@ def keep_daily_stats(runner: StreamRunner, flights: DataFrame) -> LiveTable:
 def keep_flight_state(runner: StreamRunner, updates: DataFrame) -> LiveTable:
     """Keep each flight's latest update. A removal is hidden but kept, to outrank older updates."""
     latest = latest_updates(updates).select(*FLIGHT_COLUMNS, "update_id", "changed_at", "removed")
-    table = UpsertTable(runner.warehouse, FLIGHT_STATE, ["flight_id"], shown="NOT removed")
+    table = UpsertTable(runner.warehouse, FLIGHT_STATE, ["flight_id"], removal_flag="removed")
     return runner.upsert(table, latest)
 
 

@@ -45,8 +45,8 @@ class LiveTable:
     queries: tuple[StreamingQuery, ...]
     read: Callable[[], DataFrame]
 
-    def wait(self) -> DataFrame:
-        """Block until the queries end and return the table. If one fails, all are stopped."""
+    def wait(self) -> "LiveTable":
+        """Block until the queries end. If one fails, all are stopped and its error is raised."""
         try:
             while running := [query for query in self.queries if query.isActive]:
                 running[0].awaitTermination(1)
@@ -54,7 +54,7 @@ class LiveTable:
             self._raise_if_failed()
         finally:
             self.stop()
-        return self.read()
+        return self
 
     def stop(self) -> None:
         for query in self.queries:
@@ -71,14 +71,14 @@ class UpsertTable:
     """A keyed table that a stream updates at the cost of the changed rows alone.
 
     Changed rows are appended to `<name>_changes` with their batch number, and `name` is a view
-    of each key's newest row, where that meets `shown`. A replayed batch appends the same rows
-    under the same number, which the view hides. Every so often the older rows are dropped.
+    of each key's newest row, unless its `removal_flag` column is true. A replayed batch appends
+    the same rows under the same number, which the view hides. Now and then old rows are dropped.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    shown: str = "true"
+    removal_flag: str | None = None
     batches_per_compaction: int = 50
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
@@ -98,10 +98,11 @@ class UpsertTable:
         return f"{self.name}_changes"
 
     def _publish(self, changes: DataFrame) -> DataFrame:
-        columns = ", ".join(name for name in changes.columns if name != "_batch")
+        columns = [name for name in changes.columns if name not in ("_batch", self.removal_flag)]
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)"
         aged = f"SELECT *, {age} AS _age FROM {quoted(self._changes)}"
-        query = f"SELECT {columns} FROM ({aged}) WHERE _age = 1 AND ({self.shown})"
+        current = f"_age = 1 AND NOT {self.removal_flag or 'false'}"
+        query = f"SELECT {', '.join(columns)} FROM ({aged}) WHERE {current}"
         return self.warehouse.publish_view(self.name, query)
 
 

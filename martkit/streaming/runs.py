@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import sql
 from martkit.operators.relational import upsert
-from martkit.operators.skew import lookup_join
+from martkit.operators.skew import HotKeys, lookup_join
 from martkit.plans.runs.events import EVENT, RUN, invalid_deliveries, valid_events
 from martkit.plans.runs.history import run_lineage
 from martkit.scratch import save_and_measure, scratch_table
@@ -78,9 +78,10 @@ def keep_observed_lineage(
     live = entities.where("NOT deleted")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        edges = scratch_table(changed)
+        edges = changed = scratch_table(changed)
         for end in ends:
-            edges = lookup_join(edges, live.selectExpr(f"fqn AS {end}"), [end], "left_semi")
+            hot = HotKeys.find(changed, [end])
+            edges = lookup_join(edges, live.selectExpr(f"fqn AS {end}"), [end], "left_semi", hot)
         table.apply(edges.select(*changed.columns), batch_id)
 
     return LiveTable((runner.for_each_batch(OBSERVED_EDGES, sightings, store),), table.read)

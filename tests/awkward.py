@@ -163,7 +163,8 @@ class AwkwardTables:
         ids = [f"{prefix}{i}" for prefix in "nNж" for i in range(15)]
 
         def column() -> tuple | None:
-            return self._or_null((self._pick([None, *COLUMN_NAMES]), self._pick(TEXTS), self._tags()))
+            name = self._pick([None, *COLUMN_NAMES])
+            return self._or_null((name, self._pick(TEXTS), self._tags()))
 
         return [
             (node_id, self._pick(PROJECTS), self._resource_type(), self._pick([None, *self._fqns]))
@@ -190,7 +191,7 @@ class AwkwardTables:
                     ["START", "COMPLETE"] * 3 + ["FAIL", "ABORT", "OTHER"], ["start", "", 1, None]
                 ),
                 eventTime=self._mostly(EVENT_TIMES, BAD_TIMES),
-                run=self._mostly([{"runId": run} for run in ["", *"123456789"]], [{"runId": 1}, "1"]),
+                run=self._mostly([{"runId": i} for i in ["", *"123456789"]], [{"runId": 1}, "1"]),
                 job=self._mostly(
                     [{"namespace": space, "name": name} for space, name in ("nj", "Nj", "nk")],
                     [{"namespace": "n"}, [], ABSENT],
@@ -228,7 +229,7 @@ class AwkwardTables:
         departure = self._pick(DEPARTURES)
         later = [self._pick(SECONDS_LATER) for _ in range(3)]
         base = departure or DEPARTURES[1]
-        times = [None if seconds is None else base + timedelta(seconds=seconds) for seconds in later]
+        times = [None if gap is None else base + timedelta(seconds=gap) for gap in later]
         return (self._pick(FLIGHT_IDS), self._pick(ROUTES), self._pick(statuses), departure, *times)
 
     def _dump_block(self) -> list[str]:

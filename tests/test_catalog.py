@@ -1,6 +1,7 @@
 """Catalog ingestion, artifacts and generated documents. The broken documents are made up."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -38,7 +39,11 @@ def metadata(frame):
         (3, 1, "back", "r", 0.0, None),
         (4, 3, "daily_flight_stats", "r", 0.0, None),
     ]
-    columns = [(1, 2, "y", "text", None), (1, 1, "x", "text", "old x"), (4, 1, "status", "text", "")]
+    columns = [
+        (1, 2, "y", "text", None),
+        (1, 1, "x", "text", "old x"),
+        (4, 1, "status", "text", ""),
+    ]
     return DatabaseMetadata(
         frame(schemas, "db_schemas"), frame(relations, "db_relations"), frame(columns, "db_columns")
     )
@@ -96,9 +101,8 @@ class TestSync:
         assert rows_of(changed.select("fqn")) == [("replica.demo.bookings.d",)]
 
     def test_both_stages_and_a_restart_between_them(self, warehouse, metadata, location):
-        def sync():
-            return ingest.sync_catalog(warehouse, metadata, ScanSettings(), ArtifactSettings(location))
-
+        settings = ArtifactSettings(location)
+        sync = partial(ingest.sync_catalog, warehouse, metadata, artifact_settings=settings)
         report = sync()
         assert [stage.status for stage in report.stages] == ["succeeded", "succeeded"]
         assert report.exit_status == 0
@@ -166,7 +170,8 @@ def test_artifact_files_read_like_the_same_documents_in_a_table(spark, folder, t
 
 
 def test_generated_documents_are_whole_json_and_replace_earlier_ones(spark, warehouse, awkward):
-    nodes, metadata = read_source(spark, awkward, "model_nodes"), DatabaseMetadata.read(spark, awkward)
+    nodes = read_source(spark, awkward, "model_nodes")
+    metadata = DatabaseMetadata.read(spark, awkward)
     docs.generate_docs(warehouse, nodes, metadata)
     nodes = nodes.where("project_name != 'p'")
     written = docs.generate_docs(warehouse, nodes, metadata)

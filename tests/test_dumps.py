@@ -109,6 +109,13 @@ class TestRestore:
             read_dump_files(spark, str(tmp_path / "absent"))
 
 
+def test_a_restore_matches_its_sql(spark, warehouse, folder):
+    report = restore.restore(warehouse, DumpText(read_source(spark, folder, "dump_lines")))
+    assert_matches_sql(report.lines, duckdb_sql.RESTORE_COUNTS, folder)
+    for table, sql in ((FLIGHTS, duckdb_sql.LOADED_FLIGHTS), (TICKETS, duckdb_sql.LOADED_TICKETS)):
+        assert_matches_sql(warehouse.read(table.name).toDF("dump_id", *table.types), sql, folder)
+
+
 def test_a_file_read_in_many_splits_loses_nothing(spark, warehouse, tmp_path, typical):
     flights = read_source(spark, typical, "flights")
     header = f"COPY bookings.flights ({', '.join(FLIGHT_COLUMNS)}) FROM stdin;"
@@ -181,4 +188,5 @@ A1\tt\t1e-05"""
     starts = datetime(2026, 1, 2, 3, 4, 5, 500_000)
     assert rows_of(crew) == [("1", 7, Decimal("1.5"), "x", starts.date(), starts, "{1,2}")]
     assert rows_of(warehouse.read("air.gates")) == [("2", "A1", True, 1e-5)]
-    assert warehouse.read("air.notes").count() == warehouse.read(restore.REJECTED_LINES).count() == 1
+    assert warehouse.read("air.notes").count() == 1
+    assert rows_of(warehouse.read(restore.REJECTED_LINES).select("reason")) == [("bad_value",)]

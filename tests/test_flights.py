@@ -26,7 +26,7 @@ def failures_of(report):
 
 class TestModels:
     def test_staged_columns(self, frame):
-        staged = models.stage_flights(frame(CLEAN_FLIGHTS, "flights")).orderBy("flight_id").collect()
+        staged = sorted(models.stage_flights(frame(CLEAN_FLIGHTS, "flights")).collect())
         assert [row.departure_hour for row in staged[:7]] == [8, 9, 10, 11, 23, 12, 0]
         delays = [str(row.departure_delay_min) for row in staged[:6]]
         assert delays == ["10.0", "0.1", "-0.1", "0.0", "30.0", "None"]

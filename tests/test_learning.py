@@ -22,7 +22,8 @@ from tests.samples import CLEAN_FLIGHTS, at, flight
 def area_under_curve(scored):
     """The chance that a positive outranks a negative, for pairs of a score and a label."""
     negatives = sorted(score for score, label in scored if not label)
-    beaten = [bisect_left(negatives, s) + bisect_right(negatives, s) for s, label in scored if label]
+    positives = [score for score, label in scored if label]
+    beaten = [bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives]
     return fmean(beaten) / (2 * len(negatives))
 
 
@@ -100,6 +101,12 @@ def test_few_or_identical_routes_share_one_family(frame, route_count):
     assert rows_of(families) == [(f"RT{route}", 10, 0) for route in range(route_count)]
 
 
+def test_two_different_routes_get_a_family_each(frame):
+    times = [at("2026-01-01 08:00"), at("2026-01-01 10:00"), at("2026-01-01 08:07"), None]
+    rows = [(i, status, status, *times) for status in ("Arrived", "Cancelled") for i in range(10)]
+    assert {row.cluster_id for row in cluster_routes(frame(rows, "flights")).collect()} == {0, 1}
+
+
 def test_suggestions_agree_with_the_tags_of_models(spark, typical):
     rows = queries.personal_data_suggestions(spark, typical).collect()
     scores = {row.column_name: row.pii_score for row in rows}

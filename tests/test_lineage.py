@@ -88,9 +88,9 @@ SELECTED = r"(t\d)\.(\w+)(?: as [\w(),]+\) as (\w+))?"
 
 def test_column_sources_equal_a_walk_through_the_models_in_python(spark, typical):
     reads = {}
-    for manifest in read_source(spark, typical, "model_artifacts").select("manifest_json").collect():
+    for project in read_source(spark, typical, "model_artifacts").collect():
         with suppress(TypeError, ValueError):
-            for model in json.loads(manifest[0]).get("nodes", {}).values():
+            for model in json.loads(project.manifest_json).get("nodes", {}).values():
                 names = [model["database"], model["schema"], model.get("alias") or model["name"]]
                 code = model.get("compiled_code") or ""
                 tables = {t[3]: ".".join(t[:3]) for t in re.findall(TABLE_AND_ALIAS, code)}

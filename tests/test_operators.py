@@ -26,7 +26,8 @@ def as_if_large(spark):
 @pytest.fixture
 def skewed(spark):
     """12,000 rows, half of which have the key 0."""
-    return spark.range(12_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id % 501) AS k", "id")
+    rows = spark.range(12_000, numPartitions=16)
+    return rows.selectExpr("if(id % 2 = 0, 0, id % 501) AS k", "id")
 
 
 def largest_share(rows, group):
@@ -49,6 +50,10 @@ class TestHotKeys:
         lookup = spark.range(first_key, 300).selectExpr("id AS k", "id * 2 AS v")
         assert_same_rows(lookup_join(rows, lookup, ["k"], how), rows.join(lookup, "k", how))
 
+    def test_keys_of_different_types_are_refused(self, skewed):
+        with pytest.raises(TypeError):
+            lookup_join(skewed, skewed.selectExpr("int(k) AS k").distinct(), ["k"])
+
     def test_a_null_key_matches_no_aggregate(self, frame):
         rows = frame([(1,), (None,)], "k int")
         assert rows_of(join_aggregate(rows, rows.groupBy("k").count(), "k")) == [(1, 1)]

@@ -1,6 +1,5 @@
 """Each stream ends with the batch result, after a restart that also repeats a batch."""
 
-from datetime import timedelta
 from itertools import count
 from random import Random
 
@@ -62,7 +61,7 @@ def streamed(warehouse, tmp_path, awkward):
         feed.crash_before_the_last_commit()
         feed.add(table.take(order[2::3]))
         feed.add(table.slice(0, 0))
-        return feed.start(job).wait()
+        return feed.start(job).wait().read()
 
     return run
 
@@ -73,7 +72,8 @@ def test_staged_flights(streamed, awkward):
 
 
 def test_daily_stats(streamed, awkward):
-    assert_matches_sql(streamed(flights.keep_daily_stats, "flights"), flights_sql.DAILY_STATS, awkward)
+    result = streamed(flights.keep_daily_stats, "flights")
+    assert_matches_sql(result, flights_sql.DAILY_STATS, awkward)
 
 
 def test_check_report(streamed, awkward):
@@ -97,7 +97,8 @@ def test_event_intake(spark, streamed, awkward):
     valid = read_valid_events(spark, awkward)
     assert_same_rows(streamed(runs.keep_events, "run_events"), valid.select(*EVENT).distinct())
     spark.catalog.refreshTable(runs.INVALID_DELIVERIES)
-    quarantined, delivered = spark.table(runs.INVALID_DELIVERIES), read_source(spark, awkward, "run_events")
+    quarantined = spark.table(runs.INVALID_DELIVERIES)
+    delivered = read_source(spark, awkward, "run_events")
     assert quarantined.exceptAll(delivered).isEmpty()
     assert quarantined.count() == delivered.count() - valid.count() > 0
 
@@ -133,7 +134,7 @@ def test_overdue_runs_follow_event_time_not_arrival(warehouse, tmp_path):
 
     def listed_after(*payloads):
         feed.add(deliveries(*payloads))
-        listed = feed.start(runs.keep_overdue_runs).wait()
+        listed = feed.start(runs.keep_overdue_runs).wait().read()
         feed.crash_before_the_last_commit()
         return rows_of(listed.select("run_id", "first_end_at"))
 
@@ -161,9 +162,10 @@ def test_a_running_stream_updates_its_table_and_reports_a_failure(spark, warehou
 
 
 def test_compaction_drops_only_outdated_rows(warehouse, frame):
-    table = UpsertTable(warehouse, "tests.keyed", ["k"], "v != 'gone'", batches_per_compaction=2)
-    table.apply(frame([(1, "old"), (2, "old"), (None, "old")], "k int, v string"), batch_id=0)
+    table = UpsertTable(warehouse, "tests.keyed", ["k"], "gone", batches_per_compaction=2)
+    schema = "k int, v string, gone boolean"
+    table.apply(frame([(key, "old", False) for key in (1, 2, None)], schema), batch_id=0)
     for _ in range(2):
-        table.apply(frame([(2, "gone"), (None, "new")], "k int, v string"), batch_id=1)
+        table.apply(frame([(2, "new", True), (None, "new", False)], schema), batch_id=1)
         assert rows_of(table.read()) == [(1, "old"), (None, "new")]
         assert warehouse.read("tests.keyed_changes").count() == 3
