@@ -104,9 +104,9 @@ def set_up_warehouse(
 
 
 def stored_name(table_name: str) -> str:
-    """The warehouse's name for a dump's table: the same, if Spark's catalog can hold that."""
+    """The warehouse's name for a dump's table: the same, if that is valid and not taken."""
     plain = ".".join(re.sub(r"[^a-z0-9_]", "_", part.lower()) for part in table_name.split(".", 1))
-    if plain == table_name:
+    if plain == table_name and plain not in (REJECTED_LINES, REFUSED_DUMPS):
         return plain
     return f"{plain}_{hashlib.sha256(table_name.encode()).hexdigest()[:8]}"
 

@@ -1,37 +1,16 @@
-"""Trace model columns back to the source columns they are computed from.
+"""Trace model columns back to the source columns they are computed from."""
 
-Names are picked out of each model's SQL by pattern, and the rest is joins and a graph search.
-That covers what models mostly are: a chain of `WITH` blocks, each a plain `SELECT` over joined
-tables. A model with a subquery or a set operation is reported as unsupported, not guessed at.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.patterns import LIST_ITEM, NAME, QUOTED, parenthesized, resolved_name
-from martkit.functions.scalars import dotted
 from martkit.operators.paths import distances_from, transitive_closure
 from martkit.operators.relational import first_per_key, union_all
 from martkit.operators.skew import join_aggregate
 from martkit.plans.catalog.physical import SERVICE
 from martkit.plans.lineage.declared import table_nodes
+from martkit.plans.lineage.model_sql import column_links, select_blocks
 from martkit.scratch import checkpoint, scratch_table
 
-_COMMENT_OR_STRING = r"""(?s)("[^"]*+")|--[^\n]*+|/\*.*?\*/|(')[^']*+(')"""
-_WITH_BLOCK = rf"(?i)\G\s*+(?:with\s|,)\s*+({NAME})\s++as\s*+({parenthesized()})"
-_PATH = rf"{NAME}(?:\.{NAME})*+"
-_NEXT_CLAUSE = r"(?:from|where|group|having|order|limit|window)\b"
-_CLAUSE = rf"""(?:(?!{_NEXT_CLAUSE})(?:{_PATH}|{QUOTED}|{parenthesized()}|[^()"']))*+"""
-_PLAIN_SELECT = rf"(?is)\A[\s(]*+select\s++(?:distinct\s++)?({_CLAUSE})(from\b{_CLAUSE})?"
-_NESTED_SELECT = r"(?is)\bselect\b.*\bselect\b"
-_NO_ALIAS = r"(?!(?:on|using|join|left|right|full|inner|cross|natural)\b)"
-_TABLE = rf"(?i)(?:\bfrom|\bjoin|,)\s*+({_PATH})(?:\s++(?:as\s++)?{_NO_ALIAS}({NAME}))?"
-_STAR = rf"\A\s*+(?:({NAME})\.)?\*\s*+\z"
-_ALIAS = rf"(?i)\s+as\s+{NAME}\s*+\z"
-_OUTPUT_NAME = rf"({NAME})(?:::\w++(?:\([\d, ]*+\))?)*+\s*+\z"
-# A name that is neither a function's nor a type's, with the table alias before it, if any.
-_COLUMN = rf"(?i)(?:::|\bas\s++){NAME}|{_PATH}\s*+\(|(?:({NAME})\.)*+({NAME})"
-
 
 def trace_columns(nodes: DataFrame, built_columns: DataFrame, service: str = SERVICE) -> DataFrame:
     """A row per model column and `source_column` that it draws on, however many models between.
@@ -41,10 +20,12 @@ def trace_columns(nodes: DataFrame, built_columns: DataFrame, service: str = SER
     where it ends at a table that nothing explains, `constant` for a column that draws on none,
     and `unsupported` on the one row of a model whose SQL is beyond the patterns.
     """
-    nodes = checkpoint(table_nodes(nodes).drop("column_docs"))
-    blocks = checkpoint(_select_blocks(nodes))
+    needed = ["node_id", "project_name", "resource_type", "fqn", "compiled_code"]
+    nodes = checkpoint(table_nodes(nodes).select(*needed))
+    models = nodes.where("resource_type = 'model' AND compiled_code IS NOT NULL")
+    blocks = checkpoint(select_blocks(first_per_key(models, ["fqn"], ["node_id", "project_name"])))
     unsupported = blocks.where("NOT supported").select("fqn").distinct()
-    links = scratch_table(_links(blocks.where("supported"), service))
+    links = scratch_table(column_links(blocks.where("supported"), service))
     columns = scratch_table(_existing_columns(links, built_columns))
 
     defined = links.select("relation").distinct()
@@ -63,66 +44,6 @@ def trace_columns(nodes: DataFrame, built_columns: DataFrame, service: str = SER
     return union_all([traced, unsupported.withColumn("outcome", F.lit("unsupported"))])
 
 
-def _select_blocks(nodes: DataFrame) -> DataFrame:
-    """Each model's `SELECT`s, with the `relation` that each defines: `fqn` or `fqn#block`."""
-    models = nodes.where("resource_type = 'model' AND compiled_code IS NOT NULL")
-    code = F.col("code")
-    named = F.zip_with(
-        F.regexp_extract_all(code, F.lit(_WITH_BLOCK), 1),
-        F.regexp_extract_all(code, F.lit(_WITH_BLOCK), 2),
-        lambda name, text: F.array(_block_name(name), text),
-    )
-    blocks = F.array_append(named, F.array("fqn", F.regexp_replace(code, _WITH_BLOCK, "")))
-    plain = F.forall("blocks", lambda b: b[1].rlike(_PLAIN_SELECT) & ~b[1].rlike(_NESTED_SELECT))
-    return (
-        first_per_key(models, ["fqn"], ["node_id", "project_name"])
-        .withColumn("code", F.regexp_replace("compiled_code", _COMMENT_OR_STRING, "$1$2$3"))
-        .withColumn("blocks", blocks)
-        .select("fqn", plain.alias("supported"), F.explode("blocks").alias("block"))
-        .selectExpr("fqn", "supported", "block[0] AS relation", "block[1] AS text")
-    )
-
-
-def _links(blocks: DataFrame, service: str) -> DataFrame:
-    """What each output `column_name` may draw on: a `read_column` of a `read_relation`.
-
-    A name without a table is tried against every table of its block, so keywords and wrong
-    guesses are among the links. A `*` stays as it is on both sides.
-    """
-
-    def pairs(text: Column, pattern: str) -> Column:
-        groups = (F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2))
-        return F.zip_with(*groups, lambda first, second: F.array(first, second))
-
-    item, parts = F.col("item"), F.col("parts")
-    is_star = item.rlike(_STAR)
-    star = F.array(F.array(F.regexp_extract(item, _STAR, 1), F.lit("*")))
-    uses = F.when(is_star, star).otherwise(pairs(F.regexp_replace(item, _ALIAS, ""), _COLUMN))
-    name = F.when(is_star, "*").otherwise(resolved_name(F.regexp_extract(item, _OUTPUT_NAME, 1)))
-    table = F.when(F.size(parts) == 1, _block_name(parts[0])).otherwise(
-        dotted(F.lit(service), F.array_join(F.transform(parts, resolved_name), "."))
-    )
-    alias = resolved_name(F.expr("coalesce(nullif(table[1], ''), element_at(parts, -1))"))
-    qualifier = resolved_name(F.col("use")[0])
-    select_list, tables = (F.regexp_extract("text", _PLAIN_SELECT, group) for group in (1, 2))
-    return (
-        blocks.withColumn("tables", pairs(tables, _TABLE))
-        .withColumn("item", F.explode(F.regexp_extract_all(select_list, F.lit(LIST_ITEM), 0)))
-        .withColumn("column_name", name)
-        .withColumn("use", F.explode_outer(uses))
-        .withColumn("table", F.explode_outer("tables"))
-        .withColumn("parts", F.regexp_extract_all(F.col("table")[0], F.lit(NAME), 0))
-        .select(
-            "relation",
-            "column_name",
-            F.when(qualifier.isin("", alias), table).alias("read_relation"),
-            resolved_name(F.col("use")[1]).alias("read_column"),
-            (qualifier != "").alias("is_certain"),
-        )
-        .where("column_name != ''")
-    )
-
-
 def _existing_columns(links: DataFrame, built_columns: DataFrame) -> DataFrame:
     """The columns of every `relation`: selected by name, built, or passed on by a `*`."""
     selected = links.select("relation", "column_name")
@@ -153,7 +74,3 @@ def _column_edges(links: DataFrame, columns: DataFrame) -> DataFrame:
         "struct(relation, column_name) AS downstream",
     )
     return edges.where("upstream != downstream").distinct()
-
-
-def _block_name(name: Column) -> Column:
-    return F.concat("fqn", F.lit("#"), resolved_name(name))
