@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martkit import plans
 from martkit.plans.accounts import documents
-from martkit.plans.catalog import docs, ingest
+from martkit.plans.catalog import docs, ingest, postgres
 from martkit.plans.catalog.enrichment import CLASSIFICATION
 from martkit.plans.catalog.physical import DatabaseMetadata, ScanSettings
 from martkit.plans.dumps import inspection, restore
@@ -27,7 +27,7 @@ from martkit.plans.dumps.blocks import DumpText
 from martkit.plans.dumps.definitions import tables_defined_in
 from martkit.plans.dumps.fields import DECLARED_TABLES
 from martkit.plans.flights import changes, quality, refresh, reports
-from martkit.plans.flights.project import MART, SOURCE
+from martkit.plans.flights.project import DATABASE, MART, SOURCE
 from martkit.session import build_session
 from martkit.sources.dump_files import read_dump_files
 from martkit.sources.jdbc import Database
@@ -41,6 +41,8 @@ log = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED, CHECKS_FAILED = 0, 1, 3
 
+_PROPERTIES_HELP = "a JSON file with the JDBC user, password and options"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -120,11 +122,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _sync_catalog(spark: SparkSession, args: Namespace) -> int:
     """Ingest database metadata, model artifacts or both into the catalog."""
-    if not (args.metadata or args.artifacts):
-        raise ValueError("give --metadata, --artifacts or both")
+    if not (args.metadata or args.url or args.artifacts):
+        raise ValueError("give --metadata or --url, --artifacts, or both")
     metadata = artifacts = None
     if args.metadata:
         metadata = DatabaseMetadata.read(spark, args.metadata)
+    elif args.url:
+        metadata = postgres.read_metadata(_database(spark, args), args.database)
     if args.artifacts:
         artifacts = ingest.ArtifactSettings(
             args.artifacts, args.classification, args.overwrite, args.service
@@ -228,7 +232,7 @@ def _parser() -> ArgumentParser:
 
     option = command("refresh", _refresh, _warehouse_option, _start_option, _time_options)
     option("--layers", nargs="+", choices=refresh.LAYERS, default=refresh.LAYERS)
-    option("--database", default="demo", help="the database name in the documentation")
+    option("--database", default=DATABASE, help="the database name in the documentation")
 
     option = command(
         "apply-updates", _apply_updates, _warehouse_option, _start_option, _time_options
@@ -242,6 +246,9 @@ def _parser() -> ArgumentParser:
     scan = ScanSettings()
     option = command("sync-catalog", _sync_catalog, _warehouse_option, _start_option)
     option("--metadata", help="a folder with db_schemas, db_relations and db_columns")
+    option("--url", help="instead of that, the JDBC URL of a PostgreSQL database to scan")
+    option("--properties", help=_PROPERTIES_HELP)
+    option("--database", default=DATABASE, help="that database's name in the catalog")
     option("--artifacts", help="a folder with manifests/ and catalogs/")
     option("--service", default=scan.service, help="what table names start with")
     option("--schemas", nargs="+", default=scan.schema_patterns, help="regular expressions")
@@ -291,5 +298,5 @@ def _time_options(parser: ArgumentParser) -> None:
 def _database_options(parser: ArgumentParser) -> None:
     parser.add_argument("url", help="a JDBC URL")
     parser.add_argument("table", help="the table in that database")
-    parser.add_argument("--properties", help="a JSON file with the user, password and options")
+    parser.add_argument("--properties", help=_PROPERTIES_HELP)
     parser.add_argument("--connections", type=int, default=8)

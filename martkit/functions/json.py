@@ -7,7 +7,7 @@ over one odd element. A variant keeps every value's own type and fails element b
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A variant rounds numbers of more than 38 digits and rewrites 1.0 as 1. To keep numbers exactly
@@ -22,7 +22,11 @@ def parse(text: Column, schema: str = "variant") -> Column:
 
     Keys match exactly. A nested value that is absent or does not fit its type is null on its own.
     Any value fits `string`, as its text; only a JSON string fits `binary`.
+
+    Of a key that an object repeats, the last value counts. Spark would refuse the whole document,
+    and offers no way around that but a session setting, which this turns on.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first value. Inside an envelope, that is a syntax error.
     enveloped = F.concat(F.lit('[[[{"body":'), text, F.lit("}]]]"))
     return F.try_variant_get(F.try_parse_json(enveloped), "$[0][0][0].body", schema)

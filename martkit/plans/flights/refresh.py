@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from martkit.functions.aggregates import count_where
 from martkit.operators.checks import run_checks
 from martkit.plans.flights.models import daily_flight_stats, staging_columns
-from martkit.plans.flights.project import CHECKS, MART, MODELS, PROJECT_NAME, SOURCE, STAGING
+from martkit.plans.flights.project import (
+    CHECKS,
+    DATABASE,
+    MART,
+    MODELS,
+    PROJECT_NAME,
+    SOURCE,
+    STAGING,
+)
 from martkit.sources.artifacts import write_project_artifacts
 from martkit.sources.warehouse import Warehouse, quoted
 
@@ -27,7 +35,7 @@ def refresh(
     layers: Collection[str] = LAYERS,
     refreshed_at: datetime | None = None,
     zone: str = "UTC",
-    database: str = "demo",
+    database: str = DATABASE,
 ) -> DataFrame:
     """Build `layers` from the warehouse's flights, and return the report of the checks.
 

@@ -1,7 +1,7 @@
 """Predict a flight's delay and its risk of cancellation from its route and its schedule.
 
 Both models are tables of exact aggregates, so training is a few scans and always gives the same
-model. A group's own evidence is shrunk towards the overall level by how little there is of it.
+model. Effects and factors are shrunk towards none by how little evidence there is for them.
 """
 
 from dataclasses import dataclass
@@ -14,26 +14,28 @@ from martkit.operators.skew import lookup_join
 from martkit.plans.flights.models import DELAY, IS_CANCELLED
 from martkit.scratch import checkpoint, scratch_table
 
-# A group with this many delays gets half of its own effect.
-DELAY_PRIOR_FLIGHTS = 10
+# An hour or a month with this many delays gets half of its own effect.
+DELAY_PRIOR_FLIGHTS = 50
 # A group is judged as if it also had this many cancellations, exactly as many as expected.
 PRIOR_CANCELLATIONS = 3
 
 _MONTH = "month(flight_date) AS month"
+_TIME = ["departure_hour", "month"]
 
 
 @dataclass(frozen=True)
 class DelayModel:
-    """A typical delay, plus an effect for the hour, one for the month and one for the route.
+    """The route's median delay, plus an effect for the hour and one for the month.
 
-    Each effect is the median of what the ones before it leave unexplained (Tukey's median polish).
-    Medians minimize the absolute error and are not moved by the odd delay of several days.
+    Each effect is the median of what the terms before it leave unexplained (Tukey's median
+    polish). Medians minimize the absolute error and are not moved by the odd delay of days.
     """
 
-    # The usual_delay per departure_hour and month: 288 rows, or none without training rows.
-    calendar: DataFrame
-    # The effect per route_no.
+    # The route_delay per route_no.
     routes: DataFrame
+    # The time_effect per departure_hour and month, with the usual_delay that stands in for an
+    # unknown route's: 288 rows.
+    calendar: DataFrame
 
     @classmethod
     def fit(cls, staged: DataFrame) -> "DelayModel":
@@ -41,29 +43,33 @@ class DelayModel:
         delays = staged.dropna(subset=["scheduled_departure", "actual_departure"]).selectExpr(
             "route_no", "departure_hour", _MONTH, DELAY
         )
-        histogram = checkpoint(delays.groupBy("departure_hour", "month", DELAY).count())
-        calendar = coarse_median(histogram, [], DELAY, weight="count").selectExpr(
-            "round(median, 1) AS usual_delay",
+        routes = scratch_table(
+            coarse_median(delays, ["route_no"], DELAY).selectExpr(
+                "route_no", "CAST(median AS DECIMAL(9, 2)) AS route_delay", "group_size"
+            )
+        )
+        unexplained = checkpoint(
+            lookup_join(delays, routes, ["route_no"], "inner")
+            .groupBy(*_TIME, F.expr(f"{DELAY} - route_delay AS excess"))
+            .count()
+        )
+        calendar = coarse_median(routes, [], "route_delay", weight="group_size").selectExpr(
+            "median AS usual_delay",
             "explode(sequence(0, 23)) AS departure_hour",
             "explode(sequence(1, 12)) AS month",
+            "0.0 AS time_effect",
         )
-        for factor in ("departure_hour", "month"):
-            calendar = checkpoint(calendar)
-            effects = _effects(histogram, calendar, factor)
-            calendar = calendar.join(effects, factor, "left").selectExpr(
-                "departure_hour", "month", "usual_delay + coalesce(effect, 0) AS usual_delay"
-            )
-        calendar = checkpoint(calendar)
-        routes = _effects(delays.withColumn("count", F.lit(1)), calendar, "route_no")
-        return cls(calendar, scratch_table(routes))
+        for factor in _TIME:
+            calendar = _with_time_effect(checkpoint(calendar), unexplained, factor)
+        return cls(routes.drop("group_size"), checkpoint(calendar))
 
     def predict(self, staged: DataFrame) -> DataFrame:
-        """Add `predicted_delay_min`. An unknown route gets the usual delay for its time."""
-        predicted = "double(usual_delay + coalesce(effect, 0)) AS predicted_delay_min"
+        """Add `predicted_delay_min`. It is null only if there was nothing to learn from."""
+        predicted = "double(coalesce(route_delay, usual_delay) + time_effect)"
         return (
             lookup_join(staged.selectExpr("*", _MONTH), self.routes, ["route_no"])
-            .join(F.broadcast(self.calendar), ["departure_hour", "month"], "left")
-            .selectExpr(*staged.columns, predicted)
+            .join(F.broadcast(self.calendar), _TIME, "left")
+            .selectExpr(*staged.columns, f"{predicted} AS predicted_delay_min")
         )
 
 
@@ -103,15 +109,16 @@ class CancellationModel:
         )
 
 
-def _effects(delays: DataFrame, calendar: DataFrame, factor: str) -> DataFrame:
-    """Per value of `factor`, the shrunken median of the delays beyond the calendar's."""
-    residuals = delays.join(F.broadcast(calendar), ["departure_hour", "month"]).withColumn(
-        "residual", F.expr(f"{DELAY} - usual_delay")
-    )
-    effect = f"median * (group_size / (group_size + {DELAY_PRIOR_FLIGHTS}))"
-    return coarse_median(residuals, [factor], "residual", weight="count").selectExpr(
-        factor, f"CAST({effect} AS DECIMAL(12, 1)) AS effect"
+def _with_time_effect(calendar: DataFrame, unexplained: DataFrame, factor: str) -> DataFrame:
+    """Add to the calendar, per value of `factor`, the shrunken median of what it leaves over."""
+    residuals = unexplained.join(F.broadcast(calendar), _TIME).selectExpr(
+        factor, "excess - time_effect AS residual", "count"
     )
+    shrunken = f"median * (group_size / (group_size + {DELAY_PRIOR_FLIGHTS}))"
+    total = F.expr(f"time_effect + coalesce(CAST({shrunken} AS DECIMAL(12, 2)), 0)")
+    medians = coarse_median(residuals, [factor], "residual", weight="count")
+    updated = calendar.join(medians, factor, "left").withColumn("time_effect", total)
+    return updated.select(*calendar.columns)
 
 
 def _risk_factors(counts: DataFrame, months: DataFrame, group: str) -> DataFrame:

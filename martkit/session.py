@@ -14,10 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has the statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Of a key that a JSON object repeats, take the last value rather than refuse the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM lower-cases text the same way, without first spending seconds on loading tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # One job generates more classes than the default cache holds, and loops reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

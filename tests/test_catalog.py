@@ -5,12 +5,13 @@ from functools import partial
 
 import pytest
 
-from martkit.plans.catalog import artifacts, discovery, docs, ingest
+from martkit.plans.catalog import artifacts, discovery, docs, ingest, postgres
 from martkit.plans.catalog.ingest import ArtifactSettings
-from martkit.plans.catalog.physical import DatabaseMetadata, ScanSettings
+from martkit.plans.catalog.physical import DatabaseMetadata, ScanSettings, harvest
 from martkit.plans.flights import refresh
 from martkit.plans.flights.project import SOURCE
 from martkit.sources.artifacts import CATALOGS, MANIFESTS, document_name
+from martkit.sources.jdbc import Database
 from martkit.sources.tables import read_source
 from tests.compare import assert_same_rows, local_path, rows_of
 from tests.samples import CLEAN_FLIGHTS
@@ -157,6 +158,31 @@ def test_the_daily_run_documents_itself_for_a_new_catalog(warehouse, frame, meta
     assert artifacts.catalog_columns(catalogs).count() == 7 + 11 + 7
 
 
+def test_metadata_is_read_from_system_tables(spark, frame):
+    stand_ins = {
+        "pg_namespace": ("OID long, NSPNAME string", [(1, "bookings"), (2, "pg_catalog")]),
+        "pg_type": ("OID long, TYPNAME string", [(25, "text")]),
+        "pg_class": (
+            "OID long, RELNAMESPACE long, RELNAME string, RELKIND string, RELTUPLES float",
+            [(7, 1, "gates", "r", -1.0), (8, 2, "pg_class", "r", 2.0)],
+        ),
+        "pg_attribute": (
+            "ATTRELID long, ATTNUM short, ATTNAME string, ATTTYPID long, ATTISDROPPED boolean",
+            [(7, -1, "ctid", 25, False), (7, 1, "dropped", 25, True), (7, 2, "code", 25, False)],
+        ),
+        "pg_description": (
+            "CLASSOID long, OBJOID long, OBJSUBID int, DESCRIPTION string",
+            [(1259, 7, 0, "All gates"), (1259, 7, 2, "Its code"), (1255, 7, 0, "A function")],
+        ),
+    }
+    database = Database.embedded(spark)
+    for name, (schema, rows) in stand_ins.items():
+        database.create_table(f"pg_catalog.{name}", frame(rows, schema))
+    [gates] = harvest(postgres.read_metadata(database, "air"), ScanSettings()).collect()
+    assert (gates.fqn, gates.description) == ("demo_postgres.air.bookings.gates", "All gates")
+    assert gates.column_list == [(2, "code", "text", "Its code")]
+
+
 def test_artifact_files_read_like_the_same_documents_in_a_table(spark, folder, tmp_path):
     for project, *texts in read_source(spark, folder, "model_artifacts").collect():
         for kind, text in zip((MANIFESTS, CATALOGS), texts):

@@ -64,6 +64,7 @@ def test_text_of_each_kind_of_value(on_documents):
         '{"a": {"b": 1.50}}': "1.50",
         '{"a": {"b": false}}': "false",
         '{"a": {"b": [1e400, "2", null]}}': '[1e400,"2",null]',
+        '{"a": {"b": 1, "b": 2}}': "2",
         '{"a": {"b": null}}': None,
         '{"a": {"B": 1}, "b": 2}': None,
         '{"a": [{"b": 1}]}': None,

@@ -47,6 +47,18 @@ def test_the_delay_forecast_beats_route_means(spark, typical):
     assert len(rows) > 1_000 and error < baseline
 
 
+def test_delays_that_the_route_alone_explains_are_predicted_exactly(frame):
+    rows = [
+        flight(1, None, f"2025-0{month}-01 0{hour}:00", f"2025-0{month}-01 0{hour}:{route}", route)
+        for route, hours in (("05", "12"), ("20", "2"), ("55", "234"))
+        for hour in hours
+        for month in hours
+    ]
+    staged = stage_flights(frame(rows, "flights"))
+    predicted = DelayModel.fit(staged).predict(staged).select("route_no", "predicted_delay_min")
+    assert rows_of(predicted.distinct()) == [("05", 5.0), ("20", 20.0), ("55", 55.0)]
+
+
 def test_the_cancellation_risk_beats_route_shares(spark, typical):
     shares = route_means(spark, typical, "status <=> 'Cancelled'")
     rows = queries.cancellation_risk(spark, typical).collect()
