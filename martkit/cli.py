@@ -29,7 +29,7 @@ from martkit.plans.dumps.fields import DECLARED_TABLES
 from martkit.plans.flights import changes, quality, refresh, reports
 from martkit.plans.flights.project import DATABASE, MART, SOURCE
 from martkit.session import build_session
-from martkit.sources.dump_files import read_dump_files
+from martkit.sources.dump_files import by_file, by_folder, read_dump_files
 from martkit.sources.jdbc import Database
 from martkit.sources.tables import SCHEMAS, read_declared, read_source
 from martkit.sources.warehouse import Warehouse
@@ -71,13 +71,13 @@ def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _preflight(spark: SparkSession, args: Namespace) -> None:
     """Inspect dump files without loading them."""
-    _deliver(inspection.preflight(DumpText(read_dump_files(spark, args.dumps))), args)
+    _deliver(inspection.preflight(_dumps(spark, args)), args)
 
 
 def _restore(spark: SparkSession, args: Namespace) -> int:
     """Restore dump files into typed tables, and optionally build the models on them."""
     warehouse = Warehouse(spark, args.warehouse)
-    dumps = DumpText(read_dump_files(spark, args.dumps))
+    dumps = _dumps(spark, args)
     restore.restore(warehouse, dumps, tables_defined_in(dumps) if args.all else DECLARED_TABLES)
     return _status_of(refresh.refresh(warehouse)) if args.refresh else SUCCEEDED
 
@@ -191,6 +191,10 @@ def _warehouse(spark: SparkSession, args: Namespace, table: str, source: str) ->
     return warehouse
 
 
+def _dumps(spark: SparkSession, args: Namespace) -> DumpText:
+    return DumpText(read_dump_files(spark, args.dumps, by_folder if args.in_parts else by_file))
+
+
 def _database(spark: SparkSession, args: Namespace) -> Database:
     properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
     return Database(spark, args.url, properties)
@@ -218,11 +222,9 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser.add_argument
 
-    option = command("preflight", _preflight, _output_option)
-    option("dumps", help="a dump file, or a folder of them")
+    command("preflight", _preflight, _dump_options, _output_option)
 
-    option = command("restore", _restore, _warehouse_option)
-    option("dumps", help="a dump file, or a folder of them")
+    option = command("restore", _restore, _dump_options, _warehouse_option)
     option("--all", action="store_true", help="load every table, as the dumps define it")
     option("--refresh", action="store_true", help="then build and check the models")
 
@@ -290,6 +292,11 @@ def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="a new folder for all rows; without it, some are shown")
 
 
+def _dump_options(parser: ArgumentParser) -> None:
+    parser.add_argument("dumps", help="a dump file, or a folder of them")
+    parser.add_argument("--in-parts", action="store_true", help="a folder's files are one dump")
+
+
 def _time_options(parser: ArgumentParser) -> None:
     parser.add_argument("--zone", default="UTC", help="the time zone of the mart's days")
     parser.add_argument("--at", type=datetime.fromisoformat, help="the time to stamp rows with")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.scalars import dotted
+from martkit.functions.scalars import dotted, or_empty
 from martkit.operators.relational import include_matching
 from martkit.sources.tables import read_source
 
@@ -83,12 +83,14 @@ def filter_relations(
 
 def with_column_list(relations: DataFrame, columns: DataFrame) -> DataFrame:
     """Add each relation's columns as an ordered `column_list`, empty if it has none."""
-    column = F.struct("ordinal", "column_name", "data_type", "description").alias("column")
-    return (
-        relations.join(columns.select("relation_id", column), "relation_id", "left")
-        .groupBy(*relations.columns)
-        .agg(F.sort_array(F.collect_list("column")).alias("column_list"))
+    column = F.struct("ordinal", "column_name", "data_type", "description")
+    lists = (
+        columns.join(relations, "relation_id", "left_semi")
+        .groupBy("relation_id")
+        .agg(F.sort_array(F.collect_list(column)).alias("column_list"))
     )
+    listed = relations.join(lists, "relation_id", "left")
+    return listed.withColumn("column_list", or_empty("column_list"))
 
 
 def harvest(metadata: DatabaseMetadata, settings: ScanSettings) -> DataFrame:

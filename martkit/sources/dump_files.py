@@ -9,12 +9,22 @@ from martkit.scratch import broadcast_if_small, scratch_table
 from martkit.sources.files import FilePath
 
 
+def by_file(path: Column) -> Column:
+    """Each file is a dump."""
+    return path
+
+
+def by_folder(path: Column) -> Column:
+    """Each folder is a dump that was cut into files at line ends, as `split` does."""
+    return F.regexp_replace(path, "/[^/]*$", "")
+
+
 def read_dump_files(
-    spark: SparkSession, location: str, identify: Callable[[Column], Column] | None = None
+    spark: SparkSession, location: str, identify: Callable[[Column], Column] = by_file
 ) -> DataFrame:
     """`dump_id`, `line_no` from 1 and `line_text`, for a file or all files below a folder.
 
-    Each file is one dump. Its id is its path, or what `identify` makes of that.
+    `identify` makes the id from a file's path. Files with one id follow each other by name.
 
     A plain file is read by many tasks, each of which only knows the order of its own lines. The
     lines are therefore stored once with that order, and numbered from the sizes of the splits.
@@ -22,22 +32,22 @@ def read_dump_files(
     """
     if not FilePath(spark, location).exists():
         raise FileNotFoundError(f"there is no dump file or folder at {location}")
-    path = F.col("_metadata.file_path")
     stored = scratch_table(
-        spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-            (identify(path) if identify else path).alias("dump_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.expr(r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line_text"),
+        spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS position",
+            r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line_text",
         )
     )
-    up_to_split = Window.partitionBy("dump_id").orderBy("split")
+    up_to_split = Window.partitionBy("dump_id").orderBy("path", "split")
     shifts = (
-        stored.groupBy("dump_id", "split")
+        stored.groupBy("path", "split")
         .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last_position"))
+        .withColumn("dump_id", identify(F.col("path")))
         .withColumn("last_line_no", F.sum("lines").over(up_to_split))
-        .selectExpr("dump_id", "split", "last_line_no - last_position AS shift")
+        .selectExpr("path", "split", "dump_id", "last_line_no - last_position AS shift")
     )
-    return stored.join(broadcast_if_small(shifts), ["dump_id", "split"]).selectExpr(
+    return stored.join(broadcast_if_small(shifts), ["path", "split"]).selectExpr(
         "dump_id", "position + shift AS line_no", "line_text"
     )

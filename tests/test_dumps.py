@@ -16,7 +16,7 @@ from martkit.plans.dumps.definitions import tables_defined_in
 from martkit.plans.dumps.fields import FLIGHTS, SOURCE_DUMP, TICKETS, unescape
 from martkit.plans.flights.project import MART
 from martkit.session import overridden
-from martkit.sources.dump_files import read_dump_files
+from martkit.sources.dump_files import by_folder, read_dump_files
 from martkit.sources.tables import FLIGHT_COLUMNS, read_source
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import at
@@ -129,6 +129,14 @@ def test_a_file_read_in_many_splits_loses_nothing(spark, warehouse, tmp_path, ty
     assert_same_rows(loaded.drop(SOURCE_DUMP), flights)
 
 
+def test_the_files_of_a_folder_can_be_one_dump(spark, tmp_path):
+    for name, lines in (("c", OLD_DUMP[7:]), ("a.gz", OLD_DUMP[:5]), ("b.gz", OLD_DUMP[5:7])):
+        write_dump(tmp_path / "old" / name, lines)
+    read = read_dump_files(spark, str(tmp_path), by_folder)
+    numbered = enumerate(OLD_DUMP, start=1)
+    assert sorted(read.collect()) == [(f"file:{tmp_path}/old", *line) for line in numbered]
+
+
 @pytest.mark.parametrize("page_lines", [1, 2, 7])
 def test_blocks_do_not_depend_on_where_pages_end(spark, warehouse, awkward, page_lines):
     dumps = DumpText(read_source(spark, awkward, "dump_lines"), page_lines)
