@@ -46,7 +46,7 @@ def refresh(
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers: {', '.join(sorted(unknown))}")
     try:
-        warehouse.read(SOURCE.table)
+        warehouse.register(SOURCE.table)
         # A catalog that is not shared forgets the view between sessions.
         if "staging" in layers or not warehouse.spark.catalog.tableExists(STAGING.table):
             publish_staging(warehouse, zone)

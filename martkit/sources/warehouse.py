@@ -24,8 +24,8 @@ class Warehouse:
 
     Overwriting a Parquet table in place leaves no table at all if the write fails. Here each
     table is an external one over a `VersionedFolder`, and is pointed at a new version only once
-    that is complete. The folders are the record: a session whose catalog does not know a table
-    yet, as without a shared metastore, registers it on the first `read`.
+    that is complete. The folders are the record: `read` goes by them alone, and `register` tells
+    a catalog that does not know a table yet, as happens without a shared metastore.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -60,20 +60,20 @@ class Warehouse:
         location = FilePath(self.spark, path).qualified()
         self._schemas[location] = read_declared(self.spark, path, schema).schema
         self._attached[name] = location
-        return self.read(name)
+        return self.register(name)
 
     def attach_source(self, name: str, folder: str, source: str) -> DataFrame:
         """`attach` one of the declared source tables."""
         return self.attach(name, source_path(folder, source), SCHEMAS[source])
 
     def read(self, name: str) -> DataFrame:
-        """The current version of a table."""
-        location = self.location(name)
-        if location is None:
-            raise LookupError(f"the warehouse at {self.root} holds no table {name}")
-        if location not in self._schemas:
-            self._schemas[location] = self.spark.read.parquet(location).schema
-        return self.publish_table(name, location, self._schemas[location])
+        """The current version of a table. Later replacements do not affect the DataFrame."""
+        location, schema = self._current(name)
+        return self.spark.read.schema(schema).parquet(location)
+
+    def register(self, name: str) -> DataFrame:
+        """Make sure that SQL finds the current version of a table under its name."""
+        return self.publish_table(name, *self._current(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it as stored. `rows` may read the table itself."""
@@ -128,6 +128,14 @@ class Warehouse:
             )
         return self.spark.table(table)
 
+    def _current(self, name: str) -> tuple[str, StructType]:
+        location = self.location(name)
+        if location is None:
+            raise LookupError(f"the warehouse at {self.root} holds no table {name}")
+        if location not in self._schemas:
+            self._schemas[location] = self.spark.read.parquet(location).schema
+        return location, self._schemas[location]
+
     def _published_fields(self, table: str) -> list[StructField]:
         """The columns under which the catalog knows an external table, if it does."""
         if not self.spark.catalog.tableExists(table):

@@ -56,8 +56,7 @@ def keep_check_report(runner: StreamRunner, flights: DataFrame) -> LiveTable:
     failing_ids = UpsertTable(runner.warehouse, FAILING_IDS, ["flight_id"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        failing_ids.apply(changed, batch_id)
-        runner.warehouse.replace(CHECK_REPORT, _check_report(failing_ids.read()))
+        runner.warehouse.replace(CHECK_REPORT, _check_report(failing_ids.apply(changed, batch_id)))
 
     query = runner.for_each_batch(CHECK_REPORT, failing, store)
     return LiveTable((query,), partial(runner.warehouse.read, CHECK_REPORT))

@@ -81,17 +81,17 @@ class UpsertTable:
     removal_flag: str | None = None
     batches_per_compaction: int = 50
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the new rows of one batch, at most one per key."""
+    def apply(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Store the new rows of one batch, at most one per key, and return the current rows."""
         numbered = changed.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         stored = self.warehouse.append(self._changes, numbered)
         if (batch_id + 1) % self.batches_per_compaction == 0:
             self.warehouse.replace(self._changes, last_per_key(stored, self.keys, ["_batch"]))
-        self._publish(stored)
+        return self._publish(stored)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._publish(self.warehouse.read(self._changes))
+        return self._publish(self.warehouse.register(self._changes))
 
     @property
     def _changes(self) -> str:

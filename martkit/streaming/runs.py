@@ -108,14 +108,14 @@ def keep_overdue_runs(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         _update_watched_runs(runner.warehouse, changed, allowed)
-        read()
+        publish_list()
 
-    def read() -> DataFrame:
-        runner.warehouse.read(WATCHED_RUNS)
+    def publish_list() -> DataFrame:
+        runner.warehouse.register(WATCHED_RUNS)
         listed = f"SELECT * EXCEPT (overdue) FROM {quoted(WATCHED_RUNS)} WHERE overdue"
         return runner.warehouse.publish_view(OVERDUE_RUNS, listed)
 
-    return LiveTable((runner.for_each_batch(OVERDUE_RUNS, timings, store),), read)
+    return LiveTable((runner.for_each_batch(OVERDUE_RUNS, timings, store),), publish_list)
 
 
 def _update_watched_runs(warehouse: Warehouse, changed: DataFrame, allowed: timedelta) -> None:

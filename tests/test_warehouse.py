@@ -49,7 +49,11 @@ class TestTables:
     def test_a_new_catalog_finds_the_stored_tables(self, spark, warehouse):
         warehouse.replace("forgotten.numbers", spark.range(1))
         spark.sql("DROP TABLE forgotten.numbers")
-        assert rows_of(Warehouse(spark, warehouse.root).read("forgotten.numbers")) == [(0,)]
+        reopened = Warehouse(spark, warehouse.root)
+        assert rows_of(reopened.read("forgotten.numbers")) == [(0,)]
+        assert not spark.catalog.tableExists("forgotten.numbers")
+        reopened.register("forgotten.numbers")
+        assert rows_of(spark.table("forgotten.numbers")) == [(0,)]
         with pytest.raises(LookupError):
             warehouse.read("forgotten.other")
 
