@@ -15,6 +15,8 @@ from martkit.scratch import save_pass
 # A search that is still going after this many passes also leaps along paths of doubling length.
 PASSES_BEFORE_LEAPING = 8
 LONGEST_LEAP = 2**24
+# A pass over this many rows costs about as much as a pass over none.
+SMALLEST_TERM_BUDGET = 200_000
 
 
 def transitive_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -59,46 +61,47 @@ def heaviest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     The total is null on a cycle and downstream of one.
 
-    A node's total is the greatest of its terms, each a constant or a constant plus the total of
-    another node, `via`. A pass substitutes every node that waits for at most one other into the
-    terms that wait for it. That settles a level of the graph and halves every chain, while the
-    number of terms never grows. Terms that stop disappearing wait for a cycle.
+    A node's total is the greatest of its terms: one constant, and others that add a constant to
+    the total of another node, `via`. Substituting nodes' terms into the terms that wait for them
+    halves the depth of the graph. Each pass does that for the nodes with few enough terms to keep
+    it within a budget. Once a pass settles no node, those left wait for a cycle.
     """
     incoming = edges.selectExpr("downstream AS node", "upstream AS via")
     terms = join_aggregate(incoming, nodes, "node").unionByName(nodes, allowMissingColumns=True)
     terms, found = save_pass(
         terms.selectExpr("node", "via", "double(weight) AS weight"), waiting="count(via)"
     )
-    earlier = None
-    while found["waiting"] and found != earlier:
-        earlier = found
-        terms, found = save_pass(_substituted(terms), waiting="count(via)")
+    budget = max(2 * found["waiting"], SMALLEST_TERM_BUDGET)
+    settled = None
+    while found["waiting"]:
+        terms, found = save_pass(
+            _substituted(terms, most_terms=max(budget // found["waiting"], 2)),
+            waiting="count(via)",
+            settled="count_if(was_settled)",
+        )
+        if found["settled"] == settled:
+            break
+        settled = found["settled"]
     return terms.groupBy("node").agg(F.expr("if(count(via) = 0, max(weight), NULL) AS total"))
 
 
-def _substituted(terms: DataFrame) -> DataFrame:
-    simple = (
-        terms.groupBy("node")
-        .agg(
-            F.expr("count(via) AS waits"),
-            F.expr("max(weight) FILTER (WHERE via IS NULL) AS constant"),
-            F.expr("max(via) AS next_via"),
-            F.expr("max(weight) FILTER (WHERE via IS NOT NULL) AS next_weight"),
-        )
-        .where("waits <= 1")
-        .withColumnRenamed("node", "via")
+def _substituted(terms: DataFrame, most_terms: int) -> DataFrame:
+    counted = join_aggregate(terms, terms.groupBy("node").count(), "node")
+    constants = counted.where("via IS NULL").withColumn("was_settled", F.expr("count = 1"))
+    definitions = counted.where(f"count <= {most_terms}").selectExpr(
+        "node AS via", "via AS next_via", "weight AS next_weight"
     )
-    replacements = """stack(3,
-        via, if(waits IS NULL, weight, NULL),
-        NULL, weight + constant,
-        next_via, weight + next_weight) AS (via, weight)"""
     return (
-        join_aggregate(terms.where("via IS NOT NULL"), simple, "via", "left")
-        .selectExpr("node", replacements)
-        .where("weight IS NOT NULL")
-        .unionByName(terms.where("via IS NULL"))
+        terms.where("via IS NOT NULL")
+        .join(definitions, "via", "left")
+        .selectExpr(
+            "node",
+            "if(next_weight IS NULL, via, next_via) AS via",
+            "weight + coalesce(next_weight, 0) AS weight",
+        )
+        .unionByName(constants.drop("count"), allowMissingColumns=True)
         .groupBy("node", "via")
-        .agg(F.expr("max(weight) AS weight"))
+        .agg(F.expr("max(weight) AS weight"), F.expr("max(was_settled) AS was_settled"))
     )
 
 

@@ -130,6 +130,15 @@ def test_heaviest_paths_stop_at_cycles(graph, nodes, edges):
     assert as_set(found) == {(n, None if n in blocked else total(n)) for n in graph.nodes}
 
 
+@pytest.mark.parametrize(("levels", "budget"), [(100, paths.SMALLEST_TERM_BUDGET), (8, 0)])
+def test_heaviest_paths_where_every_node_has_two_inputs(frame, monkeypatch, levels, budget):
+    monkeypatch.setattr(paths, "SMALLEST_TERM_BUDGET", budget)
+    rungs = [(a, b) for b in range(levels) for a in (b - 1, b - 2) if a >= 0]
+    nodes = frame([(node, 1) for node in range(levels)], "node int, weight int")
+    found = paths.heaviest_paths(nodes, frame(rungs, "upstream int, downstream int"))
+    assert as_set(found) == {(node, node + 1) for node in range(levels)}
+
+
 def test_strong_components(graph, edges):
     circles = {node: graph.circle(node) for node in graph.nodes}
     expected = {(node, min(each), len(each)) for node, each in circles.items() if len(each) > 1}
