@@ -7,7 +7,7 @@ but a data check did not pass.
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
@@ -183,6 +183,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _deliver(available_reports()[args.name](spark, args.sources), args)
 
 
+def _report_list() -> str:
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in available_reports().items()}
+    return "reports:\n" + "\n".join(f"  {name}\n      {text}" for name, text in summaries.items())
+
+
 def _warehouse(spark: SparkSession, args: Namespace, table: str, source: str) -> Warehouse:
     """The warehouse, in which `table` starts as `--start-from` if it has never been stored."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -215,8 +220,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("martkit", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *shared: Callable[[ArgumentParser], None]) -> Callable:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared: Callable, **details: object) -> Callable:
+        """Add a command with some shared options, and return the function that adds its own."""
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **details)
         subparser.set_defaults(run=run)
         for add_options in shared:
             add_options(subparser)
@@ -274,8 +280,9 @@ def _parser() -> ArgumentParser:
     option("--interval", help="such as '1 minute'; without it, stop once the feed is drained")
     option("--files-per-batch", type=int, default=1_000)
 
-    option = command("report", _report, _output_option)
-    option("name", choices=available_reports(), metavar="name", help="one of: %(choices)s")
+    listing = {"epilog": _report_list(), "formatter_class": RawDescriptionHelpFormatter}
+    option = command("report", _report, _output_option, **listing)
+    option("name", choices=available_reports(), metavar="name", help="one of the reports below")
     option("sources", help="a folder of source tables")
     return parser
 

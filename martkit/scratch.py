@@ -7,11 +7,15 @@ DataFrames read from it lazily, so clearing that folder is left to the cluster's
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.session import is_local
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 RUNAWAY_ESTIMATE_BYTES = 2**1024
 
@@ -19,11 +23,14 @@ RUNAWAY_ESTIMATE_BYTES = 2**1024
 def scratch_root(spark: SparkSession) -> str:
     """This application's part of the shared checkpoint folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    shared, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared:
+        if f"{PurePosixPath(urlparse(shared).path)}/" not in (in_use or ""):
+            context.setCheckpointDir(shared)
+    elif in_use is None:
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="martkit-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="martkit-"))
     return context.getCheckpointDir()
 
 

@@ -23,7 +23,7 @@ ABSENT = object()
 FLIGHT_IDS = [None, *range(-2, 40), 2**63 - 1, -(2**63)]
 ROUTES = [None, "", "RT1", "rt1", "RT1 ", "RT2", "Ж✈", "R" * 40_000]
 STATUSES = [None, "", "Arrived", "arrived", "Arrived ", "Departed", "Delayed", "Cancelled"]
-STATUSES += ["Scheduled", "On Time", "Boarding", "Прибыл", "￿", "🛬"]
+STATUSES += ["Scheduled", "On Time", "Boarding", "Прибыл", "\uffff", "🛬"]
 DEPARTURES = [
     None,
     datetime(2025, 9, 1, 23, 59, 59, 999_999, UTC),
@@ -38,8 +38,8 @@ DEPARTURES = [
 ]
 SECONDS_LATER = [None, 0, 3, -3, 2.999999, -2.999999, 9, 600, 3600, -3600, 400_000]
 
-TEXTS = [None, "", " ", " \t\r\n", " ", "Flight", "flights delay", "DELAY_of the\nflight."]
-TEXTS += ['said "x" \\   ✈', "рейсflight", "flight2 𝐀delay"]
+TEXTS = [None, "", " ", " \t\r\n", "\u00a0", "Flight", "flights delay", "DELAY_of the\nflight."]
+TEXTS += ['said "x" \\ \u2028 ✈', "рейсflight", "flight2 𝐀delay"]
 DATABASES = ["air", "Air", "a b"]
 SCHEMA_NAMES = ["bookings", "public_marts", "Bookings", "bookings\n", "pg_catalog"]
 TABLE_NAMES = ["flights", "Flights", "flight_delay", "рейсы", "a b", "t1", "t2", "t3"]
@@ -275,7 +275,7 @@ class AwkwardTables:
         )
 
     def _columns(self, **details: Any) -> Any:
-        names = self._some_of([*COLUMN_NAMES, "￿", "🛬"], 0.5)
+        names = self._some_of([*COLUMN_NAMES, "\uffff", "🛬"], 0.5)
         columns = {name: self._or_null(self._object(name="other", **details)) for name in names}
         return self._mostly([columns], [None, ABSENT])
 

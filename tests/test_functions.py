@@ -106,5 +106,5 @@ def test_a_stamp_without_a_zone_is_utc(evaluate):
 
 
 def test_only_plain_white_space_counts_as_no_text(evaluate):
-    texts = [None, "", " \t\r\n", " ", " a"]
+    texts = [None, "", " \t\r\n", "\u00a0", " a"]
     assert evaluate(has_text(F.col("x")), "string", texts) == [False, False, False, True, True]

@@ -100,6 +100,10 @@ class TestScratch:
     def test_the_configured_folder_is_used(self):
         session = self.session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
         assert scratch.scratch_root(session) == "hdfs:///shared"
+        session.sparkContext.setCheckpointDir("file:/elsewhere/1")
+        assert scratch.scratch_root(session) == "hdfs:///shared"
+        session.sparkContext.setCheckpointDir("hdfs://node/shared/1")
+        assert scratch.scratch_root(session) == "hdfs://node/shared/1"
 
     def test_a_cluster_gets_no_local_folder(self):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -129,6 +133,7 @@ class TestDatabase:
         database.create_table("flights", flights)
         for readers in (1, 3, 200):
             assert_same_rows(database.read_table("flights", '"flight_id"', readers), flights)
+        assert_same_rows(database.read_table("flights", 'HOUR("actual_departure") - 9'), flights)
 
     def test_readers_share_the_work_despite_extreme_keys(self, spark, frame, database):
         keys = [*range(10**10, 10**10 + 4_000), 2**63 - 1, -(2**63), None]
