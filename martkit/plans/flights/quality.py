@@ -8,9 +8,11 @@ from martkit.operators.checks import count_rule_failures, duplicate_keys, null_r
 from martkit.operators.skew import lookup_join
 from martkit.plans.flights.project import REQUIRED_STAGING_COLUMNS
 from martkit.scratch import checkpoint, scratch_table
+from martkit.session import overridden
 from martkit.sources.tables import FLIGHT_COLUMNS
 from martkit.sources.warehouse import Warehouse
 
+JUDGED_FLIGHTS = "audit.judged_flights"
 CLEAN_FLIGHTS = "public_staging.clean_flights"
 QUARANTINED_FLIGHTS = "quarantine.flights"
 
@@ -65,17 +67,21 @@ def with_quarantine_reasons(flights: DataFrame) -> DataFrame:
 
 
 def quarantine_flights(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
-    """Replace the clean and the quarantine table, and return both with `accepted` and `reasons`."""
+    """Replace the clean and the quarantine table, and return both with `accepted` and `reasons`.
+
+    They are the two halves of one write, so the flights are judged once and the tables always
+    come from the same run.
+    """
     judged = with_quarantine_reasons(flights)
-    warehouse.replace_all(
-        {
-            CLEAN_FLIGHTS: judged.where("size(reasons) = 0").drop("reasons"),
-            QUARANTINED_FLIGHTS: judged.where("size(reasons) > 0"),
-        }
-    )
-    clean = warehouse.read(CLEAN_FLIGHTS).selectExpr("*", "true AS accepted", "array() AS reasons")
-    held = warehouse.read(QUARANTINED_FLIGHTS).selectExpr("*", "false AS accepted")
-    return clean.unionByName(held)
+    writer = judged.selectExpr("*", "size(reasons) = 0 AS accepted").write.partitionBy("accepted")
+    # With room to keep both files open, a task need not sort its rows by half first.
+    with overridden(warehouse.spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        version = warehouse.folder(JUDGED_FLIGHTS).replace(writer.parquet)
+    clean_schema = judged.drop("reasons").schema
+    clean = warehouse.publish_table(CLEAN_FLIGHTS, f"{version}/accepted=true", clean_schema)
+    held = warehouse.publish_table(QUARANTINED_FLIGHTS, f"{version}/accepted=false", judged.schema)
+    accepted = clean.selectExpr("*", "true AS accepted", "array() AS reasons")
+    return accepted.unionByName(held.selectExpr("*", "false AS accepted"))
 
 
 def check_daily_volume(staged: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:

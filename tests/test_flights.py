@@ -112,13 +112,13 @@ class TestDailyRun:
         assert rows_of(spark.table(MART.table)) == before
 
 
-def test_a_second_quarantine_replaces_both_tables(warehouse, frame):
+def test_a_second_quarantine_replaces_both_tables(spark, warehouse, frame):
     quality.quarantine_flights(warehouse, frame(CLEAN_FLIGHTS + DIRTY_FLIGHTS, "flights"))
-    assert warehouse.read(quality.CLEAN_FLIGHTS).count() == 11
-    assert warehouse.read(quality.QUARANTINED_FLIGHTS).count() == 7
+    assert spark.table(quality.CLEAN_FLIGHTS).count() == 11
+    assert spark.table(quality.QUARANTINED_FLIGHTS).count() == 7
     quality.quarantine_flights(warehouse, frame(CLEAN_FLIGHTS, "flights"))
-    assert warehouse.read(quality.CLEAN_FLIGHTS).count() == 12
-    assert warehouse.read(quality.QUARANTINED_FLIGHTS).isEmpty()
+    assert spark.table(quality.CLEAN_FLIGHTS).count() == 12
+    assert spark.table(quality.QUARANTINED_FLIGHTS).isEmpty()
 
 
 class TestChanges:
