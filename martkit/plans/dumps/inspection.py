@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.skew import lookup_join
 from martkit.plans.dumps.blocks import DumpText
 from martkit.plans.dumps.fields import FLIGHTS, SOURCE_DUMP, table_rows
+from martkit.scratch import checkpoint, scratch_table
 from martkit.sources.tables import FLIGHT_COLUMNS
 
 
@@ -32,18 +34,18 @@ def preflight(dumps: DumpText) -> DataFrame:
 def reconcile_flights(dumps: DumpText, flights: DataFrame) -> DataFrame:
     """Count each dump's flights by how they compare with the live table.
 
-    Both sides are reduced to distinct rows, and then to distinct ids, before they meet. A key
-    thus joins at most one row per dump to one live row, however often it is repeated.
+    Only live flights whose id some dump has are compared. Both sides are reduced to distinct rows,
+    and then to distinct ids, so a key joins at most one row per dump however often it is repeated.
     """
     flight = F.struct(*FLIGHT_COLUMNS).alias("flight")
-    live = flights.where("flight_id IS NOT NULL")
-    live_rows = live.select(flight, F.lit(True).alias("same")).distinct()
-    live_ids = live.selectExpr("flight_id", "true AS known").distinct()
+    dump_id = F.col(SOURCE_DUMP).alias("dump_id")
+    dumped = scratch_table(table_rows(dumps, FLIGHTS).groupBy(dump_id, flight).count())
+    dumped_ids = scratch_table(dumped.select("flight.flight_id").distinct())
+    relevant = lookup_join(flights, dumped_ids, ["flight_id"], "left_semi")
+    live_rows = checkpoint(relevant.select(flight, F.lit(True).alias("same")).distinct())
+    live_ids = live_rows.selectExpr("flight.flight_id", "true AS known").distinct()
     by_id = (
-        table_rows(dumps, FLIGHTS)
-        .groupBy(F.col(SOURCE_DUMP).alias("dump_id"), flight)
-        .count()
-        .join(live_rows, "flight", "left")
+        dumped.join(live_rows, "flight", "left")
         .groupBy("dump_id", "flight.flight_id")
         .agg(F.expr("sum(count) AS lines"), F.expr("sum(if(same, count, 0)) AS identical"))
     )

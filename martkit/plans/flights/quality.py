@@ -41,13 +41,14 @@ def incomplete_flights(flights: DataFrame) -> DataFrame:
 
 
 def repeated_flight_ids(flights: DataFrame) -> DataFrame:
-    """Ids on several rows. `n_versions` is 1 for plain repeats and more where rows conflict."""
-    versions = flights.where("flight_id IS NOT NULL").groupBy(*FLIGHT_COLUMNS).count()
-    return (
-        versions.groupBy("flight_id")
-        .agg(F.sum("count").alias("n_records"), row_count().alias("n_versions"))
-        .where("n_records > 1")
-    )
+    """Ids on several rows. `n_versions` is 1 for plain repeats and more where rows conflict.
+
+    The ids are found first, from their column alone, so that only their rows are compared.
+    """
+    repeated = scratch_table(duplicate_keys(flights, ["flight_id"]))
+    their_rows = lookup_join(flights.select(*FLIGHT_COLUMNS), repeated, ["flight_id"], "inner")
+    versions = their_rows.distinct()
+    return versions.groupBy("flight_id", "n_records").agg(row_count().alias("n_versions"))
 
 
 def check_consistency(flights: DataFrame) -> DataFrame:
