@@ -61,6 +61,12 @@ def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
 def _assert_equal_tables(actual: pyarrow.Table, expected: pyarrow.Table) -> None:
     schemas = [from_arrow_schema(table.schema).simpleString() for table in (actual, expected)]
     assert schemas[0] == schemas[1], f"{schemas[0]} != {schemas[1]}"
+    if not any(map(pyarrow.types.is_nested, actual.schema.types)):
+        order = [(name, "ascending") for name in actual.column_names]
+        pairs = zip(actual.sort_by(order).columns, expected.sort_by(order).columns)
+        if all(found.equals(wanted.cast(found.type)) for found, wanted in pairs):
+            return
+    # Much slower, but it handles lists and rounding noise, and names the first differing row.
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_is_close, found, wanted)), f"{found} != {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"

@@ -11,21 +11,15 @@ from martkit.session import build_session
 from martkit.sources.warehouse import Warehouse
 from tests.awkward import AwkwardTables, arrow_table, write_tables
 
-# For many short jobs on little data: a small young generation, and only the quick compiler.
-JVM_OPTIONS = (
-    "-XX:+UseParallelGC",
-    "-Xmn512m",
-    "-XX:MetaspaceSize=512m",
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=384m",
-)
+# A small young generation suits many short jobs on little data.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
