@@ -38,12 +38,20 @@ class OrderedGroups:
             hot = HotKeys.find(rows, keys)
         sliced = rows.withColumn("_slice", F.lit(_UNSLICED))
         if hot:
-            ranges = rows.where(hot.contain_row()).repartitionByRange(*keys, *order)
-            # Range bounds differ from one evaluation to the next, so the slices are saved.
-            slices = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+            slices = cls.in_ranges(rows.where(hot.contain_row()), keys, order).sliced
             sliced = sliced.where(~hot.contain_row()).unionByName(slices)
         return cls(sliced, tuple(keys), tuple(order))
 
+    @classmethod
+    def in_ranges(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> "OrderedGroups":
+        """Prepare `rows` whose groups are all large. Without `keys` they are one group."""
+        ranges = rows.repartitionByRange(*keys, *order)
+        # Range bounds differ from one evaluation to the next, so the slices are saved.
+        sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+        return cls(sliced, tuple(keys), tuple(order))
+
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -58,8 +66,12 @@ class OrderedGroups:
 
     def with_running_count(self, name: str, condition: Column) -> "OrderedGroups":
         """Add how many of the group's rows meet `condition`, up to and including this one."""
-        carried = self._with_carry(F.count_if(condition), F.sum)
-        in_slice = F.count_if(condition).over(self._slice_up_to(Window.currentRow))
+        return self.with_running_sum(name, F.when(condition, 1).otherwise(0))
+
+    def with_running_sum(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the sum of a non-null `value` over the group's rows, up to and including this one."""
+        carried = self._with_carry(F.sum(value), F.sum)
+        in_slice = F.sum(value).over(self._slice_up_to(Window.currentRow))
         return self._with(carried, name, in_slice + F.coalesce("_carry", F.lit(0)))
 
     def _slice_up_to(self, last_row: int) -> WindowSpec:
