@@ -135,7 +135,7 @@ def _parts_of(text: str, shapes: list[int]) -> Iterator[tuple[int, int, int, int
 
 def _findings(docs: DataFrame, reach: int) -> DataFrame:
     described = {
-        name: F.lit([getattr(shape, name) for shape in SHAPES])[F.col("shape")]
+        name: F.get(F.lit([getattr(shape, name) for shape in SHAPES]), F.col("shape"))
         for name in ("kind", "role", "strong")
     }
     links = {role: _nearest(role, reach) for role in ("identifier", "secret", "endpoint")}
@@ -149,8 +149,7 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
     return (
         docs.select(doc_key(), "text")
         .select("doc", map_texts(_find_parts, _PARTS).alias("parts"))
-        .selectExpr("doc", "explode_outer(parts) AS part")
-        .select("doc", "part.*")
+        .selectExpr("doc", "inline_outer(parts)")
         .distinct()
         .repartition("doc")
         .withColumns(described)
