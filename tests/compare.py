@@ -10,8 +10,6 @@ import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martkit.sources.tables import SCHEMAS, source_path
-
 # Makes small data behave like large: nothing is broadcast and no partitions are merged.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -28,11 +26,10 @@ def run_sql(sql: str, folder: str) -> pyarrow.Table:
     """Run `sql` with the folder's source tables as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(source_path(folder, name))
-        if path.exists():
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in sql:
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return pyarrow.table(connection.sql(sql))
 
 
