@@ -10,38 +10,85 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# A variant rounds numbers of more than 38 digits and rewrites 1.0 as 1. To keep numbers exactly
-# as written, `parse_exact` turns each into a string between two copies of a random tag.
-_NUMBER_TAG = uuid.uuid4().hex[:16]
-_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
-_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+from martkit.functions.scalars import let
 
+# Of a key that an object repeats, the last value counts. Without this setting Spark refuses it.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
-def parse(text: Column, schema: str = "variant") -> Column:
+# No document can contain this by chance or by design.
+_TAG = uuid.uuid4().hex[:16]
+
+# JSON's strings and numbers, and its arrays and objects once all inside them is one letter.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_CONTAINER = r"\[(?:[SV](?:,[SV])*+)?\]|\{(?:S:[SV](?:,S:[SV])*+)?\}"
+
+# A variant rounds numbers of more than 38 digits, rewrites 1.0 as 1 and replaces half a surrogate
+# pair by "?". To keep all these as written, `parse_exact` hides them in tagged strings.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+_HIGH, _LOW = r"[dD][89abAB]\p{XDigit}{2}", r"[dD][c-fC-F]\p{XDigit}{2}"
+_HALF = f"u(?:{_HIGH}|{_LOW})"
+_NEXT_LONE_HALF = rf"\G((?:[^\\]++|\\u{_HIGH}\\u{_LOW}|\\(?!{_HALF}).)*+)\\({_HALF})"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Prepare a session that did not come from `build_session` for a job that reads JSON."""
+    spark.conf.set(REPEATED_KEYS, "true")
+
+
+def parse(text: Column, schema: str = "variant", name: Column | None = None) -> Column:
     """`text` as the type `schema`, or null unless it is one complete JSON value of that kind.
 
     Keys match exactly. A nested value that is absent or does not fit its type is null on its own.
     Any value fits `string`, as its text; only a JSON string fits `binary`.
 
-    Of a key that an object repeats, the last value counts. Spark would refuse the whole document,
-    and offers no way around that but a session setting, which this turns on.
+    Valid JSON is never taken for malformed. If it is beyond what Spark can hold, the job fails
+    and gives the document's `name`.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first value. Inside an envelope, that is a syntax error.
-    enveloped = F.concat(F.lit('[[[{"body":'), text, F.lit("}]]]"))
-    return F.try_variant_get(F.try_parse_json(enveloped), "$[0][0][0].body", schema)
+    # Spark ignores whatever follows the first value. Only after exactly one is the tag reached.
+    enveloped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_TAG}"]')))
+    beyond_limits = F.format_string(
+        "the JSON document %s is valid, but Spark cannot read it: it has over 128 MB, 1,000 levels"
+        f" or 20 million characters in a string, or it repeats a key while {REPEATED_KEYS} is off",
+        F.lit("at hand") if name is None else name.cast("string"),
+    )
+
+    def unwrap(envelope: Column) -> Column:
+        is_whole = F.try_variant_get(envelope, "$[1]", "string") == _TAG
+        value = F.when(is_whole, F.try_variant_get(envelope, "$[0]", schema))
+        return value.when(is_json(text), F.raise_error(beyond_limits))
+
+    return let(enveloped, unwrap)
 
 
-def parse_exact(text: Column) -> Column:
-    """Like `parse`, for `json_text`, `json_set` and `render`, which keep numbers as written."""
-    tagged = f'$1"{_NUMBER_TAG}<$2>{_NUMBER_TAG}"'
-    return parse(F.regexp_replace(text, _UP_TO_NEXT_NUMBER + _NUMBER, tagged))
+def is_json(text: Column) -> Column:
+    """Whether `text` is one JSON value, of any size or depth. Slower than parsing it."""
+
+    def collapse(outline: Column, _: Column) -> Column:
+        collapsed = F.regexp_replace(outline, _CONTAINER, "V")
+        return F.when(outline.isin("S", "V"), outline).when(outline.rlike(_CONTAINER), collapsed)
+
+    def is_one_value(outline: Column) -> Column:
+        levels = F.array_repeat(F.lit(0), F.regexp_count(outline, F.lit(r"[\[{]")))
+        return F.coalesce(F.aggregate(levels, outline, collapse).isin("S", "V"), F.lit(False))
+
+    strings = F.regexp_replace(F.translate(text, "SV", "??"), _STRING, "S")
+    scalars = F.regexp_replace(strings, f"{_NUMBER}|true|false|null", "V")
+    return let(F.regexp_replace(scalars, r"[ \t\r\n]++", ""), is_one_value)
+
+
+def parse_exact(text: Column, name: Column | None = None) -> Column:
+    """Like `parse`, for `json_text`, `json_set` and `render`, which keep values as written."""
+    numbers_hidden = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_TAG}<$2>{_TAG}"')
+    return parse(F.regexp_replace(numbers_hidden, _NEXT_LONE_HALF, f"$1~{_TAG}$2"), name=name)
 
 
 def render(document: Column) -> Column:
     """The JSON text of a variant that came from `parse_exact`."""
-    opened = F.replace(F.to_json(document), F.lit(f'"{_NUMBER_TAG}<'))
-    return F.replace(opened, F.lit(f'>{_NUMBER_TAG}"'))
+    text = F.to_json(document)
+    for hidden, original in ((f'"{_TAG}<', ""), (f'>{_TAG}"', ""), (f"~{_TAG}", "\\")):
+        text = F.replace(text, F.lit(hidden), F.lit(original))
+    return text
 
 
 def json_value(value: Column) -> Column:
@@ -52,11 +99,13 @@ def json_value(value: Column) -> Column:
 def json_text(document: Column, path: Sequence[str]) -> Column:
     """The value under a path of object keys: a string's content, or any other value's JSON text.
 
-    Null where the value is absent or JSON null, or a parent is no object.
+    Null where the value is absent or JSON null, or a parent is no object. Half a surrogate pair,
+    which no text can hold, gives the replacement character.
     """
     value = F.try_variant_get(document, _variant_path(path), "variant")
     text = render(value)
-    return F.when(text.startswith('"'), value.cast("string")).when(text != "null", text)
+    content = F.regexp_replace(value.cast("string"), f"~{_TAG}{_HALF}", "\ufffd")
+    return F.when(text.startswith('"'), content).when(text != "null", text)
 
 
 def json_set(document: Column, path: Sequence[str], value: Column) -> Column:
@@ -71,7 +120,7 @@ def json_set(document: Column, path: Sequence[str], value: Column) -> Column:
 
     def with_member(members: Column) -> Column:
         others = F.map_filter(members, lambda name, _: name != key)
-        return _let(
+        return let(
             json_set(F.try_element_at(members, key), path[1:], value),
             lambda member: F.when(
                 member.isNotNull(),
@@ -79,12 +128,7 @@ def json_set(document: Column, path: Sequence[str], value: Column) -> Column:
             ),
         )
 
-    return _let(F.try_variant_get(document, "$", "map<string,variant>"), with_member)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.try_variant_get(document, "$", "map<string,variant>"), with_member)
 
 
 def _variant_path(keys: Sequence[str]) -> str:

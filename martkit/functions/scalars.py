@@ -1,5 +1,6 @@
 """Small column functions for times, sizes, text and arrays."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -11,6 +12,11 @@ SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB", "PB")
 SIZE_UNIT_LIMIT = 10240
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def instant(at: datetime) -> Column:
     """A timestamp literal. A time without a zone is taken as UTC, not as the machine's."""
     return F.lit(at if at.tzinfo else at.replace(tzinfo=UTC))

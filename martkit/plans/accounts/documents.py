@@ -29,7 +29,7 @@ REVIEW_PATHS = {
 def with_fields(accounts: DataFrame, paths: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add the text under each of `paths` as a column. The document is parsed once."""
     fields = {name: json_text(F.col("_parsed"), path) for name, path in paths.items()}
-    parsed = accounts.withColumn("_parsed", parse_exact(F.col("doc")))
+    parsed = accounts.withColumn("_parsed", _parsed_doc())
     return parsed.withColumns(fields).drop("_parsed")
 
 
@@ -61,5 +61,9 @@ def reset_passwords(warehouse: Warehouse, chosen: Column, password: Column) -> D
     return with_fields(hit, shown).drop("doc")
 
 
+def _parsed_doc() -> Column:
+    return parse_exact(F.col("doc"), name=F.col("email"))
+
+
 def _doc_with_password(password: Column) -> Column:
-    return render(json_set(parse_exact(F.col("doc")), PASSWORD_PATH, json_value(password)))
+    return render(json_set(_parsed_doc(), PASSWORD_PATH, json_value(password)))

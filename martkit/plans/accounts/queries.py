@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.json import accept_repeated_keys
 from martkit.operators.relational import spread_if_small
 from martkit.plans.accounts import documents
 from martkit.sources.tables import read_source
@@ -22,6 +23,7 @@ def accounts_marked_for_reset(spark: SparkSession, folder: str) -> DataFrame:
 
 def reset_administrators(spark: SparkSession, folder: str) -> DataFrame:
     """Reset the stored password of all administrators, and return the accounts that were hit."""
+    accept_repeated_keys(spark)
     warehouse = Warehouse.scratch(spark)
     warehouse.attach_source(documents.ACCOUNTS, folder, "catalog_users")
     is_admin = F.col("email").startswith(documents.ADMIN_PREFIX)
@@ -29,4 +31,5 @@ def reset_administrators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _accounts(spark: SparkSession, folder: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return spread_if_small(read_source(spark, folder, "catalog_users"))

@@ -30,7 +30,8 @@ def parse_documents(documents: DataFrame, node_schema: str) -> DataFrame:
     `nodes` and `sources`, and are null unless the document is ok.
     """
     sections = f"struct<nodes: map<string, {node_schema}>, sources: map<string, {node_schema}>>"
-    parsed = with_costly_column(documents, "parsed", json.parse(F.col("document"), sections))
+    content = json.parse(F.col("document"), sections, name=F.col("project_name"))
+    parsed = with_costly_column(documents, "parsed", content)
     entries = F.concat(*(or_empty(F.map_entries(f"parsed.{key}")) for key in ("nodes", "sources")))
     return parsed.select(
         "project_name",
@@ -41,16 +42,19 @@ def parse_documents(documents: DataFrame, node_schema: str) -> DataFrame:
 
 def read_manifests(spark: SparkSession, location: str) -> DataFrame:
     """The parsed manifest files at an artifact location."""
+    json.accept_repeated_keys(spark)
     return parse_documents(read_documents(spark, f"{location}/{MANIFESTS}"), MANIFEST_NODE)
 
 
 def read_catalogs(spark: SparkSession, location: str) -> DataFrame:
     """The parsed catalog files at an artifact location."""
+    json.accept_repeated_keys(spark)
     return parse_documents(read_documents(spark, f"{location}/{CATALOGS}"), CATALOG_NODE)
 
 
 def read_parsed_artifacts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The parsed manifests and catalogs of the source table `model_artifacts`."""
+    json.accept_repeated_keys(spark)
     stored = read_source(spark, folder, "model_artifacts")
 
     def parsed(column: str, node_schema: str) -> DataFrame:

@@ -28,7 +28,8 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     A payload is valid if it is a JSON object that gives its type, run id and job as strings and
     its time as a real ISO 8601 instant. Datasets are named `namespace.name`.
     """
-    parsed = with_costly_column(deliveries, "body", json.parse(F.col("payload"), PAYLOAD_SCHEMA))
+    body = json.parse(F.col("payload"), PAYLOAD_SCHEMA, name=F.col("delivery_id"))
+    parsed = with_costly_column(deliveries, "body", body)
     fields = parsed.withColumns(
         {
             "job_namespace": F.col("body.job.namespace").cast("string"),
@@ -56,6 +57,7 @@ def invalid_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def read_valid_events(spark: SparkSession, folder: str) -> DataFrame:
     """The valid events of the source table `run_events`."""
+    json.accept_repeated_keys(spark)
     return valid_events(spread_if_small(read_source(spark, folder, "run_events")))
 
 

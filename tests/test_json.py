@@ -11,8 +11,18 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from martkit.functions.json import json_set, json_text, json_value, parse, parse_exact, render
+from martkit.functions.json import (
+    REPEATED_KEYS,
+    is_json,
+    json_set,
+    json_text,
+    json_value,
+    parse,
+    parse_exact,
+    render,
+)
 from martkit.plans.accounts import documents, queries
+from martkit.session import overridden
 from martkit.sources.tables import read_source
 from tests.compare import rows_of
 
@@ -51,11 +61,49 @@ def setting_abc(value="new"):
 
 def test_only_one_complete_object_parses(on_documents):
     broken = [None, "", "null", "[{}]", '{"a": 1', '{"a": 1}}', "{}{}", "{} x", "{'a': 1}", "{},{}"]
+    broken += ['{}, "sources": {}', "{}}]]] junk", "{}] junk", '{}, "x"]']
     parsed = parse(F.col("doc"), "struct<a: int>").isNotNull()
     assert on_documents(parsed, broken) == [False] * len(broken)
     assert on_documents(parsed, [" {}\n", '{"a": "x"}']) == [True, True]
 
 
+@pytest.mark.parametrize("kind", ["deep", "long"])
+def test_valid_json_beyond_the_limits_fails_by_name(on_documents, kind):
+    value = "[" * 1_100 + "]" * 1_100 if kind == "deep" else json.dumps("x" * 21_000_000)
+    parsed = parse(F.col("doc"), "struct<b: int>", name=F.lit("of project p"))
+    assert on_documents(parsed, [f'{{"a": {value}']) == [None]
+    with pytest.raises(PySparkException, match="document of project p is valid"):
+        on_documents(parsed, [f'{{"a": {value}}}'])
+
+
+@settings(max_examples=5, deadline=None, derandomize=True)
+@given(st.lists(JSON_VALUES, min_size=10, max_size=15), st.randoms())
+def test_validity_agrees_with_python_on_damaged_documents(on_documents, values, random):
+    def loads(text):
+        try:
+            return json.loads(text) is not Ellipsis
+        except ValueError:
+            return False
+
+    texts = [json.dumps([value, {"k": value}], indent=1) for value in values]
+    for text in texts * 8:
+        at = random.randrange(len(text))
+        texts.append(text[:at] + random.choice(['"', ",", "S", "V", "", "\\", "0"]) + text[at + 1 :])
+    assert on_documents(is_json(F.col("doc")), texts) == list(map(loads, texts))
+
+
+def test_building_a_column_leaves_the_session_alone(spark):
+    with overridden(spark, {REPEATED_KEYS: "false"}):
+        parse(F.col("doc"))
+        assert spark.conf.get(REPEATED_KEYS) == "false"
+
+
+def test_setting_keeps_half_a_surrogate_pair(on_documents):
+    text = r'{"a": {"b": {}}, "\udc00": "a\ud83d \\ud83d \ud83d\ude00\ud83d"}'
+    [edited] = on_documents(setting_abc(), [text])
+    assert json.loads(edited) == json.loads(text) | {"a": {"b": {"c": "new"}}}
+
+
 def test_text_of_each_kind_of_value(on_documents):
     texts = {
         '{"a": {"b": "x\\"\\u0416"}}': 'x"Ж',
@@ -76,6 +124,7 @@ def test_text_of_each_kind_of_value(on_documents):
 
 def test_setting_needs_every_parent_to_be_an_object(on_documents):
     texts = ['{"z": 1}', '{"a": {}}', '{"a": {"b": null}}', '{"a": {"b": []}}', "[]", "{", "1"]
+    texts.append('{"a": {"b": {}}},"keep":"me"')
     assert on_documents(setting_abc(), texts) == [None] * len(texts)
 
 
