@@ -9,11 +9,10 @@ sketched again with more cells.
 Everything here is a built-in expression on one row. Tables list only their non-empty cells.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions.scalars import let
 from martkit.llm.documents import unpacked
 
 PARTS = 3
@@ -49,9 +48,9 @@ def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
 
     def compare(old_cells: Column) -> Column:
         peeled = _peeled(old_cells, _decoded(new), old_width)
-        return _let(peeled, lambda p: F.when(_is_solved(p), _difference(old_cells, p)))
+        return let(peeled, lambda p: F.when(_is_solved(p), _difference(old_cells, p)))
 
-    return F.when(old_width == new_width, _let(_decoded(old), compare))
+    return F.when(old_width == new_width, let(_decoded(old), compare))
 
 
 def compare_versions(rows: DataFrame, base: str, *others: str, width: int = WIDTH) -> DataFrame:
@@ -92,11 +91,6 @@ def _change(other: int, width: int) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), RETRIES), first, retry, finish)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
@@ -138,9 +132,9 @@ def _summed(contributions: Column) -> Column:
             return F.aggregate(F.slice(cells, start + 1, end - start), F.expr(_EMPTY_CELL), add)
 
         bounds = F.filter(F.sequence(F.lit(0), F.size(cells)), is_bound)
-        return _let(bounds, lambda b: F.transform(b, lambda start, k: total(start, F.get(b, k + 1))))
+        return let(bounds, lambda b: F.transform(b, lambda start, k: total(start, F.get(b, k + 1))))
 
-    sums = _let(F.sort_array(contributions), by_place)
+    sums = let(F.sort_array(contributions), by_place)
     return F.filter(sums, lambda cell: (cell["count"] != 0) | (cell["checksum"] != 0))
 
 
@@ -165,7 +159,7 @@ def _peeled(old: Column, new: Column, width: Column) -> Column:
             )
 
         free = F.array(alone(state["cells"], 1), alone(state["cells"], -1))
-        return F.when(state["stuck"] | _is_solved(state), state).otherwise(_let(free, take_out))
+        return F.when(state["stuck"] | _is_solved(state), state).otherwise(let(free, take_out))
 
     negated = F.transform(new, lambda cell: cell.withField("count", -cell["count"]))
     cells, none = _summed(F.concat(old, negated)), F.array().cast("array<bigint>")
