@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit import plans
+from martkit.functions.json import accept_repeated_keys
+from martkit.operators.checks import BrokenChecksError
 from martkit.plans.accounts import documents
 from martkit.plans.catalog import docs, ingest, postgres
 from martkit.plans.catalog.enrichment import CLASSIFICATION
@@ -50,9 +52,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martkit").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"martkit {args.command}")
+    accept_repeated_keys(spark)
     try:
         return args.run(spark, args) or SUCCEEDED
-    except Exception:
+    except Exception as error:
+        if isinstance(error, BrokenChecksError):
+            error.report.show(truncate=False)
         log.exception("%s failed", args.command)
         return FAILED
 

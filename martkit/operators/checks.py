@@ -17,6 +17,8 @@ from martkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+_CANNOT_RUN = (KeyError, PySparkException, Py4JJavaError)
+
 
 class CheckKind(StrEnum):
     """What a check demands. Each null row is one failure, and so is each repeated value."""
@@ -38,6 +40,15 @@ class Check:
             raise ValueError(f"unknown kind of check: {self.kind}")
 
 
+class BrokenChecksError(RuntimeError):
+    """Some checks could not run. `report` has all of them, and null counts for those."""
+
+    def __init__(self, broken: Sequence[Check], report: DataFrame) -> None:
+        names = (f"{check.kind} on {check.relation}.{check.column}" for check in broken)
+        super().__init__(f"these checks could not run: {', '.join(names)}")
+        self.report = report
+
+
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of `columns` that is null in it, named in `column_name`."""
     tests = [f"{sql.identifier(name)} IS NULL" for name in columns]
@@ -67,17 +78,23 @@ def run_checks(
     """Run every check now and report each one.
 
     The columns are `relation`, `column_name`, `check_name`, `failures`, `passed` and the
-    relation's `row_count`. A check that cannot run, because its relation or column is missing or
-    unreadable, has null counts and does not pass; the others still run.
+    relation's `row_count`. If a check cannot run, because its relation or column is missing or
+    unreadable, the others still do, and `BrokenChecksError` is then raised.
     """
     try:
         return checkpoint(_check_report(relations, checks))
-    except (KeyError, PySparkException, Py4JJavaError) as error:
-        if len(checks) > 1:
-            return union_all(run_checks(spark, relations, [check]) for check in checks)
-        log.error("%s could not run: %s", checks[0], error)
-        unknown = "CAST(NULL AS BIGINT)"
-        return aggregates_as_rows(spark.range(1), [_outcome(checks[0], unknown, unknown)])
+    except _CANNOT_RUN:
+        log.warning("the checks could not run together, so they run one by one")
+    reports, errors = [], {}
+    for check in checks:
+        try:
+            reports.append(checkpoint(_check_report(relations, [check])))
+        except _CANNOT_RUN as error:
+            errors[check], unknown = error, "CAST(NULL AS BIGINT)"
+            reports.append(aggregates_as_rows(spark.range(1), [_outcome(check, unknown, unknown)]))
+    if errors:
+        raise BrokenChecksError(list(errors), union_all(reports)) from next(iter(errors.values()))
+    return union_all(reports)
 
 
 def _check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

@@ -77,10 +77,9 @@ def quarantine_flights(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
     writer = judged.selectExpr("*", "size(reasons) = 0 AS accepted").write.partitionBy("accepted")
     # With room to keep both files open, a task need not sort its rows by half first.
     with overridden(warehouse.spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
-        version = warehouse.folder(JUDGED_FLIGHTS).replace(writer.parquet)
-    clean_schema = judged.drop("reasons").schema
-    clean = warehouse.publish_table(CLEAN_FLIGHTS, f"{version}/accepted=true", clean_schema)
-    held = warehouse.publish_table(QUARANTINED_FLIGHTS, f"{version}/accepted=false", judged.schema)
+        writer.parquet(halves := warehouse.data_folder(JUDGED_FLIGHTS))
+    clean = warehouse.adopt(CLEAN_FLIGHTS, f"{halves}/accepted=true", judged.drop("reasons").schema)
+    held = warehouse.adopt(QUARANTINED_FLIGHTS, f"{halves}/accepted=false", judged.schema)
     accepted = clean.selectExpr("*", "true AS accepted", "array() AS reasons")
     return accepted.unionByName(held.selectExpr("*", "false AS accepted"))
 

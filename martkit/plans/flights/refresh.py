@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.aggregates import count_where
-from martkit.operators.checks import run_checks
+from martkit.operators.checks import BrokenChecksError, run_checks
 from martkit.plans.flights.models import daily_flight_stats, staging_columns
 from martkit.plans.flights.project import (
     CHECKS,
@@ -21,7 +22,7 @@ from martkit.plans.flights.project import (
     STAGING,
 )
 from martkit.sources.artifacts import write_project_artifacts
-from martkit.sources.warehouse import Warehouse, quoted
+from martkit.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,33 +42,37 @@ def refresh(
 
     Failed checks neither drop rows nor undo the build. The checks also run after a failed build,
     on whatever is still published, and the build's error is then raised: yesterday's table must
-    not make today's run look healthy. `database` is the name that the documentation uses.
+    not make today's run look healthy. A check that cannot run fails the job too, once the others
+    are reported. `database` is the name that the documentation uses.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers: {', '.join(sorted(unknown))}")
     try:
         warehouse.register(SOURCE.table)
         # A catalog that is not shared forgets the view between sessions.
-        if "staging" in layers or not warehouse.spark.catalog.tableExists(STAGING.table):
+        if "staging" in layers or not warehouse.is_published(STAGING.table):
             publish_staging(warehouse, zone)
         if "marts" in layers:
             rebuild_mart(warehouse, refreshed_at)
-    finally:
-        relations = _published_relations(warehouse)
-        report = _check(warehouse, relations, mart_is_due="marts" in layers)
+    except Exception:
+        with suppress(BrokenChecksError):
+            _check(warehouse, _published_relations(warehouse), mart_is_due="marts" in layers)
+        raise
+    relations = _published_relations(warehouse)
+    report = _check(warehouse, relations, mart_is_due="marts" in layers)
     _document(warehouse, relations, database)
     return report
 
 
 def publish_staging(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
     """Publish the staging model as a view over the published flights table."""
-    query = f"SELECT {', '.join(staging_columns(zone))} FROM {quoted(SOURCE.table)}"
+    query = f"SELECT {', '.join(staging_columns(zone))} FROM {warehouse.sql_name(SOURCE.table)}"
     return warehouse.publish_view(STAGING.table, query)
 
 
 def rebuild_mart(warehouse: Warehouse, refreshed_at: datetime | None = None) -> DataFrame:
     """Replace the mart in full from the staging view. If that fails, the old mart stays."""
-    staged = warehouse.spark.table(STAGING.table)
+    staged = warehouse.table(STAGING.table)
     return warehouse.replace(MART.table, daily_flight_stats(staged, refreshed_at))
 
 
@@ -86,7 +91,7 @@ def summarize_checks(report: DataFrame) -> DataFrame:
 def _published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     relations = {}
     for model in MODELS:
-        read = warehouse.spark.table if model.stored_as == "view" else warehouse.read
+        read = warehouse.table if model.stored_as == "view" else warehouse.read
         try:
             relations[model.name] = read(model.table)
         except (LookupError, AnalysisException) as error:
@@ -98,10 +103,19 @@ def _check(warehouse: Warehouse, relations: dict[str, DataFrame], mart_is_due: b
     """Store and log the checks. A mart that is neither due nor built yet is not missed."""
     skips_mart = not mart_is_due and MART.name not in relations
     checks = [check for check in CHECKS if not (skips_mart and check.relation == MART.name)]
-    report = warehouse.replace(CHECK_RESULTS, run_checks(warehouse.spark, relations, checks))
-    for relation, column, kind, failures, *_ in report.take(len(checks)):
-        log.info("%s on %s.%s: %s failures", kind, relation, column, failures)
-    return report
+    try:
+        return _store_report(warehouse, run_checks(warehouse.spark, relations, checks))
+    except BrokenChecksError as error:
+        _store_report(warehouse, error.report)
+        raise
+
+
+def _store_report(warehouse: Warehouse, report: DataFrame) -> DataFrame:
+    stored = warehouse.replace(CHECK_RESULTS, report)
+    for relation, column, kind, failures, *_ in stored.take(len(CHECKS)):
+        outcome = "could not run" if failures is None else f"{failures} failures"
+        log.info("%s on %s.%s: %s", kind, relation, column, outcome)
+    return stored
 
 
 def _document(warehouse: Warehouse, relations: dict[str, DataFrame], database: str) -> None:

@@ -19,7 +19,7 @@ from martkit.plans.flights.models import ACTIVE_STATUSES, DELAY, daily_stats, in
 from martkit.plans.flights.project import SOURCE
 from martkit.plans.flights.queries import read_staged
 from martkit.sources.tables import read_source
-from martkit.sources.warehouse import Warehouse, quoted
+from martkit.sources.warehouse import Warehouse
 
 _DEPARTURE_TIMES = ("scheduled_departure", "actual_departure")
 
@@ -34,7 +34,7 @@ def active_flights_view(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.attach_source(SOURCE.table, folder, "flights")
     is_active = sql.in_set_flag("status", ACTIVE_STATUSES)
-    query = f"SELECT * FROM {quoted(SOURCE.table)} WHERE {is_active}"
+    query = f"SELECT * FROM {warehouse.sql_name(SOURCE.table)} WHERE {is_active}"
     return warehouse.publish_view("public_staging.active_flights", query)
 
 

@@ -11,7 +11,8 @@ class FilePath:
     """A local, HDFS or object-store path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -35,6 +36,20 @@ class FilePath:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def matches(self, pattern: str) -> dict[str, bool]:
+        """The paths below the folder that a glob matches, and whether each has any content."""
+        escaped = re.sub(r"[][*?{}\\]", r"\\\g<0>", self._path.toString())
+        found = self._system.globStatus(self._new_path(f"{escaped}/{pattern}")) or []
+        return {each.getPath().toString(): each.isDirectory() or each.getLen() > 0 for each in found}
+
+    def read(self) -> str:
+        """The text of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def create(self, text: str = "") -> None:
         """Write a new small file. It is an error if one exists."""
         stream = self._system.create(self._path, False)
@@ -43,6 +58,11 @@ class FilePath:
         finally:
             stream.close()
 
+    def rename(self, target: str) -> None:
+        """Give the file another path, all at once."""
+        if not self._system.rename(self._path, self._new_path(target)):
+            raise OSError(f"could not rename {self._path.toString()} to {target}")
+
 
 class VersionedFolder:
     """A folder whose content is replaced all at once, or not at all.
@@ -70,13 +90,24 @@ class VersionedFolder:
                 return f"{self._root}/{name}"
         return None
 
-    def replace(self, write: Callable[[str], None]) -> str:
+    def note(self, version: str) -> str:
+        """What was noted when a version was completed."""
+        return FilePath(self._spark, f"{version}/{self._COMPLETE_MARK}").read()
+
+    def replace(self, write: Callable[[str], None], note: str = "") -> str:
         """Have `write` fill the path it is given, make that the current version and return it."""
         names = self._version_names()
         number = int(self._VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
         version = f"{self._root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         write(version)
-        FilePath(self._spark, f"{version}/{self._COMPLETE_MARK}").create()
+        mark = f"{version}/{self._COMPLETE_MARK}"
+        if note:
+            # A mark must never be seen with half of its note.
+            draft = FilePath(self._spark, f"{mark}.draft")
+            draft.create(note)
+            draft.rename(mark)
+        else:
+            FilePath(self._spark, mark).create()
         self._own_versions.append(version)
         self._remove_oldest_own_version()
         return version

@@ -1,14 +1,18 @@
 """Named tables and views, stored as Parquet below one root folder."""
 
+import hashlib
+import json
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from martkit.functions import sql
 from martkit.scratch import save_and_measure, scratch_folder
@@ -18,32 +22,72 @@ from martkit.sources.tables import SCHEMAS, read_declared, source_path
 # Enough for one write to fill the executors that the last tasks of another leave idle.
 CONCURRENT_WRITES = 4
 
+# The properties that say which warehouse published a name, and by which column it is partitioned.
+_OWNER, _PARTITIONED_BY = "martkit.warehouse", "martkit.partitioned_by"
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """Where the rows of a table lie: in `location`, or in one folder per value of a column."""
+
+    location: str
+    schema: StructType
+    partitioned_by: str = ""
+    partitions: Mapping[str, str] = field(default_factory=dict)
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> "TableFiles":
+        noted = json.loads(text)
+        return cls(**noted | {"schema": StructType.fromJson(noted["schema"])})
+
 
 class Warehouse:
     """Publishes DataFrames under `schema.table` names in the session's catalog.
 
     Overwriting a Parquet table in place leaves no table at all if the write fails. Here each
     table is an external one over a `VersionedFolder`, and is pointed at a new version only once
-    that is complete. The folders are the record: `read` goes by them alone, and `register` tells
-    a catalog that does not know a table yet, as happens without a shared metastore.
+    that is complete. A version holds its rows, or notes where they lie. The folders are the
+    record: `read` goes by them alone, and `register` tells a catalog that does not know a table
+    yet, as happens without a shared metastore.
+
+    In the catalog, schemas start with `prefix`. A name that anyone else has published is refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
         self.root = FilePath(spark, root).qualified()
+        self._prefix = prefix
+        # Spark redacts a property that has a word such as "secret" in it, which a path may.
+        self._owner = hashlib.sha256(self.root.encode()).hexdigest()
         self._folders: dict[str, VersionedFolder] = {}
-        self._attached: dict[str, str] = {}
-        self._schemas: dict[str, StructType] = {}
+        self._attached: dict[str, TableFiles] = {}
+        self._versions: dict[str, TableFiles] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared checkpoint folder, for one-off runs."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """An empty warehouse for one-off runs, in the checkpoint folder and schemas of its own."""
+        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+
+    def sql_name(self, name: str) -> str:
+        """What SQL calls a table or view of this warehouse."""
+        schema, table = _parts(name)
+        return sql.identifier(self._prefix + schema, table)
+
+    def table(self, name: str) -> DataFrame:
+        """A table or view as it is published in the catalog."""
+        return self.spark.table(self.sql_name(name))
+
+    def is_published(self, name: str) -> bool:
+        """Whether the catalog has this name from this warehouse."""
+        return (self._properties(name) or {}).get(_OWNER) == self._owner
 
     def create_schema(self, schema: str) -> None:
         """Create a schema unless it exists."""
-        location = sql.literal(f"{self.root}/{schema}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql.identifier(schema)} LOCATION {location}")
+        name, location = sql.identifier(self._prefix + schema), sql.literal(f"{self.root}/{schema}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
 
     def folder(self, name: str) -> VersionedFolder:
         """The versions of a table, or of any other output that is replaced as a whole."""
@@ -51,35 +95,61 @@ class Warehouse:
             self._folders[name] = VersionedFolder(self.spark, "/".join([self.root, *_parts(name)]))
         return self._folders[name]
 
-    def location(self, name: str) -> str | None:
+    def data_folder(self, name: str) -> str:
+        """A new path for rows that several tables or versions will share. It is not created."""
+        return "/".join([self.root, *_parts(name), f"data-{uuid.uuid4().hex}"])
+
+    def files(self, name: str) -> TableFiles | None:
         """Where a table's rows lie now, or None if the warehouse does not hold it."""
-        return self.folder(name).current() or self._attached.get(name)
+        version = self.folder(name).current()
+        if version is None:
+            return self._attached.get(name)
+        if version not in self._versions:
+            if note := self.folder(name).note(version):
+                self._versions[version] = TableFiles.from_json(note)
+            else:
+                schema = self.spark.read.parquet(version).schema
+                self._versions[version] = TableFiles(version, schema)
+        return self._versions[version]
+
+    def location(self, name: str) -> str | None:
+        """The folder of `files`."""
+        return files.location if (files := self.files(name)) else None
 
     def attach(self, name: str, path: str, schema: str) -> DataFrame:
         """Let existing Parquet stand for a table until it is first replaced. Nothing is copied."""
-        location = FilePath(self.spark, path).qualified()
-        self._schemas[location] = read_declared(self.spark, path, schema).schema
-        self._attached[name] = location
+        declared = read_declared(self.spark, path, schema).schema
+        self._attached[name] = TableFiles(FilePath(self.spark, path).qualified(), declared)
         return self.register(name)
 
     def attach_source(self, name: str, folder: str, source: str) -> DataFrame:
         """`attach` one of the declared source tables."""
         return self.attach(name, source_path(folder, source), SCHEMAS[source])
 
-    def read(self, name: str) -> DataFrame:
-        """The current version of a table. Later replacements do not affect the DataFrame."""
-        location, schema = self._current(name)
-        return self.spark.read.schema(schema).parquet(location)
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current version of a table. Later replacements do not affect the DataFrame.
+
+        Of a partitioned table, only the given `partitions` are listed and read.
+        """
+        files = self._current(name)
+        paths = [files.location]
+        if files.partitioned_by:
+            wanted = files.partitions if partitions is None else partitions
+            paths = [path for value, path in files.partitions.items() if value in wanted]
+        return self.spark.read.schema(files.schema).parquet(*paths)
 
     def register(self, name: str) -> DataFrame:
         """Make sure that SQL finds the current version of a table under its name."""
-        return self.publish_table(name, *self._current(name))
+        files = self._current(name)
+        if files.partitioned_by:
+            return self._publish_partitions(name, files)
+        return self.publish_table(name, files.location, files.schema)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it as stored. `rows` may read the table itself."""
-        location = self.folder(name).replace(rows.write.parquet)
-        self._schemas[location] = rows.schema
-        return self.publish_table(name, location, rows.schema)
+        version = self.folder(name).replace(rows.write.parquet)
+        self._versions[version] = TableFiles(version, rows.schema)
+        return self.publish_table(name, version, rows.schema)
 
     def replace_and_measure(self, name: str, rows: DataFrame, /, **measures: str) -> dict[str, Any]:
         """`replace` a table, and return SQL aggregates over it that are taken on the way."""
@@ -88,66 +158,118 @@ class Warehouse:
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """`replace` independent tables side by side, each on its own, and count their rows."""
 
-        @inheritable_thread_target(self.spark)
         def replace(name: str) -> int:
             return self.replace_and_measure(name, tables[name], rows="count(*)")["rows"]
 
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            return dict(zip(tables, pool.map(replace, tables)))
+        return dict(zip(tables, self.side_by_side(replace, tables)))
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, replaced: Collection[str] | None = None
+    ) -> DataFrame:
+        """Store `rows` by a `column` of plain strings, in place of the partitions `replaced`.
+
+        All others keep their files. Without `replaced`, the table is replaced in full.
+        """
+        kept = {} if replaced is None else self._current(name).partitions
+        partitions = {value: path for value, path in kept.items() if value not in replaced}
+        folder = self.data_folder(name)
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        for child in FilePath(self.spark, folder).child_names():
+            if child.startswith(f"{column}="):
+                partitions[child.removeprefix(f"{column}=")] = f"{folder}/{child}"
+        return self._point_at(name, TableFiles(folder, rows.drop(column).schema, column, partitions))
+
+    def adopt(self, name: str, location: str, schema: StructType) -> DataFrame:
+        """Replace a table by part of a `data_folder`. A part that was never written is empty."""
+        if not FilePath(self.spark, location).exists():
+            FilePath(self.spark, f"{location}/_EMPTY").create()
+        return self._point_at(name, TableFiles(location, schema))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return it as stored."""
-        location = self.folder(name).current()
+        location = self.location(name)
         if location is None:
-            start = self.read(name) if name in self._attached else rows.limit(0)
-            return self.replace(name, start.unionByName(rows))
+            return self.replace(name, rows)
+        if location not in self._versions:
+            return self.replace(name, self.read(name).unionByName(rows))
         rows.write.mode("append").parquet(location)
         return self.publish_table(name, location, rows.schema)
 
+    def side_by_side[T, R](self, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+        """The results of `work` on all `items`, of which a few are under way at a time."""
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+            return list(pool.map(inheritable_thread_target(self.spark)(work), items))
+
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view over published tables. It stores no rows."""
-        self.create_schema(_parts(name)[0])
-        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {query}")
-        return self.spark.table(quoted(name))
+        if self._claim(name) is None:
+            self.create_schema(_parts(name)[0])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} {self._owned()} AS {query}")
+        return self.table(name)
 
     def publish_table(self, name: str, location: str, schema: StructType) -> DataFrame:
         """Make `name` mean the Parquet files at `location`."""
-        table, fields = quoted(name), schema.toNullable().fields
-        known = self._published_fields(table)
-        if known and known == fields[: len(known)]:
+        table, fields, properties = self.sql_name(name), schema.toNullable().fields, self._claim(name)
+        known = self.table(name).schema.toNullable().fields if properties else []
+        if known and known == fields[: len(known)] and not properties[_PARTITIONED_BY]:
             if added := fields[len(known) :]:
                 self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql.literal(location)}")
         else:
-            self.create_schema(_parts(name)[0])
             if known:
                 self.spark.sql(f"DROP TABLE {table}")
-            self.spark.sql(
-                f"CREATE TABLE {table} ({StructType(fields).toDDL()}) "
-                f"USING parquet LOCATION {sql.literal(location)}"
-            )
-        return self.spark.table(table)
+            self._create_table(name, TableFiles(location, schema))
+        return self.table(name)
 
-    def _current(self, name: str) -> tuple[str, StructType]:
-        location = self.location(name)
-        if location is None:
+    def _publish_partitions(self, name: str, files: TableFiles) -> DataFrame:
+        """Fill in the partitions under another name first, so that SQL never sees only some."""
+        properties, draft = self._claim(name), f"{name}_{uuid.uuid4().hex[:8]}"
+        self._create_table(draft, files)
+        column = sql.identifier(files.partitioned_by)
+        partitions = [
+            f"PARTITION ({column} = {sql.literal(value)}) LOCATION {sql.literal(path)}"
+            for value, path in files.partitions.items()
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.sql_name(draft)} ADD {' '.join(partitions)}")
+        if properties:
+            self.spark.sql(f"DROP TABLE {self.sql_name(name)}")
+        self.spark.sql(f"ALTER TABLE {self.sql_name(draft)} RENAME TO {self.sql_name(name)}")
+        return self.table(name)
+
+    def _create_table(self, name: str, files: TableFiles) -> None:
+        self.create_schema(_parts(name)[0])
+        column = files.partitioned_by
+        partitioning = f"PARTITIONED BY ({sql.identifier(column)} string)" if column else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.sql_name(name)} ({files.schema.toNullable().toDDL()}) USING parquet"
+            f" {partitioning} LOCATION {sql.literal(files.location)} {self._owned(column)}"
+        )
+
+    def _point_at(self, name: str, files: TableFiles) -> DataFrame:
+        self._versions[self.folder(name).replace(lambda _: None, files.to_json())] = files
+        return self.register(name)
+
+    def _current(self, name: str) -> TableFiles:
+        if (files := self.files(name)) is None:
             raise LookupError(f"the warehouse at {self.root} holds no table {name}")
-        if location not in self._schemas:
-            self._schemas[location] = self.spark.read.parquet(location).schema
-        return location, self._schemas[location]
-
-    def _published_fields(self, table: str) -> list[StructField]:
-        """The columns under which the catalog knows an external table, if it does."""
-        if not self.spark.catalog.tableExists(table):
-            return []
-        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a view or a managed table; it will not be taken over")
-        return self.spark.table(table).schema.toNullable().fields
-
-
-def quoted(name: str) -> str:
-    """A `schema.table` name, ready for use in SQL."""
-    return sql.identifier(*_parts(name))
+        return files
+
+    def _owned(self, partitioned_by: str = "") -> str:
+        column = sql.literal(partitioned_by)
+        return f"TBLPROPERTIES ('{_OWNER}' = '{self._owner}', '{_PARTITIONED_BY}' = {column})"
+
+    def _properties(self, name: str) -> dict[str, str] | None:
+        if not self.spark.catalog.tableExists(self.sql_name(name)):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect())
+
+    def _claim(self, name: str) -> dict[str, str] | None:
+        """The properties under which this warehouse has published a name, or None if it is free."""
+        properties = self._properties(name)
+        if properties is not None and properties.get(_OWNER) != self._owner:
+            raise ValueError(f"{name} is managed by someone else; {self.root} will not take it over")
+        return properties
 
 
 def _parts(name: str) -> list[str]:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from martkit.functions.json import REPEATED_KEYS
 from martkit.operators.relational import last_per_key
 from martkit.session import overridden
 from martkit.sources.tables import SCHEMAS
-from martkit.sources.warehouse import Warehouse, quoted
+from martkit.sources.warehouse import Warehouse
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -100,7 +101,7 @@ class UpsertTable:
     def _publish(self, changes: DataFrame) -> DataFrame:
         columns = [name for name in changes.columns if name not in ("_batch", self.removal_flag)]
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)"
-        aged = f"SELECT *, {age} AS _age FROM {quoted(self._changes)}"
+        aged = f"SELECT *, {age} AS _age FROM {self.warehouse.sql_name(self._changes)}"
         current = f"_age = 1 AND NOT {self.removal_flag or 'false'}"
         query = f"SELECT {', '.join(columns)} FROM ({aged}) WHERE {current}"
         return self.warehouse.publish_view(self.name, query)
@@ -149,7 +150,7 @@ class StreamRunner:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = dict(STATE_SETTINGS)
+        settings = {**STATE_SETTINGS, REPEATED_KEYS: "true"}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts.

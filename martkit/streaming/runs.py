@@ -11,7 +11,7 @@ from martkit.operators.skew import HotKeys, lookup_join
 from martkit.plans.runs.events import EVENT, RUN, invalid_deliveries, valid_events
 from martkit.plans.runs.history import run_lineage
 from martkit.scratch import save_and_measure, scratch_table
-from martkit.sources.warehouse import Warehouse, quoted
+from martkit.sources.warehouse import Warehouse
 from martkit.streaming.runner import LiveTable, StreamRunner, UpsertTable, distinct_rows
 
 EVENTS = "live.run_events"
@@ -112,7 +112,8 @@ def keep_overdue_runs(
 
     def publish_list() -> DataFrame:
         runner.warehouse.register(WATCHED_RUNS)
-        listed = f"SELECT * EXCEPT (overdue) FROM {quoted(WATCHED_RUNS)} WHERE overdue"
+        watched = runner.warehouse.sql_name(WATCHED_RUNS)
+        listed = f"SELECT * EXCEPT (overdue) FROM {watched} WHERE overdue"
         return runner.warehouse.publish_view(OVERDUE_RUNS, listed)
 
     return LiveTable((runner.for_each_batch(OVERDUE_RUNS, timings, store),), publish_list)

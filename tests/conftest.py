@@ -61,4 +61,8 @@ def frame(spark: SparkSession) -> Callable[[list[tuple], str], DataFrame]:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """An empty warehouse, in a catalog that has forgotten the warehouses of earlier tests."""
+    for (schema,) in spark.sql("SHOW SCHEMAS").collect():
+        if schema != "default" and not schema.startswith("scratch_"):
+            spark.sql(f"DROP SCHEMA `{schema}` CASCADE")
     return Warehouse(spark, str(tmp_path / "ware house"))

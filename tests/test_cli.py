@@ -5,11 +5,13 @@ import pytest
 from martkit import cli
 from martkit.plans.catalog import ingest
 from martkit.plans.flights import duckdb_sql
-from martkit.plans.flights.project import MART
+from martkit.plans.flights.project import MART, SOURCE
+from martkit.plans.flights.refresh import CHECK_RESULTS
 from martkit.sources.jdbc import Database
 from martkit.sources.tables import read_source, source_path
 from martkit.streaming.flights import DAILY_STATS
-from tests.compare import assert_matches_sql, assert_same_rows, local_path
+from tests.compare import assert_matches_sql, assert_same_rows, local_path, rows_of
+from tests.samples import CLEAN_FLIGHTS
 
 
 @pytest.fixture
@@ -29,6 +31,16 @@ def test_from_a_dump_to_a_checked_mart(run, warehouse, tmp_path, capsys):
     assert warehouse.read(MART.table).count() == 1
 
 
+def test_a_check_that_cannot_run_fails_the_job_after_the_others(run, warehouse, frame):
+    warehouse.replace(SOURCE.table, frame(CLEAN_FLIGHTS, "flights"))
+    assert run("refresh") == cli.SUCCEEDED
+    for file in local_path(warehouse.location(MART.table)).glob("part-*"):
+        file.write_text("corrupted for the test")
+    assert run("refresh", "--layers", "staging") == cli.FAILED
+    report = warehouse.read(CHECK_RESULTS).groupBy("relation", "failures").count()
+    assert rows_of(report) == [(MART.name, None, 2), ("flights", 0, 2), ("stg_flights", 0, 4)]
+
+
 def test_a_day_of_flight_jobs(spark, run, warehouse, awkward, capsys):
     start = ["--start-from", source_path(awkward, "flights")]
     assert run("refresh", *start, "--at", "2026-01-01T06:00Z") == cli.CHECKS_FAILED

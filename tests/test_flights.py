@@ -7,7 +7,7 @@ import pytest
 from pyarrow import parquet
 from pyspark.errors import PySparkException
 
-from martkit.plans.flights import changes, duckdb_sql, models, quality, refresh, reports
+from martkit.plans.flights import changes, duckdb_sql, models, quality, queries, refresh, reports
 from martkit.plans.flights.project import MART, SOURCE, STAGING
 from martkit.session import overridden
 from martkit.sources.tables import read_source
@@ -83,6 +83,18 @@ class TestDailyRun:
         }
         assert rows_of(spark.table(MART.table).selectExpr("sum(flight_count)")) == [(18,)]
 
+    def test_reports_leave_the_published_tables_alone(self, spark, warehouse, store_flights, awkward):
+        def published():
+            tables = [spark.table(name) for name in (SOURCE.table, STAGING.table, MART.table)]
+            return [(sorted(table.inputFiles()), table.count()) for table in tables]
+
+        store_flights(CLEAN_FLIGHTS)
+        refresh.refresh(warehouse)
+        before = published()
+        for report in (queries.daily_refresh, queries.merged_flights):
+            assert report(spark, awkward).count()
+        assert published() == before
+
     def test_each_layer_can_be_built_alone(self, warehouse, store_flights):
         store_flights(CLEAN_FLIGHTS)
         report = refresh.refresh(warehouse, layers=["staging"])

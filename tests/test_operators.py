@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martkit.operators import relational
-from martkit.operators.checks import Check, duplicate_keys, null_rows, run_checks
+from martkit.operators.checks import BrokenChecksError, Check, duplicate_keys, null_rows, run_checks
 from martkit.operators.medians import coarse_median, fine_median
 from martkit.operators.ordered import OrderedGroups, number_rows
 from martkit.operators.skew import HotKeys, join_aggregate, lookup_join
@@ -158,7 +158,9 @@ class TestChecks:
             Check("t", "absent", "not_null"),
             Check("unknown", "id", "not_null"),
         ]
-        assert rows_of(run_checks(spark, {"t": rows}, checks)) == [
+        with pytest.raises(BrokenChecksError, match="unique on t.corrupt") as raised:
+            run_checks(spark, {"t": rows}, checks)
+        assert rows_of(raised.value.report) == [
             ("t", "absent", "not_null", None, False, None),
             ("t", "corrupt", "unique", None, False, None),
             ("t", "id", "unique", 0, True, 3),

@@ -71,6 +71,28 @@ class TestTables:
             warehouse.replace("default.managed", spark.range(1).toDF("other"))
         assert spark.table("default.managed").count() == 3
 
+    def test_the_names_of_another_warehouse_are_not_taken_over(self, spark, warehouse, tmp_path):
+        warehouse.replace("tests.numbers", spark.range(2))
+        warehouse.publish_view("tests.seen", "SELECT * FROM tests.numbers")
+        other = Warehouse(spark, str(tmp_path / "other"))
+        with pytest.raises(ValueError, match="someone else"):
+            other.replace("tests.numbers", spark.range(5))
+        with pytest.raises(ValueError, match="someone else"):
+            other.publish_view("tests.seen", "SELECT 1")
+        assert spark.table("tests.numbers").count() == spark.table("tests.seen").count() == 2
+
+    def test_partitions_are_replaced_one_by_one_or_all_at_once(self, spark, warehouse, frame):
+        def store(rows, replaced=None):
+            rows = frame(rows, "n int, key string")
+            return rows_of(warehouse.replace_partitions("tests.keyed", rows, "key", replaced))
+
+        assert store([]) == rows_of(warehouse.read("tests.keyed")) == []
+        store([(1, "a"), (2, "b"), (3, "c")])
+        assert store([(4, "b"), (5, "d")], replaced="bcd") == [(1, "a"), (4, "b"), (5, "d")]
+        assert rows_of(Warehouse(spark, warehouse.root).read("tests.keyed", "ac")) == [(1,)]
+        plain = warehouse.replace("tests.keyed", spark.table("tests.keyed").where("n = 4"))
+        assert rows_of(plain) == [(4, "b")]
+
     @pytest.mark.parametrize("name", ["numbers", "a.b.c", "a./b", "../a.b"])
     def test_a_name_cannot_leave_the_root(self, spark, warehouse, name):
         with pytest.raises(ValueError, match="schema.table"):
