@@ -1,4 +1,7 @@
-"""Regular expressions, in Java's dialect, for picking names and lists out of SQL text."""
+"""Regular expressions, in Java's dialect, for picking names and lists out of SQL text.
+
+A pattern cannot count parentheses. `pruned` does, to any depth, and leaves what a pattern can match.
+"""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -9,15 +12,33 @@ from pyspark.sql import functions as F
 NAME = r'(?:(?:"[^"]*+")++|[\p{L}_][\p{L}\p{N}_$]*+)'
 QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 
+# A pair of parentheses or square brackets with no others inside.
+GROUP = rf"""(?:[(\[](?:[^()\[\]"']++|{QUOTED})*+[)\]])"""
+# One item of a comma-separated list. Commas in quotes or in a `GROUP` do not end it.
+LIST_ITEM = rf"""(?:[^,()\[\]"']++|{QUOTED}|{GROUP})++"""
+
+
+def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """One group of every match in which that group is not empty."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), group), "")
+
 
-def parenthesized(max_depth: int = 16) -> str:
-    """A pair of parentheses and everything in it, nested up to `max_depth` deep."""
-    inner = f"|{parenthesized(max_depth - 1)}" if max_depth > 1 else ""
-    return rf"""\((?:[^()"']++|{QUOTED}{inner})*+\)"""
+def bracket_pieces(text: Column) -> Column:
+    """`text` cut before and after each parenthesis or square bracket that is not quoted."""
+    return find_all(text, rf"""(?s)(?:[^()\[\]"']++|{QUOTED})++|.""")
 
 
-# One item of a comma-separated list. Commas in quotes or parentheses do not end it.
-LIST_ITEM = rf"""(?:[^,()"']++|{QUOTED}|{parenthesized()})++"""
+def pruned(text: Column, depth: int) -> Column:
+    """`text` without the brackets nested deeper than `depth`, or null unless all are balanced."""
+
+    def step(state: Column, piece: Column) -> Column:
+        inside = state["depth"] + piece.isin("(", "[").cast("int")
+        after = inside - piece.isin(")", "]").cast("int")
+        kept = F.when(inside <= depth, F.concat(state["text"], piece)).otherwise(state["text"])
+        return F.struct(F.when(after >= 0, after).alias("depth"), kept.alias("text"))
+
+    start = F.expr("struct(nullif(0, 1) AS depth, '' AS text)")
+    return F.aggregate(bracket_pieces(text), start, step, lambda s: F.when(s.depth == 0, s.text))
 
 
 def unquoted(name: Column) -> Column:
@@ -30,6 +51,11 @@ def resolved_name(name: Column) -> Column:
     return F.coalesce(_inside_quotes(name), F.translate(name, ascii_uppercase, ascii_lowercase))
 
 
+def resolved_names(text: Column | str) -> Column:
+    """The `resolved_name` of each identifier in a path or a list."""
+    return F.transform(find_all(text, NAME), resolved_name)
+
+
 def _inside_quotes(name: Column) -> Column:
     inside = F.substr(name, F.lit(2), F.length(name) - 2)
     return F.when(name.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))

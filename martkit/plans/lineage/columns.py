@@ -4,73 +4,128 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.paths import distances_from, transitive_closure
-from martkit.operators.relational import first_per_key, union_all
-from martkit.operators.skew import join_aggregate
-from martkit.plans.catalog.physical import SERVICE
+from martkit.operators.relational import first_per_key, spread_if_small, union_all
 from martkit.plans.lineage.declared import table_nodes
-from martkit.plans.lineage.model_sql import column_links, select_blocks
+from martkit.plans.lineage.model_sql import column_mentions, select_blocks
 from martkit.scratch import checkpoint, scratch_table
 
+_COLUMN = ["relation", "column_name"]
+_READ = ["read_relation", "read_column"]
 
-def trace_columns(nodes: DataFrame, built_columns: DataFrame, service: str = SERVICE) -> DataFrame:
-    """A row per model column and `source_column` that it draws on, however many models between.
+
+def trace_columns(nodes: DataFrame, built_columns: DataFrame) -> DataFrame:
+    """A row per model column and origin that it draws on, however many models lie between.
 
     `nodes` carry `compiled_code`; `built_columns` has the `fqn` and `column_name` of the columns
-    known to exist. `outcome` is `traced` where the trace ends at a declared source, `partial`
-    where it ends at a table that nothing explains, `constant` for a column that draws on none,
-    and `unsupported` on the one row of a model whose SQL is beyond the patterns.
+    known to exist. An origin is a `source_fqn` and `source_column`, and `outcome` says what it is:
+
+    - `traced`: a column of a declared source.
+    - `partial`: a column of a table that nothing explains.
+    - `generated`: a value that the upstream model `source_fqn` makes from no column, as a count is.
+    - `unresolved`: a name in the model `source_fqn` that belongs to no table, or to several.
+    - `constant`: none, as the column mentions no other.
+    - `cyclic`: none, as all that the column mentions leads in a circle.
+    - `unsupported`: the one row of a model whose SQL is beyond the patterns, or selects `*` from
+      a table whose columns are not known.
     """
     needed = ["node_id", "project_name", "resource_type", "fqn", "compiled_code"]
     nodes = checkpoint(table_nodes(nodes).select(*needed))
     models = nodes.where("resource_type = 'model' AND compiled_code IS NOT NULL")
-    blocks = checkpoint(select_blocks(first_per_key(models, ["fqn"], ["node_id", "project_name"])))
-    unsupported = blocks.where("NOT supported").select("fqn").distinct()
-    links = scratch_table(column_links(blocks.where("supported"), service))
-    columns = scratch_table(_existing_columns(links, built_columns))
-
-    defined = links.select("relation").distinct()
-    roots = columns.join(defined, "relation", "left_anti").selectExpr("struct(*) AS node")
-    reached = distances_from(roots, scratch_table(_column_edges(links, columns))).selectExpr(
-        "node.*", "origin.relation AS source_fqn", "origin.column_name AS source_column"
-    )
-    sources = nodes.where("resource_type = 'source'").selectExpr("fqn AS source_fqn", "true AS ok")
-    outcome = "if(source_fqn IS NULL, 'constant', if(ok, 'traced', 'partial')) AS outcome"
-    traced = (
-        columns.join(blocks.where("supported AND relation = fqn"), "relation", "left_semi")
-        .join(reached, ["relation", "column_name"], "left")
-        .transform(join_aggregate, sources.distinct(), "source_fqn", "left")
-        .selectExpr("relation AS fqn", "column_name", "source_fqn", "source_column", outcome)
+    models = scratch_table(first_per_key(models, ["fqn"], ["node_id", "project_name"]))
+    blocks = checkpoint(select_blocks(spread_if_small(models)))
+    built = checkpoint(built_columns.select("fqn", "column_name").toDF(*_READ).dropna().distinct())
+
+    mentions = scratch_table(column_mentions(blocks.where("matched")))
+    blind = _stars(mentions).where("NOT is_block").join(built, "read_relation", "left_anti")
+    unsupported = checkpoint(union_all([blocks.where("NOT matched"), blind]).select("fqn").distinct())
+    mentions = scratch_table(mentions.join(unsupported, "fqn", "left_anti"))
+
+    columns = scratch_table(_defined_columns(mentions, built))
+    links = scratch_table(_links(mentions, columns, built))
+    edges = links.where("read_relation IS NOT NULL").selectExpr(
+        "struct(read_relation AS relation, read_column AS column_name) AS upstream",
+        "struct(relation, column_name) AS downstream",
     )
+    roots = checkpoint(_roots(links, columns, nodes))
+    reached = distances_from(roots, scratch_table(edges.where("upstream != downstream").distinct()))
+    origins = reached.join(roots.withColumnRenamed("node", "origin"), "origin")
+    traced = _outcomes(columns.where("relation = fqn"), origins.select("node.*", "*"))
     return union_all([traced, unsupported.withColumn("outcome", F.lit("unsupported"))])
 
 
-def _existing_columns(links: DataFrame, built_columns: DataFrame) -> DataFrame:
-    """The columns of every `relation`: selected by name, built, or passed on by a `*`."""
-    selected = links.select("relation", "column_name")
-    built = built_columns.selectExpr("fqn AS relation", "column_name")
-    used = links.where("is_certain").select("read_relation", "read_column")
-    unexplained = built.union(used).distinct().join(selected, "relation", "left_anti")
-    own = checkpoint(selected.union(unexplained).where("column_name != '*'").dropna().distinct())
-    stars = links.where("column_name = '*' AND read_relation != relation")
-    passed_on = transitive_closure(
-        stars.selectExpr("read_relation AS upstream", "relation AS downstream").distinct()
+def _stars(mentions: DataFrame) -> DataFrame:
+    """Each `read_relation` whose columns a `relation` passes on, and whether that `is_block`."""
+    return (
+        mentions.where("read_column = '*'")
+        .selectExpr("fqn", "relation", "explode_outer(candidates) AS read_relation")
+        .selectExpr("*", "startswith(read_relation, fqn || '#') <=> true AS is_block")
     )
-    inherited = own.join(passed_on, F.expr("relation = upstream"))
-    return own.union(inherited.select("downstream", "column_name")).distinct()
-
-
-def _column_edges(links: DataFrame, columns: DataFrame) -> DataFrame:
-    """The links that name an existing column, with each `*` spelled out."""
-    readable = columns.toDF("read_relation", "read_column")
-    by_name = links.join(readable, readable.columns, "left_semi")
-    by_star = (
-        links.where("column_name = '*'")
-        .select("relation", "read_relation")
-        .join(readable, "read_relation")
-        .withColumn("column_name", F.col("read_column"))
+
+
+def _defined_columns(mentions: DataFrame, built: DataFrame) -> DataFrame:
+    """The columns of every `relation` of the models: selected by name or passed on by a `*`."""
+    stars = _stars(mentions)
+    named = mentions.where("column_name != '*'").select("fqn", *_COLUMN)
+    of_tables = stars.join(built, "read_relation").select("fqn", "relation", "read_column")
+    own = checkpoint(named.union(of_tables).distinct())
+    steps = stars.where("is_block").selectExpr("read_relation AS upstream", "relation AS downstream")
+    inherited = own.join(transitive_closure(steps.distinct()), F.expr("relation = upstream"))
+    return own.union(inherited.select("fqn", "downstream", "column_name")).distinct()
+
+
+def _links(mentions: DataFrame, columns: DataFrame, built: DataFrame) -> DataFrame:
+    """Each column with what it reads. `read_relation` is null for a name that cannot be placed."""
+    defined = columns.selectExpr("relation AS read_relation", "column_name AS read_column", "fqn")
+    starred = defined.where("read_relation != fqn").select(_READ).union(built)
+    by_star = _stars(mentions).join(starred, "read_relation")
+    known = checkpoint(defined.select(_READ).union(built).distinct().withColumn("has", F.lit(True)))
+    only_table = "size(candidates) = 1 AND NOT startswith(candidates[0], fqn || '#')"
+    owner = f"""CASE
+        WHEN count(has) = 1 THEN max(read_relation) FILTER (WHERE has)
+        WHEN read_column IS NOT NULL AND {only_table} THEN candidates[0] END AS read_relation"""
+    by_name = (
+        mentions.where("column_name != '*'")
+        .distinct()
+        .withColumn("read_relation", F.explode_outer("candidates"))
+        .join(known, _READ, "left")
+        .groupBy(*mentions.columns)
+        .agg(F.expr(owner))
     )
-    edges = union_all([by_name, by_star]).selectExpr(
-        "struct(read_relation AS relation, read_column AS column_name) AS upstream",
-        "struct(relation, column_name) AS downstream",
+    both = union_all([by_name, by_star.withColumn("column_name", F.col("read_column"))])
+    return both.select("fqn", *_COLUMN, *_READ)
+
+
+def _roots(links: DataFrame, columns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `node` at which a trace ends, with the origin that this stands for."""
+    inside_models = links.where("read_relation IS NULL").selectExpr(
+        "struct(relation, column_name) AS node",
+        "fqn AS source_fqn",
+        "read_column AS source_column",
+        "if(read_column IS NULL, 'generated', 'unresolved') AS outcome",
+    )
+    sources = nodes.where("resource_type = 'source'").selectExpr("fqn", "'traced' AS outcome")
+    # A table with a readable model has just the columns that it selects, even if it is a source too.
+    modelled = columns.selectExpr("fqn", "'unresolved' AS outcome")
+    tables = checkpoint(sources.union(modelled).groupBy("fqn").agg(F.max("outcome").alias("outcome")))
+    outside = (
+        links.where("read_relation IS NOT NULL")
+        .selectExpr("read_relation AS relation", "read_column AS column_name")
+        .join(columns, _COLUMN, "left_anti")
+        .join(tables, F.expr("relation = fqn"), "left")
+        .selectExpr("struct(relation, column_name)", *_COLUMN, "nvl(outcome, 'partial')")
+    )
+    return inside_models.union(outside).distinct()
+
+
+def _outcomes(columns: DataFrame, origins: DataFrame) -> DataFrame:
+    """The origins of model `columns`. What a model makes itself counts only if there is no other."""
+    is_own = "outcome = 'generated' AND source_fqn = fqn"
+    others = f"collect_set(struct(source_fqn, source_column, outcome)) FILTER (WHERE NOT ({is_own}))"
+    return (
+        columns.join(origins, _COLUMN, "left")
+        .groupBy("fqn", "column_name")
+        .agg(F.expr(f"{others} AS origins"), F.expr("count(outcome) > 0 AS has_end"))
+        .selectExpr("*", "inline_outer(origins)")
+        .withColumn("outcome", F.expr("nvl(outcome, if(has_end, 'constant', 'cyclic'))"))
+        .drop("origins", "has_end")
     )
-    return edges.where("upstream != downstream").distinct()

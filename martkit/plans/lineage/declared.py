@@ -27,14 +27,18 @@ def lineage_edges(nodes: DataFrame, within_project: bool = False) -> DataFrame:
     Tests, unknown ids and a model's own table give no edge. With `within_project`, an id is
     looked up only in the project that uses it, as a manifest's ids must be.
     """
+    return project_edges(nodes, within_project).drop("project_name").distinct()
+
+
+def project_edges(nodes: DataFrame, within_project: bool = False) -> DataFrame:
+    """`lineage_edges` with the `project_name` of each model that reads, repeats included."""
     scope = ["project_name"] if within_project else []
     tables = table_nodes(nodes)
     reads = dependencies(tables.where("resource_type = 'model'"))
     read = tables.selectExpr(*scope, "node_id AS dependency", "fqn AS upstream")
     return (
-        reads.selectExpr(*scope, "dependency", "fqn AS downstream")
+        reads.selectExpr("project_name", "dependency", "fqn AS downstream")
         .join(read, [*scope, "dependency"])
         .where("upstream != downstream")
-        .select("upstream", "downstream")
-        .distinct()
+        .select("upstream", "downstream", "project_name")
     )

@@ -1,115 +1,258 @@
 """Pick out of models' SQL which columns each output column mentions.
 
-This works by pattern and covers what models mostly are: a chain of `WITH` blocks, each a plain
-`SELECT` over joined tables. A model with a subquery or a set operation is marked as unsupported.
+This works by pattern and covers what models mostly are: `WITH` blocks and subqueries, each one or
+more `SELECT`s over joined tables. Every part of a statement has to match, or the whole model is
+marked as unsupported; nothing is guessed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.patterns import LIST_ITEM, NAME, QUOTED, parenthesized, resolved_name
-from martkit.functions.scalars import dotted, non_empty
+from martkit.functions.patterns import (
+    GROUP,
+    LIST_ITEM,
+    NAME,
+    QUOTED,
+    bracket_pieces,
+    find_all,
+    resolved_name,
+    resolved_names,
+)
+from martkit.functions.scalars import let, non_empty
 
-# Replaced by its groups, this drops comments and empties strings but keeps quoted names.
-_COMMENT_OR_STRING = r"""(?s)("[^"]*+")|--[^\n]*+|/\*.*?\*/|(')[^']*+(')"""
+# Words of an expression that name no column: those that are or end a value, and the others.
+VALUE_WORDS = """current_catalog current_date current_role current_schema current_time
+    current_timestamp current_user end false isnull localtime localtimestamp notnull null
+    session_user true user""".split()
+OPERATOR_WORDS = """all and any array as asc between both case desc distinct div else escape for
+    from ilike in is leading like not or overlaps placing similar some symmetric then to trailing
+    when where""".split()
 
-# The name and the body of each leading `WITH` block.
-_WITH_BLOCK = rf"(?i)\G\s*+(?:with\s|,)\s*+({NAME})\s++as\s*+({parenthesized()})"
+# A quoted name, a string, a comment, or any other stretch of text.
+_LEXEME = r"""(?s)"[^"]*+"|(?:'[^']*+')++|--[^\n]*+|/\*.*?\*/|[^"'/-]++|."""
+# Templates, parameters, second statements and open comments or quotes. Braces and @ serve as marks.
+_FOREIGN_TEXT = rf"""(?s)\A(?:{NAME}|{QUOTED}|(?!/\*)[^{{}}@$;"'])*+."""
 
-# The select list and the `FROM` clause of a block.
 _PATH = rf"{NAME}(?:\.{NAME})*+"
-_NEXT_CLAUSE = r"(?:from|where|group|having|order|limit|window)\b"
-_CLAUSE = rf"""(?:(?!{_NEXT_CLAUSE})(?:{_PATH}|{QUOTED}|{parenthesized()}|[^()"']))*+"""
-_PLAIN_SELECT = rf"(?is)\A[\s(]*+select\s++(?:distinct\s++)?({_CLAUSE})(from\b{_CLAUSE})?"
-_NESTED_SELECT = r"(?is)\bselect\b.*\bselect\b"
+_ATOM = rf"(?:distinct\s+from\b|within\s+group\b|{_PATH}|{QUOTED}|{GROUP}|[^()\[\]])"
+_LATER_CLAUSES = "where|group|having|order|limit|offset"
+_CLAUSE = rf"(?:(?!(?:from|{_LATER_CLAUSES}|select|into|window|union|intersect|except)\b){_ATOM})*+"
+_SELECT = (
+    rf"(?i)\G(?:\A|union\s+(?:all\b|distinct\b)?)\s*select\b\s*+"
+    rf"(?:distinct\s+on\s*{GROUP}|distinct\b|all\b)?"
+    rf"({_CLAUSE})(?:from\b({_CLAUSE}))?(?:(?:{_LATER_CLAUSES})\b{_CLAUSE})*+"
+)
+_NAMED_BLOCK = rf"(?i)({NAME})\s+as\s*(?:(?:not\s+)?materialized\s*)?@(\d+)\s*"
+_WITH = rf"(?i)\A\s*with\s+{_NAMED_BLOCK}(?:,\s*{_NAMED_BLOCK})*+"
+_DANGLING = r"(?i)(?:\A|[-+/%<>=|,:.]|(?<![.\w])(?:and|as|by|from|is|not|on|or|then|where))\s*\z"
 
-# The path and the alias of each table in a `FROM` clause.
-_NO_ALIAS = r"(?!(?:on|using|join|left|right|full|inner|cross|natural)\b)"
-_TABLE = rf"(?i)(?:\bfrom\b|\bjoin\b|,)\s*+({_PATH})(?:\s++(?:as\s++)?{_NO_ALIAS}({NAME}))?"
+# The table or block and the alias of each item in a `FROM` clause.
+_JOIN = r"(?:,|(?:(?:inner|cross|(?:left|right|full)(?:\s+outer)?)\s+)?join\b)"
+_FROM_ITEM = (
+    rf"(?i)\G(?:\A|{_JOIN})\s*+({_PATH}|@\d+)\s*+"
+    rf"(?:(?:as\s+)?+(?!on\b|natural\b|{_JOIN})({NAME})\s*+)?(?:on\b(?:(?!{_JOIN}){_ATOM})++)?"
+)
 
-# In an item of a select list: a star's table, a trailing `AS name`, and the last name before casts.
-_STAR = rf"\A\s*+(?:({NAME})\.)?\*\s*+\z"
-_RENAMING = rf"(?i)\s+as\s+{NAME}\s*+\z"
-_OUTPUT_NAME = rf"({NAME})(?:::\w++(?:\([\d, ]*+\))?)*+\s*+\z"
-
-# The table and the name of each column. Types and functions match too, but fill neither group.
-_COLUMN = rf"(?i)(?:::|\bas\s++){NAME}|{_PATH}\s*+\(|(?:({NAME})\.)*+({NAME})"
+_STAR = rf"\A\s*+(?:({_PATH})\.)?\*\s*+\z"
+_ALIAS = rf"(?i)\bas\b\s*({NAME})\s*+\z"
+_TYPE = (
+    rf"(?:double\s+precision\b|(?:character|bit)\s+varying\b|{_PATH})(?:\s*[({{][\d,\s]*[)}}])?"
+    r"(?:\s+with(?:out)?\s+time\s+zone\b)?"
+)
+_UNIT = r"(?:year|month|day|hour|minute|second)\b"
+_BOUND = r"(?:current\s+row|(?:unbounded|\d+|interval\s*'')\s+(?:preceding|following))"
+# An expression's tokens are in the first group. What precedes it looks like names but holds none.
+_TOKEN = (
+    rf"(?i)(?:::|as\s|collate\s)\s*{_TYPE}|(?:partition|order)\s+by\b|nulls\s+(?:first|last)\b"
+    rf"|(?:rows|range|groups)\s+(?:between\s+{_BOUND}\s+and\s+)?{_BOUND}|within\s+group\b"
+    rf"|is\s+(?:not\s+)?unknown\b|(?<=')\s*{_UNIT}(?:\s+to\s+{_UNIT})?|{_TYPE}\s*(?=')"
+    rf"|(at\s+time\s+zone\b|extract\s*[({{]\s*\w+|{_PATH}(?:\s*(?:[({{]|=>))?|\d[\w.]*+|\S)"
+)
+# An item without an alias is named after its column or its outermost function.
+_OWN_NAME = (
+    rf"(?i)\A\s*(?:cast\s*\(\s*({_PATH})\s+as\b[^()]*\)"
+    rf"|({_PATH})(?:\s*(?:filter|over|within\s+group)?\s*{GROUP})*+)(?:\s*::\s*{_TYPE})*+\s*\z"
+)
 
 
 def select_blocks(models: DataFrame) -> DataFrame:
-    """The `text` of each `SELECT` of models with an `fqn` and `compiled_code`.
+    """A row per `SELECT` of models with an `fqn` and `compiled_code`, and whether it is `matched`.
 
-    A block defines a `relation`: the model's `fqn`, or `fqn#name` for a `WITH` block.
-    `supported` holds for the model as a whole.
+    It defines a `relation`: the model's `fqn`, or `fqn#<number>` for a nested query. `tables` has
+    the `relation` and `alias` of what it reads, `items` its select list, and `names` their names.
     """
-    named = F.transform(
-        _two_groups(F.col("code"), _WITH_BLOCK), lambda pair: F.array(_block_name(pair[0]), pair[1])
+    code = F.array_join(F.transform(find_all("compiled_code", _LEXEME), _emptied), "")
+    code = F.regexp_replace(code, r";\s*\z", "")
+    lists = F.regexp_extract_all("body", F.lit(_SELECT), 1)
+    selects = (
+        models.select("fqn", let(code, _blocks).alias("blocks"))
+        .withColumn("named", _named_blocks(F.col("blocks")))
+        .select("*", F.posexplode_outer("blocks").alias("block", "text"))
+        .withColumn("body", F.regexp_replace("text", _WITH, ""))
+        .withColumn("names", F.transform(find_all(F.get(lists, 0), LIST_ITEM), _output_name))
+        .withColumns({"list": lists, "from": F.regexp_extract_all("body", F.lit(_SELECT), 2)})
+        .selectExpr("* EXCEPT (list, `from`)", "inline_outer(arrays_zip(list, `from`))")
+        .withColumn("items", find_all("list", LIST_ITEM))
     )
-    final = F.array("fqn", F.regexp_replace("code", _WITH_BLOCK, ""))
-    plain = F.forall("blocks", lambda b: b[1].rlike(_PLAIN_SELECT) & ~b[1].rlike(_NESTED_SELECT))
-    return (
-        models.withColumn("code", F.regexp_replace("compiled_code", _COMMENT_OR_STRING, "$1$2$3"))
-        .withColumn("blocks", F.array_append(named, final))
-        .select("fqn", plain.alias("supported"), F.explode("blocks").alias("block"))
-        .selectExpr("fqn", "supported", "block[0] AS relation", "block[1] AS text")
+    return selects.select(
+        "fqn",
+        F.expr("if(block = size(blocks) - 1, fqn, fqn || '#' || block) AS relation"),
+        _is_matched().eqNullSafe(True).alias("matched"),
+        F.transform(_two_groups(F.col("from"), _FROM_ITEM), _table).alias("tables"),
+        "items",
+        "names",
     )
 
 
-def column_links(blocks: DataFrame, service: str) -> DataFrame:
-    """What each `column_name` of a `relation` may draw on: a `read_column` of a `read_relation`.
+def column_mentions(blocks: DataFrame) -> DataFrame:
+    """Each `column_name` of a `relation` with each `read_column` that it mentions, or with null.
 
-    A name without a table is tried against every table of its block, so unless a link
-    `is_certain`, it may be a keyword or a wrong guess. A `*` stays as it is on both sides.
+    `candidates` are the relations that the mention may belong to. A `*` stays on both sides.
     """
-    select_list = F.regexp_extract("text", _PLAIN_SELECT, 1)
+    candidates = "filter(tables, t -> nvl(get(mention, size(mention) - 2) = t.alias, true)).relation"
     return (
-        blocks.withColumn("tables", _tables(F.regexp_extract("text", _PLAIN_SELECT, 2), service))
-        .withColumn("item", F.explode(F.regexp_extract_all(select_list, F.lit(LIST_ITEM), 0)))
-        .withColumn("column_name", _output_name(F.col("item")))
+        blocks.selectExpr("*", "inline(arrays_zip(items, names)) AS (item, column_name)")
         .withColumn("mention", F.explode_outer(_mentions(F.col("item"))))
-        .withColumn("table", F.explode_outer("tables"))
         .selectExpr(
+            "fqn",
             "relation",
             "column_name",
-            "if(mention[0] IN ('', table.alias), table.relation, NULL) AS read_relation",
-            "mention[1] AS read_column",
-            "mention[0] != '' AS is_certain",
+            "try_element_at(mention, -1) AS read_column",
+            f"{candidates} AS candidates",
+        )
+    )
+
+
+def _emptied(lexeme: Column) -> Column:
+    """A comment as a space and a string as an empty one, so that no pattern looks into them."""
+    is_comment = lexeme.startswith("--") | lexeme.startswith("/*")
+    return F.when(is_comment, " ").when(lexeme.like("'%'"), "''").otherwise(lexeme)
+
+
+def _blocks(code: Column) -> Column:
+    """The text of every query, inner ones first, with `@<number>` in place of each nested one.
+
+    Within a query, only the outermost brackets stay as they are, so a `GROUP` matches at any depth.
+    Null unless the brackets are balanced.
+    """
+
+    def step(state: Column, piece: Column) -> Column:
+        def after(texts: Column, depths: Column, done: Column = state["done"]) -> Column:
+            return F.struct(texts.alias("texts"), depths.alias("depths"), done.alias("done"))
+
+        def outer(stack: str, start: int = 2) -> Column:
+            return F.slice(state[stack], start, F.size(state[stack]))
+
+        text, depth = F.get(state["texts"], 0), F.get(state["depths"], 0)
+        opens, closes = piece.isin("(", "[").cast("int"), piece.isin(")", "]").cast("int")
+        is_inner = (opens + closes == 1) & (depth + opens > 1)
+        added = F.when(is_inner, F.translate(piece, "()[]", "{}+}")).otherwise(piece)
+        continued = F.concat(F.array(F.concat(text, added)), outer("texts"))
+        parent = F.concat(F.get(state["texts"], 1), F.format_string(" @%d ", F.size(state["done"])))
+        closed = F.concat(F.array(parent), outer("texts", 3)), outer("depths")
+        opened = F.array_prepend(state["texts"], ""), F.array_prepend(state["depths"], 0)
+        return (
+            F.when(piece == "@", after(*opened))
+            .when((piece == ")") & (depth == 0), after(*closed, F.array_append(state["done"], text)))
+            .otherwise(after(continued, F.concat(F.array(depth + opens - closes), outer("depths"))))
         )
-        .where("column_name != ''")
+
+    def finish(state: Column) -> Column:
+        return F.when(state["depths"] == F.lit([0]), F.concat(state["done"], state["texts"]))
+
+    def with_queries_marked(pieces: Column) -> Column:
+        def marked(piece: Column, i: Column) -> Column:
+            opens_query = (piece == "(") & F.get(pieces, i + 1).rlike(r"(?i)\A\s*(select|with)\b")
+            return F.when(opens_query, "@").otherwise(piece)
+
+        return F.transform(pieces, marked)
+
+    start = F.expr(
+        """CAST(struct(array(''), array(0), array())
+            AS struct<texts: array<string>, depths: array<int>, done: array<string>>)"""
     )
+    pieces = let(bracket_pieces(code), with_queries_marked)
+    return F.when(~code.rlike(_FOREIGN_TEXT), F.aggregate(pieces, start, step, finish))
+
 
+def _named_blocks(blocks: Column) -> Column:
+    """The `number` and `name` of each `WITH` block, and the block that it is `defined_in`."""
 
-def _tables(from_clause: Column, service: str) -> Column:
-    """The `relation` and `alias` of each table. A name without a schema means a `WITH` block."""
+    def defined(text: Column, block: Column) -> Column:
+        def entry(pair: Column) -> Column:
+            number, name = pair[1].cast("int"), resolved_name(pair[0])
+            return F.struct(number.alias("number"), name.alias("name"), block.alias("defined_in"))
 
-    def table(path_and_alias: Column) -> Column:
-        parts = F.transform(F.regexp_extract_all(path_and_alias[0], F.lit(NAME), 0), resolved_name)
-        fqn = dotted(F.lit(service), F.array_join(parts, "."))
-        relation = F.when(F.size(parts) == 1, _block_name(path_and_alias[0])).otherwise(fqn)
-        alias = F.coalesce(non_empty(resolved_name(path_and_alias[1])), F.element_at(parts, -1))
-        return F.struct(relation.alias("relation"), alias.alias("alias"))
+        return F.transform(_two_groups(F.regexp_extract(text, _WITH, 0), _NAMED_BLOCK), entry)
 
-    return F.transform(_two_groups(from_clause, _TABLE), table)
+    return F.flatten(F.transform(blocks, defined))
+
+
+def _is_matched() -> Column:
+    """Whether the patterns account for all of a `SELECT`, and its columns can be lined up."""
+
+    def is_blank(text: Column) -> Column:
+        return text.rlike(r"\A\s*\z")
+
+    is_union = F.regexp_count("body", F.lit(_SELECT)) > 1
+    return (
+        is_blank(F.regexp_replace("body", _SELECT, ""))
+        & is_blank(F.regexp_replace("from", _FROM_ITEM, ""))
+        & ~F.col("body").rlike(_DANGLING)
+        & (F.array_join("items", ",") == F.col("list"))
+        & (F.size("items") == F.greatest(F.size("names"), F.lit(1)))
+        & ~F.exists("items", lambda item: item.rlike(_DANGLING) | item.contains("@"))
+        & ~(is_union & F.exists("items", lambda item: item.rlike(_STAR)))
+    )
+
+
+def _table(path_and_alias: Column) -> Column:
+    """A bare name means an earlier `WITH` block if it can. A table's path defaults to the model's."""
+    path, parts, block = path_and_alias[0], resolved_names(path_and_alias[0]), F.col("block")
+    visible = F.filter(
+        "named", lambda b: (F.array(b["name"]) == parts) & block.between(b.number + 1, b.defined_in)
+    )
+    number = F.when(path.startswith("@"), F.substr(path, F.lit(2)))
+    number = F.coalesce(number, F.array_max(visible["number"]).cast("string"))
+    table = F.concat(F.slice(F.split("fqn", r"\."), 1, F.greatest(4 - F.size(parts), F.lit(1))), parts)
+    relation = F.coalesce(F.concat("fqn", F.lit("#"), number), F.array_join(table, "."))
+    own_name = F.try_element_at(parts, F.lit(-1))
+    alias = F.coalesce(non_empty(resolved_name(path_and_alias[1])), own_name, path)
+    return F.struct(relation.alias("relation"), alias.alias("alias"))
+
+
+def _is_column(token: Column) -> Column:
+    return token.rlike(rf"\A{_PATH}\z") & ~F.lower(token).isin(*VALUE_WORDS, *OPERATOR_WORDS)
+
+
+def _bare_alias(tokens: Column) -> Column:
+    """The last token if it is a name that directly follows a complete value."""
+    before, last = (F.try_element_at(tokens, F.lit(place)) for place in (-2, -1))
+    is_value = _is_column(before) | F.lower(before).isin(*VALUE_WORDS) | before.rlike(r"\A[\d)\]']")
+    return F.when(is_value & _is_column(last), last)
 
 
 def _output_name(item: Column) -> Column:
-    name = resolved_name(F.regexp_extract(item, _OUTPUT_NAME, 1))
+    own = F.concat(*(F.regexp_extract(item, _OWN_NAME, group) for group in (1, 2)))
+    alias = non_empty(F.regexp_extract(item, _ALIAS, 1))
+    written = F.coalesce(alias, let(find_all(item, _TOKEN, 1), _bare_alias), own)
+    name = F.coalesce(F.try_element_at(resolved_names(written), F.lit(-1)), F.lit("?column?"))
     return F.when(item.rlike(_STAR), "*").otherwise(name)
 
 
 def _mentions(item: Column) -> Column:
-    """The table alias, or an empty one, and the name of each column in a select item."""
-    star = F.array(F.array(F.regexp_extract(item, _STAR, 1), F.lit("*")))
-    columns = _two_groups(F.regexp_replace(item, _RENAMING, ""), _COLUMN)
-    found = F.when(item.rlike(_STAR), star).otherwise(F.filter(columns, lambda pair: pair[1] != ""))
-    return F.transform(found, lambda pair: F.transform(pair, resolved_name))
+    """The path of each column in a select item."""
+
+    def columns(tokens: Column) -> Column:
+        expression = F.slice(tokens, 1, F.size(tokens) - _bare_alias(tokens).isNotNull().cast("int"))
+        return F.array_distinct(F.transform(F.filter(expression, _is_column), resolved_names))
+
+    star = F.array(F.array_append(resolved_names(F.regexp_extract(item, _STAR, 1)), "*"))
+    tokens = find_all(F.regexp_replace(item, _ALIAS, ""), _TOKEN, 1)
+    return F.when(item.rlike(_STAR), star).otherwise(let(tokens, columns))
 
 
 def _two_groups(text: Column, pattern: str) -> Column:
     """The first two groups of every match, as an array of pairs."""
     groups = (F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2))
     return F.zip_with(*groups, lambda first, second: F.array(first, second))
-
-
-def _block_name(name: Column) -> Column:
-    return F.concat("fqn", F.lit("#"), resolved_name(name))

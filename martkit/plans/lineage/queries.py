@@ -63,9 +63,9 @@ def drift(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.drift(_nodes(spark, folder), _runs(spark, folder))
 
 
-def column_sources(spark: SparkSession, folder: str) -> DataFrame:
+def column_sources(spark: SparkSession, folder: str, table: str = "model_artifacts") -> DataFrame:
     """The source columns behind each column of the artifacts' models."""
-    manifests, catalogs = artifacts.read_parsed_artifacts(spark, folder)
+    manifests, catalogs = artifacts.read_parsed_artifacts(spark, folder, table)
     return trace_columns(artifacts.manifest_nodes(manifests), artifacts.catalog_columns(catalogs))
 
 

@@ -4,6 +4,7 @@ import json
 import re
 from contextlib import suppress
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.plans.lineage import analysis
@@ -51,20 +52,30 @@ MODELS = {
     "mart": """SELECT S.Day, count(*) AS n, max(hour) FILTER (WHERE is_ok) AS last_hour,
             cast(g.name AS numeric(8, 1)) AS gate
         FROM db.s.staged AS s LEFT JOIN db.s.gates g ON g.id = s.id GROUP BY 1""",
-    "nested": "select id from (select id from db.s.legs) inner_legs",
-    "after_nested": "select nested.id from db.s.nested",
+    "nested": """select id from (with legs as (select gate id from legs) select * from legs) inner_legs
+        union all select l.id from s.legs l;""",
+    "odd": "select id from legs intersect select id from legs",
+    "after_odd": "select odd.id, n from db.s.odd, mart",
 }
+LEGS = ("id", "Left At", "state", "gate", "date", "hour")
 
 
-def test_columns_are_traced_through_blocks_joins_and_models(frame):
-    rows = [("legs", "source", None), *((name, "model", code) for name, code in MODELS.items())]
-    nodes = frame(rows, "node_id string, resource_type string, compiled_code string").selectExpr(
-        "*", "'project' AS project_name", "'x.db.s.' || node_id AS fqn"
-    )
-    built = [("x.db.s.legs", name) for name in ("id", "Left At", "state", "gate", "date")]
-    traced = trace_columns(nodes, frame(built, "fqn string, column_name string"), service="x")
-    short = {name: F.substring_index(name, ".", -1) for name in ("fqn", "source_fqn")}
-    assert rows_of(traced.withColumns(short)) == in_any_order(
+@pytest.fixture
+def trace(frame):
+    def run(models, built=LEGS):
+        rows = [("legs", "source", None), *((name, "model", code) for name, code in models.items())]
+        nodes = frame(rows, "node_id string, resource_type string, compiled_code string").selectExpr(
+            "*", "'project' AS project_name", "'x.db.s.' || node_id AS fqn"
+        )
+        columns = frame([("x.db.s.legs", name) for name in built], "fqn string, column_name string")
+        short = {name: F.replace(name, F.lit("x.db.s.")) for name in ("fqn", "source_fqn")}
+        return rows_of(trace_columns(nodes, columns).withColumns(short))
+
+    return run
+
+
+def test_columns_are_traced_through_blocks_joins_and_models(trace):
+    assert trace(MODELS) == in_any_order(
         [
             ("staged", "id", "legs", "id", "traced"),
             ("staged", "day", "legs", "Left At", "traced"),
@@ -75,23 +86,84 @@ def test_columns_are_traced_through_blocks_joins_and_models(frame):
             ("mart", "last_hour", "legs", "Left At", "traced"),
             ("mart", "last_hour", "legs", "state", "traced"),
             ("mart", "gate", "gates", "name", "partial"),
-            ("nested", None, None, None, "unsupported"),
-            ("after_nested", "id", "nested", "id", "partial"),
+            ("nested", "id", "legs", "gate", "traced"),
+            ("nested", "id", "legs", "id", "traced"),
+            ("odd", None, None, None, "unsupported"),
+            ("after_odd", "id", "odd", "id", "partial"),
+            ("after_odd", "n", "mart", None, "generated"),
         ]
     )
 
 
+# Select items, with the name and the mentions of each.
+ITEMS = {
+    "a": ("a", "a"),
+    "a is distinct from b as changed": ("changed", "ab"),
+    "array[a, b] as ab": ("ab", "ab"),
+    "coalesce(a[1], b) first_one": ("first_one", "ab"),
+    "extract(hour from a)": ("extract", "a"),
+    "max(b)": ("max", "b"),
+    "cast(c as double precision)": ("c", "c"),
+    "a + b * 1.5e2": ("?column?", "ab"),
+    f"{'abs(' * 40}a{')' * 40} + c deep": ("deep", "ac"),
+    "a::timestamp with time zone at time zone 'UTC' + interval '1' day AS later": ("later", "a"),
+    "case when a > date '2026-01-01' then b end picked": ("picked", "ab"),
+    "sum(a) over (partition by b order by c desc nulls last rows 2 preceding) s": ("s", "abc"),
+}
+UNSUPPORTED = [
+    "",
+    "select a, from legs",
+    "select a from legs where",
+    "select a from (select a from legs",
+    "select a from legs) x",
+    "select a from legs; select 1",
+    "select a from {{ ref('legs') }}",
+    "select 'open from legs",
+    "select (select max(a) from legs) as m",
+    "select a from legs join gates using (id)",
+    "select a from legs, unnest(b) u",
+    "select * from legs",
+]
+
+
+def test_only_columns_are_mentions_and_the_rest_is_unsupported(trace):
+    models = {"m": f"select {', '.join(ITEMS)} from s.legs"}
+    models |= {f"u{number}": code for number, code in enumerate(UNSUPPORTED)}
+    expected = [("m", name, "legs", read, "traced") for name, of in ITEMS.values() for read in of]
+    expected += [(name, None, None, None, "unsupported") for name in models if name != "m"]
+    assert trace(models, built=()) == in_any_order(expected)
+
+
+def test_a_trace_without_a_source_says_why(trace):
+    models = {
+        "hen": "select x, 1 as one from egg",
+        "egg": "select x from hen",
+        "vague": "select id, q.gate, egg.y from legs a cross join legs b, egg",
+    }
+    assert trace(models) == [
+        ("egg", "x", None, None, "cyclic"),
+        ("hen", "one", None, None, "constant"),
+        ("hen", "x", None, None, "cyclic"),
+        ("vague", "gate", "vague", "gate", "unresolved"),
+        ("vague", "id", "vague", "id", "unresolved"),
+        ("vague", "y", "egg", "y", "unresolved"),
+    ]
+
+
 # The two forms that the SQL of the typical artifacts is made of.
 TABLE_AND_ALIAS = r'"(.*?)"\."(.*?)"\."(.*?)" (t\d)'
 SELECTED = r"(t\d)\.(\w+)(?: as [\w(),]+\) as (\w+))?"
 
 
 def test_column_sources_equal_a_walk_through_the_models_in_python(spark, typical):
-    reads = {}
+    reads, sources = {}, set()
     for project in read_source(spark, typical, "model_artifacts").collect():
         with suppress(TypeError, ValueError):
-            for model in json.loads(project.manifest_json).get("nodes", {}).values():
+            manifest = json.loads(project.manifest_json)
+            for model in (manifest.get("nodes", {}) | manifest.get("sources", {})).values():
                 names = [model["database"], model["schema"], model.get("alias") or model["name"]]
+                if model["resource_type"] == "source" and all(names):
+                    sources.add(".".join(names))
                 code = model.get("compiled_code") or ""
                 tables = {t[3]: ".".join(t[:3]) for t in re.findall(TABLE_AND_ALIAS, code)}
                 for alias, column, new_name in re.findall(SELECTED, code.partition("\n")[0]):
@@ -99,12 +171,15 @@ def test_column_sources_equal_a_walk_through_the_models_in_python(spark, typical
                         reads[".".join(names), new_name or column] = (tables[alias], column)
 
     expected = set()
+    outcomes = dict.fromkeys(sources, "traced") | {table: "unresolved" for table, _ in reads}
     for start in reads:
         path = [start]
         while path[-1] in reads and reads[path[-1]] not in path:
             path.append(reads[path[-1]])
-        if path[-1] not in reads:
-            expected.add((*start, *path[-1]))
+        if path[-1] in reads:
+            expected.add((*start, None, None, "cyclic"))
+        else:
+            expected.add((*start, *path[-1], outcomes.get(path[-1][0], "partial")))
     without_service = {name: F.substring_index(name, ".", -3) for name in ("fqn", "source_fqn")}
-    found = column_sources(spark, typical).dropna().drop("outcome").withColumns(without_service)
+    found = column_sources(spark, typical).withColumns(without_service)
     assert len(expected) > 500 and set(found.collect()) == expected
