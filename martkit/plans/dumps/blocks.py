@@ -10,11 +10,11 @@ are chained. The result is a small table of line ranges that the lines are joine
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.aggregates import row_count
-from martkit.functions.patterns import unquoted
+from martkit.functions.patterns import find_all, unquoted
 from martkit.scratch import broadcast_if_small, checkpoint
 
 # How a binary archive starts, how a block ends, and how a header names its table and columns.
@@ -31,10 +31,16 @@ _TURNING_MARKS = """filter(
     marks, (mark, i) -> i = 0 OR isnull(mark.header) != isnull(marks[i - 1].header))"""
 
 
+def listed_columns(header: Column | str) -> Column:
+    """The column names of a block's header, as they are written."""
+    return find_all(F.regexp_extract(header, HEADER, 2), HEADER_COLUMN)
+
+
 class DumpText:
     """Dumps as rows of `dump_id`, `line_no` and `line_text`. Line numbers may have gaps."""
 
     def __init__(self, lines: DataFrame, page_lines: int = PAGE_LINES) -> None:
+        self._page_lines = page_lines
         self._lines = lines.selectExpr(
             "dump_id", "line_no", "line_text", f"line_no DIV {page_lines} AS page"
         )
@@ -52,7 +58,8 @@ class DumpText:
         """The part of each block that lies in one page. Binary dumps have none.
 
         Its data lines lie strictly between `after` and `before`, where null is the page's edge.
-        `table_name` and `header_columns` are the block's; `opens_block` marks its first span.
+        `header`, `table_name` and `header_columns` are the block's, `opens_block` marks its first
+        span, and `block_line` is the number of some line of it.
         """
         from_page_start = "array_prepend(marks, struct(bigint(NULL) AS line_no, header)) AS marks"
         spans = (
@@ -62,8 +69,6 @@ class DumpText:
             .selectExpr("*", "posexplode(turns) AS (i, turn)")
             .where("turn.header IS NOT NULL")
         )
-        listed = F.regexp_extract("turn.header", HEADER, 2)
-        columns = F.transform(F.regexp_extract_all(listed, F.lit(HEADER_COLUMN), 0), unquoted)
         return broadcast_if_small(
             spans.select(
                 "dump_id",
@@ -72,26 +77,27 @@ class DumpText:
                 F.expr("get(turns, i + 1).line_no AS before"),
                 F.expr("i > 0 AS opens_block"),
                 F.regexp_extract("turn.header", HEADER, 1).alias("table_name"),
-                columns.alias("header_columns"),
+                F.transform(listed_columns("turn.header"), unquoted).alias("header_columns"),
+                "turn.header",
+                F.expr(f"nvl(turn.line_no, page * {self._page_lines}) AS block_line"),
             )
         )
 
     def data_lines(self, spans: DataFrame | None = None) -> DataFrame:
         """The lines inside all `spans` or some of them, with what those say about the block."""
         joined = self._against(self.spans if spans is None else spans, "inner")
-        return joined.drop("span_dump", "span_page", "after", "before", "opens_block")
+        return joined.drop("page", "span_dump", "span_page", "after", "before", "opens_block")
 
     def other_lines(self) -> DataFrame:
-        """The lines of plain dumps that hold no data: comments, statements and block marks."""
-        binary = broadcast_if_small(self.dumps().where("is_binary").select("dump_id"))
-        return self._against(self.spans, "left_anti").join(binary, "dump_id", "left_anti")
+        """The lines of plain dumps that hold no data, with their `page`."""
+        return self._against(self.spans, "left_anti").join(self._binary, "dump_id", "left_anti")
 
-    def table_totals(self) -> DataFrame:
+    def table_totals(self, spans: DataFrame | None = None) -> DataFrame:
         """`block_count` and `data_lines` per dump and table, empty blocks included."""
-        keys = ["dump_id", "table_name"]
-        blocks = self.spans.where("opens_block").selectExpr(*keys, "true AS is_block")
+        keys, spans = ["dump_id", "table_name"], self.spans if spans is None else spans
+        blocks = spans.where("opens_block").selectExpr(*keys, "true AS is_block")
         return (
-            blocks.unionByName(self.data_lines().selectExpr(*keys, "false AS is_block"))
+            blocks.unionByName(self.data_lines(spans).selectExpr(*keys, "false AS is_block"))
             .groupBy(*keys)
             .agg(
                 F.expr("count_if(is_block) AS block_count"),
@@ -99,6 +105,10 @@ class DumpText:
             )
         )
 
+    @cached_property
+    def _binary(self) -> DataFrame:
+        return broadcast_if_small(self.dumps().where("is_binary").select("dump_id"))
+
     @cached_property
     def _pages(self) -> DataFrame:
         """Per page, its `marks` in order: headers with their text, and end marks with null."""
@@ -141,4 +151,4 @@ class DumpText:
         spans = spans.withColumnsRenamed({"dump_id": "span_dump", "page": "span_page"})
         inside = """dump_id = span_dump AND page = span_page
             AND coalesce(line_no > after, true) AND coalesce(line_no < before, true)"""
-        return self._lines.join(spans, F.expr(inside), how).drop("page")
+        return self._lines.join(spans, F.expr(inside), how)

@@ -1,20 +1,34 @@
-"""Derive the tables to load from the dumps' own `CREATE TABLE` statements.
+"""What dumps say about their own tables: columns, types and constraints.
 
-Only column names and types are picked out, by pattern. Whatever is not recognised is loaded as
-text, which loses nothing.
+These are picked out of `CREATE TABLE` and `ALTER TABLE` statements by pattern. Names are resolved
+as the database would, and a type that is not recognised is text, which loses nothing.
 """
 
+import logging
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.patterns import LIST_ITEM, NAME, parenthesized, unquoted
-from martkit.operators.ordered import OrderedGroups
-from martkit.plans.dumps.blocks import TABLE_NAME, DumpText
-from martkit.plans.dumps.fields import DECLARED_TABLES, DumpTable
+from martkit.functions.patterns import (
+    GROUP,
+    LIST_ITEM,
+    NAME,
+    QUOTED,
+    find_all,
+    pruned,
+    resolved_name,
+    resolved_names,
+)
+from martkit.plans.dumps.blocks import DumpText, listed_columns
+from martkit.plans.dumps.restore import UNREADABLE_DEFINITIONS
+from martkit.plans.dumps.statements import table_statements, with_database
 from martkit.scratch import checkpoint
+from martkit.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
-# Each table becomes a job of its own, so more than this many call for another approach.
-MAX_TABLES = 2_000
+TABLE_KEY = ["dump_id", "database_name", "table_name"]
 
 # The database's names for a type, and the Spark type that holds its values exactly.
 SPARK_TYPES = {
@@ -27,92 +41,127 @@ SPARK_TYPES = {
     r"timestamptz(\(\d\))?|timestamp(\(\d\))? with time zone": "timestamp",
     r"timestamp(\(\d\))?( without time zone)?": "timestamp_ntz",
 }
+_DECIMAL = r"\A(?:numeric|decimal)\((\d\d?)(?:,(\d\d?))?\)\z"
+# The words that end a column's type, and those that start a constraint of the whole table.
 _COLUMN_OPTIONS = "not|null|default|primary|unique|references|check|constraint|collate|generated"
-_TYPE_END = rf"(\s+({_COLUMN_OPTIONS})\b|\s*\z)"
-_DECIMAL = rf"(?i)\A(?:numeric|decimal)\((\d\d?)(?:, ?(\d\d?))?\){_TYPE_END}"
-_CREATE_TABLE = rf"(?is)\A\s*CREATE (?:UNLOGGED )?TABLE (?:IF NOT EXISTS )?({TABLE_NAME})\s*"
-_CONSTRAINTS = "constraint|primary|unique|foreign|check|exclude|like"
-_COLUMN = rf"(?is)\A\s*(?!(?:{_CONSTRAINTS})\b)({NAME})\s+(.*)"
-
-
-def tables_defined_in(dumps: DumpText) -> list[DumpTable]:
-    """Every table that the dumps define or hold a block of, with all columns any of them has.
-
-    A column is text where no dump gives it a known type, or where the dumps disagree.
-    """
-    listed = dumps.spans.where("opens_block").selectExpr(
-        "table_name", "posexplode(header_columns) AS (position, column_name)"
-    )
-    agreed = "if(min(data_type) = max(data_type), min(data_type), 'string') AS data_type"
-    tables = (
-        defined_columns(dumps)
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy("table_name", "column_name")
-        .agg(F.expr("avg(position) AS position"), F.expr(agreed))
-        .groupBy("table_name")
-        .agg(F.expr("sort_array(collect_list(struct(position, column_name, data_type)))"))
-        .take(MAX_TABLES + 1)
-    )
-    if len(tables) > MAX_TABLES:
-        raise ValueError(f"the dumps hold more than {MAX_TABLES} tables; restore fewer at a time")
-    return [
-        _with_known_renames(name, {column.column_name: column.data_type for column in columns})
-        for name, columns in sorted(tables)
-    ]
-
-
-def defined_columns(dumps: DumpText) -> DataFrame:
-    """`position`, `column_name` and Spark `data_type`, per `dump_id` and `table_name`."""
-    body = F.regexp_extract("statement", f"{_CREATE_TABLE}({parenthesized()})", 2)
-    items = F.regexp_extract_all(F.substr(body, F.lit(2)), F.lit(LIST_ITEM), 0)
-    return (
-        _create_statements(dumps)
-        .select(
-            "dump_id",
-            F.regexp_extract("statement", _CREATE_TABLE, 1).alias("table_name"),
-            F.posexplode(items).alias("position", "item"),
+_CONSTRAINTS = r"constraint|primary|unique|foreign|check|like|exclude(?=\s*(?:using\b|\())"
+
+_TABLE = rf"{NAME}\s*\.\s*{NAME}"
+_DEFINITION = (
+    rf"(?is)\Acreate\s+(?:unlogged\s+)?table\s+(?:if\s+not\s+exists\s+)?({_TABLE})\s*"
+    rf"\(((?:{LIST_ITEM}(?:,{LIST_ITEM})*+)?)\)(?!\s*as\b).*;\z"
+)
+_ALTERATION = rf"(?is)\Aalter\s+table\s+(?:only\s+)?({_TABLE})\s+(add\s.*);\z"
+_COLUMN = rf"(?is)\A\s*(?!(?:{_CONSTRAINTS})\b)({NAME})\s*(.*)"
+_KEY = rf"(?is)\A\s*(?:constraint\s+{NAME}\s+)?(primary|unique|foreign)\b[\w\s]*({GROUP})"
+_REFERENCES = rf"(?i)\breferences\s+({_TABLE})\s*({GROUP})"
+
+
+class DumpDefinitions:
+    """The tables of each dump and database, which `TABLE_KEY` identifies."""
+
+    def __init__(self, dumps: DumpText) -> None:
+        self._dumps = dumps
+
+    def columns(self) -> DataFrame:
+        """Each defined column's `position`, `column_name` and Spark `data_type`."""
+        declared = F.lower(F.regexp_replace("clauses", rf"(?is)\b({_COLUMN_OPTIONS})\b.*", ""))
+        compact = F.regexp_replace(declared, r"\s+(?=[(),\[\]]|\z)|(?<=[(,\[\s])\s+", "")
+        return (
+            self._items.where("column_name != ''")
+            .withColumn("declared", F.regexp_replace(compact, r"\s", " "))
+            .withColumn("base", F.regexp_replace("declared", r"\[\d*\]\z", ""))
+            .withColumn("scalar", _spark_type(F.col("base")))
+            .withColumn("data_type", F.expr("if(base = declared, scalar, 'array<' || scalar || '>')"))
+            .select(*TABLE_KEY, "position", "column_name", "data_type")
+        )
+
+    def constraints(self) -> DataFrame:
+        """Each distinct `check_name` (not_null, unique or foreign_key) with its `columns`.
+
+        A foreign key also has a `target_table` and `target_columns`. A primary key is one unique
+        check, and a not-null check of each column.
+        """
+        words = F.regexp_replace("clauses", f"{QUOTED}|{GROUP}", " ")
+        kind = F.lower(F.regexp_extract("item", _KEY, 1))
+        listed = resolved_names(F.regexp_extract("item", _KEY, 2))
+        is_primary = (kind == "primary") | words.rlike(r"(?i)\bprimary\s+key\b")
+        refuses_null = F.size(find_all(words, r"(?i)\bis\s+not\b|\b(not)\s+null\b", 1)) > 0
+        references = find_all("item", f"({_REFERENCES})|{QUOTED}|{GROUP}", 1)
+        items = self._items.where((kind != "") | (F.col("column_name") != "")).select(
+            *TABLE_KEY,
+            F.when(kind != "", listed).otherwise(F.array("column_name")).alias("columns"),
+            (is_primary | refuses_null).alias("not_null"),
+            (is_primary | (kind == "unique") | words.rlike(r"(?i)\bunique\b")).alias("is_unique"),
+            references.alias("targets"),
         )
-        .where(F.col("item").rlike(_COLUMN))
-        .withColumn("column_name", unquoted(F.regexp_extract("item", _COLUMN, 1)))
-        .withColumn("data_type", _spark_type(F.regexp_extract("item", _COLUMN, 2)))
-        .drop("item")
-    )
-
-
-def _with_known_renames(name: str, types: dict[str, str]) -> DumpTable:
-    """Load a column that is known to have been renamed under its present name alone."""
-    former_names = next((table.former_names for table in DECLARED_TABLES if table.name == name), {})
-    present = {former: column for column, former in former_names.items()}
-    renamed = {present.get(column, column): data_type for column, data_type in types.items()}
-    return DumpTable(name, renamed, former_names)
-
-
-def _create_statements(dumps: DumpText) -> DataFrame:
-    """Each `CREATE TABLE` line, joined with those up to the next one that ends in a semicolon."""
-    text = F.col("line_text")
-    lines = checkpoint(
-        dumps.other_lines()
-        .where(~text.rlike(r"\A\s*(--|\z)"))
-        .withColumns({"starts": text.rlike(_CREATE_TABLE), "ends": text.rlike(r";\s*\z")})
-    )
-    # What a line leaves for those after it: no open statement, or the one it starts.
-    leaves = F.expr("if(starts OR ends, struct(if(ends, NULL, line_no) AS start), NULL)")
-    in_order = "array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, ' ')"
-    return (
-        OrderedGroups.of(lines, ["dump_id"], ["line_no"])
-        .with_last_before("open", leaves)
-        .rows.withColumn("start", F.expr("if(starts, line_no, open.start)"))
-        .where("start IS NOT NULL")
-        .groupBy("dump_id", "start")
-        .agg(F.expr(f"{in_order} AS statement"))
-    )
+        checks = """inline(concat(
+            transform(if(not_null, columns, array()), name -> struct(
+                'not_null' AS check_name, array(name) AS columns, '' AS target)),
+            if(is_unique, array(struct('unique' AS check_name, columns, '' AS target)), array()),
+            transform(targets, t -> struct('foreign_key' AS check_name, columns, t AS target))))"""
+        target = {
+            "target_table": _table_name(F.regexp_extract("target", _REFERENCES, 1)),
+            "target_columns": resolved_names(F.regexp_extract("target", _REFERENCES, 2)),
+        }
+        return items.selectExpr(*TABLE_KEY, checks).withColumns(target).drop("target").distinct()
+
+    @cached_property
+    def spans(self) -> DataFrame:
+        """The dumps' `spans` with their `database_name`, and with resolved names."""
+        resolved = {
+            "table_name": _table_name(F.col("table_name")),
+            "header_columns": F.transform(listed_columns("header"), resolved_name),
+        }
+        spans = self._dumps.spans.withColumns(resolved).withColumnRenamed("block_line", "line_no")
+        return checkpoint(with_database(self._dumps, spans.drop("header")).drop("line_no"))
+
+    def report_unreadable(self, warehouse: Warehouse) -> None:
+        """Store the definitions that are unfinished or of another form, and so define nothing."""
+        unreadable = self._statements.where("text ILIKE 'create%' AND NOT is_definition")
+        listed = unreadable.select("dump_id", "database_name", "line_no", "text")
+        if count := warehouse.replace_all({UNREADABLE_DEFINITIONS: listed})[UNREADABLE_DEFINITIONS]:
+            log.warning("%d definitions could not be read: see %s", count, UNREADABLE_DEFINITIONS)
+
+    @cached_property
+    def _statements(self) -> DataFrame:
+        # Nothing of interest lies deeper than the arguments of a type or the columns of a key.
+        outlined = table_statements(self._dumps).withColumn("outline", pruned(F.col("text"), 2))
+        is_definition = F.col("outline").rlike(_DEFINITION).eqNullSafe(True)
+        return checkpoint(outlined.withColumn("is_definition", is_definition))
+
+    @cached_property
+    def _items(self) -> DataFrame:
+        """Each `item` that defines a column, with `column_name` and `clauses`, or a constraint."""
+
+        def part(group: int) -> Column:
+            defined = F.regexp_extract("outline", _DEFINITION, group)
+            return F.concat(defined, F.regexp_extract(pruned(F.col("outline"), 1), _ALTERATION, group))
+
+        added = F.regexp_extract("item", r"(?is)\A\s*add\s(.*)", 1)
+        as_column = F.when(F.col("is_definition"), F.col("item")).otherwise("")
+        return checkpoint(
+            self._statements.withColumn("table_name", _table_name(part(1)))
+            .select("*", F.posexplode(find_all(part(2), LIST_ITEM)).alias("position", "item"))
+            .select(
+                *TABLE_KEY,
+                "position",
+                F.when(F.col("is_definition"), F.col("item")).otherwise(added).alias("item"),
+                resolved_name(F.regexp_extract(as_column, _COLUMN, 1)).alias("column_name"),
+                F.regexp_extract(as_column, _COLUMN, 2).alias("clauses"),
+            )
+        )
+
+
+def _table_name(written: Column) -> Column:
+    return F.array_join(F.transform(find_all(written, r'(?:"[^"]*+")++|[^\s."]++'), resolved_name), ".")
 
 
 def _spark_type(declared: Column) -> Column:
     precision = F.regexp_extract(declared, _DECIMAL, 1).try_cast("int")
     scale = F.coalesce(F.regexp_extract(declared, _DECIMAL, 2).try_cast("int"), F.lit(0))
-    is_decimal = precision.between(F.greatest(scale, F.lit(1)), 38)
-    chosen = F.when(is_decimal, F.format_string("decimal(%d,%d)", precision, scale))
+    decimal = F.format_string("decimal(%d,%d)", precision, scale)
+    chosen = F.when(precision.between(scale + 1, 38), decimal)
     for names, spark_type in SPARK_TYPES.items():
-        chosen = chosen.when(declared.rlike(rf"(?i)\A({names}){_TYPE_END}"), spark_type)
+        chosen = chosen.when(declared.rlike(rf"\A({names})\z"), spark_type)
     return chosen.otherwise("string")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import sql
+from martkit.functions.patterns import find_all
 from martkit.functions.scalars import strict_cast
 from martkit.operators.relational import with_costly_column
 from martkit.plans.dumps.blocks import DumpText
@@ -16,7 +17,7 @@ from martkit.sources.tables import FLIGHT_TYPES
 
 # The column of a loaded table that says which dump a row came from.
 SOURCE_DUMP = "_dump_id"
-_REJECT_COLUMNS = ("dump_id", "line_no", "table_name", "raw_line", "reason")
+REJECT_COLUMNS = ("dump_id", "line_no", "table_name", "raw_line", "reason")
 
 # How the text format writes null, and the characters that it escapes with a backslash.
 NULL_FIELD = r"\N"
@@ -35,6 +36,9 @@ FIELD_PATTERNS = {
     "timestamp_ntz": _TIME,
     "timestamp": rf"{_TIME}[+-]\d\d(?::\d\d)?+",
 }
+# An element of an array is quoted or bare. The bare word NULL stands for null.
+ARRAY_ELEMENT = r'(?:"(?:[^"\\]++|\\.)*+"|[^{},"\\]++)'
+_DECIMAL_TYPE, _DECIMAL_DIGITS = r"decimal\((\d+), ?(\d+)\)", r"\A-?(\d+)(?:\.(\d+))?\z"
 
 
 @dataclass(frozen=True)
@@ -102,19 +106,24 @@ def decode(lines: DataFrame, table: DumpTable) -> DataFrame:
         .withColumns(values)
         .transform(with_costly_column, "reason", F.expr(reason))
         .withColumn("raw_line", F.expr(sql.when_present("reason", "line_text")))
-        .select(*_REJECT_COLUMNS, *values)
+        .select(*REJECT_COLUMNS, *values)
     )
 
 
-def loaded_rows(decoded: DataFrame, table: DumpTable) -> DataFrame:
-    """The good lines of a decoded table, under the table's own column names."""
+def table_columns(table: DumpTable) -> list[str]:
+    """SQL for the columns of a decoded table under their own names."""
     columns = [f"value_{i} AS {sql.identifier(name)}" for i, name in enumerate(table.types)]
-    return decoded.where("reason IS NULL").selectExpr(f"dump_id AS {SOURCE_DUMP}", *columns)
+    return [f"dump_id AS {SOURCE_DUMP}", *columns]
+
+
+def loaded_rows(decoded: DataFrame, table: DumpTable) -> DataFrame:
+    """The good lines of a decoded table."""
+    return decoded.where("reason IS NULL").selectExpr(*table_columns(table))
 
 
 def rejected_lines(decoded: DataFrame) -> DataFrame:
     """The other lines of a decoded table, as they were written."""
-    return decoded.where("reason IS NOT NULL").select(*_REJECT_COLUMNS)
+    return decoded.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
 def table_rows(dumps: DumpText, table: DumpTable) -> DataFrame:
@@ -139,8 +148,42 @@ def typed_value(text: Column, data_type: str) -> Column:
     return strict_cast(text, _field_pattern(data_type), data_type)
 
 
+def fits(text: Column, data_type: Column) -> Column:
+    """Whether a field, which may be null, fits a type that may differ from row to row."""
+    element_type = F.substr(data_type, F.lit(len("array<") + 1), F.length(data_type) - len("array<>"))
+    as_array = F.forall(array_elements(text), lambda element: _scalar_fits(element, element_type))
+    fitting = F.when(data_type.startswith("array<"), as_array).otherwise(_scalar_fits(text, data_type))
+    return text.isNull() | fitting.eqNullSafe(True)
+
+
+def fitting_value(text: Column, data_type: str) -> Column:
+    """A field that is known to fit, as `data_type`."""
+    is_array = data_type.startswith("array<")
+    return (array_elements(text) if is_array else unescape(text)).cast(data_type)
+
+
+def array_elements(text: Column) -> Column:
+    """The elements of a field that holds an array, as text. Null if it holds none."""
+
+    def content(element: Column) -> Column:
+        inside = F.regexp_replace(element, r'(?s)\\(.)|"', "$1")
+        return F.when(element != "NULL", inside)
+
+    is_array = unescape(text).rlike(rf"(?s)\A\{{(?:{ARRAY_ELEMENT}(?:,{ARRAY_ELEMENT})*+)?\}}\z")
+    return F.when(is_array, F.transform(find_all(unescape(text), f"(?s){ARRAY_ELEMENT}"), content))
+
+
+def _scalar_fits(text: Column, data_type: Column) -> Column:
+    fitting = F.when(text.isNull() | (data_type == "string"), True)
+    for name in FIELD_PATTERNS:
+        fitting = fitting.when(data_type == name, typed_value(text, name).isNotNull())
+    precision, scale = (F.regexp_extract(data_type, _DECIMAL_TYPE, i).cast("int") for i in (1, 2))
+    whole, fraction = (F.length(F.regexp_extract(text, _DECIMAL_DIGITS, i)) for i in (1, 2))
+    return fitting.otherwise(whole.between(1, precision - scale) & (fraction <= scale))
+
+
 def _field_pattern(data_type: str) -> str:
-    if decimal := re.fullmatch(r"decimal\((\d+), ?(\d+)\)", data_type):
+    if decimal := re.fullmatch(_DECIMAL_TYPE, data_type):
         precision, scale = map(int, decimal.groups())
         fraction = rf"(?:\.\d{{1,{scale}}})?+" if scale else ""
         return rf"-?\d{{1,{max(precision - scale, 1)}}}{fraction}"

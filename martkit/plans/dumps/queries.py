@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.operators.relational import literal_rows, union_all
+from martkit.operators.relational import union_all
 from martkit.plans.dumps import inspection, restore
 from martkit.plans.dumps.blocks import DumpText
-from martkit.plans.dumps.definitions import tables_defined_in
 from martkit.plans.dumps.fields import DECLARED_TABLES, SOURCE_DUMP, table_rows
+from martkit.plans.dumps.restore_all import restore_all
 from martkit.sources.tables import read_source
 from martkit.sources.warehouse import Warehouse
 
@@ -40,12 +40,7 @@ def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_by_own_definitions(spark: SparkSession, folder: str) -> DataFrame:
     """Restore every table with the types that the dumps define, and report rows and types."""
-    dumps = _read_dumps(spark, folder)
-    tables = tables_defined_in(dumps)
-    report = restore.restore(Warehouse.scratch(spark), dumps, tables)
-    types = [(table.name, ", ".join(map(" ".join, table.types.items()))) for table in tables]
-    described = literal_rows(spark, types, "table_name string, column_types string")
-    return report.lines.join(described, "table_name").select(*report.lines.columns, "column_types")
+    return restore_all(Warehouse.scratch(spark), _read_dumps(spark, folder)).lines
 
 
 def _read_dumps(spark: SparkSession, folder: str) -> DumpText:

@@ -6,6 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +17,18 @@ from martkit.plans.dumps.blocks import DumpText
 from martkit.plans.dumps.fields import (
     DECLARED_TABLES,
     FLIGHTS,
+    REJECT_COLUMNS,
     DumpTable,
     decode,
     lines_of,
-    loaded_rows,
     rejected_lines,
+    table_columns,
     table_rows,
 )
 from martkit.plans.flights.project import MODELS
 from martkit.plans.flights.refresh import refresh
-from martkit.scratch import scratch_table
+from martkit.scratch import save_and_measure
+from martkit.session import overridden
 from martkit.sources.files import FilePath
 from martkit.sources.warehouse import Warehouse
 
@@ -33,12 +36,11 @@ log = logging.getLogger(__name__)
 
 REJECTED_LINES = "quarantine.dump_lines"
 REFUSED_DUMPS = "quarantine.dumps"
+UNREADABLE_DEFINITIONS = "quarantine.dump_definitions"
 REFUSAL = "this is a binary archive; convert it to plain SQL with pg_restore and load that"
-# The log names this many refused dumps; the table has them all.
-REFUSALS_LOGGED = 100
-
-# With more tables than this, sorting the lines by table once beats scanning all for each.
-TABLES_WORTH_ROUTING = 3
+TABLE_SIZES = "table_name string, row_count bigint, total_bytes bigint"
+# The log names this many refused dumps or restored tables; the report has them all.
+LOGGED_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,8 @@ class RestoreReport:
     tables: DataFrame
     # The dump_id of each binary dump, with a message.
     refused: DataFrame
+    # How many dumps were read. With none, no stored table was replaced.
+    plain_dumps: int
 
 
 def restore(
@@ -58,29 +62,63 @@ def restore(
 ) -> RestoreReport:
     """Replace `tables` with their rows from all dumps, and quarantine the lines that do not load.
 
-    Blocks of other tables are skipped and binary dumps refused. Every table is replaced in full,
-    so repeating a run, finished or not, neither loses nor doubles a row.
+    Blocks of other tables are skipped and binary dumps refused. If that leaves no dump, stored
+    tables stay as they are. Otherwise every table is replaced in full, so repeating a run,
+    finished or not, neither loses nor doubles a row.
     """
     for model in MODELS:
         warehouse.create_schema(model.schema)
-    decoded = [scratch_table(rows) for rows in _decode_each(dumps, tables)]
-    typed = {stored_name(t.name): loaded_rows(rows, t) for t, rows in zip(tables, decoded)}
-    binary = dumps.dumps().where("is_binary").select("dump_id", F.lit(REFUSAL).alias("message"))
-    row_counts = warehouse.replace_all(
-        {**typed, REJECTED_LINES: _all_rejected(dumps, decoded), REFUSED_DUMPS: binary}
-    )
-    report = RestoreReport(
-        lines=_line_counts(dumps, warehouse.read(REJECTED_LINES), tables),
-        tables=_table_sizes(warehouse, {name: row_counts[name] for name in typed}),
-        refused=warehouse.read(REFUSED_DUMPS),
+    plain_dumps = refuse_binary_dumps(warehouse, dumps)
+    due = [t for t in tables if plain_dumps or warehouse.location(stored_name(t.name)) is None]
+    # With room to keep both halves open, a task need not sort its rows first.
+    with overridden(warehouse.spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        loads = warehouse.side_by_side(partial(_load, warehouse, dumps), due)
+    if plain_dumps:
+        rejected = warehouse.replace(REJECTED_LINES, union_all(lines for _, lines in loads))
+    else:
+        rejected = _all_rejected(dumps, tables)
+    is_declared = F.col("table_name").isin([table.name for table in tables])
+    sizes = literal_rows(warehouse.spark, [size for size, _ in loads], TABLE_SIZES)
+    lines = line_counts(dumps.table_totals().withColumn("declared", is_declared), rejected)
+    return report_restore(warehouse, lines, sizes, plain_dumps)
+
+
+def refuse_binary_dumps(warehouse: Warehouse, dumps: DumpText) -> int:
+    """List and log the binary dumps, and return how many others there are."""
+
+    def store(all_dumps: DataFrame) -> DataFrame:
+        binary = all_dumps.where("is_binary").select("dump_id", F.lit(REFUSAL).alias("message"))
+        return warehouse.replace(REFUSED_DUMPS, binary)
+
+    refused, counts = save_and_measure(dumps.dumps(), store, plain="count_if(NOT is_binary)")
+    for dump_id, message in refused.take(LOGGED_ROWS):
+        log.warning("refused dump %s: %s", dump_id, message)
+    if not counts["plain"]:
+        log.error("there is no plain dump to restore from, so the stored tables stay as they are")
+    return counts["plain"]
+
+
+def line_counts(totals: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Split the `data_lines` per dump and table, which is `declared` or not, by what they met."""
+    keys = ["dump_id", "table_name"]
+    return totals.join(rejected.groupBy(*keys).count(), keys, "left").selectExpr(
+        *keys,
+        "if(declared, data_lines - coalesce(count, 0), 0) AS loaded_rows",
+        "coalesce(count, 0) AS rejected_rows",
+        "if(declared, 0, data_lines) AS skipped_rows",
     )
-    for name, rows, _, size in report.tables.take(len(tables)):
+
+
+def report_restore(
+    warehouse: Warehouse, lines: DataFrame, sizes: DataFrame, plain_dumps: int
+) -> RestoreReport:
+    """Put a report together, and log its largest tables."""
+    tables = sizes.withColumn("size", pretty_size(F.col("total_bytes")))
+    tables = tables.orderBy(F.desc("total_bytes"), "table_name")
+    for name, rows, _, size in tables.take(LOGGED_ROWS):
         log.info("restored %s: %d rows, %s", name, rows, size)
-    for dump_id, message in report.refused.take(min(row_counts[REFUSED_DUMPS], REFUSALS_LOGGED)):
-        log.warning("refused dump %s: %s", dump_id, message)
-    for name in (REJECTED_LINES, REFUSED_DUMPS):
-        log.info("set aside in %s: %d", name, row_counts[name])
-    return report
+    log.info("lines that did not load are in %s", REJECTED_LINES)
+    return RestoreReport(lines, tables, warehouse.read(REFUSED_DUMPS), plain_dumps)
 
 
 def load_table(warehouse: Warehouse, dumps: DumpText, table: DumpTable) -> DataFrame:
@@ -92,7 +130,7 @@ def quarantine_rejects(
     warehouse: Warehouse, dumps: DumpText, tables: Sequence[DumpTable] = DECLARED_TABLES
 ) -> DataFrame:
     """Replace the quarantine table with the lines of `tables` that do not load, and return it."""
-    return warehouse.replace(REJECTED_LINES, _all_rejected(dumps, _decode_each(dumps, tables)))
+    return warehouse.replace(REJECTED_LINES, _all_rejected(dumps, tables))
 
 
 def set_up_warehouse(
@@ -106,48 +144,29 @@ def set_up_warehouse(
 def stored_name(table_name: str) -> str:
     """The warehouse's name for a dump's table: the same, if that is valid and not taken."""
     plain = ".".join(re.sub(r"[^a-z0-9_]", "_", part.lower()) for part in table_name.split(".", 1))
-    if plain == table_name and plain not in (REJECTED_LINES, REFUSED_DUMPS):
+    if plain == table_name and plain not in (REJECTED_LINES, REFUSED_DUMPS, UNREADABLE_DEFINITIONS):
         return plain
     return f"{plain}_{hashlib.sha256(table_name.encode()).hexdigest()[:8]}"
 
 
-def _decode_each(dumps: DumpText, tables: Sequence[DumpTable]) -> list[DataFrame]:
-    lines = lines_of(dumps, tables)
-    if len(tables) <= TABLES_WORTH_ROUTING:
-        return [decode(lines, table) for table in tables]
-    table_no = F.array_position(F.lit([table.name for table in tables]), F.col("table_name"))
-    routed = scratch_table(lines.withColumn("table_no", table_no), partition_by=["table_no"])
-    return [decode(routed.where(f"table_no = {i}"), t) for i, t in enumerate(tables, start=1)]
-
-
-def _all_rejected(dumps: DumpText, decoded: Sequence[DataFrame]) -> DataFrame:
-    # With no tables, decoding no lines still gives the quarantine table its columns.
-    return union_all(map(rejected_lines, decoded or [decode(lines_of(dumps, []), FLIGHTS)]))
-
-
-def _table_sizes(warehouse: Warehouse, row_counts: dict[str, int]) -> DataFrame:
-    spark = warehouse.spark
-    sizes = [
-        (name, rows, FilePath(spark, warehouse.location(name)).total_bytes())
-        for name, rows in row_counts.items()
-    ]
-    return (
-        literal_rows(spark, sizes, "table_name string, row_count bigint, total_bytes bigint")
-        .withColumn("size", pretty_size(F.col("total_bytes")))
-        .orderBy(F.desc("total_bytes"), "table_name")
-    )
+def _load(warehouse: Warehouse, dumps: DumpText, table: DumpTable) -> tuple[tuple, DataFrame]:
+    """Store a table and its rejected lines as the halves of one write. Returns its size and those."""
+    name, spark = stored_name(table.name), warehouse.spark
+    folder = warehouse.data_folder(name)
+    decoded = decode(lines_of(dumps, [table]), table)
+    rejection = f"if(reason IS NULL, NULL, struct({', '.join(REJECT_COLUMNS)})) AS _rejection"
+    both = decoded.selectExpr(*table_columns(table), rejection, "reason IS NULL AS is_loaded")
 
+    def store(rows: DataFrame) -> DataFrame:
+        rows.write.partitionBy("is_loaded").parquet(folder)
+        return warehouse.adopt(name, f"{folder}/is_loaded=true", both.schema[:-2])
 
-def _line_counts(dumps: DumpText, rejected: DataFrame, tables: Sequence[DumpTable]) -> DataFrame:
-    keys = ["dump_id", "table_name"]
-    return (
-        dumps.table_totals()
-        .join(rejected.groupBy(*keys).count(), keys, "left")
-        .withColumn("declared", F.col("table_name").isin([table.name for table in tables]))
-        .selectExpr(
-            *keys,
-            "if(declared, data_lines - coalesce(count, 0), 0) AS loaded_rows",
-            "coalesce(count, 0) AS rejected_rows",
-            "if(declared, 0, data_lines) AS skipped_rows",
-        )
-    )
+    _, counts = save_and_measure(both, store, rows="count_if(is_loaded)")
+    size = name, counts["rows"], FilePath(spark, warehouse.location(name)).total_bytes()
+    written = spark.read.schema(both.schema).parquet(folder)
+    return size, written.where("NOT is_loaded").select("_rejection.*")
+
+
+def _all_rejected(dumps: DumpText, tables: Sequence[DumpTable]) -> DataFrame:
+    lines = lines_of(dumps, tables)
+    return union_all(rejected_lines(decode(lines, table)) for table in tables)

@@ -1,5 +1,6 @@
 """Read SQL dump files, plain or compressed, as numbered lines."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from martkit.scratch import broadcast_if_small, scratch_table
 from martkit.sources.files import FilePath
 
+_HIDDEN = re.compile(r"/(?:\.[^/]*(?<!\.crc)|_[^/=]*)\Z")
+
 
 def by_file(path: Column) -> Column:
     """Each file is a dump."""
@@ -24,7 +27,8 @@ def read_dump_files(
 ) -> DataFrame:
     """`dump_id`, `line_no` from 1 and `line_text`, for a file or all files below a folder.
 
-    `identify` makes the id from a file's path. Files with one id follow each other by name.
+    `identify` makes the id from a file's path. Files with one id follow each other by name. A
+    file that Spark would skip for its name is an error, since a restore would silently lack it.
 
     A plain file is read by many tasks, each of which only knows the order of its own lines. The
     lines are therefore stored once with that order, and numbered from the sizes of the splits.
@@ -32,6 +36,8 @@ def read_dump_files(
     """
     if not FilePath(spark, location).exists():
         raise FileNotFoundError(f"there is no dump file or folder at {location}")
+    if skipped := _hidden_paths(FilePath(spark, location)):
+        raise ValueError(f"Spark skips names that start with _ or a dot; rename {', '.join(skipped)}")
     stored = scratch_table(
         spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS path",
@@ -51,3 +57,12 @@ def read_dump_files(
     return stored.join(broadcast_if_small(shifts), ["path", "split"]).selectExpr(
         "dump_id", "position + shift AS line_no", "line_text"
     )
+
+
+def _hidden_paths(location: FilePath) -> list[str]:
+    """Folders and non-empty files whose names hide them, apart from checksum files."""
+    found, level = {location.qualified(): True}, ""
+    while location.count_matches(f"{level}*"):
+        found |= location.matches(f"{level}[_.]*")
+        level += "*/"
+    return [path for path, filled in found.items() if filled and _HIDDEN.search(path)]

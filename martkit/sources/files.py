@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -36,11 +37,14 @@ class FilePath:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def count_matches(self, pattern: str) -> int:
+        """How many paths below the folder a glob matches."""
+        return len(self._glob(pattern))
+
     def matches(self, pattern: str) -> dict[str, bool]:
-        """The paths below the folder that a glob matches, and whether each has any content."""
-        escaped = re.sub(r"[][*?{}\\]", r"\\\g<0>", self._path.toString())
-        found = self._system.globStatus(self._new_path(f"{escaped}/{pattern}")) or []
-        return {each.getPath().toString(): each.isDirectory() or each.getLen() > 0 for each in found}
+        """The paths below the folder that a glob matches, and whether each may have content."""
+        found = self._glob(pattern)
+        return {one.getPath().toString(): one.isDirectory() or one.getLen() > 0 for one in found}
 
     def read(self) -> str:
         """The text of a small file."""
@@ -63,6 +67,10 @@ class FilePath:
         if not self._system.rename(self._path, self._new_path(target)):
             raise OSError(f"could not rename {self._path.toString()} to {target}")
 
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        escaped = re.sub(r"[\]\[*?{}\\]", r"\\\g<0>", self._path.toString())
+        return self._system.globStatus(self._new_path(f"{escaped}/{pattern}")) or []
+
 
 class VersionedFolder:
     """A folder whose content is replaced all at once, or not at all.

@@ -48,6 +48,8 @@ SCHEMAS = {
     "run_events": "delivery_id bigint, received_at timestamp, payload string",
     "catalog_users": "email string, doc string",
 }
+# Dumps of whole databases, and later deliveries of artifacts.
+SCHEMAS |= {"full_dump_lines": SCHEMAS["dump_lines"], "model_releases": SCHEMAS["model_artifacts"]}
 
 
 class MissingColumnError(ValueError):

@@ -179,6 +179,12 @@ class AwkwardTables:
             for name in PROJECTS
         ]
 
+    def full_dump_lines(self) -> list[tuple]:
+        return self.dump_lines()
+
+    def model_releases(self) -> list[tuple]:
+        return self.model_artifacts()[1:]
+
     def run_events(self) -> list[tuple]:
         def dataset() -> Any:
             namespace, _, name = self._pick(self._fqns[:10]).partition(".")

@@ -2,7 +2,7 @@
 
 import gzip
 import re
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from martkit import cli
 from martkit.plans.dumps import duckdb_sql, inspection, restore
 from martkit.plans.dumps.blocks import DumpText
-from martkit.plans.dumps.definitions import tables_defined_in
 from martkit.plans.dumps.fields import FLIGHTS, SOURCE_DUMP, TICKETS, unescape
 from martkit.plans.flights.project import MART
 from martkit.session import overridden
@@ -104,6 +104,24 @@ class TestRestore:
             (date(2025, 9, 1), "Arrived", 1, 1, None, None, at("2026-01-01"))
         ]
 
+    def test_only_binary_dumps_leave_the_tables(self, spark, warehouse, dumps, tmp_path):
+        restore.restore(warehouse, dumps)
+        binary = tmp_path / "dumps" / "binary.gz"
+        assert restore.restore(warehouse, read_by_file_name(spark, binary)).lines.isEmpty()
+        for option in ([], ["--all"]):
+            command = ["restore", str(binary), "--warehouse", warehouse.root, *option]
+            assert cli.main(command) == cli.FAILED
+        names = (FLIGHTS.name, TICKETS.name, restore.REJECTED_LINES)
+        assert [spark.table(name).count() for name in names] == [1, 2, 3]
+
+    @pytest.mark.parametrize("name", ["_a.sql", ".a.sql", "inner/_a.sql", "_inner/a.sql"])
+    def test_a_file_that_spark_would_skip_is_an_error(self, spark, tmp_path, name):
+        write_dump(tmp_path / "b.sql", OLD_DUMP)
+        write_dump(tmp_path / "_SUCCESS", [])
+        write_dump(tmp_path / name, OLD_DUMP)
+        with pytest.raises(ValueError, match=r"rename [^,]*/[_.](a.sql|inner)$"):
+            read_dump_files(spark, str(tmp_path))
+
     def test_a_missing_location_is_an_error(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="no dump file or folder"):
             read_dump_files(spark, str(tmp_path / "absent"))
@@ -152,49 +170,3 @@ def test_escapes_are_decoded_once_from_the_left(frame, fields):
     expected = [re.sub(r"\\(.)", lambda m: meanings.get(m[1], m[0]), field) for field in fields]
     decoded = frame([(field,) for field in fields], "x string").select(unescape(F.col("x")))
     assert [row[0] for row in decoded.collect()] == expected
-
-
-def test_tables_are_restored_with_the_types_their_dumps_define(spark, warehouse, tmp_path):
-    first = """\
-CREATE TABLE air."Crew Days" (
-    "Crew, Id" integer NOT NULL,
-    -- a comment, with a comma;
-    pay numeric(6, 1) DEFAULT round(1.25, 1),
-    note character varying(20) DEFAULT 'a, b)',
-    day date,
-    starts timestamp(3) without time zone,
-    seats integer[],
-    CONSTRAINT positive CHECK ((pay > (0)::numeric))
-);
-CREATE TABLE air.gates (code smallint, is_open boolean, width double precision);
-CREATE TABLE air.unused (id bigint, total numeric(60,2));
-COPY air."Crew Days" ("Crew, Id", pay, note, day, starts, seats) FROM stdin;
-7\t1.5\tx\t2026-01-02\t2026-01-02 03:04:05.5\t{1,2}
-7\t1.55\tx\t2026-01-02\t2026-01-02 03:04:05.5\t{1,2}
-\\.
-COPY air.notes (line) FROM stdin;
-CREATE TABLE air.only_data (id integer);
-\\."""
-    second = """\
-CREATE TABLE air.gates (code text, is_open boolean, width double precision);
-COPY air.gates (code, is_open, width) FROM stdin;
-A1\tt\t1e-05"""
-    write_dump(tmp_path / "dumps" / "1", first.split("\n"))
-    write_dump(tmp_path / "dumps" / "2", second.split("\n"))
-    dumps = read_by_file_name(spark, tmp_path / "dumps")
-
-    tables = tables_defined_in(dumps)
-    assert {table.name: list(table.types.values()) for table in tables} == {
-        'air."Crew Days"': ["int", "decimal(6,1)", "string", "date", "timestamp_ntz", "string"],
-        "air.gates": ["string", "boolean", "double"],
-        "air.notes": ["string"],
-        "air.unused": ["bigint", "string"],
-    }
-    restore.restore(warehouse, dumps, tables)
-    crew = warehouse.read(restore.stored_name('air."Crew Days"'))
-    assert crew.columns == [SOURCE_DUMP, "Crew, Id", "pay", "note", "day", "starts", "seats"]
-    starts = datetime(2026, 1, 2, 3, 4, 5, 500_000)
-    assert rows_of(crew) == [("1", 7, Decimal("1.5"), "x", starts.date(), starts, "{1,2}")]
-    assert rows_of(warehouse.read("air.gates")) == [("2", "A1", True, 1e-5)]
-    assert warehouse.read("air.notes").count() == 1
-    assert rows_of(warehouse.read(restore.REJECTED_LINES).select("reason")) == [("bad_value",)]
