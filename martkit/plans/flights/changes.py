@@ -1,12 +1,17 @@
 """Apply a feed of flight changes to the stored flights and to the mart.
 
 Each update holds a flight's whole new state, or marks it removed. Updates may come late, twice
-or out of order: only `changed_at`, and then `update_id`, says which one is the latest.
+or out of order: only `changed_at`, and then `update_id`, says which one is the latest. That holds
+across feeds too, since the updates that were applied are logged.
+
+From their first merge on, the flights are stored by day. A feed then reads two columns of the whole
+table to find its flights, and reads in full and rewrites only the days that lose or gain a row.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import sql
@@ -15,11 +20,14 @@ from martkit.operators.relational import last_per_key
 from martkit.operators.skew import HotKeys, lookup_join
 from martkit.plans.flights.models import daily_flight_stats, stage_flights
 from martkit.plans.flights.project import MART, SOURCE
-from martkit.scratch import save_and_measure, scratch_table
+from martkit.scratch import checkpoint, scratch_table
 from martkit.sources.tables import FLIGHT_COLUMNS
 from martkit.sources.warehouse import Warehouse
 
 UPDATE_ORDER = ("changed_at", "update_id")
+APPLIED_UPDATES = "audit.applied_flight_updates"
+# The partition column of the stored flights: the UTC date of the scheduled departure, or "none".
+DEPARTURE_DAY = "departure_day"
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -27,53 +35,51 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return last_per_key(updates.where("flight_id IS NOT NULL"), ["flight_id"], UPDATE_ORDER)
 
 
-class TouchedDays:
-    """The days in `zone` on which some flights are scheduled. No date counts as a day too."""
-
-    def __init__(self, flights: DataFrame, zone: str) -> None:
-        self._day = sql.local_date("scheduled_departure", zone)
-        self.rows, self._bounds = save_and_measure(
-            flights.selectExpr(f"{self._day} AS touched_day").distinct(),
-            scratch_table,
-            # Epoch seconds that enclose all of the days in any zone.
-            start=f"(coalesce(unix_date(min(touched_day)), 0) - 1L) * {sql.SECONDS_PER_DAY}",
-            end=f"(coalesce(unix_date(max(touched_day)), 0) + 2L) * {sql.SECONDS_PER_DAY}",
-        )
-
-    def restrict(self, flights: DataFrame) -> DataFrame:
-        """The flights on these days. The plain range lets the scan skip files of other times."""
-        start, end = (f"timestamp_seconds({self._bounds[bound]})" for bound in ("start", "end"))
-        in_range = f"scheduled_departure IS NULL OR scheduled_departure BETWEEN {start} AND {end}"
-        on_day = F.expr(f"{self._day} <=> touched_day")
-        return flights.where(in_range).join(self.rows, on_day, "left_semi")
+def store_by_day(
+    warehouse: Warehouse, flights: DataFrame, replaced_days: Collection[str] | None = None
+) -> DataFrame:
+    """Replace the stored flights, or only some of their days, and return all of them."""
+    dated = flights.withColumn(DEPARTURE_DAY, _day_name(sql.local_date("scheduled_departure")))
+    stored = warehouse.replace_partitions(SOURCE.table, dated, DEPARTURE_DAY, replaced_days)
+    return stored.drop(DEPARTURE_DAY)
 
 
 class FlightMerge:
-    """What a feed of updates does to a table of flights: the rows kept, taken out and put in."""
+    """What a feed of updates does to the stored flights: the rows kept, taken out and put in."""
 
-    def __init__(self, flights: DataFrame, updates: DataFrame) -> None:
-        self._flights = flights.select(*FLIGHT_COLUMNS)
+    def __init__(self, warehouse: Warehouse, updates: DataFrame) -> None:
+        self._warehouse = warehouse
+        flights = warehouse.read(SOURCE.table).select("flight_id", "scheduled_departure")
         # Stored, so that Spark sees its size and shuffles the flights only for a large feed.
-        self._latest = scratch_table(latest_updates(updates))
+        self._latest = _not_superseded(warehouse, scratch_table(latest_updates(updates)))
         self._hot_ids = HotKeys.find(flights, ["flight_id"])
-        self._taken_out = self._against_updates(self._flights, "left_semi")
+        self._taken_out = checkpoint(self._against_updates(flights, "left_semi"))
         self._put_in = self._latest.where("NOT removed").select(*FLIGHT_COLUMNS)
 
-    def result(self) -> DataFrame:
-        """The merged table, with each row's `origin`: kept, updated or inserted."""
+    def touched_days(self, zone: str = "UTC", margin: int = 0) -> set[str]:
+        """The days in `zone` that lose or gain a row, and `margin` more on each side of them."""
+        moved = self._taken_out.union(self._put_in.select(self._taken_out.columns))
+        shifted = moved.selectExpr("*", f"explode(sequence({-margin}, {margin})) AS shift")
+        day = _day_name(f"{sql.local_date('scheduled_departure', zone)} + shift")
+        return {name for (name,) in shifted.select(day).distinct().collect()}
+
+    def result(self, stored_days: Collection[str] | None = None) -> DataFrame:
+        """The flights put in, and the kept ones of at least the given UTC days."""
+        flights = self._warehouse.read(SOURCE.table, stored_days).select(*FLIGHT_COLUMNS)
+        return self._against_updates(flights, "left_anti").unionByName(self._put_in)
+
+    def store(self) -> DataFrame:
+        """Store the merge and return all flights, with their `origin`: kept, updated or inserted.
+
+        The updates are logged first. One that is logged is still applied by a repeated run.
+        """
+        self._warehouse.append(APPLIED_UPDATES, self._latest.select("flight_id", *UPDATE_ORDER))
+        days = self.touched_days() if self._warehouse.files(SOURCE.table).partitioned_by else None
+        stored = store_by_day(self._warehouse, self.result(days), days)
         known = self._taken_out.selectExpr("flight_id", "'updated' AS origin").distinct()
-        changed = self._put_in.join(known, "flight_id", "left").fillna({"origin": "inserted"})
-        kept = self._against_updates(self._flights, "left_anti")
-        return kept.withColumn("origin", F.lit("kept")).unionByName(changed)
-
-    def touched_days(self, zone: str = "UTC") -> TouchedDays:
-        """The days that lose or gain a row. A moved flight touches two."""
-        return TouchedDays(self._taken_out.unionByName(self._put_in), zone)
-
-    def result_on(self, days: TouchedDays) -> DataFrame:
-        """The merged flights of the touched days alone."""
-        kept = self._against_updates(days.restrict(self._flights), "left_anti")
-        return kept.unionByName(self._put_in)
+        origins = self._put_in.select("flight_id").join(known, "flight_id", "left")
+        merged = stored.join(origins.fillna({"origin": "inserted"}), "flight_id", "left")
+        return merged.fillna({"origin": "kept"})
 
     def _against_updates(self, flights: DataFrame, how: str) -> DataFrame:
         ids = self._latest.select("flight_id")
@@ -82,8 +88,7 @@ class FlightMerge:
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Merge `updates` into the stored flights and return them. A failure leaves the old table."""
-    merge = FlightMerge(warehouse.read(SOURCE.table), updates)
-    return warehouse.replace(SOURCE.table, merge.result())
+    return FlightMerge(warehouse, updates).store()
 
 
 def refresh_touched_days(
@@ -97,12 +102,12 @@ def refresh_touched_days(
     Returns the stored mart with a `touched` flag. It equals a full rebuild after the merge.
     """
     days = merge.touched_days(zone)
-    on_day = F.expr("flight_date <=> touched_day")
-    recomputed = daily_flight_stats(stage_flights(merge.result_on(days), zone), refreshed_at)
-    carried = warehouse.read(MART.table).join(days.rows, on_day, "left_anti")
+    touched = _day_name("flight_date").isin(*sorted(days))
+    flights = merge.result(days if zone == "UTC" else merge.touched_days(zone, margin=1))
+    recomputed = daily_flight_stats(stage_flights(flights, zone).where(touched), refreshed_at)
+    carried = warehouse.read(MART.table).where(~touched)
     mart = warehouse.replace(MART.table, carried.unionByName(recomputed))
-    flagged = mart.join(days.rows.withColumn("touched", F.lit(True)), on_day, "left")
-    return flagged.drop("touched_day").fillna({"touched": False})
+    return mart.withColumn("touched", touched)
 
 
 def apply_updates(
@@ -116,10 +121,10 @@ def apply_updates(
     The mart goes first: only the old flights tell which day a moved flight has left, so a run
     that stops in between can simply be repeated.
     """
-    merge = FlightMerge(warehouse.read(SOURCE.table), updates)
+    merge = FlightMerge(warehouse, updates)
     if warehouse.location(MART.table):
         refresh_touched_days(warehouse, merge, refreshed_at, zone)
-    return warehouse.replace(SOURCE.table, merge.result())
+    return merge.store()
 
 
 def status_history(updates: DataFrame) -> DataFrame:
@@ -151,3 +156,17 @@ def status_history(updates: DataFrame) -> DataFrame:
             F.expr("count_if(is_member) AS update_count"),
         )
     )
+
+
+def _day_name(date: str) -> Column:
+    return F.expr(f"nvl(string({date}), 'none')")
+
+
+def _not_superseded(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
+    """The `latest` updates of a feed, without those of flights that have had a later one."""
+    if warehouse.location(APPLIED_UPDATES) is None:
+        return latest
+    order = f"struct({', '.join(UPDATE_ORDER)})"
+    applied = warehouse.read(APPLIED_UPDATES).selectExpr("flight_id", f"{order} AS applied")
+    superseded = applied.join(latest, "flight_id").where(f"applied > {order}").select("flight_id")
+    return scratch_table(latest.join(superseded, "flight_id", "left_anti"))

@@ -101,11 +101,12 @@ def merged_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incrementally_refreshed_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart, then refresh only the days that the change feed touches."""
+    """Store the flights and the mart, then refresh only the days that the change feed touches."""
     warehouse = Warehouse.scratch(spark)
     flights = read_source(spark, folder, "flights")
     warehouse.replace(MART.table, models.daily_flight_stats(models.stage_flights(flights)))
-    merge = changes.FlightMerge(flights, read_source(spark, folder, "flight_updates"))
+    changes.store_by_day(warehouse, flights)
+    merge = changes.FlightMerge(warehouse, read_source(spark, folder, "flight_updates"))
     return changes.refresh_touched_days(warehouse, merge).drop("refreshed_at")
 
 

@@ -68,6 +68,9 @@ class TestDailyRun:
         assert list(failures_of(refresh.refresh(warehouse)).values()) == [0] * 8
         assert spark.catalog.getTable(STAGING.table).tableType == "VIEW"
         assert spark.table(MART.table).count() == 7
+        documented, built = spark.sql(models.mart_query(STAGING.table)), spark.table(MART.table)
+        assert documented.dtypes == built.dtypes
+        assert_same_rows(documented.drop("refreshed_at"), built.drop("refreshed_at"))
 
     def test_dirty_flights_fail_every_check_and_are_kept(self, spark, warehouse, store_flights):
         store_flights(CLEAN_FLIGHTS + DIRTY_FLIGHTS)
@@ -165,13 +168,46 @@ class TestChanges:
 
     def test_a_run_that_stopped_after_the_mart_can_be_repeated(self, warehouse, frame):
         updates = frame(self.UPDATES, "flight_updates")
-        merge = changes.FlightMerge(warehouse.read(SOURCE.table), updates)
+        merge = changes.FlightMerge(warehouse, updates)
         changes.refresh_touched_days(warehouse, merge)
         once = changes.apply_updates(warehouse, updates)
         twice = changes.apply_updates(warehouse, updates)
         assert_same_rows(twice.drop("origin"), once.drop("origin"))
         self.assert_mart_equals_a_rebuild(warehouse)
 
+    def test_an_older_feed_changes_nothing(self, warehouse, frame):
+        changes.apply_updates(warehouse, frame(self.UPDATES, "flight_updates"))
+        current = warehouse.read(SOURCE.table)
+        older = [
+            (9, at("2026-01-01 12:00"), False, *flight(8, "Boarding", "2025-09-02 06:00")),
+            (0, at("2026-01-01"), False, *flight(9, "Boarding", "2025-09-02 07:00")),
+        ]
+        changes.apply_updates(warehouse, frame(older, "flight_updates"))
+        assert_same_rows(warehouse.read(SOURCE.table), current)
+        self.assert_mart_equals_a_rebuild(warehouse)
+
+    def test_the_days_between_two_touched_ones_are_left_alone(self, warehouse, frame):
+        far_apart = [flight(30, "Arrived", "2024-08-31"), flight(31, "Delayed", "2026-08-31")]
+        changes.store_by_day(warehouse, frame(CLEAN_FLIGHTS + far_apart, "flights"))
+        before = warehouse.files(SOURCE.table).partitions
+        updates = [(i, at("2026-01-01"), i == 0, *row) for i, row in enumerate(far_apart)]
+        merge = changes.FlightMerge(warehouse, frame(updates, "flight_updates"))
+        assert merge.touched_days() == {"2024-08-31", "2026-08-31"}
+        read = merge.result(merge.touched_days()).inputFiles()
+        assert sum(changes.DEPARTURE_DAY in file for file in read) == 2
+
+        assert_same_rows(merge.store().drop("origin"), frame(CLEAN_FLIGHTS + far_apart[1:], "flights"))
+        after = warehouse.files(SOURCE.table).partitions
+        unchanged = {day: before[day] == path for day, path in after.items()}
+        assert unchanged == {"2025-09-01": True, "2025-09-02": True, "2026-08-31": False}
+
+    def test_a_local_day_is_recomputed_from_both_stored_days(self, warehouse, frame):
+        changes.store_by_day(warehouse, frame(CLEAN_FLIGHTS, "flights"))
+        refresh.publish_staging(warehouse, "Europe/Moscow")
+        refresh.rebuild_mart(warehouse)
+        changes.apply_updates(warehouse, frame(self.UPDATES, "flight_updates"), zone="Europe/Moscow")
+        self.assert_mart_equals_a_rebuild(warehouse)
+
     def test_a_failed_update_changes_nothing(self, spark, warehouse, frame):
         updates = frame([(1, at("2026-01-01"), False, *CENTURY_LATE_FLIGHT)], "flight_updates")
         with pytest.raises(PySparkException):
