@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.relational import union_all
 from martkit.operators.skew import join_aggregate
 from martkit.scratch import save_pass
 
@@ -17,27 +18,31 @@ PASSES_BEFORE_LEAPING = 8
 LONGEST_LEAP = 2**24
 # A pass over this many rows costs about as much as a pass over none.
 SMALLEST_TERM_BUDGET = 200_000
+# Joining so few paths to each other costs less than finding out what it would cost.
+FEW_PATHS = 30_000
 
 
 def transitive_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Each pair of different nodes joined by a path, with the `depth` of the shortest.
 
-    A shortest path of up to 2n edges is one of exactly n followed by one of up to n, so every
-    pass doubles the depth covered.
+    Each pass extends the longest pairs so far and saves only the new ones. It adds one edge where
+    many paths lead to the same pairs, and leaps along known paths where few do, as in a chain.
     """
-    paths, found = save_pass(edges.withColumn("depth", F.lit(1)), longest="count(*)")
-    covered = 1
+    first, found = save_pass(edges.withColumn("depth", F.lit(1)), longest="count(*)")
+    passes, covered, total = [first], 1, found["longest"]
     while found["longest"] and (max_depth is None or covered < max_depth):
-        heads = paths.where(f"depth = {covered}").selectExpr("upstream", "downstream AS via")
-        tails = paths.selectExpr("upstream AS via", "downstream", f"depth + {covered} AS depth")
-        longer = heads.join(tails, "via").drop("via").where("upstream != downstream")
-        covered *= 2
-        paths, found = save_pass(
-            paths.unionByName(longer)
+        paths, heads = union_all(passes), passes[-1].where(f"depth = {covered}")
+        leap = covered if total <= FEW_PATHS else _longest_cheap_leap(heads, paths, found["longest"])
+        longer = (
+            _extended(heads, first if leap == 1 else paths.where(f"depth <= {leap}"))
             .groupBy("upstream", "downstream")
-            .agg(F.expr("min(depth) AS depth")),
-            longest=f"count_if(depth = {covered})",
+            .agg(F.expr("min(depth) AS depth"))
+            .join(paths, ["upstream", "downstream"], "left_anti")
         )
+        covered += leap
+        longer, found = save_pass(longer, longest=f"count_if(depth = {covered})", new="count(*)")
+        passes, total = [*passes, longer], total + found["new"]
+    paths = union_all(passes)
     return paths if max_depth is None else paths.where(f"depth <= {max_depth}")
 
 
@@ -85,6 +90,26 @@ def heaviest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return terms.groupBy("node").agg(F.expr("if(count(via) = 0, max(weight), NULL) AS total"))
 
 
+def _extended(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    ends = tails.selectExpr("upstream AS via", "downstream", "depth AS further")
+    joined = heads.withColumnRenamed("downstream", "via").join(ends, "via")
+    pairs = joined.selectExpr("upstream", "downstream", "depth + further AS depth")
+    return pairs.where("upstream != downstream")
+
+
+def _longest_cheap_leap(heads: DataFrame, paths: DataFrame, head_count: int) -> int:
+    """The most edges by which `heads` can be extended for two joined rows per head and edge."""
+    arriving = heads.groupBy(F.col("downstream").alias("upstream")).count()
+    by_magnitude = join_aggregate(paths, arriving, "upstream").groupBy(F.ceil(F.log2("depth")))
+    leap, joined = 1, 0
+    for _, depth, rows in sorted(by_magnitude.agg(F.max("depth"), F.sum("count")).collect()):
+        joined += rows
+        if joined > max(2 * depth * head_count, SMALLEST_TERM_BUDGET):
+            break
+        leap = depth
+    return leap
+
+
 def _substituted(terms: DataFrame, most_terms: int) -> DataFrame:
     counted = join_aggregate(terms, terms.groupBy("node").count(), "node")
     constants = counted.where("via IS NULL").withColumn("was_settled", F.expr("count = 1"))

@@ -4,11 +4,12 @@ A document is written as one line per node. Even a very large project is therefo
 its file, and read back by many tasks, without being held in memory whole.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import json
 from martkit.operators.relational import with_costly_column
+from martkit.operators.skew import HotKeys, lookup_join
 from martkit.plans.catalog.artifacts import CATALOG_NODE, catalog_columns
 from martkit.plans.catalog.physical import (
     SERVICE,
@@ -25,11 +26,12 @@ from martkit.sources.warehouse import Warehouse
 
 GENERATED_DOCS = "artifacts.generated"
 
-# The fixed lines of a document by `part`. Models go in as part 1 and sources as part 3.
+# The fixed lines of a document by `part`. After each of the first two come one entry, and then in
+# any order all others, each behind a comma.
 _FRAME = """stack(3,
     0, concat('{"metadata": ', to_json(struct(project_name)), ', "nodes": {'),
-    2, '}, "sources": {',
-    4, '}}') AS (part, text)"""
+    3, '}, "sources": {',
+    6, '}}') AS (part, text)"""
 
 
 def generate_docs(
@@ -37,15 +39,12 @@ def generate_docs(
 ) -> str:
     """Replace the generated documents, one per project, and return the folder that holds them."""
     frames = nodes.select("project_name").distinct().selectExpr("project_name", _FRAME)
-    in_document = Window.partitionBy("project_name").orderBy("part", "node_id")
-    indent = "CASE WHEN node_id IS NULL THEN '' WHEN previous_part = part THEN ' ,' ELSE '  ' END"
     lines = (
         _node_entries(nodes, metadata, service)
-        .unionByName(frames, allowMissingColumns=True)
+        .unionByName(frames)
         .repartition(shuffle_partitions(warehouse.spark), "project_name")
-        .withColumn("previous_part", F.lag("part").over(in_document))
-        .sortWithinPartitions("project_name", "part", "node_id")
-        .selectExpr("project_name AS project", f"concat({indent}, text) AS value")
+        .sortWithinPartitions("project_name", "part")
+        .selectExpr("project_name AS project", "text AS value")
     )
     writer = lines.write.partitionBy("project")
     version = warehouse.folder(GENERATED_DOCS).replace(lambda to: writer.text(f"{to}/{CATALOGS}"))
@@ -61,19 +60,23 @@ def read_generated_docs(spark: SparkSession, folder: str, service: str = SERVICE
 
 
 def _node_entries(nodes: DataFrame, metadata: DatabaseMetadata, service: str) -> DataFrame:
-    """The JSON `text` of each model and source whose table exists."""
+    """The `part` and the line of `text` for each model and source whose table exists."""
     relations = filter_relations(metadata.named_relations(service), [TABLE, VIEW], ()).select(
         "relation_id", "fqn", "database_name", "schema_name", "table_name", "kind"
     )
-    return (
-        table_nodes(nodes)
-        .join(with_column_list(relations, metadata.columns), "fqn")
-        .select(
-            "project_name",
-            F.expr("if(resource_type = 'model', 1, 3) AS part"),
-            "node_id",
-            _entry_text().alias("text"),
-        )
+    declared = table_nodes(nodes).select("project_name", "resource_type", "node_id", "fqn")
+    hot = HotKeys.find(declared, ["fqn"])
+    firsts = (
+        lookup_join(declared, relations.select("fqn"), ["fqn"], "left_semi", hot)
+        .groupBy("project_name", "resource_type")
+        .agg(F.expr("min(node_id) AS node_id"), F.expr("true AS is_first"))
+    )
+    flagged = declared.join(firsts, ["project_name", "resource_type", "node_id"], "left")
+    described = with_column_list(relations, metadata.columns)
+    return lookup_join(flagged, described, ["fqn"], "inner", hot).select(
+        "project_name",
+        F.expr("if(resource_type = 'model', 0, 3) + if(is_first, 1, 2) AS part"),
+        F.concat(F.expr("if(is_first, '  ', ' ,')"), _entry_text()).alias("text"),
     )
 
 
