@@ -1,29 +1,25 @@
 """Find each set a near copy by Jaccard similarity, without comparing all pairs.
 
-Equal sets are merged first. The others are filed in buckets such that similar sets share one,
-and each is compared with its buckets' smallest member only:
+Equal sets are merged first, and the others start in one bucket. Two similar sets must share one of
+their first few elements, rarest first (Bayardo, Ma and Srikant, 2007), so a crowded bucket is split
+into one per such element, and those again by the next elements. That loses no pair: the search is
+exact for sets of any size.
 
-- A small set is filed under every subset that a similar set could share with it. If it has a
-  partner in a bucket, the smallest member is one too, so for small sets this is exact.
-- A large set has too many subsets. It is filed under each pair of a MinHash band and one of its
-  rarest elements. The few large sets left without a partner then meet the rest of their buckets.
-
-Every reported pair is verified on the sets themselves.
+A set stops seeking as soon as it has a partner, and a bucket with few seekers is searched directly.
 """
 
-import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.relational import last_per_key, spread_if_small
+from martkit.operators.relational import last_per_key
 from martkit.operators.skew import join_aggregate, lookup_join
-from martkit.scratch import checkpoint, scratch_table
+from martkit.scratch import checkpoint, save_pass, scratch_table
 
-HASHES_PER_BAND = 6
-# The chance that two large sets right at the threshold share no band.
-MISS_RATE = 0.001
+# With so few seekers, comparing each with a whole bucket takes linear time.
+FEW_SEEKERS = 3
+_IS_CROWDED = f"seekers > {FEW_SEEKERS}"
 
 
 def near_copies(items: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -54,102 +50,102 @@ def near_copies(items: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataF
 
 
 def _partners(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """At most one `partner_id`, the first item of a similar other set, per `set_id`."""
-    # From this size on, a set can lose three elements and stay similar to what is left.
-    large = math.ceil(3 / (1 - threshold))
-    small_sets = spread_if_small(sets.where(f"size(elements) < {large}"))
-    near_large_sets = sets.where(f"size(elements) >= {math.ceil(large * threshold)}")
-    banded = checkpoint(_band_buckets(near_large_sets, threshold))
-    buckets = _subset_buckets(small_sets, threshold).unionByName(banded)
-
-    smallest = (
-        buckets.groupBy("bucket")
-        .agg(F.expr("min(struct(size, set_id)) AS first"), F.expr("count(*) AS members"))
-        .where("members > 1")
-        .selectExpr("bucket", "first.set_id AS other", "first.size AS other_size")
+    """At most one `partner_id`, the first item of a similar other set, per `set_id`.
+
+    In a bucket, a member has `skipped` some elements that its partners there cannot have, and has
+    the `rest` still to go through.
+    """
+    members = sets.selectExpr(
+        "0L AS bucket",
+        "set_id",
+        "size(elements) AS size",
+        "first_id = last_id AS seeking",
+        "0 AS skipped",
+        "transform(elements, e -> xxhash64(e)) AS rest",
     )
-    found = checkpoint(_verified(join_aggregate(buckets, smallest, "bucket"), sets, threshold))
+    found = None
+    while True:
+        members, left = save_pass(_with_bucket_totals(members), crowded=f"count_if({_IS_CROWDED})")
+        searched = members.where(f"NOT {_IS_CROWDED}")
+        if left["crowded"]:
+            parts, unsplit = _split(members.where(_IS_CROWDED), threshold)
+            searched = searched.unionByName(unsplit)
+        matches = _verified(_distinct_pairs(members, searched), sets, threshold)
+        matches = matches if found is None else matches.unionByName(found)
+        found, _ = save_pass(last_per_key(matches, ["set_id"], ["similarity", "partner_id"]))
+        if not left["crowded"]:
+            return found
+        still_seeking = F.expr("seeking AND partner_id IS NULL")
+        members = parts.join(found, "set_id", "left").withColumn("seeking", still_seeking)
+        members = members.select(*parts.columns)
+
+
+def _with_bucket_totals(members: DataFrame) -> DataFrame:
+    """Add each bucket's `population`, `seekers` and `smallest` member. Settled buckets drop out."""
+    totals = members.groupBy("bucket").agg(
+        F.expr("count(*) AS population"),
+        F.expr("count_if(seeking) AS seekers"),
+        F.expr("min(struct(size, set_id)) AS smallest"),
+    )
+    return join_aggregate(members, totals.where("population > 1 AND seekers > 0"), "bucket")
 
-    alone = sets.where("first_id = last_id").join(found, "set_id", "left_anti")
-    members = banded.selectExpr("bucket", "set_id AS other", "size AS other_size")
-    remaining = banded.join(alone, "set_id", "left_semi").join(members, "bucket")
-    found = found.unionByName(_verified(remaining, sets, threshold))
-    return last_per_key(found, ["set_id"], ["similarity", "partner_id"])
 
+def _split(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets' parts, and those of buckets whose parts would be more work.
 
-def _subset_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """File each set as it is and without each one or two elements, as far as it can spare them."""
-    slack = 1 - threshold
-    # Position 0 stands for leaving nothing out. A subset's hash is the XOR of its elements'.
-    return (
-        sets.selectExpr(
-            "set_id",
-            "size(elements) AS size",
-            f"size(elements) * {slack.numerator} DIV {slack.denominator} AS spare",
-            "array_prepend(transform(elements, e -> xxhash64(e)), 0L) AS hashes",
-        )
-        .selectExpr("*", "aggregate(hashes, 0L, (whole, h) -> whole ^ h) AS whole")
-        .selectExpr("*", "explode(sequence(0, if(spare >= 1, size, 0))) AS i")
-        .selectExpr("*", "explode(sequence(0, if(spare >= 2, greatest(i - 1, 0), 0))) AS j")
+    A pair belongs to the part of the first element that both have but not all members do. Pairs
+    without such an element need no part, since the smallest member is then a partner as well.
+    """
+    elements = members.selectExpr("* EXCEPT (rest)", "explode(rest) AS element")
+    elements = elements.withColumn("part", F.xxhash64("bucket", "element"))
+    n, d = threshold.as_integer_ratio()
+    smallest_partner = f"greatest(smallest.size, ({n} * size + {d - 1}) div {d})"
+    needed = f"({n} * (size + {smallest_partner}) + {n + d - 1}) div {n + d}"
+    parts, _ = save_pass(
+        join_aggregate(elements, elements.groupBy("part").count(), "part")
+        .where("count < population")
+        .groupBy("bucket", "set_id", "size", "seeking", "skipped", F.expr(f"{needed} AS needed"))
+        .agg(F.expr("sort_array(collect_list(struct(count, element, part))) AS rest"))
+        .withColumn("prefix", F.expr("slice(rest, 1, int(greatest(size - needed - skipped + 1, 0)))"))
+        .selectExpr("*", "posexplode(prefix) AS (i, first)")
+        .where("first.count > 1")
         .selectExpr(
-            "whole ^ hashes[i] ^ hashes[j] AS bucket",
+            "bucket AS parent",
+            "first.part AS bucket",
             "set_id",
             "size",
-            "size - int(i > 0) - int(j > 0) AS shared",
+            "seeking",
+            "skipped + i AS skipped",
+            "slice(rest.element, i + 2, size) AS rest",
         )
     )
-
-
-def _band_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """File each set under every pair of a MinHash band and one of its rarest elements.
-
-    Similar sets always share one of their rarest elements (Bayardo, Ma and Srikant, 2007). That
-    keeps apart sets with a large common core, and the bands keep apart those that merely draw on
-    the same few elements.
-    """
-    elements = sets.selectExpr("set_id", "size(elements) AS size", "explode(elements) AS element")
-    rarest_first = Window.partitionBy("set_id").orderBy("count", "element")
-    slack = 1 - threshold
-    rare = (
-        join_aggregate(elements, elements.groupBy("element").count(), "element")
-        .withColumn("rarity", F.row_number().over(rarest_first))
-        .where(f"rarity <= 1 + size * {slack.numerator} DIV {slack.denominator} AND count > 1")
-    )
-    band_count = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**HASHES_PER_BAND))
-    minima = ", ".join(
-        f"array_min(transform(elements, e -> xxhash64(band, {row}, e)))"
-        for row in range(HASHES_PER_BAND)
-    )
-    bands = sets.selectExpr(
-        "set_id", f"transform(sequence(1, {band_count}), band -> xxhash64({minima})) AS bands"
-    )
+    pairs = parts.groupBy("parent", "bucket").agg(F.expr("count_if(seeking) * (count(*) - 1D) AS n"))
+    work = pairs.groupBy(F.col("parent").alias("bucket")).agg(F.expr("sum(n) AS work"))
+    dense = join_aggregate(members, work, "bucket").where("work > double(seekers) * population")
+    unsplit, _ = save_pass(dense.drop("work"))
+    parents = unsplit.selectExpr("bucket AS parent").distinct()
+    return join_aggregate(parts, parents, "parent", "left_anti").drop("parent"), unsplit
+
+
+def _distinct_pairs(members: DataFrame, searched: DataFrame) -> DataFrame:
+    """Each member with its bucket's smallest, and in `searched` buckets each seeker with all."""
+    with_smallest = members.where(_IS_CROWDED).selectExpr("set_id", "smallest.set_id AS other")
+    seekers = searched.where("seeking").select("bucket", "set_id")
+    with_all = seekers.join(searched.selectExpr("bucket", "set_id AS other"), "bucket")
+    pairs = with_smallest.union(with_all.drop("bucket")).where("set_id != other")
+    return pairs.selectExpr("least(set_id, other) AS a", "greatest(set_id, other) AS b").distinct()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Both sets of each pair that really is similar, with the other as its partner."""
+    for side in "ab":
+        described = [f"set_id AS {side}", f"elements AS {side}_elements", f"first_id AS {side}_id"]
+        pairs = pairs.join(sets.selectExpr(*described), side)
     return (
-        rare.join(bands, "set_id")
-        .selectExpr("set_id", "size", "element", "explode(bands) AS band")
-        .selectExpr("xxhash64(band, element) AS bucket", "set_id", "size", "int(NULL) AS shared")
-    )
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidate pairs that really are similar, as one partner for each set among them."""
-
-    def is_similar(shared: str) -> str:
-        union = f"size + other_size - {shared}"
-        return f"{shared} * {threshold.denominator} >= ({union}) * {threshold.numerator}"
-
-    others = sets.selectExpr("set_id AS other", "elements AS theirs", "first_id AS other_id")
-    pairs = (
-        candidates.where("set_id != other")
-        .where(is_similar("coalesce(shared, least(size, other_size))"))
-        .select("set_id", "size", "other", "other_size")
-        .distinct()
-        .join(sets, "set_id")
-        .join(others, "other")
-        .withColumn("shared", F.expr("size(array_intersect(elements, theirs))"))
-        .where(is_similar("shared"))
+        pairs.withColumn("shared", F.expr("size(array_intersect(a_elements, b_elements))"))
+        .withColumn("together", F.expr("size(a_elements) + size(b_elements) - shared"))
+        .where(f"shared * {threshold.denominator} >= together * {threshold.numerator}")
         .selectExpr(
-            "stack(2, set_id, other_id, other, first_id) AS (set_id, partner_id)",
-            "shared / (size + other_size - shared) AS similarity",
+            "stack(2, a, b_id, b, a_id) AS (set_id, partner_id)", "shared / together AS similarity"
         )
     )
-    return last_per_key(pairs, ["set_id"], ["similarity", "partner_id"])

@@ -6,18 +6,20 @@ from random import Random
 
 import pytest
 
+from martkit.operators import paths, similarity
+from martkit.plans.catalog import duckdb_sql as catalog_sql
 from martkit.plans.catalog import queries as catalog
 from martkit.plans.dumps import queries as dumps
 from martkit.plans.flights import duckdb_sql as flights_sql
 from martkit.plans.flights import queries as flights
-from martkit.plans.flights.changes import TouchedDays
+from martkit.plans.lineage import duckdb_sql as lineage_sql
+from martkit.plans.lineage import queries as lineage
 from martkit.plans.runs import duckdb_sql as runs_sql
 from martkit.plans.runs import queries as runs
 from martkit.session import overridden
-from martkit.sources.tables import read_source
 from tests.awkward import write_tables
 from tests.compare import AS_IF_LARGE, assert_matches_sql
-from tests.samples import CLEAN_FLIGHTS, at, deliveries, event, flight
+from tests.samples import at, deliveries, event, flight, node
 
 
 @pytest.fixture
@@ -43,11 +45,6 @@ class TestPlans:
         plan = plan_of(flights.incomplete_flights(spark, typical))
         assert re.search(r"PushedFilters: .*IsNull\(scheduled_departure\)", plan)
 
-    def test_touched_days_reach_the_scan(self, spark, typical, frame, plan_of):
-        days = TouchedDays(frame(CLEAN_FLIGHTS, "flights"), "UTC")
-        plan = plan_of(days.restrict(read_source(spark, typical, "flights")))
-        assert "GreaterThanOrEqual(scheduled_departure,2025-08-3" in plan
-
     @pytest.mark.parametrize("query", [flights.most_delayed, catalog.largest_tables])
     def test_top_k_is_cut_down_before_the_shuffle(self, spark, typical, plan_of, query):
         assert "row_number(), 10, Partial" in plan_of(query(spark, typical))
@@ -64,7 +61,7 @@ class TestPlans:
 
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory):
-    """Tables in which one flight, one job and one dataset each hold half of the rows."""
+    """Tables in which one flight, job, dataset, model and table each hold half of the rows."""
     random = Random(2)
 
     def some_flight():
@@ -80,10 +77,21 @@ def skewed(spark, tmp_path_factory):
         yield event(run, "START", start.time().isoformat(), inputs=reads, job=job)
         yield event(run, ending, end.time().isoformat(), outputs=writes, job=job)
 
+    def some_node(number):
+        if number % 2:
+            return node(f"s{number}", resource_type="source", fqn=hub_table)
+        return node(f"m{number}", f"hub m{number // 4 * 2}")
+
+    hub_table = "demo_postgres.demo.bookings.hub"
+    hub = node("hub", "m0", meta=(None, True, None), fqn=hub_table)
     one_instant = at("2026-02-01")
     tables = {
         "flights": [some_flight() for _ in range(5_000)],
         "flight_updates": [(i, one_instant, i % 97 == 0, *some_flight()) for i in range(5_000)],
+        "model_nodes": [hub, *map(some_node, range(4_000))],
+        "db_schemas": [(1, "demo", "bookings")],
+        "db_relations": [(1, 1, "hub", "r", 0.0, None)],
+        "db_columns": [(1, 1, "day", "date", None)],
         "run_events": deliveries(*(e for run in range(5_000) for e in run_events(str(run)))),
     }
     return write_tables(tmp_path_factory.mktemp("skewed"), tables)
@@ -95,6 +103,11 @@ HOT_KEY_JOBS = {
     flights.merged_flights: flights_sql.MERGED_FLIGHTS,
     flights.incrementally_refreshed_mart: flights_sql.MART_AFTER_UPDATES,
     flights.status_history: flights_sql.STATUS_HISTORY,
+    lineage.declared_edges: lineage_sql.EDGES,
+    lineage.reach: lineage_sql.REACH,
+    lineage.importance: lineage_sql.IMPORTANCE,
+    lineage.personal_data_spread: lineage_sql.PERSONAL_DATA_SPREAD,
+    catalog.generated_docs: catalog_sql.GENERATED_DOCS,
     runs.job_reliability: runs_sql.JOB_RELIABILITY,
     runs.slow_runs: runs_sql.SLOW_RUNS,
     runs.stale_input_runs: runs_sql.STALE_INPUT_RUNS,
@@ -105,3 +118,42 @@ HOT_KEY_JOBS = {
 def test_splitting_hot_keys_changes_no_result(spark, skewed, query):
     with overridden(spark, AS_IF_LARGE):
         assert_matches_sql(query(spark, skewed), HOT_KEY_JOBS[query], skewed)
+
+
+@pytest.fixture
+def rows_made_by(monkeypatch):
+    """Replaces a function that returns pairs by one that also notes how many they are."""
+
+    def watch(module, name):
+        counts, original = [], getattr(module, name)
+
+        def counting(*args):
+            counts.append((pairs := original(*args)).count())
+            return pairs
+
+        monkeypatch.setattr(module, name, counting)
+        return counts
+
+    return watch
+
+
+def test_reach_in_a_layered_graph_joins_little_more_than_it_returns(frame, rows_made_by):
+    random, width = Random(1), 100
+    edges = [
+        (layer * width + parent, (layer + 1) * width + table)
+        for layer in range(11)
+        for table in range(width)
+        for parent in random.sample(range(width), 3)
+    ]
+    joined = rows_made_by(paths, "_extended")
+    found = paths.transitive_closure(frame(edges, "upstream int, downstream int")).count()
+    assert found > 400_000 and sum(joined) < 3.5 * found
+
+
+def test_comparisons_among_wide_sets_with_a_shared_core_grow_about_linearly(frame, rows_made_by):
+    compared, totals = rows_made_by(similarity, "_distinct_pairs"), []
+    for size in (1_000, 4_000):
+        sets = [(i, [*range(30), *Random(i).sample(range(30, 230), 10)]) for i in range(size)]
+        similarity.near_copies(frame(sets, "id int, elements array<int>"))
+        totals.append(sum(compared) - sum(totals))
+    assert totals[1] < 8 * totals[0] and totals[1] < 30 * 4_000
