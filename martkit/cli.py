@@ -23,11 +23,12 @@ from martkit.operators.checks import BrokenChecksError
 from martkit.plans.accounts import documents
 from martkit.plans.catalog import docs, ingest, postgres
 from martkit.plans.catalog.enrichment import CLASSIFICATION
+from martkit.plans.catalog.morning import run_morning
 from martkit.plans.catalog.physical import DatabaseMetadata, ScanSettings
 from martkit.plans.dumps import inspection, restore
 from martkit.plans.dumps.blocks import DumpText
-from martkit.plans.dumps.definitions import tables_defined_in
-from martkit.plans.dumps.fields import DECLARED_TABLES
+from martkit.plans.dumps.constraints import check_constraints
+from martkit.plans.dumps.restore_all import restore_all
 from martkit.plans.flights import changes, quality, refresh, reports
 from martkit.plans.flights.project import DATABASE, MART, SOURCE
 from martkit.session import build_session
@@ -83,10 +84,22 @@ def _restore(spark: SparkSession, args: Namespace) -> int:
     """Restore dump files into typed tables, and optionally build the models on them."""
     warehouse = Warehouse(spark, args.warehouse)
     dumps = _dumps(spark, args)
-    restore.restore(warehouse, dumps, tables_defined_in(dumps) if args.all else DECLARED_TABLES)
+    if args.all or args.by_database:
+        report = restore_all(warehouse, dumps, args.by_database)
+    else:
+        report = restore.restore(warehouse, dumps)
+    if not report.plain_dumps:
+        return FAILED
     return _status_of(refresh.refresh(warehouse)) if args.refresh else SUCCEEDED
 
 
+def _check_dumps(spark: SparkSession, args: Namespace) -> int:
+    """Check each dump's rows against the keys and not-null rules that it declares itself."""
+    report = check_constraints(Warehouse(spark, args.warehouse), _dumps(spark, args))
+    _deliver(report.where("NOT passed"), args)
+    return _status_of(report)
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Copy a table from a relational database into the warehouse."""
     rows = _database(spark, args).read_table(args.table, args.key, args.connections)
@@ -99,6 +112,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
     return _status_of(refresh.refresh(warehouse, args.layers, args.at, args.zone, args.database))
 
 
+def _morning(spark: SparkSession, args: Namespace) -> int:
+    """Refresh the models, then catalog them with their owners and lineage."""
+    warehouse = _warehouse(spark, args, SOURCE.table, "flights")
+    status = run_morning(warehouse, args.at, args.zone, args.database).exit_status
+    return status or _status_of(warehouse.read(refresh.CHECK_RESULTS))
+
+
 def _apply_updates(spark: SparkSession, args: Namespace) -> None:
     """Merge a feed of flight changes into the flights, and refresh the mart's touched days."""
     updates = read_declared(spark, args.updates, SCHEMAS["flight_updates"])
@@ -136,7 +156,12 @@ def _sync_catalog(spark: SparkSession, args: Namespace) -> int:
         metadata = postgres.read_metadata(_database(spark, args), args.database)
     if args.artifacts:
         artifacts = ingest.ArtifactSettings(
-            args.artifacts, args.classification, args.overwrite, args.service
+            args.artifacts,
+            args.classification,
+            args.overwrite,
+            args.service,
+            args.project,
+            args.column_lineage,
         )
     scan = ScanSettings(args.service, args.schemas, args.kinds, args.mark_deleted)
     warehouse = _warehouse(spark, args, ingest.ENTITIES, "catalog_entities")
@@ -237,8 +262,11 @@ def _parser() -> ArgumentParser:
 
     option = command("restore", _restore, _dump_options, _warehouse_option)
     option("--all", action="store_true", help="load every table, as the dumps define it")
+    option("--by-database", action="store_true", help="like --all, but keep databases apart")
     option("--refresh", action="store_true", help="then build and check the models")
 
+    command("check-dumps", _check_dumps, _dump_options, _warehouse_option, _output_option)
+
     option = command("extract", _extract, _warehouse_option, _database_options)
     option("--key", help="an integer column by which to split the read")
     option("--into", default=SOURCE.table, help="the warehouse table to replace")
@@ -247,6 +275,9 @@ def _parser() -> ArgumentParser:
     option("--layers", nargs="+", choices=refresh.LAYERS, default=refresh.LAYERS)
     option("--database", default=DATABASE, help="the database name in the documentation")
 
+    option = command("morning", _morning, _warehouse_option, _start_option, _time_options)
+    option("--database", default=DATABASE, help="the database name in the catalog")
+
     option = command(
         "apply-updates", _apply_updates, _warehouse_option, _start_option, _time_options
     )
@@ -262,7 +293,9 @@ def _parser() -> ArgumentParser:
     option("--url", help="instead of that, the JDBC URL of a PostgreSQL database to scan")
     option("--properties", help=_PROPERTIES_HELP)
     option("--database", default=DATABASE, help="that database's name in the catalog")
-    option("--artifacts", help="a folder with manifests/ and catalogs/")
+    option("--artifacts", help="a folder with manifests/ and catalogs/, or with a manifest.json")
+    option("--project", help="whose manifest.json that is, if it does not say so itself")
+    option("--column-lineage", action="store_true", help="also trace columns through the SQL")
     option("--service", default=scan.service, help="what table names start with")
     option("--schemas", nargs="+", default=scan.schema_patterns, help="regular expressions")
     option("--kinds", nargs="+", default=scan.kinds, help="r for tables, v for views")

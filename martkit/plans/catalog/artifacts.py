@@ -8,7 +8,7 @@ from martkit.functions.scalars import or_empty
 from martkit.operators.relational import spread_if_small, with_costly_column
 from martkit.plans.catalog.physical import SERVICE, table_fqn
 from martkit.plans.lineage.declared import IS_MODEL_OR_SOURCE
-from martkit.sources.artifacts import CATALOGS, MANIFESTS, read_documents
+from martkit.sources.artifacts import CATALOGS, MANIFESTS, read_artifacts
 from martkit.sources.tables import read_source
 
 # The declared schema of an entry under `nodes` or `sources`, in each of the two documents.
@@ -40,22 +40,24 @@ def parse_documents(documents: DataFrame, node_schema: str) -> DataFrame:
     )
 
 
-def read_manifests(spark: SparkSession, location: str) -> DataFrame:
-    """The parsed manifest files at an artifact location."""
+def read_manifests(spark: SparkSession, location: str, project: str | None = None) -> DataFrame:
+    """The parsed manifest files at an artifact location. `project` names a plain one's project."""
     json.accept_repeated_keys(spark)
-    return parse_documents(read_documents(spark, f"{location}/{MANIFESTS}"), MANIFEST_NODE)
+    return parse_documents(read_artifacts(spark, location, MANIFESTS, project), MANIFEST_NODE)
 
 
-def read_catalogs(spark: SparkSession, location: str) -> DataFrame:
-    """The parsed catalog files at an artifact location."""
+def read_catalogs(spark: SparkSession, location: str, project: str | None = None) -> DataFrame:
+    """The parsed catalog files at an artifact location. `project` names a plain one's project."""
     json.accept_repeated_keys(spark)
-    return parse_documents(read_documents(spark, f"{location}/{CATALOGS}"), CATALOG_NODE)
+    return parse_documents(read_artifacts(spark, location, CATALOGS, project), CATALOG_NODE)
 
 
-def read_parsed_artifacts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The parsed manifests and catalogs of the source table `model_artifacts`."""
+def read_parsed_artifacts(
+    spark: SparkSession, folder: str, table: str = "model_artifacts"
+) -> tuple[DataFrame, DataFrame]:
+    """The parsed manifests and catalogs of a source table of documents."""
     json.accept_repeated_keys(spark)
-    stored = read_source(spark, folder, "model_artifacts")
+    stored = read_source(spark, folder, table)
 
     def parsed(column: str, node_schema: str) -> DataFrame:
         documents = stored.selectExpr("project_name", f"{column} AS document")
@@ -69,12 +71,17 @@ def manifest_nodes(manifests: DataFrame, service: str = SERVICE) -> DataFrame:
 
     They also carry their `compiled_code`. A `node_id` is unique only within its project.
     """
+    return manifest_entries(manifests, service).where(IS_MODEL_OR_SOURCE).drop("state")
+
+
+def manifest_entries(manifests: DataFrame, service: str = SERVICE) -> DataFrame:
+    """All entries with their manifest's `state`, and a row of nulls for one that has none."""
     column_docs = """transform(
         map_entries(columns), c -> struct(c.key AS column_name, c.value.description, c.value.tags)
     ) AS column_docs"""
     return (
-        _entries(manifests)
-        .where(IS_MODEL_OR_SOURCE)
+        manifests.selectExpr("project_name", "state", "inline_outer(entries) AS (node_id, value)")
+        .select("*", "value.*")
         .select(
             "node_id",
             "project_name",
@@ -86,6 +93,7 @@ def manifest_nodes(manifests: DataFrame, service: str = SERVICE) -> DataFrame:
             "meta",
             F.expr(column_docs),
             "compiled_code",
+            "state",
         )
     )
 

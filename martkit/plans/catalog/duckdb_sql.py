@@ -19,7 +19,7 @@ def _first_by_name(tables: str, column_list: str) -> str:
         QUALIFY i = min(i) OVER (PARTITION BY fqn, c.column_name))"""
 
 
-def document_entries(document: str) -> str:
+def document_entries(document: str, table: str = "model_artifacts") -> str:
     """A subquery of `project_name`, `node_id` and `node` for the entries of `document`."""
     sections = " || ".join(
         f"""coalesce(map_entries(json_transform(
@@ -30,10 +30,10 @@ def document_entries(document: str) -> str:
         SELECT project_name, entry.key AS node_id, entry.value AS node
         FROM (SELECT project_name, unnest({sections}) AS entry FROM (
             SELECT project_name, CASE WHEN json_valid({document}) THEN {document} END AS doc
-            FROM model_artifacts)))"""
+            FROM {table})))"""
 
 
-def _document_state(document: str) -> str:
+def document_state(document: str) -> str:
     return f"""CASE WHEN {document} IS NULL THEN 'missing'
         WHEN json_type(CASE WHEN json_valid({document}) THEN {document} END) = 'OBJECT' THEN 'ok'
         ELSE 'malformed' END"""
@@ -89,8 +89,8 @@ WITH declared AS (
     LEFT JOIN (SELECT DISTINCT project_name, node_id FROM {document_entries("catalog_json")}) c
         ON c.project_name = m.project_name AND c.node_id = m.node_id),
 states AS (
-    SELECT project_name, {_document_state("manifest_json")} AS manifest_state,
-        {_document_state("catalog_json")} AS catalog_state, manifest_state = 'ok' AS readable
+    SELECT project_name, {document_state("manifest_json")} AS manifest_state,
+        {document_state("catalog_json")} AS catalog_state, manifest_state = 'ok' AS readable
     FROM model_artifacts)
 SELECT project_name, manifest_state, catalog_state,
     CAST(if(readable, count(*) FILTER (kind = 'model'), NULL) AS INTEGER) AS model_count,

@@ -61,16 +61,20 @@ def ownership(entities: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def entity_tags(nodes: DataFrame, classification: str = CLASSIFICATION) -> DataFrame:
     """Distinct `fqn`, `column_name` and classified `tag`. A table's own tags have no column."""
+    return project_tags(nodes, classification).drop("project_name").distinct()
+
+
+def project_tags(nodes: DataFrame, classification: str = CLASSIFICATION) -> DataFrame:
+    """`entity_tags` with the `project_name` of each node that declares them, repeats included."""
     own = F.expr("array(struct(string(NULL) AS column_name, tags))")
     of_columns = F.expr("""transform(
         filter(column_docs, c -> c.column_name IS NOT NULL),
         c -> struct(c.column_name AS column_name, c.tags AS tags))""")
     return (
         table_nodes(nodes)
-        .select("fqn", F.inline(F.concat(own, or_empty(of_columns))))
-        .selectExpr("fqn", "column_name", "explode(tags) AS tag")
+        .select("fqn", "project_name", F.inline(F.concat(own, or_empty(of_columns))))
+        .selectExpr("fqn", "column_name", "explode(tags) AS tag", "project_name")
         .where("tag != ''")
-        .distinct()
         .withColumn("tag", dotted(F.lit(classification), "tag"))
     )
 

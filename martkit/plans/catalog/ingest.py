@@ -1,7 +1,8 @@
 """The daily catalog run: take in the databases' metadata, then the projects' artifacts.
 
-Each stage replaces its tables in full from its inputs. A stage that fails leaves the previous
-tables readable, and repeating a run, finished or not, gives the same catalog.
+The catalog is shared: each tag and edge is stored with the project that holds it, and a project's
+manifest replaces only what that project holds. A stage that fails leaves the previous tables
+readable, and repeating a run, finished or not, gives the same catalog.
 """
 
 import logging
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from martkit.functions.aggregates import sorted_set
 from martkit.functions.scalars import or_empty
-from martkit.operators.relational import literal_rows
+from martkit.operators.relational import literal_rows, union_all
+from martkit.operators.skew import join_aggregate
 from martkit.plans.catalog import artifacts
-from martkit.plans.catalog.enrichment import CLASSIFICATION, apply_documentation, entity_tags
+from martkit.plans.catalog.enrichment import CLASSIFICATION, apply_documentation, project_tags
 from martkit.plans.catalog.physical import (
     CURATED_FIELDS,
     SERVICE,
@@ -24,8 +26,9 @@ from martkit.plans.catalog.physical import (
     harvest,
     merge_scan,
 )
-from martkit.plans.lineage.declared import lineage_edges
-from martkit.scratch import scratch_table
+from martkit.plans.lineage.columns import trace_columns
+from martkit.plans.lineage.declared import project_edges
+from martkit.scratch import save_and_measure, scratch_table
 from martkit.sources.files import FilePath
 from martkit.sources.tables import SCHEMAS
 from martkit.sources.warehouse import Warehouse
@@ -35,19 +38,34 @@ log = logging.getLogger(__name__)
 ENTITIES = "data_catalog.entities"
 TAGS = "data_catalog.tags"
 EDGES = "data_catalog.lineage_edges"
+COLUMN_LINEAGE = "data_catalog.column_lineage"
 UNREADABLE_ARTIFACTS = "quarantine.artifacts"
 
+# The columns of the catalog's tables before their first run.
+_SCHEMAS = {
+    ENTITIES: SCHEMAS["catalog_entities"],
+    TAGS: "fqn string, column_name string, tag string, project_name string",
+    EDGES: "upstream string, downstream string, project_name string",
+    COLUMN_LINEAGE: """fqn string, column_name string, source_fqn string, source_column string,
+        outcome string, project_name string""",
+}
+
 ACTIONS = ("added", "restored", "refreshed", "vanished", "kept")
 
 
 @dataclass(frozen=True)
 class ArtifactSettings:
-    """Where the artifacts lie and how they apply. Without `overwrite` they only fill blanks."""
+    """Where the artifacts lie and how they apply. Without `overwrite` they only fill blanks.
+
+    `project` names the project of plain documents, and `columns` also traces column lineage.
+    """
 
     location: str
     classification: str = CLASSIFICATION
     overwrite: bool = True
     service: str = SERVICE
+    project: str | None = None
+    columns: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,6 +106,11 @@ def sync_catalog(
         stages["metadata"] = lambda: ingest_metadata(warehouse, metadata, scan)
     if artifact_settings is not None:
         stages["artifacts"] = lambda: ingest_artifacts(warehouse, artifact_settings)
+    return run_stages(stages)
+
+
+def run_stages(stages: Mapping[str, Callable[[], Mapping[str, int]]]) -> RunReport:
+    """Run named stages in order, and skip those after one that fails."""
     results: list[StageResult] = []
     for name, run in stages.items():
         blocked = any(result.error is not None for result in results)
@@ -101,49 +124,90 @@ def ingest_metadata(
 ) -> dict[str, int]:
     """Merge a scan of the databases into the stored entities, and count them by action."""
     swept = metadata.scanned_schemas(settings).where(F.lit(settings.mark_deleted))
-    merged = merge_scan(stored_entities(warehouse), harvest(metadata, settings), swept)
+    merged = merge_scan(stored(warehouse, ENTITIES), harvest(metadata, settings), swept)
     by_action = {action: f"count_if(action = '{action}')" for action in ACTIONS}
     return warehouse.replace_and_measure(ENTITIES, merged, **by_action)
 
 
 def ingest_artifacts(warehouse: Warehouse, settings: ArtifactSettings) -> dict[str, int]:
-    """Document the stored entities from artifact files, and replace the tag and edge tables.
+    """Document the stored entities from artifact files, and update the tags and the lineage.
 
-    Projects with a missing or malformed document are listed in a table and do not stop the run.
+    A readable manifest replaces all that its project holds, even by nothing. Projects with a
+    missing or malformed document are listed in a table and do not stop the run.
     """
     spark, location = warehouse.spark, settings.location
     if not FilePath(spark, location).exists():
         raise FileNotFoundError(f"there is no artifact folder at {location}")
-    manifests = scratch_table(artifacts.read_manifests(spark, location))
-    states = artifacts.validate(manifests, artifacts.read_catalogs(spark, location))
-    nodes = artifacts.manifest_nodes(manifests, settings.service)
-    outputs = {
-        UNREADABLE_ARTIFACTS: states.where("manifest_state != 'ok' OR catalog_state != 'ok'"),
-        ENTITIES: apply_documentation(stored_entities(warehouse), nodes, settings.overwrite),
-        TAGS: entity_tags(nodes, settings.classification),
-        EDGES: lineage_edges(nodes, within_project=True),
-    }
+    manifests = artifacts.read_manifests(spark, location, settings.project)
+    entries, found = save_and_measure(
+        artifacts.manifest_entries(manifests, settings.service),
+        scratch_table,
+        readable="count_if(state = 'ok')",
+    )
+    catalogs = artifacts.read_catalogs(spark, location, settings.project)
+    outputs = {UNREADABLE_ARTIFACTS: _unreadable(entries, catalogs)}
+    if found["readable"]:
+        declared = {
+            TAGS: project_tags(entries, settings.classification),
+            EDGES: project_edges(entries, within_project=True),
+        }
+        if settings.columns:
+            traced = trace_columns(entries, artifacts.catalog_columns(catalogs, settings.service))
+            models = entries.where("resource_type = 'model'").select("fqn", "project_name")
+            declared[COLUMN_LINEAGE] = traced.join(models, "fqn")
+        outputs |= _after_delivery(warehouse, entries.where("state = 'ok'"), declared)
+        entities = stored(warehouse, ENTITIES)
+        outputs[ENTITIES] = apply_documentation(entities, entries, settings.overwrite)
+    else:
+        log.warning("there is no readable manifest at %s; the catalog stays as it is", location)
     counts = warehouse.replace_all(outputs)
     if unreadable := counts[UNREADABLE_ARTIFACTS]:
         log.warning("unreadable artifacts in %d projects: see %s", unreadable, UNREADABLE_ARTIFACTS)
     return counts
 
 
-def stored_entities(warehouse: Warehouse) -> DataFrame:
-    """The catalog as it stands. It is empty before the first run."""
-    if warehouse.location(ENTITIES) is None:
-        return literal_rows(warehouse.spark, [], SCHEMAS["catalog_entities"])
-    return warehouse.read(ENTITIES)
+def ingest_nodes(
+    warehouse: Warehouse, nodes: DataFrame, classification: str = CLASSIFICATION
+) -> dict[str, int]:
+    """Update the tags and edges of projects that deliver typed rows instead of files."""
+    declared = {TAGS: project_tags(nodes, classification), EDGES: project_edges(nodes)}
+    return warehouse.replace_all(_after_delivery(warehouse, nodes, declared))
+
+
+def stored(warehouse: Warehouse, table: str) -> DataFrame:
+    """One of the catalog's tables as it stands. It is empty before the first run."""
+    if warehouse.location(table) is None:
+        return literal_rows(warehouse.spark, [], _SCHEMAS[table]).limit(0)
+    return warehouse.read(table)
+
+
+def holdings(warehouse: Warehouse) -> DataFrame:
+    """Each stored tag and edge as a `kind`, `fqn`, `column_name` and `value`, with its holder."""
+    tags = stored(warehouse, TAGS).withColumnRenamed("tag", "value")
+    edges = stored(warehouse, EDGES).withColumnsRenamed({"downstream": "fqn", "upstream": "value"})
+    kinds = {"tag": tags, "edge": edges}
+    return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+
+
+def holding_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What two states of the `holdings` have, with the `projects` afterwards and the `action`."""
+    both = union_all([before.drop("project_name").withColumn("was_held", F.lit(True)), after])
+    action = """CASE
+        WHEN count(project_name) = 0 THEN 'removed'
+        WHEN count(was_held) = 0 THEN 'added'
+        ELSE 'kept' END AS action"""
+    by_holding = both.groupBy("kind", "fqn", "column_name", "value")
+    return by_holding.agg(sorted_set("project_name").alias("projects"), F.expr(action))
 
 
 def catalog_overview(warehouse: Warehouse) -> DataFrame:
     """The stored entities, each with its own `tags` and the tables directly `upstream` of it."""
-    own_tags = warehouse.read(TAGS).where("column_name IS NULL")
+    own_tags = stored(warehouse, TAGS).where("column_name IS NULL")
     tags = own_tags.groupBy("fqn").agg(sorted_set("tag").alias("tags"))
-    incoming = warehouse.read(EDGES).withColumnRenamed("downstream", "fqn")
+    incoming = stored(warehouse, EDGES).withColumnRenamed("downstream", "fqn")
     upstream = incoming.groupBy("fqn").agg(sorted_set("upstream").alias("upstream"))
     return (
-        warehouse.read(ENTITIES)
+        stored(warehouse, ENTITIES)
         .join(tags, "fqn", "left")
         .join(upstream, "fqn", "left")
         .withColumns({"tags": or_empty("tags"), "upstream": or_empty("upstream")})
@@ -168,6 +232,26 @@ def entity_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _after_delivery(
+    warehouse: Warehouse, delivered: DataFrame, declared: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Each table with its `declared` rows in place of those that `delivered` projects held."""
+    projects = delivered.select("project_name").distinct()
+    return {
+        table: rows.distinct().unionByName(
+            join_aggregate(stored(warehouse, table), projects, "project_name", "left_anti")
+        )
+        for table, rows in declared.items()
+    }
+
+
+def _unreadable(manifests: DataFrame, catalogs: DataFrame) -> DataFrame:
+    declared = manifests.selectExpr("project_name", "state AS manifest_state").distinct()
+    built = catalogs.selectExpr("project_name", "state AS catalog_state")
+    states = declared.join(built, "project_name", "full").fillna("missing")
+    return states.where("manifest_state != 'ok' OR catalog_state != 'ok'")
+
+
 def _run_stage(name: str, run: Callable[[], Mapping[str, int]]) -> StageResult:
     try:
         return StageResult(name, "succeeded", run())

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators.relational import spread_if_small
 from martkit.plans.catalog import artifacts, audits, discovery, docs, enrichment, ingest, storage
+from martkit.plans.catalog.morning import column_overview, run_morning
 from martkit.plans.catalog.physical import TABLE, DatabaseMetadata, ScanSettings, with_namespace
+from martkit.plans.flights.project import SOURCE
 from martkit.plans.runs.events import read_valid_events
 from martkit.sources.tables import read_source
 from martkit.sources.warehouse import Warehouse
@@ -21,6 +23,14 @@ def catalog_after_scan(
     return warehouse.read(ingest.ENTITIES)
 
 
+def catalog_after_morning(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and catalog the flight models, and list the catalog's columns."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.attach_source(SOURCE.table, folder, "flights")
+    run_morning(warehouse).raise_if_failed()
+    return column_overview(warehouse)
+
+
 def artifact_states(spark: SparkSession, folder: str) -> DataFrame:
     """Which projects' artifacts are missing or broken, or declare tables that were never built."""
     return artifacts.validate(*artifacts.read_parsed_artifacts(spark, folder))

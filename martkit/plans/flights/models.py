@@ -30,6 +30,20 @@ def staging_columns(zone: str = "UTC", active: Sequence[str] = ACTIVE_STATUSES)
     ]
 
 
+def staging_query(flights: str, zone: str = "UTC") -> str:
+    """The staging model as SQL over the table called `flights`."""
+    return f"SELECT {', '.join(staging_columns(zone))} FROM {flights}"
+
+
+def mart_query(staged: str) -> str:
+    """`daily_flight_stats` as SQL over the relation called `staged`, for the documentation."""
+    return f"""SELECT flight_date, status, count(*) AS flight_count,
+    count_if(is_active) AS active_count,
+    CAST(round(try_divide(sum({DELAY}), count({DELAY})), 1) AS DECIMAL(8, 1)) AS avg_delay_min,
+    max({DELAY}) AS max_delay_min, current_timestamp() AS refreshed_at
+FROM {staged} GROUP BY flight_date, status"""
+
+
 def stage_flights(
     flights: DataFrame, zone: str = "UTC", active: Sequence[str] = ACTIVE_STATUSES
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.aggregates import count_where
 from martkit.operators.checks import BrokenChecksError, run_checks
-from martkit.plans.flights.models import daily_flight_stats, staging_columns
+from martkit.plans.flights.models import daily_flight_stats, mart_query, staging_query
 from martkit.plans.flights.project import (
     CHECKS,
     DATABASE,
@@ -60,13 +60,13 @@ def refresh(
         raise
     relations = _published_relations(warehouse)
     report = _check(warehouse, relations, mart_is_due="marts" in layers)
-    _document(warehouse, relations, database)
+    _document(warehouse, relations, database, zone)
     return report
 
 
 def publish_staging(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
     """Publish the staging model as a view over the published flights table."""
-    query = f"SELECT {', '.join(staging_columns(zone))} FROM {warehouse.sql_name(SOURCE.table)}"
+    query = staging_query(warehouse.sql_name(SOURCE.table), zone)
     return warehouse.publish_view(STAGING.table, query)
 
 
@@ -118,11 +118,14 @@ def _store_report(warehouse: Warehouse, report: DataFrame) -> DataFrame:
     return stored
 
 
-def _document(warehouse: Warehouse, relations: dict[str, DataFrame], database: str) -> None:
+def _document(
+    warehouse: Warehouse, relations: dict[str, DataFrame], database: str, zone: str
+) -> None:
+    sql = {STAGING.name: staging_query(SOURCE.table, zone), MART.name: mart_query(STAGING.table)}
     schemas = {name: rows.schema for name, rows in relations.items()}
     location = warehouse.folder(ARTIFACTS).replace(
         lambda path: write_project_artifacts(
-            warehouse.spark, path, PROJECT_NAME, database, MODELS, CHECKS, schemas
+            warehouse.spark, path, PROJECT_NAME, database, MODELS, CHECKS, schemas, sql
         )
     )
     log.info("documentation written to %s", location)

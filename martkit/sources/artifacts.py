@@ -2,7 +2,7 @@
 
 The manifest says what the project declares; the catalog says which columns its tables really
 have. An artifact location holds them as `manifests/<project>.json` and `catalogs/<project>.json`,
-with project names percent-encoded.
+with project names percent-encoded, or those of one project as `manifest.json` and `catalog.json`.
 """
 
 import json
@@ -21,6 +21,7 @@ from martkit.sources.files import FilePath
 
 MANIFESTS = "manifests"
 CATALOGS = "catalogs"
+PLAIN_NAMES = {MANIFESTS: "manifest.json", CATALOGS: "catalog.json"}
 
 # A document is `<project>.json`, optionally after `project=`, or the one file in a folder
 # `project=<project>`, which is how Spark writes it, with its own stand-in for an empty name.
@@ -76,6 +77,22 @@ def read_documents(spark: SparkSession, folder: str, by_line: bool = False) -> D
     return named.where("project_name IS NOT NULL").selectExpr("project_name", "value AS document")
 
 
+def read_artifacts(
+    spark: SparkSession, location: str, kind: str, project: str | None = None
+) -> DataFrame:
+    """`project_name` and `document` for all `MANIFESTS` or `CATALOGS` at a location.
+
+    A plain document belongs to `project`, or else to the one that the plain manifest's metadata
+    names, or else to one named after the folder.
+    """
+    documents = read_documents(spark, f"{location}/{kind}")
+    plain = f"{location}/{PLAIN_NAMES[kind]}"
+    if not FilePath(spark, plain).exists():
+        return documents
+    name = F.lit(project or _plain_project(spark, location))
+    return documents.union(spark.read.text(plain, wholetext=True).select(name, "value"))
+
+
 def write_project_artifacts(
     spark: SparkSession,
     location: str,
@@ -84,14 +101,19 @@ def write_project_artifacts(
     models: Sequence[Model],
     checks: Sequence[Check],
     schemas: Mapping[str, StructType],
+    queries: Mapping[str, str],
 ) -> None:
-    """Write both documents of a project declared in code. `schemas` has its built relations."""
+    """Write both plain documents of a project declared in code.
+
+    By model name, `schemas` has its built relations and `queries` their SQL.
+    """
     manifest = {"metadata": {"project_name": project}, "nodes": {}, "sources": {}}
     catalog = {"metadata": {"project_name": project}, "nodes": {}, "sources": {}}
     for model in models:
         section = "sources" if model.resource_type == "source" else "nodes"
         node_id = model.node_id(project)
         manifest[section][node_id] = _manifest_node(model, project, database)
+        manifest[section][node_id]["compiled_code"] = queries.get(model.name)
         if model.name in schemas:
             catalog[section][node_id] = _catalog_node(model, database, schemas[model.name])
     checked_ids = {model.name: model.node_id(project) for model in models}
@@ -102,9 +124,16 @@ def write_project_artifacts(
             "name": name,
             "depends_on": {"nodes": [checked_ids[check.relation]]},
         }
-    for folder, document in ((MANIFESTS, manifest), (CATALOGS, catalog)):
-        target = FilePath(spark, f"{location}/{folder}/{document_name(project)}")
-        target.create(json.dumps(document, indent=2))
+    for kind, document in ((MANIFESTS, manifest), (CATALOGS, catalog)):
+        FilePath(spark, f"{location}/{PLAIN_NAMES[kind]}").create(json.dumps(document, indent=2))
+
+
+def _plain_project(spark: SparkSession, location: str) -> str:
+    manifest, named = f"{location}/{PLAIN_NAMES[MANIFESTS]}", None
+    if FilePath(spark, manifest).exists():
+        name = F.get_json_object("value", "$.metadata.project_name")
+        named = spark.read.text(manifest, wholetext=True).agg(F.max(name)).first()[0]
+    return named or FilePath(spark, location).qualified().rpartition("/")[2]
 
 
 def _manifest_node(model: Model, project: str, database: str) -> dict[str, Any]:

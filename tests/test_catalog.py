@@ -1,11 +1,13 @@
 """Catalog ingestion, artifacts and generated documents. The broken documents are made up."""
 
 import json
+from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from martkit.plans.catalog import artifacts, discovery, docs, ingest, postgres
+from martkit.plans.catalog import artifacts, discovery, docs, ingest, morning, postgres
 from martkit.plans.catalog.ingest import ArtifactSettings
 from martkit.plans.catalog.physical import DatabaseMetadata, ScanSettings, harvest
 from martkit.plans.flights import refresh
@@ -14,7 +16,7 @@ from martkit.sources.artifacts import CATALOGS, MANIFESTS, document_name
 from martkit.sources.jdbc import Database
 from martkit.sources.tables import read_source
 from tests.compare import assert_same_rows, local_path, rows_of
-from tests.samples import CLEAN_FLIGHTS
+from tests.samples import CLEAN_FLIGHTS, DIRTY_FLIGHTS, node
 
 
 def entity(schema, table, description=None, deleted=False, owner=None):
@@ -119,6 +121,48 @@ class TestSync:
         assert_same_rows(ingest.catalog_overview(warehouse).drop("action"), overview.drop("action"))
         assert (warehouse.read(ingest.TAGS).count(), warehouse.read(ingest.EDGES).count()) == (2, 1)
 
+    def test_the_rows_after_artifacts_alone_and_after_both_stages(self, warehouse, metadata, location):
+        def short(rows):
+            return rows_of(rows.withColumn("fqn", F.substring_index("fqn", ".", -1)))
+
+        ingest.ingest_artifacts(warehouse, ArtifactSettings(location))
+        assert short(ingest.entity_documentation(warehouse)) == [
+            ("a", "documented", "ops", None, None, [], []),
+            *((name, None, None, None, None, [], []) for name in ("b", "back", "c")),
+        ]
+        ingest.sync_catalog(warehouse, metadata, artifact_settings=ArtifactSettings(location))
+        assert short(ingest.entity_summary(warehouse)) == [
+            ("a", False, "documented", "ops", 2, 0),
+            ("b", True, None, None, 0, 0),
+            ("back", False, None, None, 0, 0),
+            ("c", False, None, None, 0, 0),
+            ("d", False, None, "bi", 0, 1),
+            ("daily_flight_stats", False, None, None, 1, 0),
+        ]
+
+    def test_a_delivery_replaces_only_what_its_project_holds(self, warehouse, location, tmp_path):
+        def deliver(name, manifest=None):
+            (tmp_path / name).mkdir()
+            if manifest is not None:
+                (tmp_path / name / "manifest.json").write_text(manifest)
+            before = ingest.holdings(warehouse)
+            ingest.ingest_artifacts(warehouse, ArtifactSettings(str(tmp_path / name)))
+            changes = ingest.holding_changes(before, ingest.holdings(warehouse))
+            return rows_of(changes.selectExpr("substring_index(value, '.', -1)", "projects", "action"))
+
+        ingest.ingest_artifacts(warehouse, ArtifactSettings(location))
+        table = {"database": "demo", "schema": "bookings", "name": "d", "tags": ["gold", "new"]}
+        second = json.dumps({"sources": {"s": {"resource_type": "source", **table}}})
+        held = [("a", ["good"]), ("gold", ["b", "good"]), ("new", ["b"]), ("pii", ["good"])]
+        assert deliver("b", second) == [(*h, "added" if h[0] == "new" else "kept") for h in held]
+        assert deliver("nothing") == deliver("good", "{} junk") == [(*h, "kept") for h in held]
+        assert deliver("target", '{"metadata": {"project_name": "good"}}') == [
+            ("a", [], "removed"),
+            ("gold", ["b"], "kept"),
+            ("new", ["b"], "kept"),
+            ("pii", [], "removed"),
+        ]
+
     def test_artifact_settings_apply(self, warehouse, metadata, location):
         settings = ArtifactSettings(location, classification="labels", overwrite=False)
         ingest.sync_catalog(warehouse, metadata, artifact_settings=settings).raise_if_failed()
@@ -158,6 +202,32 @@ def test_the_daily_run_documents_itself_for_a_new_catalog(warehouse, frame, meta
     assert artifacts.catalog_columns(catalogs).count() == 7 + 11 + 7
 
 
+def test_the_morning_run_catalogs_its_models_beside_others(warehouse, frame, stored_catalog):
+    warehouse.replace(SOURCE.table, frame(CLEAN_FLIGHTS + DIRTY_FLIGHTS, "flights"))
+    ingest.ingest_nodes(warehouse, frame([node("x"), node("y", "x")], "model_nodes"))
+    assert [stage.status for stage in morning.run_morning(warehouse).stages] == ["succeeded"] * 3
+
+    columns = morning.column_overview(warehouse).orderBy("fqn", "ordinal").collect()
+    assert Counter((row.kind, row.upstream, row.owner_name) for row in columns) == {
+        ("r", None, None): 7,
+        ("v", "demo_postgres.demo.bookings.flights", None): 11,
+        ("r", "demo_postgres.demo.public_staging.stg_flights", "data-engineering"): 7,
+    }
+    departures = ["actual_departure", "scheduled_departure"]
+    assert [(c.column_name, c.source_columns, c.failures) for c in columns if c.owner_name] == [
+        ("flight_date", ["scheduled_departure"], 1),
+        ("status", ["status"], 1),
+        ("flight_count", [], None),
+        ("active_count", ["status"], None),
+        ("avg_delay_min", departures, None),
+        ("max_delay_min", departures, None),
+        ("refreshed_at", [], None),
+    ]
+    others = warehouse.read(ingest.ENTITIES).where("action = 'kept'")
+    assert_same_rows(others.drop("action"), stored_catalog)
+    assert warehouse.read(ingest.EDGES).count() == 3
+
+
 def test_metadata_is_read_from_system_tables(spark, frame):
     stand_ins = {
         "pg_namespace": ("OID long, NSPNAME string", [(1, "bookings"), (2, "pg_catalog")]),
