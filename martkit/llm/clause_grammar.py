@@ -25,6 +25,7 @@ WORD_CLASSES = {
     REPORT: "alleged called claimed claims quoted reported said says shouted told tweeted wrote",
     INTENSIFIER: "absolute complete damn fucking really so such total totally utter very",
 }
+LISTED_WORDS = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
 
 # How many words a negation or an intent reaches.
 SCOPE_WORDS = 4

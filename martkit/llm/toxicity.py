@@ -24,7 +24,14 @@ from martkit.llm.blocks import (
     readable,
     summed,
 )
-from martkit.llm.clause_grammar import INSULT, OTHER, VIOLENCE, WORD_CLASSES, abuse_grammar
+from martkit.llm.clause_grammar import (
+    INSULT,
+    LISTED_WORDS,
+    OTHER,
+    VIOLENCE,
+    WORD_CLASSES,
+    abuse_grammar,
+)
 from martkit.llm.documents import labelled_texts, unpacked
 from martkit.scratch import broadcast_if_small, scratch_table
 
@@ -33,6 +40,8 @@ STEM_LENGTHS = range(3, 9)
 MAX_PATTERNS = 50_000
 # A pattern can become an insult if it is in so many toxic documents, and they are such a share.
 MIN_TOXIC_DOCUMENTS, MIN_PRECISION = 2, 0.5
+# A stem is accepted if so many of its words could become insults on their own.
+MIN_STEM_WORDS = 4
 # The clause weight that doubles the odds of an untrained model.
 WEIGHT_UNIT = 0.02
 UNTRAINED_CURVE = (float(np.log(WEIGHT_UNIT)), 1.0, 0.0)
@@ -88,8 +97,8 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _patterns(words: pa.Array) -> Iterator[pa.Array]:
-    """The patterns that match each word, the most general first; null where a word is too short."""
-    lengths = pc.utf8_length(words)
+    """The patterns that match each word, the most general first. Listed words have no stems."""
+    lengths = pc.if_else(pc.is_in(words, pa.array(list(LISTED_WORDS))), 0, pc.utf8_length(words))
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
         yield pc.if_else(pc.greater(lengths, length), stems, None)
@@ -98,9 +107,8 @@ def _patterns(words: pa.Array) -> Iterator[pa.Array]:
 
 def _reading(model: ToxicityModel) -> Column:
     """The number of words of `text`, and the clauses in which the grammar finds an attack."""
-    lexicon = {pattern: (INSULT, weight) for pattern, weight in model.insults.items()}
-    for symbol, listed in WORD_CLASSES.items():
-        lexicon |= dict.fromkeys(listed.split(), (symbol, 1.0))
+    weighted = dict.fromkeys(LISTED_WORDS, 1.0) | dict(model.insults)
+    lexicon = {key: (LISTED_WORDS.get(key, INSULT), weight) for key, weight in weighted.items()}
     known = pa.array(list(lexicon))
     symbols, weights = map(np.array, zip(*lexicon.values(), (OTHER, 0.0)))
     can_attack, grammar = np.isin(symbols, [INSULT, VIOLENCE]), abuse_grammar()
@@ -184,8 +192,9 @@ def _learn_insults(labelled: DataFrame, max_patterns: int) -> dict[str, float]:
     """Patterns that mark toxic documents, weighted by the share of their documents that are toxic.
 
     Many rare words occur only in toxic documents by chance, above all where those were copied.
-    So each toxic document names just its most telling pattern. A stem that is named also brings
-    its known words along, each with a weight of its own, which may be low.
+    So a pattern must be the most telling one of some toxic document, or a stem that several telling
+    words share. A stem brings its known words along, and like the listed insults, each of those
+    gets a weight of its own, which may be low.
     """
     base_rate = labelled.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
@@ -203,24 +212,31 @@ def _learn_insults(labelled: DataFrame, max_patterns: int) -> dict[str, float]:
         + (documents - toxic) * ln((1 - precision) / {1 - base_rate}D) AS telling"""
     floor = base_rate + MIN_PRECISION * (1 - base_rate)
     candidates = counts.where(f"toxic >= {MIN_TOXIC_DOCUMENTS} AND precision >= {floor}D")
-    named = broadcast_if_small(
+    most_telling = (
         labelled.where("label = 1")
         .select("doc", map_texts(_list_patterns, "array<string>").alias("patterns"))
         .selectExpr("doc", "explode(patterns) AS pattern")
         .join(broadcast_if_small(candidates.selectExpr("pattern", telling)), "pattern")
         .groupBy("doc")
         .agg(F.expr("max(struct(telling, length(pattern), pattern)).pattern AS parent"))
-        .select("parent")
-        .distinct()
     )
-    stems = ", ".join(f"left(pattern, {length}) || '*'" for length in STEM_LENGTHS)
-    parents = f"if(endswith(pattern, '*'), array(pattern), array(pattern, {stems}))"
+    shared = _with_parents(candidates).groupBy("parent").count().where(f"count > {MIN_STEM_WORDS}")
+    shared = shared.join(candidates, F.expr("parent = pattern"), "left_semi")
+    listed = counts.where(F.col("pattern").isin(*WORD_CLASSES[INSULT].split())).select("pattern")
+    accepted = most_telling.select("parent").union(shared.select("parent")).union(listed)
     insults = (
-        counts.selectExpr("*", f"explode({parents}) AS parent")
-        .where("length(parent) <= length(pattern)")
-        .join(named, "parent", "left_semi")
+        _with_parents(counts)
+        .join(broadcast_if_small(accepted.distinct()), "parent", "left_semi")
         .select("pattern", "precision", "documents")
         .distinct()
         .orderBy(F.desc("documents"), "pattern")
     )
     return {row.pattern: row.precision for row in insults.take(max_patterns)}
+
+
+def _with_parents(patterns: DataFrame) -> DataFrame:
+    """Each `pattern` with itself as `parent`, and a whole word also with each of its stems."""
+    stems = ", ".join(f"left(pattern, {length}) || '*'" for length in STEM_LENGTHS)
+    parents = f"if(endswith(pattern, '*'), array(pattern), array(pattern, {stems}))"
+    exploded = patterns.selectExpr("*", f"explode({parents}) AS parent")
+    return exploded.where("length(parent) <= length(pattern)")
