@@ -20,7 +20,7 @@ PARTS = 3
 WIDTH = 16
 # With so many retries the table outgrows any text that Spark can hold.
 GROWTH, RETRIES = 4, 20
-# All free digests are peeled at once. A table that needs more rounds is nearly full, and is retried.
+# All free digests are peeled at once. A table that needs more rounds is nearly full and is retried.
 PEELING_ROUNDS = 24
 
 _CELL_FIELDS = ("place", "count", "digest", "checksum")
@@ -34,7 +34,7 @@ def paragraph_digests(text: Column | str) -> Column:
 
 
 def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
-    """The table of `text` as a string, whose size is bounded by `width` however long the text is."""
+    """The table of `text` as a string. `width` bounds its size, however long the text is."""
     return _encoded(_sketch(paragraph_digests(text), F.lit(width)), width)
 
 

@@ -60,7 +60,8 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's strong findings, counted and digested, and all findings as kind:start:end."""
 
     def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        spans = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({spans}, ',')"
 
     kinds = [shape.kind for shape in SHAPES if shape.strong]
     return find_secrets(read_corpus(spark, folder, "documents")).selectExpr(

@@ -101,8 +101,9 @@ def with_common_prefixes(array: DataFrame, sequences: DataFrame) -> DataFrame:
         repeats = repeats.join(sequences.selectExpr(f"sequence AS {side}", "symbols"), side)
         rest = f"slice(symbols, int({start}) + 1, int(2 * known)) AS {side}_rest"
         repeats = repeats.selectExpr("* EXCEPT (symbols)", rest)
+    end = F.expr(f"start + {_common_length('sequence_rest', 'other_rest')}")
     compared = (
-        repeats.withColumn("end", F.expr(f"start + {_common_length('sequence_rest', 'other_rest')}"))
+        repeats.withColumn("end", end)
         .selectExpr("sequence", "end", "inline(members)")
         .selectExpr(*array.columns, "end - offset AS lcp")
     )

@@ -14,8 +14,9 @@ from tests.llm.texts import AWKWARD_DOCUMENTS, AWKWARD_ROWS, LONG_TEXT
 
 ACCESS = "AKIA" + "MADEUP" * 3
 OPAQUE = "MadeUp0/" * 5
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 STRONG = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    "assign": (ASSIGNMENT, 12),
     "access": ("(AKIA[A-Z0-9]+)", 18),
     "hex": ("([0-9a-f]+)", 16),
 }
@@ -60,7 +61,7 @@ def test_a_text_full_of_parts(docs_of):
 
 def test_strong_findings_equal_plain_searches(spark, tmp_path):
     chance = random.Random(2)
-    bits = ["Token", "API_KEY", "ſecret", " = ", ':"', "AKIA", "X9" * 4, "0123abcd", " ", "é😀", "\n"]
+    bits = ["Token", "API_KEY", "ſecret", " = ", ':"', "AKIA", "X9" * 4, "0123abcd", *" é😀\n"]
     texts = ["".join(chance.choices(bits, k=40)) for _ in range(400)]
     columns = {"doc_id": range(400), "text": texts, "lang": texts, "source": texts}
     pq.write_table(pa.table(columns | {"n_chars": range(400)}), tmp_path / "documents.parquet")

@@ -40,7 +40,8 @@ def test_peeling_recovers_every_difference_and_widens_only_when_it_must(frame):
 
 
 def test_stored_fingerprints_are_compared_without_their_texts(frame):
-    pairs = [(numbered(range(500)), numbered(range(3, 502))), (numbered(range(500)), ""), ("", None)]
+    long = numbered(range(500))
+    pairs = [(long, numbered(range(3, 502))), (long, ""), ("", None)]
     stored = frame(pairs, PAIRS).select(
         *(fingerprint(side).alias(side) for side in ("old", "new")),
         fingerprint("new", width=8).alias("narrow"),

@@ -11,7 +11,8 @@ ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: object, words: int) -> str:
     """So many invented words. Different seeds share no passage."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def spaced_words(text: str | None) -> list[str]:
