@@ -102,7 +102,7 @@ def _check_dumps(spark: SparkSession, args: Namespace) -> int:
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Copy a table from a relational database into the warehouse."""
-    rows = _database(spark, args).read_table(args.table, args.key, args.connections)
+    rows = _database(spark, args).read_table(args.table, args.key, args.connections, args.then_by)
     Warehouse(spark, args.warehouse).replace(args.into, rows)
 
 
@@ -269,6 +269,7 @@ def _parser() -> ArgumentParser:
 
     option = command("extract", _extract, _warehouse_option, _database_options)
     option("--key", help="an integer column by which to split the read")
+    option("--then-by", help="a second one, for the rows of a very common or null key")
     option("--into", default=SOURCE.table, help="the warehouse table to replace")
 
     option = command("refresh", _refresh, _warehouse_option, _start_option, _time_options)

@@ -165,6 +165,13 @@ class TestDatabase:
         assert sum(sizes) == len(keys)
         assert max(sizes) < len(keys) / 5
 
+    def test_null_and_a_hot_key_are_split_by_a_second_key(self, frame, database):
+        rows = frame([([None, 7, n][n % 3], n or None) for n in range(3_000)], "ID int, N int")
+        database.create_table("skewed", rows)
+        read = database.read_table("skewed", "ID", readers=12, then_by="N")
+        assert_same_rows(read, rows)
+        assert max(n for _, n in read.groupBy(F.spark_partition_id()).count().collect()) < 500
+
     def test_an_empty_table_reads_as_empty(self, spark, database):
         database.replace_table("nothing", spark.range(0).toDF("ID"))
         assert database.read_table("nothing", "ID").isEmpty()
