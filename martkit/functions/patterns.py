@@ -1,6 +1,6 @@
 """Regular expressions, in Java's dialect, for picking names and lists out of SQL text.
 
-A pattern cannot count parentheses. `pruned` does, to any depth, and leaves what a pattern can match.
+A pattern cannot count parentheses. `pruned` does, to any depth, and leaves what one can match.
 """
 
 from string import ascii_lowercase, ascii_uppercase

@@ -32,7 +32,7 @@ def transitive_closure(edges: DataFrame, max_depth: int | None = None) -> DataFr
     passes, covered, total = [first], 1, found["longest"]
     while found["longest"] and (max_depth is None or covered < max_depth):
         paths, heads = union_all(passes), passes[-1].where(f"depth = {covered}")
-        leap = covered if total <= FEW_PATHS else _longest_cheap_leap(heads, paths, found["longest"])
+        leap = covered if total <= FEW_PATHS else _cheap_leap(heads, paths, found["longest"])
         longer = (
             _extended(heads, first if leap == 1 else paths.where(f"depth <= {leap}"))
             .groupBy("upstream", "downstream")
@@ -97,7 +97,7 @@ def _extended(heads: DataFrame, tails: DataFrame) -> DataFrame:
     return pairs.where("upstream != downstream")
 
 
-def _longest_cheap_leap(heads: DataFrame, paths: DataFrame, head_count: int) -> int:
+def _cheap_leap(heads: DataFrame, paths: DataFrame, head_count: int) -> int:
     """The most edges by which `heads` can be extended for two joined rows per head and edge."""
     arriving = heads.groupBy(F.col("downstream").alias("upstream")).count()
     by_magnitude = join_aggregate(paths, arriving, "upstream").groupBy(F.ceil(F.log2("depth")))

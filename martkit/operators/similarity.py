@@ -101,13 +101,13 @@ def _split(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFram
     n, d = threshold.as_integer_ratio()
     smallest_partner = f"greatest(smallest.size, ({n} * size + {d - 1}) div {d})"
     needed = f"({n} * (size + {smallest_partner}) + {n + d - 1}) div {n + d}"
+    prefix = "slice(rest, 1, int(greatest(size - needed - skipped + 1, 0)))"
     parts, _ = save_pass(
         join_aggregate(elements, elements.groupBy("part").count(), "part")
         .where("count < population")
         .groupBy("bucket", "set_id", "size", "seeking", "skipped", F.expr(f"{needed} AS needed"))
         .agg(F.expr("sort_array(collect_list(struct(count, element, part))) AS rest"))
-        .withColumn("prefix", F.expr("slice(rest, 1, int(greatest(size - needed - skipped + 1, 0)))"))
-        .selectExpr("*", "posexplode(prefix) AS (i, first)")
+        .selectExpr("*", f"posexplode({prefix}) AS (i, first)")
         .where("first.count > 1")
         .selectExpr(
             "bucket AS parent",
@@ -119,8 +119,9 @@ def _split(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFram
             "slice(rest.element, i + 2, size) AS rest",
         )
     )
-    pairs = parts.groupBy("parent", "bucket").agg(F.expr("count_if(seeking) * (count(*) - 1D) AS n"))
-    work = pairs.groupBy(F.col("parent").alias("bucket")).agg(F.expr("sum(n) AS work"))
+    pairs = F.expr("count_if(seeking) * (count(*) - 1D) AS pairs")
+    by_part = parts.groupBy("parent", "bucket").agg(pairs)
+    work = by_part.groupBy(F.col("parent").alias("bucket")).agg(F.expr("sum(pairs) AS work"))
     dense = join_aggregate(members, work, "bucket").where("work > double(seekers) * population")
     unsplit, _ = save_pass(dense.drop("work"))
     parents = unsplit.selectExpr("bucket AS parent").distinct()

@@ -71,8 +71,8 @@ class DumpDefinitions:
             self._items.where("column_name != ''")
             .withColumn("declared", F.regexp_replace(compact, r"\s", " "))
             .withColumn("base", F.regexp_replace("declared", r"\[\d*\]\z", ""))
-            .withColumn("scalar", _spark_type(F.col("base")))
-            .withColumn("data_type", F.expr("if(base = declared, scalar, 'array<' || scalar || '>')"))
+            .withColumn("one", _spark_type(F.col("base")))
+            .withColumn("data_type", F.expr("if(base = declared, one, 'array<' || one || '>')"))
             .select(*TABLE_KEY, "position", "column_name", "data_type")
         )
 
@@ -135,8 +135,8 @@ class DumpDefinitions:
         """Each `item` that defines a column, with `column_name` and `clauses`, or a constraint."""
 
         def part(group: int) -> Column:
-            defined = F.regexp_extract("outline", _DEFINITION, group)
-            return F.concat(defined, F.regexp_extract(pruned(F.col("outline"), 1), _ALTERATION, group))
+            altered = F.regexp_extract(pruned(F.col("outline"), 1), _ALTERATION, group)
+            return F.concat(F.regexp_extract("outline", _DEFINITION, group), altered)
 
         added = F.regexp_extract("item", r"(?is)\A\s*add\s(.*)", 1)
         as_column = F.when(F.col("is_definition"), F.col("item")).otherwise("")
@@ -154,7 +154,8 @@ class DumpDefinitions:
 
 
 def _table_name(written: Column) -> Column:
-    return F.array_join(F.transform(find_all(written, r'(?:"[^"]*+")++|[^\s."]++'), resolved_name), ".")
+    parts = find_all(written, r'(?:"[^"]*+")++|[^\s."]++')
+    return F.array_join(F.transform(parts, resolved_name), ".")
 
 
 def _spark_type(declared: Column) -> Column:

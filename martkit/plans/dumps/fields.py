@@ -150,10 +150,10 @@ def typed_value(text: Column, data_type: str) -> Column:
 
 def fits(text: Column, data_type: Column) -> Column:
     """Whether a field, which may be null, fits a type that may differ from row to row."""
-    element_type = F.substr(data_type, F.lit(len("array<") + 1), F.length(data_type) - len("array<>"))
+    element_type = F.regexp_extract(data_type, r"array<(.*)>", 1)
     as_array = F.forall(array_elements(text), lambda element: _scalar_fits(element, element_type))
-    fitting = F.when(data_type.startswith("array<"), as_array).otherwise(_scalar_fits(text, data_type))
-    return text.isNull() | fitting.eqNullSafe(True)
+    fitting = F.when(data_type.startswith("array<"), as_array)
+    return text.isNull() | fitting.otherwise(_scalar_fits(text, data_type)).eqNullSafe(True)
 
 
 def fitting_value(text: Column, data_type: str) -> Column:

@@ -150,7 +150,7 @@ def stored_name(table_name: str) -> str:
 
 
 def _load(warehouse: Warehouse, dumps: DumpText, table: DumpTable) -> tuple[tuple, DataFrame]:
-    """Store a table and its rejected lines as the halves of one write. Returns its size and those."""
+    """Store a table and its rejected lines in one write, and return its size and those lines."""
     name, spark = stored_name(table.name), warehouse.spark
     folder = warehouse.data_folder(name)
     decoded = decode(lines_of(dumps, [table]), table)

@@ -46,8 +46,9 @@ def restore_all(warehouse: Warehouse, dumps: DumpText, by_database: bool = False
     """Like `restore`, for every table that the dumps define or hold a block of.
 
     A table gets all columns that any dump has. A column is text where no dump gives it a known
-    type, or where the dumps disagree; the report's `lines` also list the `column_types`. Tables of
-    the same name are merged, unless `by_database` puts each database before its schemas' names.
+    type, or where the dumps disagree on more than the width of an integer; the report's `lines`
+    also list the `column_types`. Tables of the same name are merged, unless `by_database` puts
+    each database before its schemas' names.
     """
     spark, definitions = warehouse.spark, DumpDefinitions(dumps)
     plain_dumps = refuse_binary_dumps(warehouse, dumps)
@@ -88,10 +89,9 @@ def _renamed(definitions: DumpDefinitions, by_database: bool) -> list[DataFrame]
     present = f"nvl(map({', '.join(renames)})[table_name || '.' || column_name], column_name)"
     in_headers = F.expr(f"transform(header_columns, column_name -> {present})")
     table_name = F.expr("database_name || '_' || table_name" if by_database else "table_name")
-    return [
-        definitions.spans.withColumns({"header_columns": in_headers, "table_name": table_name}),
-        definitions.columns().withColumns({"column_name": F.expr(present), "table_name": table_name}),
-    ]
+    spans = definitions.spans.withColumn("header_columns", in_headers)
+    columns = definitions.columns().withColumn("column_name", F.expr(present))
+    return [rows.withColumn("table_name", table_name) for rows in (spans, columns)]
 
 
 def _merged_tables(spans: DataFrame, columns: DataFrame) -> DataFrame:
@@ -99,7 +99,9 @@ def _merged_tables(spans: DataFrame, columns: DataFrame) -> DataFrame:
     listed = spans.where("opens_block").selectExpr(
         "table_name", "posexplode(header_columns) AS (listed_at, column_name)"
     )
-    agreed = "if(min(data_type) = max(data_type), min(data_type), 'string')"
+    # By name, the integer types sort from the widest to the narrowest.
+    compatible = "min(data_type) = max(data_type) OR every(data_type LIKE '%int')"
+    agreed = f"if({compatible}, min(data_type), 'string')"
     column = f"struct(column_name AS name, {agreed} AS type) AS column"
     place = "struct(count(position) = 0, nvl(avg(position), avg(listed_at))) AS place"
     return (
@@ -113,7 +115,7 @@ def _merged_tables(spans: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def _judged_lines(dumps: DumpText, spans: DataFrame, tables: DataFrame) -> DataFrame:
-    """Each data line with its table's `shape` and its `fields` in that order, or else a `reason`."""
+    """Each data line with its table's `shape` and its `fields` in that order, or a `reason`."""
     placed = spans.join(tables, "table_name").selectExpr(
         "* EXCEPT (columns, header_columns)",
         "size(header_columns) AS width",
@@ -130,7 +132,8 @@ def _judged_lines(dumps: DumpText, spans: DataFrame, tables: DataFrame) -> DataF
         .withColumn("fields", F.expr(fields))
         .withColumn("reason", reason)
         .withColumn("raw_line", F.expr(sql.when_present("reason", "line_text")))
-        .selectExpr(*REJECT_COLUMNS, "table_id", "fields", "if(reason IS NULL, shape, NULL) AS shape")
+        .withColumn("shape", F.expr("if(reason IS NULL, shape, NULL)"))
+        .select(*REJECT_COLUMNS, "table_id", "fields", "shape")
     )
 
 

@@ -1,8 +1,8 @@
 r"""Cut the text outside a dump's blocks into statements, and tell each one's database.
 
 A semicolon ends a statement unless it is quoted or in a comment, which may have begun any number of
-lines before. As for blocks, no dump is read in order by one task: each page says what it would leave
-open for whatever was open at its start, and only these answers are chained.
+lines before. As for blocks, no dump is read in order by one task: each page says what it would
+leave open for whatever was open at its start, and only these answers are chained.
 """
 
 import re

@@ -37,7 +37,8 @@ def trace_columns(nodes: DataFrame, built_columns: DataFrame) -> DataFrame:
 
     mentions = scratch_table(column_mentions(blocks.where("matched")))
     blind = _stars(mentions).where("NOT is_block").join(built, "read_relation", "left_anti")
-    unsupported = checkpoint(union_all([blocks.where("NOT matched"), blind]).select("fqn").distinct())
+    unmatched = blocks.where("NOT matched").select("fqn")
+    unsupported = checkpoint(unmatched.union(blind.select("fqn")).distinct())
     mentions = scratch_table(mentions.join(unsupported, "fqn", "left_anti"))
 
     columns = scratch_table(_defined_columns(mentions, built))
@@ -68,8 +69,9 @@ def _defined_columns(mentions: DataFrame, built: DataFrame) -> DataFrame:
     named = mentions.where("column_name != '*'").select("fqn", *_COLUMN)
     of_tables = stars.join(built, "read_relation").select("fqn", "relation", "read_column")
     own = checkpoint(named.union(of_tables).distinct())
-    steps = stars.where("is_block").selectExpr("read_relation AS upstream", "relation AS downstream")
-    inherited = own.join(transitive_closure(steps.distinct()), F.expr("relation = upstream"))
+    steps = stars.where("is_block").select("read_relation", "relation").distinct()
+    passed_on = transitive_closure(steps.toDF("upstream", "downstream"))
+    inherited = own.join(passed_on, F.expr("relation = upstream"))
     return own.union(inherited.select("fqn", "downstream", "column_name")).distinct()
 
 
@@ -104,9 +106,10 @@ def _roots(links: DataFrame, columns: DataFrame, nodes: DataFrame) -> DataFrame:
         "if(read_column IS NULL, 'generated', 'unresolved') AS outcome",
     )
     sources = nodes.where("resource_type = 'source'").selectExpr("fqn", "'traced' AS outcome")
-    # A table with a readable model has just the columns that it selects, even if it is a source too.
+    # A table with a readable model has just the columns that it selects, even if it is a source.
     modelled = columns.selectExpr("fqn", "'unresolved' AS outcome")
-    tables = checkpoint(sources.union(modelled).groupBy("fqn").agg(F.max("outcome").alias("outcome")))
+    outcome = F.max("outcome").alias("outcome")
+    tables = checkpoint(sources.union(modelled).groupBy("fqn").agg(outcome))
     outside = (
         links.where("read_relation IS NOT NULL")
         .selectExpr("read_relation AS relation", "read_column AS column_name")
@@ -118,9 +121,10 @@ def _roots(links: DataFrame, columns: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _outcomes(columns: DataFrame, origins: DataFrame) -> DataFrame:
-    """The origins of model `columns`. What a model makes itself counts only if there is no other."""
+    """The origins of model `columns`. What a model makes itself counts only without others."""
     is_own = "outcome = 'generated' AND source_fqn = fqn"
-    others = f"collect_set(struct(source_fqn, source_column, outcome)) FILTER (WHERE NOT ({is_own}))"
+    origin = "struct(source_fqn, source_column, outcome)"
+    others = f"collect_set({origin}) FILTER (WHERE NOT ({is_own}))"
     return (
         columns.join(origins, _COLUMN, "left")
         .groupBy("fqn", "column_name")

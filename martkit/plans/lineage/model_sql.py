@@ -109,7 +109,7 @@ def column_mentions(blocks: DataFrame) -> DataFrame:
 
     `candidates` are the relations that the mention may belong to. A `*` stays on both sides.
     """
-    candidates = "filter(tables, t -> nvl(get(mention, size(mention) - 2) = t.alias, true)).relation"
+    meant = "filter(tables, t -> nvl(get(mention, size(mention) - 2) = t.alias, true))"
     return (
         blocks.selectExpr("*", "inline(arrays_zip(items, names)) AS (item, column_name)")
         .withColumn("mention", F.explode_outer(_mentions(F.col("item"))))
@@ -118,7 +118,7 @@ def column_mentions(blocks: DataFrame) -> DataFrame:
             "relation",
             "column_name",
             "try_element_at(mention, -1) AS read_column",
-            f"{candidates} AS candidates",
+            f"{meant}.relation AS candidates",
         )
     )
 
@@ -150,10 +150,11 @@ def _blocks(code: Column) -> Column:
         continued = F.concat(F.array(F.concat(text, added)), outer("texts"))
         parent = F.concat(F.get(state["texts"], 1), F.format_string(" @%d ", F.size(state["done"])))
         closed = F.concat(F.array(parent), outer("texts", 3)), outer("depths")
+        done = F.array_append(state["done"], text)
         opened = F.array_prepend(state["texts"], ""), F.array_prepend(state["depths"], 0)
         return (
             F.when(piece == "@", after(*opened))
-            .when((piece == ")") & (depth == 0), after(*closed, F.array_append(state["done"], text)))
+            .when((piece == ")") & (depth == 0), after(*closed, done))
             .otherwise(after(continued, F.concat(F.array(depth + opens - closes), outer("depths"))))
         )
 
@@ -207,14 +208,15 @@ def _is_matched() -> Column:
 
 
 def _table(path_and_alias: Column) -> Column:
-    """A bare name means an earlier `WITH` block if it can. A table's path defaults to the model's."""
+    """A bare name means an earlier `WITH` block if it can. A short path takes the model's."""
     path, parts, block = path_and_alias[0], resolved_names(path_and_alias[0]), F.col("block")
     visible = F.filter(
         "named", lambda b: (F.array(b["name"]) == parts) & block.between(b.number + 1, b.defined_in)
     )
     number = F.when(path.startswith("@"), F.substr(path, F.lit(2)))
     number = F.coalesce(number, F.array_max(visible["number"]).cast("string"))
-    table = F.concat(F.slice(F.split("fqn", r"\."), 1, F.greatest(4 - F.size(parts), F.lit(1))), parts)
+    left_out = F.greatest(4 - F.size(parts), F.lit(1))
+    table = F.concat(F.slice(F.split("fqn", r"\."), 1, left_out), parts)
     relation = F.coalesce(F.concat("fqn", F.lit("#"), number), F.array_join(table, "."))
     own_name = F.try_element_at(parts, F.lit(-1))
     alias = F.coalesce(non_empty(resolved_name(path_and_alias[1])), own_name, path)
@@ -244,7 +246,8 @@ def _mentions(item: Column) -> Column:
     """The path of each column in a select item."""
 
     def columns(tokens: Column) -> Column:
-        expression = F.slice(tokens, 1, F.size(tokens) - _bare_alias(tokens).isNotNull().cast("int"))
+        aliases = _bare_alias(tokens).isNotNull().cast("int")
+        expression = F.slice(tokens, 1, F.size(tokens) - aliases)
         return F.array_distinct(F.transform(F.filter(expression, _is_column), resolved_names))
 
     star = F.array(F.array_append(resolved_names(F.regexp_extract(item, _STAR, 1)), "*"))

@@ -36,8 +36,8 @@ def read_dump_files(
     """
     if not FilePath(spark, location).exists():
         raise FileNotFoundError(f"there is no dump file or folder at {location}")
-    if skipped := _hidden_paths(FilePath(spark, location)):
-        raise ValueError(f"Spark skips names that start with _ or a dot; rename {', '.join(skipped)}")
+    if skipped := ", ".join(_hidden_paths(FilePath(spark, location))):
+        raise ValueError(f"Spark skips names that start with _ or a dot; rename {skipped}")
     stored = scratch_table(
         spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS path",

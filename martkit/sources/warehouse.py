@@ -177,7 +177,8 @@ class Warehouse:
         for child in FilePath(self.spark, folder).child_names():
             if child.startswith(f"{column}="):
                 partitions[child.removeprefix(f"{column}=")] = f"{folder}/{child}"
-        return self._point_at(name, TableFiles(folder, rows.drop(column).schema, column, partitions))
+        schema = rows.drop(column).schema
+        return self._point_at(name, TableFiles(folder, schema, column, partitions))
 
     def adopt(self, name: str, location: str, schema: StructType) -> DataFrame:
         """Replace a table by part of a `data_folder`. A part that was never written is empty."""
@@ -209,7 +210,8 @@ class Warehouse:
 
     def publish_table(self, name: str, location: str, schema: StructType) -> DataFrame:
         """Make `name` mean the Parquet files at `location`."""
-        table, fields, properties = self.sql_name(name), schema.toNullable().fields, self._claim(name)
+        table, fields = self.sql_name(name), schema.toNullable().fields
+        properties = self._claim(name)
         known = self.table(name).schema.toNullable().fields if properties else []
         if known and known == fields[: len(known)] and not properties[_PARTITIONED_BY]:
             if added := fields[len(known) :]:
@@ -239,11 +241,11 @@ class Warehouse:
 
     def _create_table(self, name: str, files: TableFiles) -> None:
         self.create_schema(_parts(name)[0])
-        column = files.partitioned_by
+        columns, column = files.schema.toNullable().toDDL(), files.partitioned_by
         partitioning = f"PARTITIONED BY ({sql.identifier(column)} string)" if column else ""
         self.spark.sql(
-            f"CREATE TABLE {self.sql_name(name)} ({files.schema.toNullable().toDDL()}) USING parquet"
-            f" {partitioning} LOCATION {sql.literal(files.location)} {self._owned(column)}"
+            f"CREATE TABLE {self.sql_name(name)} ({columns}) USING parquet {partitioning} "
+            f"LOCATION {sql.literal(files.location)} {self._owned(column)}"
         )
 
     def _point_at(self, name: str, files: TableFiles) -> DataFrame:
@@ -268,7 +270,7 @@ class Warehouse:
         """The properties under which this warehouse has published a name, or None if it is free."""
         properties = self._properties(name)
         if properties is not None and properties.get(_OWNER) != self._owner:
-            raise ValueError(f"{name} is managed by someone else; {self.root} will not take it over")
+            raise ValueError(f"{name} is managed by someone else, not by {self.root}")
         return properties
 
 

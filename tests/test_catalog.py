@@ -121,7 +121,7 @@ class TestSync:
         assert_same_rows(ingest.catalog_overview(warehouse).drop("action"), overview.drop("action"))
         assert (warehouse.read(ingest.TAGS).count(), warehouse.read(ingest.EDGES).count()) == (2, 1)
 
-    def test_the_rows_after_artifacts_alone_and_after_both_stages(self, warehouse, metadata, location):
+    def test_the_rows_after_one_stage_and_after_both(self, warehouse, metadata, location):
         def short(rows):
             return rows_of(rows.withColumn("fqn", F.substring_index("fqn", ".", -1)))
 
@@ -148,7 +148,8 @@ class TestSync:
             before = ingest.holdings(warehouse)
             ingest.ingest_artifacts(warehouse, ArtifactSettings(str(tmp_path / name)))
             changes = ingest.holding_changes(before, ingest.holdings(warehouse))
-            return rows_of(changes.selectExpr("substring_index(value, '.', -1)", "projects", "action"))
+            value = F.substring_index("value", ".", -1)
+            return rows_of(changes.select(value, "projects", "action"))
 
         ingest.ingest_artifacts(warehouse, ArtifactSettings(location))
         table = {"database": "demo", "schema": "bookings", "name": "d", "tags": ["gold", "new"]}

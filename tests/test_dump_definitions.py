@@ -1,7 +1,11 @@
 """Restoring and checking dumps by their own definitions. All dumps here are made up."""
 
+import re
+from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +16,7 @@ from martkit.plans.dumps.constraints import check_constraints
 from martkit.plans.dumps.definitions import DumpDefinitions
 from martkit.plans.dumps.fields import SOURCE_DUMP, fits
 from martkit.plans.dumps.restore_all import RESTORED_FILES, restore_all
+from martkit.sources.tables import read_source
 from martkit.sources.warehouse import Warehouse
 from tests.compare import in_any_order, local_path, rows_of
 
@@ -19,7 +24,8 @@ from tests.compare import in_any_order, local_path, rows_of
 @pytest.fixture
 def dumps_of(frame):
     def build(*texts, page_lines=PAGE_LINES):
-        lines = [(i, *line) for i, text in enumerate(texts, 1) for line in enumerate(text.split("\n"))]
+        dumps = enumerate((text.split("\n") for text in texts), start=1)
+        lines = [(dump_id, *line) for dump_id, dump in dumps for line in enumerate(dump)]
         return DumpText(frame(lines, "dump_lines"), page_lines)
 
     return build
@@ -51,6 +57,7 @@ COPY air.notes (line) FROM stdin;
 CREATE TABLE air.only_data (id integer);
 \\."""
     second = """\
+CREATE TABLE air.unused (id smallint);
 CREATE TABLE air.gates (code text, is_open boolean, width double precision);
 COPY air.gates (code, is_open, width) FROM stdin;
 A1\tt\t1e-05"""
@@ -58,7 +65,7 @@ A1\tt\t1e-05"""
 
     crew = warehouse.read(restore.stored_name("air.Crew Days"))
     assert crew.columns == [SOURCE_DUMP, "Crew, Id", "pay", "note", "day", "starts", "seats"]
-    assert types_of(crew) == ["int", "decimal(6,1)", "string", "date", "timestamp_ntz", "array<int>"]
+    assert types_of(crew) == "int decimal(6,1) string date timestamp_ntz array<int>".split()
     starts = datetime(2026, 1, 2, 3, 4, 5, 500_000)
     assert rows_of(crew) == [(1, 7, Decimal("1.5"), "x", starts.date(), starts, [1, 2])]
     assert rows_of(warehouse.table("air.gates")) == [(2, "A1", True, 1e-5)]
@@ -132,7 +139,8 @@ def test_fields_fit_types_that_differ_from_row_to_row(frame):
         for text in good + bad
     ]
     judged = frame(rows, "text string, type string, expected boolean")
-    assert rows_of(judged.withColumn("expected", fits(F.col("text"), F.col("type")))) == rows_of(judged)
+    found = judged.withColumn("expected", fits(F.col("text"), F.col("type")))
+    assert rows_of(found) == rows_of(judged)
 
 
 def test_databases_can_be_kept_apart(warehouse, dumps_of):
@@ -200,3 +208,72 @@ def test_a_dump_is_checked_against_its_own_constraints(warehouse, dumps_of):
     ]
     report = check_constraints(warehouse, dumps_of(LINKED, f"PGDMP\n{LINKED}", page_lines=4))
     assert rows_of(report) == in_any_order((1, *row, row[-1] == 0) for row in expected)
+
+
+NAME = r'(?:"[^"]*"|\w+)'
+
+
+def names_in(text):
+    return tuple(n.strip('"') if n[0] == '"' else n.lower() for n in re.findall(NAME, text))
+
+
+def read_in_order(lines):
+    """The statements of each dump and database, and the rows of each of their tables."""
+    statements, rows = defaultdict(str), defaultdict(list)
+    for dump_id, dump in groupby(sorted(lines), itemgetter(0)):
+        texts, database, table, columns = [line[2] for line in dump], "postgres", None, None
+        for text in [] if texts[0].startswith("PGDMP") else texts:
+            if columns:
+                if text == "\\.":
+                    columns = None
+                elif len(fields := text.split("\t")) == len(columns):
+                    rows[dump_id, database, table].append(dict(zip(columns, fields)))
+            elif header := re.fullmatch(r"COPY (.*?) \((.*)\) FROM stdin;", text):
+                table, columns = ".".join(names_in(header[1])), names_in(header[2])
+            elif text.startswith("\\connect "):
+                database = names_in(text)[1]
+            else:
+                statements[dump_id, database] += f"{text}\n"
+    return statements, rows
+
+
+def declared_checks(text):
+    """The table, kind, columns and target of each check, for the forms that typical dumps use."""
+    text = re.sub(r"""(?s)("[^"]*")|'[^']*'|--[^\n]*|/\*.*?\*/""", r"\1", text)
+    text = re.sub(r"(?i)\bcheck \(+[^()]*\)", "(", text)
+    statement = rf"(?im)^(?:create|alter)[\w ]* table[\w ]* ({NAME}\.{NAME})\s*(?:\(|add)([^;]*);"
+    for written, body in re.findall(statement, text):
+        table = ".".join(names_in(written))
+        for item in re.findall(r'(?:\([\w ,"]+\)|\[.*?\]|[^,])+', body):
+            listed = re.search(r"(?i)(?:key|unique) (\(.*?\))", item)
+            columns = names_in(listed[1]) if listed else names_in(item)[:1]
+            if re.search(r"(?i)primary key|not null", item):
+                yield from ((table, "not_null", (column,), ()) for column in columns)
+            if re.search(r"(?i)primary key|\bunique\b", item):
+                yield table, "unique", columns, ()
+            if target := re.search(r"(?i)references (.*?\))", item):
+                yield table, "foreign_key", columns, names_in(target[1])
+
+
+def test_typical_dumps_are_checked_as_by_reading_them_in_python(spark, warehouse, typical):
+    lines = read_source(spark, typical, "full_dump_lines")
+    statements, rows = read_in_order(lines.collect())
+
+    def keys(place, table, columns):
+        found = (tuple(row.get(name, r"\N") for name in columns) for row in rows[*place, table])
+        return Counter(key for key in found if r"\N" not in key)
+
+    expected = []
+    for place, text in statements.items():
+        for table, kind, columns, target in set(declared_checks(text)):
+            own, size, parent = keys(place, table, columns), len(rows[*place, table]), target[:2]
+            parents = keys(place, ".".join(parent), target[2:])
+            failures = {
+                "not_null": size - own.total(),
+                "unique": sum(count > 1 for count in own.values()),
+                "foreign_key": sum(count for key, count in own.items() if key not in parents),
+            }[kind]
+            named = f"{'.'.join(parent)}({','.join(target[2:])})" if target else ""
+            expected.append((*place, table, kind, ",".join(columns), named, size, failures))
+    report = check_constraints(warehouse, DumpText(lines)).drop("passed")
+    assert any(row[-1] for row in expected) and rows_of(report) == in_any_order(expected)

@@ -86,7 +86,7 @@ class TestDailyRun:
         }
         assert rows_of(spark.table(MART.table).selectExpr("sum(flight_count)")) == [(18,)]
 
-    def test_reports_leave_the_published_tables_alone(self, spark, warehouse, store_flights, awkward):
+    def test_reports_leave_these_tables_alone(self, spark, warehouse, store_flights, awkward):
         def published():
             tables = [spark.table(name) for name in (SOURCE.table, STAGING.table, MART.table)]
             return [(sorted(table.inputFiles()), table.count()) for table in tables]
@@ -196,7 +196,8 @@ class TestChanges:
         read = merge.result(merge.touched_days()).inputFiles()
         assert sum(changes.DEPARTURE_DAY in file for file in read) == 2
 
-        assert_same_rows(merge.store().drop("origin"), frame(CLEAN_FLIGHTS + far_apart[1:], "flights"))
+        stored = merge.store().drop("origin")
+        assert_same_rows(stored, frame(CLEAN_FLIGHTS + far_apart[1:], "flights"))
         after = warehouse.files(SOURCE.table).partitions
         unchanged = {day: before[day] == path for day, path in after.items()}
         assert unchanged == {"2025-09-01": True, "2025-09-02": True, "2026-08-31": False}
@@ -205,7 +206,8 @@ class TestChanges:
         changes.store_by_day(warehouse, frame(CLEAN_FLIGHTS, "flights"))
         refresh.publish_staging(warehouse, "Europe/Moscow")
         refresh.rebuild_mart(warehouse)
-        changes.apply_updates(warehouse, frame(self.UPDATES, "flight_updates"), zone="Europe/Moscow")
+        updates = frame(self.UPDATES, "flight_updates")
+        changes.apply_updates(warehouse, updates, zone="Europe/Moscow")
         self.assert_mart_equals_a_rebuild(warehouse)
 
     def test_a_failed_update_changes_nothing(self, spark, warehouse, frame):

@@ -88,7 +88,7 @@ def test_validity_agrees_with_python_on_damaged_documents(on_documents, values,
     texts = [json.dumps([value, {"k": value}], indent=1) for value in values]
     for text in texts * 8:
         at = random.randrange(len(text))
-        texts.append(text[:at] + random.choice(['"', ",", "S", "V", "", "\\", "0"]) + text[at + 1 :])
+        texts.append(text[:at] + random.choice(["", *'",SV\\0']) + text[at + 1 :])
     assert on_documents(is_json(F.col("doc")), texts) == list(map(loads, texts))
 
 

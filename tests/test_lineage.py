@@ -52,7 +52,8 @@ MODELS = {
     "mart": """SELECT S.Day, count(*) AS n, max(hour) FILTER (WHERE is_ok) AS last_hour,
             cast(g.name AS numeric(8, 1)) AS gate
         FROM db.s.staged AS s LEFT JOIN db.s.gates g ON g.id = s.id GROUP BY 1""",
-    "nested": """select id from (with legs as (select gate id from legs) select * from legs) inner_legs
+    "nested": """select id
+        from (with legs as (select gate id from legs) select * from legs) inner_legs
         union all select l.id from s.legs l;""",
     "odd": "select id from legs intersect select id from legs",
     "after_odd": "select odd.id, n from db.s.odd, mart",
@@ -64,9 +65,8 @@ LEGS = ("id", "Left At", "state", "gate", "date", "hour")
 def trace(frame):
     def run(models, built=LEGS):
         rows = [("legs", "source", None), *((name, "model", code) for name, code in models.items())]
-        nodes = frame(rows, "node_id string, resource_type string, compiled_code string").selectExpr(
-            "*", "'project' AS project_name", "'x.db.s.' || node_id AS fqn"
-        )
+        nodes = frame(rows, "node_id string, resource_type string, compiled_code string")
+        nodes = nodes.selectExpr("*", "'project' AS project_name", "'x.db.s.' || node_id AS fqn")
         columns = frame([("x.db.s.legs", name) for name in built], "fqn string, column_name string")
         short = {name: F.replace(name, F.lit("x.db.s.")) for name in ("fqn", "source_fqn")}
         return rows_of(trace_columns(nodes, columns).withColumns(short))

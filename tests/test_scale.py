@@ -1,6 +1,7 @@
 """What keeps the jobs efficient on large data: the shape of their plans, and hot keys."""
 
 import re
+from collections import defaultdict
 from datetime import timedelta
 from random import Random
 
@@ -145,9 +146,13 @@ def test_reach_in_a_layered_graph_joins_little_more_than_it_returns(frame, rows_
         for table in range(width)
         for parent in random.sample(range(width), 3)
     ]
+    ancestors = defaultdict(set)
+    for parent, table in edges:
+        ancestors[table] |= {parent, *ancestors[parent]}
     joined = rows_made_by(paths, "_extended")
     found = paths.transitive_closure(frame(edges, "upstream int, downstream int")).count()
-    assert found > 400_000 and sum(joined) < 3.5 * found
+    assert found == sum(map(len, ancestors.values()))
+    assert sum(joined) < 3.5 * found
 
 
 def test_comparisons_among_wide_sets_with_a_shared_core_grow_about_linearly(frame, rows_made_by):
