@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.sketches import TRACKED_ITEMS, frequent_values
+from martkit.scratch import save_and_weigh
 from martkit.session import shuffle_partitions
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
@@ -66,6 +67,14 @@ def lookup_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_or_salt(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join: by broadcast if `lookup` is measured to be small, else by `lookup_join`."""
+    saved, is_small = save_and_weigh(lookup)
+    if is_small:
+        return rows.join(F.broadcast(saved), list(on))
+    return lookup_join(rows, saved, on, "inner")
+
+
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate by its key, such that adaptive execution can split a hot key.
 

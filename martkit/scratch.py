@@ -71,9 +71,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     This spares the other side of a join its shuffle, which adaptive execution would have started
     before it learned the size. Larger `rows` are joined by shuffling as usual.
     """
+    saved, is_small = save_and_weigh(rows)
+    return F.broadcast(saved) if is_small else saved
+
+
+def save_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint `rows`, and tell whether they are small enough to broadcast."""
     size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
     saved, measured = save_and_measure(rows, checkpoint, size=size)
-    return F.broadcast(saved) if measured["size"] <= BROADCAST_LIMIT_BYTES else saved
+    return saved, measured["size"] <= BROADCAST_LIMIT_BYTES
 
 
 def save_pass(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
