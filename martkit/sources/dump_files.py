@@ -1,6 +1,5 @@
 """Read SQL dump files, plain or compressed, as numbered lines."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,8 +8,6 @@ from pyspark.sql import functions as F
 from martkit.scratch import broadcast_if_small, scratch_table
 from martkit.sources.files import FilePath
 
-_HIDDEN = re.compile(r"/(?:\.[^/]*(?<!\.crc)|_[^/=]*)\Z")
-
 
 def by_file(path: Column) -> Column:
     """Each file is a dump."""
@@ -36,7 +33,7 @@ def read_dump_files(
     """
     if not FilePath(spark, location).exists():
         raise FileNotFoundError(f"there is no dump file or folder at {location}")
-    if skipped := ", ".join(_hidden_paths(FilePath(spark, location))):
+    if skipped := ", ".join(FilePath(spark, location).hidden_paths()):
         raise ValueError(f"Spark skips names that start with _ or a dot; rename {skipped}")
     stored = scratch_table(
         spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
@@ -57,12 +54,3 @@ def read_dump_files(
     return stored.join(broadcast_if_small(shifts), ["path", "split"]).selectExpr(
         "dump_id", "position + shift AS line_no", "line_text"
     )
-
-
-def _hidden_paths(location: FilePath) -> list[str]:
-    """Folders and non-empty files whose names hide them, apart from checksum files."""
-    found, level = {location.qualified(): True}, ""
-    while location.count_matches(f"{level}*"):
-        found |= location.matches(f"{level}[_.]*")
-        level += "*/"
-    return [path for path, filled in found.items() if filled and _HIDDEN.search(path)]

@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The last part of a path that Spark skips, unless it is a checksum file.
+_HIDDEN = re.compile(r"/(?:\.[^/]*(?<!\.crc)|_[^/=]*)\Z")
+
 
 class FilePath:
     """A local, HDFS or object-store path."""
@@ -37,14 +40,14 @@ class FilePath:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
-    def count_matches(self, pattern: str) -> int:
-        """How many paths below the folder a glob matches."""
-        return len(self._glob(pattern))
-
-    def matches(self, pattern: str) -> dict[str, bool]:
-        """The paths below the folder that a glob matches, and whether each may have content."""
-        found = self._glob(pattern)
-        return {one.getPath().toString(): one.isDirectory() or one.getLen() > 0 for one in found}
+    def hidden_paths(self) -> list[str]:
+        """The folders and non-empty files, here or below, that Spark's readers skip by name."""
+        found, level = [self._system.getFileStatus(self._path)], ""
+        while len(self._glob(f"{level}*")):
+            found += self._glob(f"{level}[_.]*")
+            level += "*/"
+        filled = (one.getPath().toString() for one in found if one.isDirectory() or one.getLen())
+        return [path for path in filled if _HIDDEN.search(path)]
 
     def read(self) -> str:
         """The text of a small file."""
