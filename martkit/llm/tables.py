@@ -1,17 +1,23 @@
 """The tables of a training corpus and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from martkit.sources.tables import read_declared, source_path
+from martkit.sources.tables import source_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
+    "benchmark": "item_id string, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the tables in `SCHEMAS` from a folder of source tables."""
-    return read_declared(spark, source_path(folder, name), SCHEMAS[name])
+    """Read those columns of a table in `SCHEMAS` that it has, as their declared types.
+
+    Corpora come from many writers, and most operators need only an id and a text.
+    """
+    stored = spark.read.parquet(source_path(folder, name))
+    fields = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in stored.columns]
+    return stored.select(*(stored[field.name].cast(field.dataType) for field in fields))

@@ -63,8 +63,7 @@ def test_strong_findings_equal_plain_searches(spark, tmp_path):
     chance = random.Random(2)
     bits = ["Token", "API_KEY", "ſecret", " = ", ':"', "AKIA", "X9" * 4, "0123abcd", *" é😀\n"]
     texts = ["".join(chance.choices(bits, k=40)) for _ in range(400)]
-    columns = {"doc_id": range(400), "text": texts, "lang": texts, "source": texts}
-    pq.write_table(pa.table(columns | {"n_chars": range(400)}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": range(400), "text": texts}), tmp_path / "documents.parquet")
     expected = []
     for doc_id, text in enumerate(texts):
         spans = sorted(

@@ -35,7 +35,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, corpus_of):
     folder = corpus_of(
         documents=[(i, text, "xx", "web", len(text)) for i, text in texts.items()],
         labels=[(i, int(i in clean), 0) for i in range(10, 60)],
-        benchmark=[(1, ITEM)],
+        benchmark=[("first", ITEM)],
     )
     mixed = corpus_pipeline.run(spark, folder).collect()
     assert {row.doc_id: row.text for row in mixed} == clean | {100: texts[100], 101: prose(101, 60)}
