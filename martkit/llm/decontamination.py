@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from martkit.llm.blocks import ALPHANUMERIC, MIXER, Words, lists_of, map_texts, ngram_hashes
 from martkit.llm.documents import doc_key, without
-from martkit.scratch import broadcast_if_small, checkpoint, scratch_table
+from martkit.operators.skew import broadcast_or_salt, join_aggregate
+from martkit.scratch import checkpoint, scratch_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SIEVE_PROBES = 3
@@ -75,13 +76,13 @@ def decontaminate(
 
 def _overlap(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     item_windows = checkpoint(_item_windows(items, rule))
-    prefixes = broadcast_if_small(_prefixes(item_windows.select("window").distinct(), docs, rule))
+    prefixes = checkpoint(_prefixes(item_windows.select("window").distinct(), docs, rule))
     longest = prefixes.agg(F.max("length")).first()[0] or 0
     scanned = scratch_table(_scan(docs, _sieve_of(prefixes), reach=longest))
     sightings = scanned.selectExpr("doc", "n_words", "inline(sightings)")
-    matches = checkpoint(_verified(sightings.join(prefixes, "shingle"), rule))
+    matches = checkpoint(_verified(broadcast_or_salt(sightings, prefixes, ["shingle"]), rule))
     matched_items = (
-        matches.join(broadcast_if_small(item_windows), "window")
+        broadcast_or_salt(matches, item_windows, ["window"])
         .groupBy("doc")
         .agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
     )
@@ -140,7 +141,7 @@ def _prefixes(windows: DataFrame, docs: DataFrame, rule: OverlapRule) -> DataFra
     occurrences = in_corpus.select("shingle").union(members.select("shingle"))
     rarest_first = Window.partitionBy("window").orderBy("count", "shingle")
     return (
-        members.join(occurrences.groupBy("shingle").count(), "shingle")
+        join_aggregate(members, occurrences.groupBy("shingle").count(), "shingle")
         .withColumn("rank", F.row_number().over(rarest_first))
         .where("rank <= size - needed + 1")
         .select("shingle", "width", "window", "length", "offset", "needed")

@@ -58,9 +58,9 @@ def _runs(docs: DataFrame, min_chars: int) -> DataFrame:
     )
     in_order = firsts.select("digest", "stretch.*").orderBy("first")
     sequences = checkpoint(in_order.withColumn("sequence", F.monotonically_increasing_id()))
+    places = stretches.selectExpr("digest", "doc", "start", "start + size(symbols) AS end")
     copied_whole = (
-        stretches.selectExpr("digest", "doc", "start", "start + size(symbols) AS end")
-        .join(sequences.select("digest", "first"), "digest")
+        lookup_join(places, sequences.select("digest", "first"), ["digest"], "inner")
         .where("struct(doc, start) != first")
         .select("doc", "start", "end")
     )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from martkit.llm.blocks import NOT_SPACE, Words, map_texts
 from martkit.llm.documents import doc_key, unpacked, with_findings
 from martkit.operators.ordered import OrderedGroups, number_rows
-from martkit.scratch import broadcast_if_small, checkpoint
+from martkit.operators.skew import broadcast_or_salt
+from martkit.scratch import checkpoint
 
 # Adds a `weight` to a DataFrame that has one row per `source`, with its `source_size`.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -123,7 +124,7 @@ def _with_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
     target = F.least("supply", F.col("weight") * _words_per_weight(sources, budget))
     targets = sources.select("queue", "source_size", target.alias("target"))
-    return sized.join(broadcast_if_small(targets), "queue").withColumn("budget", F.lit(budget))
+    return broadcast_or_salt(sized, targets, ["queue"]).withColumn("budget", F.lit(budget))
 
 
 def _words_per_weight(sources: DataFrame, budget: int) -> float:

@@ -112,7 +112,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     components = connected_components(linked, links).selectExpr("node AS fingerprint", "component")
     members = checkpoint(prints.join(components, "fingerprint"))
     leaders = checkpoint(members.groupBy("component").agg(F.min("first").alias("leader")))
-    led = members.join(leaders, "component").select("fingerprint", "leader")
+    led = lookup_join(members, leaders, ["component"], "inner").select("fingerprint", "leader")
     firsts = prints.join(led, "fingerprint", "left")
     firsts = firsts.selectExpr("fingerprint", "nvl(leader, first) AS first")
     return lookup_join(printed, firsts, ["fingerprint"], "inner")

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from martkit.operators.ordered import number_rows
 from martkit.operators.relational import union_all
-from martkit.operators.skew import join_aggregate
+from martkit.operators.skew import join_aggregate, lookup_join
 from martkit.scratch import checkpoint, save_pass
 
 # An interval is swept in blocks of this many suffixes, then of this many blocks, and so on.
@@ -32,7 +32,7 @@ def longest_earlier_matches(sequences: DataFrame, sweep_block: int = SWEEP_BLOCK
     array = suffix_array(suffixes)
     firsts = array.selectExpr("ranks", "struct(sequence, offset) AS first")
     repeated_whole = (
-        suffixes.join(firsts, "ranks")
+        lookup_join(suffixes, firsts, ["ranks"], "inner")
         .where("struct(sequence, offset) != first")
         .selectExpr("sequence", "offset", "remaining AS length")
     )
@@ -114,7 +114,7 @@ def _doubled(paired: DataFrame, width: int) -> DataFrame:
     """Rank the suffixes by their first `width` symbols. Only distinct pairs of ranks are sorted."""
     pairs = paired.groupBy("rank", "next_rank").count().orderBy("rank", "next_rank")
     ranked = checkpoint(pairs.withColumn("new_rank", F.monotonically_increasing_id()))
-    return paired.join(ranked, ["rank", "next_rank"]).selectExpr(
+    return lookup_join(paired, ranked, ["rank", "next_rank"], "inner").selectExpr(
         "sequence",
         "offset",
         "remaining",
