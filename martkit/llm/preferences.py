@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from martkit.llm.vocabularies import vocabulary_path
+from martkit.llm.vocabularies import encode_text, read_byte_bpe, vocabulary_path
 from martkit.operators.skew import join_aggregate
 from martkit.scratch import broadcast_if_small
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 # One row holds this many turn numbers, so that no conversation has to fit into one task.
 TURNS_PER_PART = 1_024
 
@@ -41,23 +41,17 @@ class ChatTemplate:
 
         return F.array_join(F.transform(turns, render_turn), "")
 
-    def tokenizer(self, path: str) -> Tokenizer:
-        """The tokenizer at `path` with both markers added. Inside a text they are plain text."""
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.add_special_tokens([self.start, self.end])
-        return tokenizer
+    def tokenizer(self, path: str | None = None) -> Encoding:
+        """The tokenizer of the rank file at `path`, with both markers added."""
+        return read_byte_bpe(path or vocabulary_path(DEFAULT_TOKENIZER), [self.start, self.end])
 
-    def encode(self, turns: list[dict], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, turns: list[dict], tokenizer: Encoding) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of `turns`, and a mask of 1 on the trained role's texts and end markers."""
-        start, end = tokenizer.token_to_id(self.start), tokenizer.token_to_id(self.end)
-        ids, mask = [], []
+        start, end = map(tokenizer.encode_single_token, (self.start, self.end))
+        line_feed, ids, mask = encode_text(tokenizer, "\n"), [], []
         for turn in turns:
-            role, text, line_feed = (
-                tokenizer.encode(piece, add_special_tokens=False).ids
-                for piece in (f"{turn['role']}\n", turn["text"], "\n")
-            )
+            role = encode_text(tokenizer, f"{turn['role']}\n")
+            text = encode_text(tokenizer, turn["text"])
             is_trained = turn["role"] == self.trained_role
             ids += [start, *role, *text, end, *line_feed]
             mask += [0] * (1 + len(role)) + [is_trained] * (len(text) + 1) + [0] * len(line_feed)
@@ -68,7 +62,7 @@ def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    tokenizer_path: str | None = None,
+    tokenizer: Encoding | None = None,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Pair two tables of turns (`conv_id`, `turn`, `role`, `text`) by `conv_id`, and format them.
@@ -76,6 +70,7 @@ def format_preferences(
     A row has `conv_id`, `part`, `shared_turns`, the texts `prompt`, `chosen` and `rejected`, their
     `<text>_ids`, and `chosen_mask` and `rejected_mask`. Nothing is truncated: turn numbers beyond
     `turns_per_part` continue in further parts, whose columns join up in the order of `part`.
+    A `tokenizer` that is given must know the template's two markers.
 
     Turns are ordered by number, null last, then by role and text, and compared by role and text.
     A null role is "unknown" and a null text is empty. Repeated rows count once, and rows without a
@@ -96,10 +91,9 @@ def format_preferences(
             "slice(rejected, shared_turns + 1, size(rejected)) AS rejected",
         )
     )
-    tokenizer = template.tokenizer(tokenizer_path or vocabulary_path(DEFAULT_TOKENIZER))
     texts = [template.render(section).alias(section) for section in _SECTIONS]
     return (
-        split.withColumn("tokens", _tokens(template, tokenizer))
+        split.withColumn("tokens", _tokens(template, tokenizer or template.tokenizer()))
         .select("conv_id", "part", "shared_turns", *texts, "tokens.*")
         .drop("prompt_mask")
     )
@@ -139,14 +133,12 @@ def _parts_after_fork(turns: DataFrame) -> DataFrame:
     return later.selectExpr("conv_id", "part", "true AS after_fork")
 
 
-def _tokens(template: ChatTemplate, tokenizer: Tokenizer) -> Column:
+def _tokens(template: ChatTemplate, tokenizer: Encoding) -> Column:
     """The ids and the mask of each section."""
     fields = [f"{name}_ids: array<int>, {name}_mask: array<tinyint>" for name in _SECTIONS]
 
     @F.arrow_udf(f"struct<{', '.join(fields)}>")
     def encode(prompt: pa.Array, chosen: pa.Array, rejected: pa.Array) -> pa.Array:
-        # This setting does not survive the way to the task.
-        tokenizer.encode_special_tokens = True
         columns = {}
         for name, section in zip(_SECTIONS, (prompt, chosen, rejected)):
             ids, masks = zip(*(template.encode(turns.as_py(), tokenizer) for turns in section))

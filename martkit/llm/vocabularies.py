@@ -1,6 +1,16 @@
-"""Where the files of public tokenizers are found."""
+"""Find and read the files of public tokenizers."""
 
+import base64
 import os
+import re
+from collections.abc import Sequence
+
+from tiktoken import Encoding
+
+# How the common byte-level BPE vocabularies cut a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A much longer run of white space would overflow the stack of the tokenizer's matcher.
+LONGEST_BLANK = 4_096
 
 
 def vocabulary_path(file_name: str) -> str:
@@ -11,3 +21,17 @@ def vocabulary_path(file_name: str) -> str:
     if "TOKENIZER_DIR" not in os.environ:
         raise RuntimeError(f"give the path of a vocabulary, or put {file_name} in TOKENIZER_DIR")
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
+
+
+def read_byte_bpe(path: str, markers: Sequence[str] = (), pattern: str = SPLIT_PATTERN) -> Encoding:
+    """The tokenizer of a tiktoken rank file, with the next free ids for `markers`."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    special = {marker: i for i, marker in enumerate(markers, start=max(ranks.values()) + 1)}
+    return Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode_text(tokenizer: Encoding, text: str) -> list[int]:
+    """The ids of a text of any length. What looks like a marker in it is ordinary text."""
+    pieces = re.split(rf"(\s{{{LONGEST_BLANK}}})", text) if len(text) > LONGEST_BLANK else [text]
+    return [token for piece in pieces for token in tokenizer.encode_ordinary(piece)]
