@@ -4,8 +4,9 @@ Each update holds a flight's whole new state, or marks it removed. Updates may c
 or out of order: only `changed_at`, and then `update_id`, says which one is the latest. That holds
 across feeds too, since the updates that were applied are logged.
 
-From their first merge on, the flights are stored by day. A feed then reads two columns of the whole
-table to find its flights, and reads in full and rewrites only the days that lose or gain a row.
+Once the flights are stored by day, a feed reads two columns of the whole table to find its flights,
+and reads in full and rewrites only the days that lose or gain a row. A merge brings that about by
+itself unless the table is small.
 """
 
 from collections.abc import Collection
@@ -20,7 +21,7 @@ from martkit.operators.relational import last_per_key
 from martkit.operators.skew import HotKeys, lookup_join
 from martkit.plans.flights.models import daily_flight_stats, stage_flights
 from martkit.plans.flights.project import MART, SOURCE
-from martkit.scratch import checkpoint, scratch_table
+from martkit.scratch import checkpoint, estimated_bytes, scratch_table
 from martkit.sources.tables import FLIGHT_COLUMNS
 from martkit.sources.warehouse import Warehouse
 
@@ -28,6 +29,8 @@ UPDATE_ORDER = ("changed_at", "update_id")
 APPLIED_UPDATES = "audit.applied_flight_updates"
 # The partition column of the stored flights: the UTC date of the scheduled departure, or "none".
 DEPARTURE_DAY = "departure_day"
+# A smaller table is rewritten whole in less time than a file for each of its days takes to open.
+BYTES_WORTH_PARTITIONING = 256 * 1024 * 1024
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -74,8 +77,13 @@ class FlightMerge:
         The updates are logged first. One that is logged is still applied by a repeated run.
         """
         self._warehouse.append(APPLIED_UPDATES, self._latest.select("flight_id", *UPDATE_ORDER))
-        days = self.touched_days() if self._warehouse.files(SOURCE.table).partitioned_by else None
-        stored = store_by_day(self._warehouse, self.result(days), days)
+        if self._warehouse.files(SOURCE.table).partitioned_by:
+            days = self.touched_days()
+            stored = store_by_day(self._warehouse, self.result(days), days)
+        elif estimated_bytes(self._warehouse.read(SOURCE.table)) >= BYTES_WORTH_PARTITIONING:
+            stored = store_by_day(self._warehouse, self.result())
+        else:
+            stored = self._warehouse.replace(SOURCE.table, self.result())
         known = self._taken_out.selectExpr("flight_id", "'updated' AS origin").distinct()
         origins = self._put_in.select("flight_id").join(known, "flight_id", "left")
         merged = stored.join(origins.fillna({"origin": "inserted"}), "flight_id", "left")

@@ -146,7 +146,8 @@ class TestChanges:
     ]
 
     @pytest.fixture(autouse=True)
-    def built_mart(self, warehouse, store_flights):
+    def built_mart(self, warehouse, store_flights, monkeypatch):
+        monkeypatch.setattr(changes, "BYTES_WORTH_PARTITIONING", 0)
         store_flights(CLEAN_FLIGHTS)
         refresh.publish_staging(warehouse)
         refresh.rebuild_mart(warehouse, at("2026-01-01"))
@@ -178,6 +179,7 @@ class TestChanges:
     def test_an_older_feed_changes_nothing(self, warehouse, frame):
         changes.apply_updates(warehouse, frame(self.UPDATES, "flight_updates"))
         current = warehouse.read(SOURCE.table)
+        assert warehouse.files(SOURCE.table).partitioned_by == changes.DEPARTURE_DAY
         older = [
             (9, at("2026-01-01 12:00"), False, *flight(8, "Boarding", "2025-09-02 06:00")),
             (0, at("2026-01-01"), False, *flight(9, "Boarding", "2025-09-02 07:00")),
