@@ -17,7 +17,8 @@ from martkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-_CANNOT_RUN = (KeyError, PySparkException, Py4JJavaError)
+# What a missing or unreadable relation raises.
+READ_ERRORS = (LookupError, PySparkException, Py4JJavaError)
 
 
 class CheckKind(StrEnum):
@@ -83,13 +84,13 @@ def run_checks(
     """
     try:
         return checkpoint(_check_report(relations, checks))
-    except _CANNOT_RUN:
+    except READ_ERRORS:
         log.warning("the checks could not run together, so they run one by one")
     reports, errors = [], {}
     for check in checks:
         try:
             reports.append(checkpoint(_check_report(relations, [check])))
-        except _CANNOT_RUN as error:
+        except READ_ERRORS as error:
             errors[check], unknown = error, "CAST(NULL AS BIGINT)"
             reports.append(aggregates_as_rows(spark.range(1), [_outcome(check, unknown, unknown)]))
     if errors:

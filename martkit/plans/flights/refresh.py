@@ -5,12 +5,11 @@ from collections.abc import Collection
 from contextlib import suppress
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.aggregates import count_where
-from martkit.operators.checks import BrokenChecksError, run_checks
+from martkit.operators.checks import READ_ERRORS, BrokenChecksError, run_checks
 from martkit.plans.flights.models import daily_flight_stats, mart_query, staging_query
 from martkit.plans.flights.project import (
     CHECKS,
@@ -89,19 +88,20 @@ def summarize_checks(report: DataFrame) -> DataFrame:
 
 
 def _published_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The relations that can be opened. The checks of the others will report that they cannot."""
     relations = {}
     for model in MODELS:
         read = warehouse.table if model.stored_as == "view" else warehouse.read
         try:
             relations[model.name] = read(model.table)
-        except (LookupError, AnalysisException) as error:
+        except READ_ERRORS as error:
             log.warning("%s is not available: %s", model.table, error)
     return relations
 
 
 def _check(warehouse: Warehouse, relations: dict[str, DataFrame], mart_is_due: bool) -> DataFrame:
     """Store and log the checks. A mart that is neither due nor built yet is not missed."""
-    skips_mart = not mart_is_due and MART.name not in relations
+    skips_mart = not mart_is_due and warehouse.folder(MART.table).current() is None
     checks = [check for check in CHECKS if not (skips_mart and check.relation == MART.name)]
     try:
         return _store_report(warehouse, run_checks(warehouse.spark, relations, checks))
