@@ -2,11 +2,12 @@
 
 Words, word pairs and character n-grams are hashed into a table of learned vectors. A document is
 the average of its vectors, and a softmax layer classifies it (Joulin, Grave, Bojanowski and
-Mikolov, 2017). Training sees a bounded sample; scoring reads every text whole and shuffles nothing.
+Mikolov, 2017). One task trains on a bounded sample; scoring reads every text whole, in place.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +19,21 @@ from martkit.llm.blocks import (
     NOT_SPACE,
     Words,
     block_slices,
+    bounds_of,
     map_texts,
     ngram_hashes,
     owners_of,
-    raw_bytes,
     readable,
 )
 from martkit.llm.documents import labelled_texts
 
 MIN_SCORE = 0.7
 BUCKET_BITS = 18
-CHARACTER_NGRAMS = (3, 4)
+WORD_NGRAMS, CHARACTER_NGRAMS = (1, 2), (3, 4)
 # Words, word pairs and each length of character n-gram weigh the same in a document's average.
-FAMILIES = 2 + len(CHARACTER_NGRAMS)
+FAMILIES = len(WORD_NGRAMS + CHARACTER_NGRAMS)
+# So many n-grams are hashed at a time, however long a text is.
+PORTION = 1 << 16
 # Every step moves the whole output layer but each vector only by its share, so the layer is slowed.
 DENSE_RATE = 0.01
 
@@ -78,10 +81,22 @@ def train_quality_model(
     The sample is drawn by hash, so the same input gives the same model however it is partitioned.
     Repeated rows are one example. Without any usable label the model lets every text pass.
     """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples, answers = [], []
+        for batch in batches:
+            for rows in block_slices(batch["text"]):
+                examples += _bags(batch["text"][rows])
+            answers += batch["label"].to_pylist()
+        weights = vars(_descend(examples, answers, training))
+        yield pa.record_batch({name: [array.tobytes()] for name, array in weights.items()})
+
     sample = _sample(labelled_texts(docs, labels), training)
-    texts = sample["text"].combine_chunks()
-    examples = [bag for rows in block_slices(texts) for bag in _bags(texts[rows])]
-    return _descend(examples, sample["label"].to_pylist(), training)
+    trained = sample.mapInArrow(train, "embeddings binary, output binary, bias binary").collect()
+    if not trained:
+        return _descend([], [], training)
+    embeddings, output, bias = (np.frombuffer(weights, np.float32) for weights in trained[0])
+    return QualityModel(embeddings.reshape(-1, training.dimensions), output.reshape(-1, 2), bias)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -89,7 +104,8 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
     return docs.where(model.score() >= min_score)
 
 
-def _sample(labelled: DataFrame, training: Training) -> pa.Table:
+def _sample(labelled: DataFrame, training: Training) -> DataFrame:
+    """The bounded sample in one partition, in the order of its lots."""
     lot = F.xxhash64(F.lit(training.seed), "doc")
     sizes = labelled.select("doc", F.length(readable("text")).alias("chars"))
     drawn = (
@@ -102,41 +118,46 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     )
     sample = labelled.join(F.broadcast(drawn.select("doc")), "doc")
     sample = sample.select(lot.alias("lot"), readable("text").alias("text"), "label")
-    return sample.distinct().toArrow().sort_by("lot")
+    return sample.distinct().repartition(1).sortWithinPartitions("lot")
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each family: the text and bucket of every feature, and a feature's share in each text."""
-    for owners, hashes in _hashed_ngrams(texts):
-        counts = np.diff(np.searchsorted(owners, np.arange(len(texts) + 1)))
-        buckets = (hashes >> (64 - BUCKET_BITS)).view(np.int64)
-        yield owners, buckets, 1 / (FAMILIES * np.maximum(counts, 1))
-
-
-def _hashed_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions: the text and the bucket of features, and such a feature's share in each text."""
     words = Words(texts, NOT_SPACE)
-    hashes = words.hashes()
-    yield words.owners, hashes
-    starts, pairs = ngram_hashes(hashes, words.owners, 2)
-    # All doubled words are one feature, so that stuttering is recognised in unseen words too.
-    pairs[hashes[starts] == hashes[starts + 1]] = 0
-    yield words.owners[starts], pairs
-    characters = np.frombuffer(raw_bytes(texts)[0].decode().encode("utf-32-le"), "<u4")
-    owners = owners_of(pc.utf8_length(texts).to_numpy())
+    hashes, lengths = words.hashes(), pc.utf8_length(texts).to_numpy()
+    characters = np.frombuffer(words.data.decode().encode("utf-32-le"), "<u4")
+    for n in WORD_NGRAMS:
+        yield from _ngrams(hashes, words.counts, n)
     for n in CHARACTER_NGRAMS:
-        starts, hashes = ngram_hashes(characters, owners, n)
-        yield owners[starts], hashes
+        yield from _ngrams(characters, lengths, n)
+
+
+def _ngrams(
+    symbols: np.ndarray, lengths: np.ndarray, n: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    bounds, share = bounds_of(lengths), 1 / (FAMILIES * np.maximum(lengths - n + 1, 1))
+    for first in range(0, len(symbols), PORTION):
+        portion = symbols[first : first + PORTION + n - 1]
+        owners = owners_of(np.diff(bounds.clip(first, first + len(portion))))
+        starts, hashes = ngram_hashes(portion, owners, n)
+        if n == 2:
+            # All doubled words are one feature, so that stuttering shows in unseen words too.
+            hashes[portion[starts] == portion[starts + 1]] = 0
+        yield owners[starts], (hashes >> (64 - BUCKET_BITS)).view(np.int64), share
 
 
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, and their shares in its average."""
-    families = list(_features(texts))
-    bounds = [np.searchsorted(owners, np.arange(len(texts) + 1)) for owners, _, _ in families]
-    for text in range(len(texts)):
-        own = [family[1][cuts[text] : cuts[text + 1]] for family, cuts in zip(families, bounds)]
-        shares = np.repeat([share[text] for _, _, share in families], list(map(len, own)))
-        buckets, indices = np.unique(np.concatenate(own), return_inverse=True)
-        yield buckets.astype(np.int32), np.bincount(indices, shares).astype(np.float32)
+    keys, shares = [np.empty(0, np.int64)], [np.empty(0)]
+    for owners, buckets, share in _features(texts):
+        distinct, counts = np.unique(owners << BUCKET_BITS | buckets, return_counts=True)
+        keys.append(distinct)
+        shares.append(counts * share[distinct >> BUCKET_BITS])
+    keys, indices = np.unique(np.concatenate(keys), return_inverse=True)
+    shares = np.bincount(indices, np.concatenate(shares)).astype(np.float32)
+    buckets = (keys % 2**BUCKET_BITS).astype(np.int32)
+    for start, end in pairwise(np.searchsorted(keys >> BUCKET_BITS, np.arange(len(texts) + 1))):
+        yield buckets[start:end], shares[start:end]
 
 
 def _descend(
@@ -147,7 +168,7 @@ def _descend(
     embeddings = np.zeros((2**BUCKET_BITS, training.dimensions), np.float32)
     output = random.normal(size=(training.dimensions, 2)).astype(np.float32)
     if not examples:
-        return QualityModel(embeddings, output, np.array([0, np.inf]))
+        return QualityModel(embeddings, output, np.array([0, np.inf], np.float32))
     bias = np.zeros(2, np.float32)
     order = np.resize(random.permutation(len(examples)), training.steps)
     for step, example in enumerate(order):

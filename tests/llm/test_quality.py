@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from martkit.llm import queries
+from martkit.llm import quality, queries
 from martkit.llm.quality import Training, keep_good, train_quality_model
 from martkit.llm.tables import read_corpus
 from tests.compare import in_any_order, rows_of
@@ -41,6 +41,15 @@ def test_a_bounded_sample_gives_one_model_however_it_is_partitioned(docs_of, fra
     assert rows_of(keep_good(unseen, model).select("doc_id")) == [(1,)]
 
 
+def test_a_score_does_not_depend_on_where_portions_end(docs_of, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(2**quality.BUCKET_BITS, 2))
+    model = quality.QualityModel(vectors, np.eye(2), np.zeros(2))
+    docs = docs_of([prose(1, 30), "", "é", stuttered(2)]).coalesce(1)
+    whole = [score for (score,) in docs.select(model.score()).collect()]
+    monkeypatch.setattr(quality, "PORTION", 7)
+    assert np.allclose([score for (score,) in docs.select(model.score()).collect()], whole)
+
+
 def test_awkward_documents_and_labels(awkward_docs, frame):
     labels = [(1, 0), (2, 0), (5, 1), (5, 1), (6, 0), (6, 1), (4, None), (None, 1), (3, 7)]
     model = train_quality_model(awkward_docs, frame(labels, LABELS), BRIEF)
