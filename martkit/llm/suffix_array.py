@@ -16,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from martkit.operators.ordered import number_rows
 from martkit.operators.relational import union_all
-from martkit.operators.skew import join_aggregate, lookup_join
+from martkit.operators.skew import MIN_HOT_ROWS, HotKeys, join_aggregate, lookup_join
 from martkit.scratch import checkpoint, save_pass
+from martkit.session import shuffle_partitions
 
 # An interval is swept in blocks of this many suffixes, then of this many blocks, and so on.
 SWEEP_BLOCK = 256
@@ -64,7 +65,7 @@ def ranked_suffixes(sequences: DataFrame) -> DataFrame:
         if not found["open"]:
             return union_all(finished)
         width *= 2
-        suffixes = _doubled(paired.where("open"), width)
+        suffixes = _doubled(paired.where("open"), found["open"], width)
 
 
 def suffix_array(suffixes: DataFrame) -> DataFrame:
@@ -110,11 +111,17 @@ def with_common_prefixes(array: DataFrame, sequences: DataFrame) -> DataFrame:
     return neighbours.where("known <= 1").selectExpr(*array.columns, "known AS lcp").union(compared)
 
 
-def _doubled(paired: DataFrame, width: int) -> DataFrame:
+def _doubled(paired: DataFrame, total: int, width: int) -> DataFrame:
     """Rank the suffixes by their first `width` symbols. Only distinct pairs of ranks are sorted."""
     pairs = paired.groupBy("rank", "next_rank").count().orderBy("rank", "next_rank")
-    ranked = checkpoint(pairs.withColumn("new_rank", F.monotonically_increasing_id()))
-    return lookup_join(paired, ranked, ["rank", "next_rank"], "inner").selectExpr(
+    # The counts tell which pairs are hot, and that makes at most two for each partition.
+    hot_from = max(total // (2 * shuffle_partitions(paired.sparkSession)), MIN_HOT_ROWS)
+    ranked, found = save_pass(
+        pairs.withColumn("new_rank", F.monotonically_increasing_id()),
+        hot=f"collect_list(if(count >= {hot_from}, xxhash64(rank, next_rank), NULL))",
+    )
+    hot = HotKeys(("rank", "next_rank"), tuple(sorted(found["hot"])))
+    return lookup_join(paired, ranked, hot.columns, "inner", hot).selectExpr(
         "sequence",
         "offset",
         "remaining",
