@@ -23,35 +23,40 @@ from martkit.llm.queries import MIX, training_labels
 from martkit.llm.simhash import drop_near_duplicates
 from martkit.llm.tables import read_corpus
 from martkit.scratch import scratch_table
-from martkit.session import build_session
+from martkit.session import build_session, release_freed_memory
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labels rejects. Without labels, keep all."""
+    release_freed_memory(spark)
     model = train_quality_model(docs, training_labels(spark, sf_dir, "quality"))
     return keep_good(docs.select(COLUMNS), model)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and recount the texts that changed. No row goes."""
+    release_freed_memory(spark)
     n_chars = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return drop_repeated_lines(docs.select(COLUMNS)).withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of near copies. Texts without words are one such group."""
+    release_freed_memory(spark)
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which a twentieth or more of the words repeat the folder's benchmark."""
+    release_freed_memory(spark)
     return decontaminate(docs.select(COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the documents in training order, up to three times each, to their sources' weights."""
+    release_freed_memory(spark)
     return mix_sources(docs.select(COLUMNS), MIX)
 
 

@@ -1,10 +1,14 @@
 """The Spark session that the jobs are tuned for."""
 
+import logging
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -65,3 +69,20 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds before adaptive execution merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def release_freed_memory(spark: SparkSession) -> None:
+    """Ask the session's JVM to hand back native memory that it has freed, if it is able to.
+
+    After hundreds of plans, glibc keeps hundreds of megabytes, which count against a container.
+    """
+    jvm = spark._jvm
+    with suppress(Py4JJavaError):
+        # The bean registry's class is hidden from Python, so the call goes through its interface.
+        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+        arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        arguments[1] = "systemTrimNativeHeap"
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        log.debug("%s", invoke.invoke(beans, arguments))
