@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from martkit.llm.vocabularies import encode_text, read_byte_bpe, vocabulary_path
-from martkit.operators.skew import join_aggregate
-from martkit.scratch import broadcast_if_small
+from martkit.operators.ordered import OrderedGroups
+from martkit.scratch import broadcast_if_small, scratch_table
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
-# One row holds this many turn numbers, so that no conversation has to fit into one task.
+# One row holds this many turns of each side, so that no conversation has to fit into one task.
 TURNS_PER_PART = 1_024
 
 _SECTIONS = ("prompt", "chosen", "rejected")
@@ -68,8 +68,8 @@ def format_preferences(
     """Pair two tables of turns (`conv_id`, `turn`, `role`, `text`) by `conv_id`, and format them.
 
     A row has `conv_id`, `part`, `shared_turns`, the texts `prompt`, `chosen` and `rejected`, their
-    `<text>_ids`, and `chosen_mask` and `rejected_mask`. Nothing is truncated: turn numbers beyond
-    `turns_per_part` continue in further parts, whose columns join up in the order of `part`.
+    `<text>_ids`, and `chosen_mask` and `rejected_mask`. Nothing is truncated: part 0 has the first
+    `turns_per_part` turns, and further parts follow, whose columns join up in the order of `part`.
     A `tokenizer` that is given must know the template's two markers.
 
     Turns are ordered by number, null last, then by role and text, and compared by role and text.
@@ -77,19 +77,18 @@ def format_preferences(
     `conv_id` belong to no pair. Equal conversations have empty completions, and a conversation
     without a partner has an empty prompt. Other columns are ignored.
     """
-    turns = _turns(chosen, True, turns_per_part).union(_turns(rejected, False, turns_per_part))
-    split = (
-        _parts(turns)
-        .join(_parts_after_fork(turns), ["conv_id", "part"], "left")
-        .withColumn("shared_turns", F.expr("if(after_fork, 0, shared_turns)"))
-        .selectExpr(
-            "conv_id",
-            "part",
-            "shared_turns",
-            "slice(chosen, 1, shared_turns) AS prompt",
-            "slice(chosen, shared_turns + 1, size(chosen)) AS chosen",
-            "slice(rejected, shared_turns + 1, size(rejected)) AS rejected",
-        )
+    turns = _turns(chosen, is_chosen=True).union(_turns(rejected, is_chosen=False))
+    long_sides = turns.groupBy("conv_id", "is_chosen").count().where(f"count > {turns_per_part}")
+    long = broadcast_if_small(long_sides.select("conv_id"))
+    whole = _parts(turns.join(long, "conv_id", "left_anti").selectExpr("*", "0L AS part"))
+    cut = _consecutive_parts(turns.join(long, "conv_id", "left_semi"), turns_per_part)
+    split = whole.unionByName(cut).selectExpr(
+        "conv_id",
+        "part",
+        "shared_turns",
+        "slice(chosen, 1, shared_turns) AS prompt",
+        "slice(chosen, shared_turns + 1, size(chosen)) AS chosen",
+        "slice(rejected, shared_turns + 1, size(rejected)) AS rejected",
     )
     texts = [template.render(section).alias(section) for section in _SECTIONS]
     return (
@@ -99,13 +98,11 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, is_chosen: bool, turns_per_part: int) -> DataFrame:
-    turn = f"nvl(bigint(turn), {_LAST_TURN})"
+def _turns(rows: DataFrame, is_chosen: bool) -> DataFrame:
     return rows.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
-        f"{turn} div {turns_per_part} AS part",
         f"{is_chosen} AS is_chosen",
-        f"{turn} AS turn",
+        f"nvl(bigint(turn), {_LAST_TURN}) AS turn",
         "struct(make_valid_utf8(nvl(role, 'unknown')) AS role,"
         " make_valid_utf8(nvl(text, '')) AS text) AS said",
     )
@@ -122,15 +119,21 @@ def _parts(turns: DataFrame) -> DataFrame:
     return parts.selectExpr("*", f"int(array_position({agreement}, false) - 1) AS shared_turns")
 
 
-def _parts_after_fork(turns: DataFrame) -> DataFrame:
-    """The parts that follow one in which the sides differ. Only long conversations have any."""
-    parts = turns.select("conv_id", "part").distinct()
-    long = parts.groupBy("conv_id").count().where("count > 1").select("conv_id")
-    long_turns = turns.join(broadcast_if_small(long), "conv_id", "left_semi")
-    forked = _parts(long_turns).where("chosen != rejected")
-    forks = forked.groupBy("conv_id").agg(F.min("part").alias("fork"))
-    later = join_aggregate(parts, forks, "conv_id").where("part > fork")
-    return later.selectExpr("conv_id", "part", "true AS after_fork")
+def _consecutive_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The `_parts` of long conversations. Nothing is shared after a part whose sides differ.
+
+    They are cut by position, since turn numbers may have gaps, repeat or differ between the sides.
+    """
+    sides = OrderedGroups.in_ranges(turns.distinct(), ["conv_id", "is_chosen"], ["turn", "said"])
+    placed = sides.with_running_sum("place", F.lit(1)).rows
+    part = F.expr(f"(place - 1) div {turns_per_part}")
+    parts = scratch_table(_parts(placed.withColumn("part", part)))
+    forks = parts.where("chosen != rejected").groupBy("conv_id").agg(F.min("part").alias("fork"))
+    return (
+        parts.join(broadcast_if_small(forks), "conv_id", "left")
+        .withColumn("shared_turns", F.expr("if(part > fork, 0, shared_turns)"))
+        .drop("fork")
+    )
 
 
 def _tokens(template: ChatTemplate, tokenizer: Encoding) -> Column:

@@ -60,17 +60,32 @@ def test_the_parts_of_a_long_conversation_join_up(frame, fork):
     assert joined == [rendered(good[:fork]), rendered(good[fork:]), rendered(bad[fork:])]
 
 
+def test_the_sides_need_not_number_their_turns_alike(frame):
+    good, bad = [("assistant", "4")], [("assistant", "5")]
+    spaced = [(1, 5_000 * number, *turn) for number, turn in enumerate(OPENING + bad)]
+    rows = format_preferences(frame(numbered(1, OPENING + good), TURNS), frame(spaced, TURNS))
+    expected = tuple(map(rendered, (OPENING, good, bad)))
+    assert rows.select("prompt", "chosen", "rejected").collect() == [expected]
+
+
+def test_a_long_conversation_without_numbers_is_still_cut_into_parts(frame):
+    turns = [("user", letter) for letter in "abcdefg"]
+    side = frame([(1, None, *turn) for turn in turns] * 2, TURNS)
+    parts = format_preferences(side, side, turns_per_part=3).orderBy("part").collect()
+    assert [part.prompt for part in parts] == [rendered(turns[i : i + 3]) for i in (0, 3, 6)]
+
+
 def test_awkward_conversations(frame):
     odd = [(3, None, "user", "last"), (3, 0, None, None), (3, 1, "user", "b"), (3, 1, "user", "a")]
     chosen = [*numbered(1, OPENING) * 2, (2, 0, "user", LONG_TEXT), *odd, (None, 0, "user", "x")]
     sides = [frame(rows, TURNS) for rows in (chosen, [*numbered(1, OPENING), *odd[1:]])]
     clashing = (side.selectExpr("*", "1 AS part", "2 AS chosen", "3 AS said") for side in sides)
     rows = format_preferences(*clashing).orderBy("conv_id", "part").collect()
+    shared = [("unknown", ""), ("user", "a"), ("user", "b")]
     assert [(row.conv_id, row.prompt, row.chosen, row.rejected) for row in rows] == [
         (1, rendered(OPENING), "", ""),
         (2, "", rendered([("user", LONG_TEXT)]), ""),
-        (3, rendered([("unknown", ""), ("user", "a"), ("user", "b")]), "", ""),
-        (3, "", rendered([("user", "last")]), ""),
+        (3, rendered(shared), rendered([("user", "last")]), ""),
     ]
 
 
