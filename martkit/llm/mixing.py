@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martkit.llm.blocks import NOT_SPACE, Words, map_texts
 from martkit.llm.documents import doc_key, unpacked, with_findings
 from martkit.operators.ordered import OrderedGroups, number_rows
-from martkit.operators.skew import broadcast_or_salt
+from martkit.operators.skew import broadcast_or_salt, lookup_join
 from martkit.scratch import checkpoint
 
 # Adds a `weight` to a DataFrame that has one row per `source`, with its `source_size`.
@@ -74,18 +74,16 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Null is a source of its own. Null and blank texts have size 0 and are never taken. Rows that
     agree in id, source and text all count, and are taken together.
     """
-    sized = _with_targets(_sizes(docs), recipe)
-    return (
-        sized.join(_draws(sized, recipe), ["doc", "queue"], "left")
-        .selectExpr("*", "explode(sequence(1, copies))")
-        .selectExpr(
-            "doc.doc_id",
-            "queue.source",
-            "size",
-            "source_size",
-            "target",
-            "size * nvl(array_size(draws), 0) AS taken",
-        )
+    rows = checkpoint(_sizes(docs))
+    sized = _with_targets(_merged_copies(rows), recipe)
+    planned = sized.join(_draws(sized, recipe), ["doc", "queue"], "left")
+    return lookup_join(rows.drop("size"), planned, ["doc", "queue"], "inner").selectExpr(
+        "doc.doc_id",
+        "queue.source",
+        "size",
+        "source_size",
+        "target",
+        "size * nvl(array_size(draws), 0) AS taken",
     )
 
 
@@ -94,18 +92,22 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     `epoch` counts a row's repeats from 1, and `mix_offset` is the number of words before it.
     """
-    draws = _draws(_with_targets(_sizes(docs), recipe), recipe)
+    draws = _draws(_with_targets(_merged_copies(_sizes(docs)), recipe), recipe)
     drawn = with_findings(docs, draws, "inner").where("row.source <=> queue.source")
     ordered = drawn.selectExpr("row", "inline(draws)").orderBy("mix_offset")
     return unpacked(ordered, epoch=F.col("epoch"), mix_offset=F.col("mix_offset"))
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    """Each `doc` and its `queue`, which is its source made non-null, with `size` and `copies`."""
+    """Each row's `doc`, its `queue`, which is its source made non-null, and its `size`."""
     size = map_texts(lambda texts: pa.array(Words(texts, NOT_SPACE).counts), "bigint")
     keyed = docs.select(doc_key(), F.struct("source").alias("queue"), "text")
-    measured = keyed.withColumn("size", size).groupBy("doc", "queue", "size")
-    return checkpoint(measured.agg(F.expr("count(*) AS copies")))
+    return keyed.select("doc", "queue", size.alias("size"))
+
+
+def _merged_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row, with its number of `copies`."""
+    return checkpoint(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies")))
 
 
 def _with_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from martkit import scratch
 from martkit.llm.decontamination import decontaminate
 from martkit.llm.line_dedup import drop_repeated_lines
-from martkit.llm.mixing import Recipe, mix_sources, named_weights
+from martkit.llm.mixing import Recipe, mix_sources, named_weights, plan_mix
 from martkit.llm.simhash import drop_near_duplicates
 from martkit.session import overridden
 from tests.compare import AS_IF_LARGE
@@ -53,3 +53,12 @@ def test_every_copy_of_a_benchmark_passage_goes(docs, frame):
 def test_a_hot_source_gets_its_share(docs):
     mixed = mix_sources(docs, Recipe(named_weights({"hot": 1, "other": 3}))).select("source")
     assert Counter(row.source for row in mixed.collect()) == {"hot": 1_200, "other": 3_600}
+
+
+def test_the_plan_for_one_much_repeated_row_is_spread_over_tasks(spark, docs):
+    repeated = docs.selectExpr("if(source = 'hot', NULL, doc_id) AS doc_id", "text", "source")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(repeated.repartition(8), Recipe(named_weights({}, others=1)))
+        rows = plan.selectExpr("source", "taken", "spark_partition_id() AS task").collect()
+    assert Counter(row[:2] for row in rows) == {("hot", 45): COPIES, ("other", 45): COPIES}
+    assert len({row.task for row in rows if row.source == "hot"}) > 2
