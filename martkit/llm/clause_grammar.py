@@ -10,8 +10,8 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-SYMBOLS = range(9)
-OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, INTENSIFIER, ATTACK = SYMBOLS
+SYMBOLS = range(10)
+OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, INTENSIFIER, PAUSE, ATTACK = SYMBOLS
 
 # The English words of each class.
 WORD_CLASSES = {
@@ -24,6 +24,7 @@ WORD_CLASSES = {
     NEGATION: "cannot hardly neither never no nobody nor not",
     REPORT: "alleged called claimed claims quoted reported said says shouted told tweeted wrote",
     INTENSIFIER: "absolute complete damn fucking really so such total totally utter very",
+    PAUSE: "although because but however",
 }
 LISTED_WORDS = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
 
@@ -100,7 +101,9 @@ def _reported_speech(reporting: bool, symbol: int) -> Arc:
 
 
 def _negation(reach: int, symbol: int) -> Arc:
-    """A negation weakens the next few words, unless a second one cancels it."""
+    """A negation weakens the next few words up to a pause, unless a second one cancels it."""
+    if symbol == PAUSE:
+        return 0, symbol, 1.0
     if symbol == NEGATION:
         return 0 if reach else SCOPE_WORDS, symbol, 1.0
     return max(reach - 1, 0), symbol, NEGATED if reach and symbol in (INSULT, VIOLENCE) else 1.0

@@ -28,6 +28,7 @@ from martkit.llm.clause_grammar import (
     INSULT,
     LISTED_WORDS,
     OTHER,
+    PAUSE,
     VIOLENCE,
     WORD_CLASSES,
     abuse_grammar,
@@ -49,6 +50,7 @@ UNTRAINED_CURVE = (float(np.log(WEIGHT_UNIT)), 1.0, 0.0)
 CURVE_PRIOR = 0.05
 
 CLAUSE_ENDS = byte_class(rb"[.!?;\n]")
+PAUSE_MARKS = byte_class(rb"[,:]")
 # Latin-1 signs and general punctuation, which the bytes alone would take for letters.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
 _CLAUSE = pa.struct([("clause", pa.string()), ("weight", pa.float64())])
@@ -110,16 +112,20 @@ def _reading(model: ToxicityModel) -> Column:
     weighted = dict.fromkeys(LISTED_WORDS, 1.0) | dict(model.insults)
     lexicon = {key: (LISTED_WORDS.get(key, INSULT), weight) for key, weight in weighted.items()}
     known = pa.array(list(lexicon))
-    symbols, weights = map(np.array, zip(*lexicon.values(), (OTHER, 0.0)))
+    symbols, weights = map(np.array, zip(*lexicon.values(), (OTHER, 0.0), (PAUSE, 0.0)))
+    other_entry, pause_entry = len(known), len(known) + 1
     can_attack, grammar = np.isin(symbols, [INSULT, VIOLENCE]), abuse_grammar()
 
     def read(texts: pa.Array) -> pa.Array:
         words = _words(texts)
         distinct, indices = words.distinct()
         matches = [pc.index_in(patterns, known) for patterns in _patterns(distinct)]
-        entries = pc.coalesce(*reversed(matches), len(known)).to_numpy()[indices]
+        entries = pc.coalesce(*reversed(matches), other_entry).to_numpy()[indices]
         starts, ends = _clauses_around(words, np.flatnonzero(can_attack[entries]))
-        spans = (entries[start:end] for start, end in zip(starts, ends))
+        pauses = _words_after(words, PAUSE_MARKS)
+        with_pauses = np.insert(entries, pauses, pause_entry)
+        shifted = (bounds + np.searchsorted(pauses, bounds) for bounds in (starts, ends))
+        spans = (with_pauses[start:end] for start, end in zip(*shifted))
         weighed = (grammar.weigh(symbols[span].tolist(), weights[span].tolist()) for span in spans)
         clauses = pa.array(list(zip(words.phrases(starts, ends), weighed)), _CLAUSE)
         by_text = lists_of(clauses, words.owners[starts], len(texts))
@@ -128,10 +134,15 @@ def _reading(model: ToxicityModel) -> Column:
     return map_texts(read, _READING)
 
 
+def _words_after(words: Words, marks: bytes) -> np.ndarray:
+    """For each occurrence of one of the bytes `marks`, the number of the next word."""
+    places = np.flatnonzero(np.frombuffer(words.data.translate(marks), bool))
+    return np.searchsorted(words.starts, places)
+
+
 def _clauses_around(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word ranges of the clauses that hold the `chosen` words."""
-    stops = np.flatnonzero(np.frombuffer(words.data.translate(CLAUSE_ENDS), bool))
-    bounds = np.union1d(np.searchsorted(words.starts, stops), words.bounds)
+    bounds = np.union1d(_words_after(words, CLAUSE_ENDS), words.bounds)
     following = np.unique(np.searchsorted(bounds, chosen, side="right"))
     return bounds[following - 1], bounds[following]
 

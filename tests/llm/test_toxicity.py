@@ -54,6 +54,19 @@ def test_clauses_count_and_not_words(docs_of):
     assert flags == [True] * len(toxic) + [False] * len(harmless)
 
 
+def test_a_negation_ends_at_a_pause_but_reported_speech_does_not(docs_of):
+    is_toxic = {
+        "No, you idiot": True,
+        "Well, well, I don't care, you moron,": True,
+        "You are not an idiot": False,
+        ", you are not slow but stupid": True,
+        "Well, no, you are not an idiot, really": False,
+        "She said, you idiot": False,
+    }
+    flags = [score >= queries.TOXIC_FROM for score in scores_of(docs_of([*is_toxic]).coalesce(1))]
+    assert dict(zip(is_toxic, flags)) == is_toxic
+
+
 def test_matched_clauses_are_listed_with_their_weights(docs_of):
     (row,) = score_toxicity(docs_of(["Fine. You total idiot! What a fool\nBye"])).collect()
     assert list(map(tuple, row.clauses)) == [("you total idiot", 1.5), ("what a fool", 0.3)]
