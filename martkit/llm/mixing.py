@@ -69,7 +69,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     The columns are `doc_id`, `source`, `size` (words between white space), `source_size`, `target`
     (the source's share in words) and `taken` (words, repeats counted). A source falls short of
-    its target by less than one document, and the same input always gives the same plan.
+    its target by less than one document; the others use up what it leaves, and so may slightly
+    exceed theirs. The same input always gives the same plan.
 
     Null is a source of its own. Null and blank texts have size 0 and are never taken. Rows that
     agree in id, source and text all count, and are taken together.
