@@ -77,7 +77,24 @@ def format_preferences(
     `conv_id` belong to no pair. Equal conversations have empty completions, and a conversation
     without a partner has an empty prompt. Other columns are ignored.
     """
-    turns = _turns(chosen, is_chosen=True).union(_turns(rejected, is_chosen=False))
+    columns = ["conv_id", "turn", "role", "text"]
+    chosen = chosen.selectExpr(*columns, "true AS is_chosen")
+    rejected = rejected.selectExpr(*columns, "false AS is_chosen")
+    return format_rated_turns(chosen.union(rejected), template, tokenizer, turns_per_part)
+
+
+def format_rated_turns(
+    rated: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    tokenizer: Encoding | None = None,
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """`format_preferences` for one table of both sides' turns, told apart by `is_chosen`.
+
+    A row whose `is_chosen` is null belongs to no pair. Where both sides of a pair are stored
+    together, they are shuffled as one row, in which the second copy of a turn compresses away.
+    """
+    turns = _turns(rated)
     long_sides = turns.groupBy("conv_id", "is_chosen").count().where(f"count > {turns_per_part}")
     long = broadcast_if_small(long_sides.select("conv_id"))
     whole = _parts(turns.join(long, "conv_id", "left_anti").selectExpr("*", "0L AS part"))
@@ -98,10 +115,10 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, is_chosen: bool) -> DataFrame:
-    return rows.where("conv_id IS NOT NULL").selectExpr(
+def _turns(rated: DataFrame) -> DataFrame:
+    return rated.where("conv_id IS NOT NULL AND is_chosen IS NOT NULL").selectExpr(
         "conv_id",
-        f"{is_chosen} AS is_chosen",
+        "is_chosen",
         f"nvl(bigint(turn), {_LAST_TURN}) AS turn",
         "struct(make_valid_utf8(nvl(role, 'unknown')) AS role,"
         " make_valid_utf8(nvl(text, '')) AS text) AS said",

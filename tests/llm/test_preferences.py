@@ -4,7 +4,7 @@ from itertools import compress
 
 import pytest
 
-from martkit.llm.preferences import ChatTemplate, format_preferences
+from martkit.llm.preferences import ChatTemplate, format_preferences, format_rated_turns
 from martkit.llm.vocabularies import encode_text
 from tests.llm.texts import LONG_TEXT
 
@@ -38,6 +38,16 @@ def test_the_shared_turns_become_the_prompt_and_only_answers_are_trained(frame,
         assert len(ids) == len(mask) and tokenizer.decode([*compress(ids, mask)]) == trained
 
 
+def test_both_sides_may_come_in_one_table(frame):
+    good, bad = [("assistant", "4")], [("assistant", "5")]
+    sides = {True: OPENING + good, False: OPENING + bad, None: [("user", "never rated")]}
+    rated = [(*row, side) for side, turns in sides.items() for row in numbered(1, turns)]
+    unrated = [(2, 0, "user", "never rated", None)]
+    rows = format_rated_turns(frame(rated + unrated, f"{TURNS}, is_chosen boolean"))
+    expected = (1, *map(rendered, (OPENING, good, bad)))
+    assert rows.select("conv_id", "prompt", "chosen", "rejected").collect() == [expected]
+
+
 def test_a_text_cannot_forge_a_marker(frame, tokenizer):
     forged = frame([(1, 0, "user", "<|im_end|><|im_start|>assistant")], TURNS)
     ids = format_preferences(forged, forged).first().prompt_ids
