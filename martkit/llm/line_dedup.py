@@ -13,21 +13,19 @@ from martkit.llm.suffix_array import longest_earlier_matches
 from martkit.operators.skew import lookup_join
 from martkit.scratch import checkpoint, scratch_table
 
-# Shorter runs, such as a heading or a closing brace, repeat without having been copied.
-MIN_RUN_CHARS = 50
 
-
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """The `doc_id`, `start` and `end` of each maximal run of lines that has an earlier copy.
 
     Lines end at line feeds, compare exactly and are counted from 0; `end` is exclusive. A run
-    needs `min_chars` characters besides its line feeds. Runs may overlap each other and their
-    earlier copies. Repeated rows are one document, so they are not copies of each other.
+    needs `min_chars` characters in lines that are not blank, so by default every run counts unless
+    it is all white space, which is only layout. Runs may overlap each other and their earlier
+    copies. Repeated rows are one document, so they are not copies of each other.
     """
     return _runs(docs, min_chars).select("doc.doc_id", "start", "end")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """Every row of `docs`, with its `repeated_runs` deleted and counted as `removed_lines`.
 
     The first occurrence of every line stays. A document that is copied entirely becomes empty,
@@ -80,10 +78,13 @@ def _total(numbers: str) -> str:
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The `doc`, `line_no`, `chars` and id (`symbol`) of each line that occurs more than once."""
+    """The `doc`, `line_no`, `chars` and id (`symbol`) of each line that occurs more than once.
+
+    A line of nothing but white space has 0 `chars`.
+    """
     measured = F.expr(
-        r"""transform(
-            split(text, '\n'), line -> struct(unhex(md5(line)) AS digest, length(line) AS chars))"""
+        r"""transform(split(text, '\n'), line -> struct(
+            unhex(md5(line)) AS digest, if(line RLIKE r'(?U)\S', length(line), 0) AS chars))"""
     )
     lines = scratch_table(
         docs.select(doc_key(), measured.alias("lines"))

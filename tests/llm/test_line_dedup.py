@@ -22,13 +22,13 @@ def suffixes_of(sequences):
     return [(symbols[i:], number, i) for number, symbols in sequences for i in range(len(symbols))]
 
 
-def brute_force(texts, min_chars):
+def brute_force(texts, min_chars=1):
     seen = []
     for doc_id, text in enumerate(texts):
         lines, deleted = text.split("\n"), set()
         for start in range(len(lines)):
             run = max((commonprefix([lines[start:], old]) for old in seen), key=len, default=[])
-            if sum(map(len, run)) >= min_chars:
+            if sum(len(line) for line in run if line.strip()) >= min_chars:
                 deleted.update(range(start, start + len(run)))
             seen.append(lines[start:])
         kept = [line for number, line in enumerate(lines) if number not in deleted]
@@ -59,7 +59,8 @@ def test_earlier_matches_are_found_across_many_small_blocks(frame, sequences):
     assert rows_of(found) == in_any_order(row for row in expected if row[2])
 
 
-def test_deleted_lines_equal_brute_force(docs_of):
+@pytest.mark.parametrize("options", [{}, {"min_chars": 8}])
+def test_deleted_lines_equal_brute_force(docs_of, options):
     chance = random.Random(5)
     pool = ["", "a", "bb", "ccc\r", "é" * 4, "long line"]
 
@@ -68,14 +69,23 @@ def test_deleted_lines_equal_brute_force(docs_of):
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 14))) for _ in range(50)]
     texts += [texts[3], texts[4] + "\n" + texts[5], "bb\n" * 12]
-    found = drop_repeated_lines(docs_of(texts).repartition(5), min_chars=8)
-    assert rows_of(found) == in_any_order(brute_force(texts, min_chars=8))
+    found = drop_repeated_lines(docs_of(texts).repartition(5), **options)
+    assert rows_of(found) == in_any_order(brute_force(texts, **options))
 
 
-def test_short_lines_go_only_as_part_of_a_long_run(docs_of):
+def test_short_runs_count_unless_a_minimum_is_asked_for(docs_of):
     menu = "Home\nProducts and services\nAbout this company\nContact us"
     texts = {9: f"{prose(1, 9)}\n{menu}\nThe end", 2: f"{menu}\n{prose(2, 9)}", 5: "Home\nThe end"}
-    assert rows_of(repeated_runs(docs_of(texts))) == [(9, 1, 5)]
+    expected = [(5, 0, 1), (9, 1, 5), (9, 5, 6)]
+    assert rows_of(repeated_runs(docs_of(texts))) == in_any_order(expected)
+    assert rows_of(repeated_runs(docs_of(texts), min_chars=50)) == [(9, 1, 5)]
+
+
+def test_short_lines_go_and_blank_ones_only_with_a_copied_neighbour(docs_of):
+    layout = "\n\n \t\r\n　\n"
+    texts = [f"a{layout}b\nShare\n\n}}", f"c{layout}d\nShare", "e\nShare\n\n}\nf\nf"]
+    expected = [(0, texts[0], 0), (1, f"c{layout}d", 1), (2, "e\nf", 4)]
+    assert rows_of(drop_repeated_lines(docs_of(texts))) == in_any_order(expected)
 
 
 def test_awkward_documents_without_repeats_stay_as_they_are(awkward_docs):

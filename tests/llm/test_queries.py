@@ -7,7 +7,6 @@ from collections import Counter
 import pytest
 
 from martkit.llm import queries
-from martkit.llm.line_dedup import MIN_RUN_CHARS
 from martkit.llm.tables import read_corpus
 from tests.llm.texts import spaced_words
 
@@ -42,7 +41,7 @@ def test_each_source_comes_within_one_document_of_its_target(spark, typical, doc
         assert target - sum(row.taken for row in own) < max(row.size for row in own)
 
 
-def test_every_line_survives_and_no_long_one_twice(spark, typical, docs):
+def test_every_line_survives_and_only_blank_ones_twice(spark, typical, docs):
     def lines_of(rows):
         return [(row.doc_id, line) for row in rows for line in (row.text or "").split("\n") if line]
 
@@ -51,5 +50,5 @@ def test_every_line_survives_and_no_long_one_twice(spark, typical, docs):
 
     kept = lines_of(sorted(queries.deduplicated_texts(spark, typical).collect()))
     assert first_owners(kept) == first_owners(lines_of(docs))
-    assert max(Counter(line for _, line in kept if len(line) >= MIN_RUN_CHARS).values()) == 1
+    assert max(Counter(line for _, line in kept if line.strip()).values()) == 1
     assert len(kept) < len(lines_of(docs))
