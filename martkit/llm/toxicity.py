@@ -5,7 +5,7 @@ and a curve that turns the weight of a document's clauses into a probability. Bo
 from counts over all labelled documents.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -31,6 +31,7 @@ from martkit.llm.clause_grammar import (
     PAUSE,
     VIOLENCE,
     WORD_CLASSES,
+    Transducer,
     abuse_grammar,
 )
 from martkit.llm.documents import labelled_texts, unpacked
@@ -38,6 +39,7 @@ from martkit.scratch import broadcast_if_small, scratch_table
 
 # A pattern is a whole word, or a stem of one of these lengths followed by "*".
 STEM_LENGTHS = range(3, 9)
+# So many patterns are sent to every task. A larger lexicon stays a table and is joined.
 MAX_PATTERNS = 50_000
 # A pattern can become an insult if it is in so many toxic documents, and they are such a share.
 MIN_TOXIC_DOCUMENTS, MIN_PRECISION = 2, 0.5
@@ -59,9 +61,12 @@ _READING = "struct<n_words: bigint, clauses: array<struct<clause: string, weight
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned `insults`, from pattern to weight, and the coefficients of the logistic `curve`."""
+    """Learned `insults`, from pattern to weight, and the coefficients of the logistic `curve`.
 
-    insults: Mapping[str, float] = field(default_factory=dict)
+    Insults that are too many for a task are a table of `pattern` and `weight`.
+    """
+
+    insults: Mapping[str, float] | DataFrame = field(default_factory=dict)
     curve: tuple[float, ...] = UNTRAINED_CURVE
 
 
@@ -71,7 +76,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     Only the text is read. One without a matching clause, null and empty ones included, gets the
     model's base score. Clauses are given as their words in lower case.
     """
-    read = docs.select(F.struct("*").alias("row"), _reading(model).alias("reading"))
+    read = _readings(docs, model.insults)
     margin = sum(c * term for c, term in zip(model.curve, _curve_terms()))
     return unpacked(read, score=1 / (1 + F.exp(-margin)), clauses=F.col("reading.clauses"))
 
@@ -81,15 +86,16 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all documents that `labels` (`doc_id`, `label`) marks toxic (1) or clean (0).
 
-    The model keeps the `max_patterns` most frequent insults. Without any usable label it is the
-    untrained model. Repeated rows count as often as they occur.
+    The model keeps every insult: up to `max_patterns` in memory, and more as a table in the shared
+    checkpoint folder, with the same scores. Without any usable label it is the untrained model.
+    Repeated rows count as often as they occur.
     """
     labelled = labelled_texts(docs, labels)
     model = ToxicityModel(_learn_insults(labelled, max_patterns))
     # Rounded logarithms have few values, so this table does not grow with the documents.
     terms = F.array(*(F.round(term, 1) for term in _curve_terms())).alias("terms")
-    read = labelled.select("label", _reading(model).alias("reading"))
-    cells = read.groupBy(terms).agg(F.count("*"), F.sum("label")).collect()
+    read = _readings(labelled.select("label", "text"), model.insults)
+    cells = read.groupBy(terms).agg(F.count("*"), F.sum("row.label")).collect()
     return replace(model, curve=_fit_curve(sorted(cells))) if cells else model
 
 
@@ -107,14 +113,49 @@ def _patterns(words: pa.Array) -> Iterator[pa.Array]:
     yield words
 
 
-def _reading(model: ToxicityModel) -> Column:
-    """The number of words of `text`, and the clauses in which the grammar finds an attack."""
-    weighted = dict.fromkeys(LISTED_WORDS, 1.0) | dict(model.insults)
+def _readings(docs: DataFrame, insults: Mapping[str, float] | DataFrame) -> DataFrame:
+    """The columns of `docs` packed into `row`, and the `reading` of each text."""
+    if isinstance(insults, DataFrame):
+        return _joined_readings(docs, insults)
+    reading = map_texts(_reader(insults, abuse_grammar()), _READING)
+    return docs.select(F.struct("*").alias("row"), reading.alias("reading"))
+
+
+def _joined_readings(docs: DataFrame, insults: DataFrame) -> DataFrame:
+    """Join each text to the insults that it has, so that a task holds only those of one block."""
+    digest, grammar = F.unhex(F.sha2(readable("text"), 256)).alias("digest"), abuse_grammar()
+    found = (
+        docs.select(digest, map_texts(_list_patterns, "array<string>").alias("patterns"))
+        .selectExpr("digest", "explode(patterns) AS pattern")
+        .join(broadcast_if_small(insults), "pattern")
+        .groupBy("digest")
+        .agg(F.expr("collect_set(struct(pattern, weight)) AS insults"))
+    )
+
+    @F.arrow_udf(_READING)
+    def read(texts: pa.Array, patterns: pa.Array, weights: pa.Array) -> pa.Array:
+        readings = []
+        for rows in block_slices(texts):
+            own = zip(patterns[rows].flatten().to_pylist(), weights[rows].flatten().to_pylist())
+            readings.append(_reader(dict(own), grammar)(texts[rows]))
+        return pa.concat_arrays(readings)
+
+    reading = read.asNondeterministic()(readable("row.text"), "insults.pattern", "insults.weight")
+    return (
+        docs.select(digest, F.struct("*").alias("row"))
+        .join(broadcast_if_small(found), "digest", "left")
+        .select("row", reading.alias("reading"))
+    )
+
+
+def _reader(insults: Mapping[str, float], grammar: Transducer) -> Callable[[pa.Array], pa.Array]:
+    """Gives each text's number of words, and the clauses in which `grammar` finds an attack."""
+    weighted = dict.fromkeys(LISTED_WORDS, 1.0) | dict(insults)
     lexicon = {key: (LISTED_WORDS.get(key, INSULT), weight) for key, weight in weighted.items()}
     known = pa.array(list(lexicon))
     symbols, weights = map(np.array, zip(*lexicon.values(), (OTHER, 0.0), (PAUSE, 0.0)))
     other_entry, pause_entry = len(known), len(known) + 1
-    can_attack, grammar = np.isin(symbols, [INSULT, VIOLENCE]), abuse_grammar()
+    can_attack = np.isin(symbols, [INSULT, VIOLENCE])
 
     def read(texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -131,7 +172,7 @@ def _reading(model: ToxicityModel) -> Column:
         by_text = lists_of(clauses, words.owners[starts], len(texts))
         return pa.StructArray.from_arrays([words.counts, by_text], ["n_words", "clauses"])
 
-    return map_texts(read, _READING)
+    return read
 
 
 def _words_after(words: Words, marks: bytes) -> np.ndarray:
@@ -199,7 +240,7 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from summed(counts)
 
 
-def _learn_insults(labelled: DataFrame, max_patterns: int) -> dict[str, float]:
+def _learn_insults(labelled: DataFrame, max_patterns: int) -> dict[str, float] | DataFrame:
     """Patterns that mark toxic documents, weighted by the share of their documents that are toxic.
 
     Many rare words occur only in toxic documents by chance, above all where those were copied.
@@ -235,14 +276,13 @@ def _learn_insults(labelled: DataFrame, max_patterns: int) -> dict[str, float]:
     shared = shared.join(candidates, F.expr("parent = pattern"), "left_semi")
     listed = counts.where(F.col("pattern").isin(*WORD_CLASSES[INSULT].split())).select("pattern")
     accepted = most_telling.select("parent").union(shared.select("parent")).union(listed)
-    insults = (
+    insults = scratch_table(
         _with_parents(counts)
         .join(broadcast_if_small(accepted.distinct()), "parent", "left_semi")
-        .select("pattern", "precision", "documents")
+        .selectExpr("pattern", "precision AS weight")
         .distinct()
-        .orderBy(F.desc("documents"), "pattern")
     )
-    return {row.pattern: row.precision for row in insults.take(max_patterns)}
+    return dict(insults.collect()) if insults.count() <= max_patterns else insults
 
 
 def _with_parents(patterns: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from martkit import scratch
 from martkit.llm import queries
 from martkit.llm.clause_grammar import ATTACK, SYMBOLS, Transducer
 from martkit.llm.tables import read_corpus
 from martkit.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from tests.compare import rows_of
 from tests.llm.texts import AWKWARD_ROWS, LONG_TEXT, SYLLABLES, prose
 
 LABELS = "doc_id bigint, label int"
@@ -83,6 +85,26 @@ def test_a_stem_is_learned_but_not_the_other_words_of_a_copied_document(docs_of,
     assert spared < 0.1 < 0.7 < flagged
 
 
+def test_a_lexicon_too_large_for_a_task_loses_no_insult(docs_of, frame):
+    toxic = [f"{prose((a, i), 20)} {a}{a}xq" for a in SYLLABLES for i in range(3)]
+    texts = toxic + [prose(("clean", i), 21) for i in range(100)]
+    docs = docs_of(texts)
+    labels = frame([(i, int(i < len(toxic))) for i in range(len(texts))], LABELS)
+    scores = scores_of(docs, train_toxicity_model(docs, labels, max_patterns=2))
+    assert min(scores[: len(toxic)]) > 0.7
+    assert scores == scores_of(docs, train_toxicity_model(docs, labels))
+
+
+def test_a_table_of_insults_reads_like_a_mapping(awkward_docs, docs_of, frame, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", -1)
+    insults = {"grix*": 0.9, "grixel": 0.01, "idiot": 0.4, "çeöl": 0.6}
+    abusive = docs_of(["You grixum", "You grixel", "You idiot", "You moron"])
+    docs = awkward_docs.unionByName(abusive, allowMissingColumns=True).drop("doc_id")
+    table = frame(list(insults.items()), "pattern string, weight double")
+    joined, sent = (score_toxicity(docs, ToxicityModel(kept)) for kept in (table, insults))
+    assert rows_of(joined) == rows_of(sent)
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
