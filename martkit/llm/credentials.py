@@ -2,7 +2,7 @@
 
 A credential often has several parts: an identifier, a secret and an endpoint. Strong parts, such as
 a long assigned token, are always reported. Weak ones, such as a short password or a host name, are
-everywhere in ordinary text, and are reported only if a complementary part lies within reach in the
+everywhere in ordinary text, and are reported only if a complementary part lies anywhere in the
 same scope. That interval join is a sorted sweep, so a text full of parts makes no pairs.
 """
 
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from martkit.llm.blocks import map_texts
 from martkit.llm.documents import doc_key, unpacked, with_findings
 
-# The most characters between two parts of one credential.
-REACH = 200
 # A scope ends at a blank line, or at the section header of a configuration file.
 SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n)")
 
@@ -84,19 +82,22 @@ SHAPES = (
 )
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """One row per document: its `doc_id`, and its `findings` by start and then as in `SHAPES`.
 
     A finding has a `start` and an exclusive `end` in code points, a `kind`, and whether it is
     `strong`. A secret also names the starts of the nearest `identifier` and `endpoint` that it is
-    linked to. A weak secret needs one of those; other weak parts need a secret within reach.
+    linked to. A weak secret needs one of those; other weak parts need a secret. Links span a whole
+    scope, unless `reach` gives the most characters that may lie between two parts.
 
     Null and empty texts have no findings, and repeated rows get one result.
     """
     return _findings(docs, reach).select("doc.doc_id", "findings")
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, mark: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, reach: int | None = None, mark: str = "[REDACTED]"
+) -> DataFrame:
     """Every row of `docs`, with `mark` for each finding or group of overlapping findings.
 
     A text without findings, null included, stays exactly as it is.
@@ -133,7 +134,7 @@ def _parts_of(text: str, shapes: list[int]) -> Iterator[tuple[int, int, int, int
                 yield start, end, shape, bisect(scope_ends, start)
 
 
-def _findings(docs: DataFrame, reach: int) -> DataFrame:
+def _findings(docs: DataFrame, reach: int | None) -> DataFrame:
     described = {
         name: F.get(F.lit([getattr(shape, name) for shape in SHAPES]), F.col("shape"))
         for name in ("kind", "role", "strong")
@@ -159,12 +160,13 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _nearest(role: str, reach: int) -> Column:
-    """The start of the closest part with `role` in the same scope, if it is within `reach`."""
+def _nearest(role: str, reach: int | None) -> Column:
+    """The start of the closest part with `role` in the same scope, and within `reach` if given."""
     scope = Window.partitionBy("doc", "scope")
     part = F.when(F.col("role") == role, F.struct("end", "start"))
     before = F.max(part).over(scope.orderBy("start"))
     after = F.min(part["start"]).over(scope.orderBy(F.desc("start")))
     sides = [(F.col("start") - before["end"], before["start"]), (after - F.col("end"), after)]
-    near = [F.when(gap <= reach, F.struct(gap.alias("gap"), at.alias("at"))) for gap, at in sides]
-    return F.least(*near)["at"]
+    near = [F.when(at.isNotNull(), F.struct(gap.alias("gap"), at.alias("at"))) for gap, at in sides]
+    nearest = F.least(*near)
+    return nearest["at"] if reach is None else F.when(nearest["gap"] <= reach, nearest["at"])

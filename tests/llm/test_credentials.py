@@ -22,11 +22,11 @@ STRONG = {
 }
 
 
-def found_in(docs_of, cases):
+def found_in(docs_of, cases, **options):
     texts = list(cases)
     return {
         texts[doc_id]: [(f.kind, texts[doc_id][f.start : f.end]) for f in findings]
-        for doc_id, findings in find_secrets(docs_of(texts)).collect()
+        for doc_id, findings in find_secrets(docs_of(texts), **options).collect()
     }
 
 
@@ -46,7 +46,18 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(docs_of):
         "db://ann:fake1@db.example.com:5432/x": [*login, ("endpoint", "db.example.com:5432/x")],
         f"{LONG_TEXT} user=ann pwd=fake1": login,
     }
-    assert found_in(docs_of, cases) == cases
+    assert found_in(docs_of, cases, reach=200) == cases
+    assert found_in(docs_of, cases) == cases | {f"user=ann{' ' * 197}pwd=fake1": login}
+
+
+def test_parts_are_linked_across_a_long_section_but_not_beyond_it(docs_of):
+    settings = "retries = 3\n" * 500
+    section = f"[db]\nuser=%s\n{settings}pwd=%s\n{settings}host=%s\n[other]\npwd=fake2"
+    text = section % ("ann", "fake1", "db.example.com")
+    docs = docs_of([text])
+    assert rows_of(redact_secrets(docs, mark="#")) == [(0, section % ("#", "#", "#"))]
+    _, secret, _ = find_secrets(docs).first().findings
+    assert (secret.identifier, secret.endpoint) == (text.index("ann"), text.index("db."))
 
 
 def test_a_secret_links_to_its_nearest_parts(docs_of):
