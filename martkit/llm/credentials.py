@@ -24,8 +24,9 @@ from martkit.llm.documents import doc_key, unpacked, with_findings
 SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n)")
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-_PARTS = "array<struct<start: int, end: int, shape: int, scope: int>>"
-_ARROW_PARTS = pa.list_(pa.struct(dict.fromkeys(["start", "end", "shape", "scope"], pa.int32())))
+_PART_FIELDS = ("match_start", "start", "end", "shape", "scope")
+_PARTS = f"array<struct<{', '.join(f'{name}: int' for name in _PART_FIELDS)}>>"
+_ARROW_PARTS = pa.list_(pa.struct(dict.fromkeys(_PART_FIELDS, pa.int32())))
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,14 @@ class Shape:
     strong: bool = False
     fits: Callable[[str], bool] = bool
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """The leftmost matches that do not overlap, without those that do not fit."""
+    def spans(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The leftmost matches that do not overlap, without those that do not fit.
+
+        Each is given as its own start, followed by the start and end of its part.
+        """
         for match in re.finditer(self.pattern, text, re.ASCII):
             if self.fits(match[match.re.groups]):
-                yield match.span(match.re.groups)
+                yield match.start(), *match.span(match.re.groups)
 
 
 def _looks_random(value: str) -> bool:
@@ -90,6 +94,8 @@ def find_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     linked to. A weak secret needs one of those; other weak parts need a secret. Links span a whole
     scope, unless `reach` gives the most characters that may lie between two parts.
 
+    `start` is that of the value alone. `match_start` takes in what introduces it, such as `token=`.
+
     Null and empty texts have no findings, and repeated rows get one result.
     """
     return _findings(docs, reach).select("doc.doc_id", "findings")
@@ -124,14 +130,14 @@ def _find_parts(texts: pa.Array) -> pa.Array:
     return pa.array(parts, _ARROW_PARTS)
 
 
-def _parts_of(text: str, shapes: list[int]) -> Iterator[tuple[int, int, int, int]]:
+def _parts_of(text: str, shapes: list[int]) -> Iterator[tuple[int, ...]]:
     scope_ends = [match.end() for match in SCOPE_END.finditer(text)]
     taken = np.zeros(len(text), bool)
     for shape in shapes:
-        for start, end in SHAPES[shape].spans(text):
+        for match_start, start, end in SHAPES[shape].spans(text):
             if SHAPES[shape].strong or not taken[start:end].any():
                 taken[start:end] = True
-                yield start, end, shape, bisect(scope_ends, start)
+                yield match_start, start, end, shape, bisect(scope_ends, start)
 
 
 def _findings(docs: DataFrame, reach: int | None) -> DataFrame:
@@ -144,7 +150,8 @@ def _findings(docs: DataFrame, reach: int | None) -> DataFrame:
     finding = """struct(
         start, end, kind, strong,
         if(role = 'secret', identifier, NULL) AS identifier,
-        if(role = 'secret', endpoint, NULL) AS endpoint)"""
+        if(role = 'secret', endpoint, NULL) AS endpoint,
+        match_start)"""
     reported = f"""collect_list(struct(start, shape, {finding} AS finding))
         FILTER (WHERE strong OR {completed})"""
     return (

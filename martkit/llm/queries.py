@@ -57,11 +57,16 @@ def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's strong findings, counted and digested, and all findings as kind:start:end."""
+    """Each document's strong findings, counted and digested, and all findings as kind:start:end.
+
+    A strong finding spans its whole match, so that of an assignment begins at the assigned name.
+    """
 
     def listed(findings: str) -> str:
-        spans = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
-        return f"array_join({spans}, ',')"
+        start = "if(f.strong, f.match_start, f.start)"
+        span = f"concat_ws(':', f.kind, {start}, f.end)"
+        placed = f"struct({start} AS start, NOT f.strong AS weak, i AS place, {span} AS span)"
+        return f"array_join(sort_array(transform({findings}, (f, i) -> {placed})).span, ',')"
 
     kinds = [shape.kind for shape in SHAPES if shape.strong]
     return find_secrets(read_corpus(spark, folder, "documents")).selectExpr(

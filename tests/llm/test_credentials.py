@@ -78,7 +78,7 @@ def test_strong_findings_equal_plain_searches(spark, tmp_path):
     expected = []
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, shortest)) in enumerate(STRONG.items())
             for match in re.finditer(pattern, text)
             if len(match[1]) >= shortest
@@ -90,6 +90,17 @@ def test_strong_findings_equal_plain_searches(spark, tmp_path):
     assert rows_of(report.drop("spans")) == in_any_order(expected)
 
 
+def test_a_reported_assignment_spans_its_name_and_value(spark, tmp_path):
+    texts = [f"😀 Token = '{'0a' * 8}' user=ann", "user=token=made-up-value"]
+    pq.write_table(pa.table({"doc_id": [0, 1], "text": texts}), tmp_path / "documents.parquet")
+    spans = [("assign:2:27,hex:11:27", "account:34:37"), ("assign:5:24", "account:5:10")]
+    report = queries.secret_report(spark, str(tmp_path))
+    assert rows_of(report.select("doc_id", "base_sha256", "spans")) == [
+        (doc_id, hashlib.sha256(strong.encode()).hexdigest(), f"{strong},{weak}")
+        for doc_id, (strong, weak) in enumerate(spans)
+    ]
+
+
 def test_redaction_merges_overlapping_findings(docs_of):
     docs = docs_of([f"é token = 'x{'0a' * 9}y' and {ACCESS}", "pwd=fake1"])
     assert rows_of(redact_secrets(docs, mark="#")) == [(0, "é token = '#' and #"), (1, "pwd=fake1")]
