@@ -1,12 +1,16 @@
 """The search for near copies against a comparison of all pairs."""
 
 from fractions import Fraction
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
+from martkit.operators import similarity as search
 from martkit.operators.similarity import near_copies
 from martkit.plans.catalog.queries import similar_tables
+from martkit.scratch import scratch_root
 from martkit.sources.tables import read_source
 
 
@@ -55,6 +59,29 @@ def test_every_set_with_a_partner_gets_one(frame, threshold):
     assert_finds_all_partners(near_copies(items, threshold), sets, threshold)
 
 
+def test_splitting_crowded_buckets_in_slices_loses_no_partner(frame, monkeypatch):
+    monkeypatch.setattr(search, "_IS_CROWDED", "seekers > 20")
+    monkeypatch.setattr(search, "SLICE_MEMBERS", 50)
+    random = Random(3)
+    drawn = [frozenset(random.sample(range(25), random.randint(4, 10))) for _ in range(600)]
+    sets = dict(enumerate([*drawn, *crowd(20, 2), *crowd(20, 5)]))
+    items = frame([(i, list(each)) for i, each in sets.items()], "id int, elements array<int>")
+    assert_finds_all_partners(near_copies(items), sets)
+
+
+def test_large_sets_among_small_ones_take_little_scratch_space(spark, frame):
+    random = Random(4)
+    drawn = [random.sample(range(500), size) for size in [6] * 4_000 + [200] * 12]
+    drawn += [drawn[0][1:], drawn[-1][40:]]
+    items = frame(list(enumerate(drawn)), "id int, elements array<int>")
+    scratch = Path(urlparse(scratch_root(spark)).path)
+    earlier = set(scratch.rglob("*"))
+    result = near_copies(items)
+    assert 0 < sum(file.stat().st_size for file in set(scratch.rglob("*")) - earlier) < 1_000_000
+    found = sorted(map(tuple, result.collect()))
+    assert found == [(0, 4012, 5 / 6), (4011, 4013, 0.8), (4012, 0, 5 / 6), (4013, 4011, 0.8)]
+
+
 def test_catalog_tables_are_compared_by_lower_cased_names(spark, folder):
     sets = {}
     for entity in read_source(spark, folder, "catalog_entities").where("NOT deleted").collect():
