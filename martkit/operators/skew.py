@@ -39,6 +39,15 @@ class HotKeys:
         """Whether a row's key is hot. Never null."""
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
+    def having(self, rows: DataFrame, condition: Column) -> "HotKeys":
+        """The hot keys whose `rows` meet an aggregate `condition`, which is tested on all of them.
+
+        Keys that share a hash are tested together, just as `contain_row` takes them together.
+        """
+        by_hash = rows.where(self.contain_row()).groupBy(F.xxhash64(*self.columns))
+        tested = by_hash.agg(condition).collect()
+        return HotKeys(self.columns, tuple(sorted(key for key, is_met in tested if is_met)))
+
 
 def lookup_join(
     rows: DataFrame,

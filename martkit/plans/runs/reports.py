@@ -9,7 +9,7 @@ from martkit.functions import sql
 from martkit.functions.scalars import instant
 from martkit.operators.medians import fine_median
 from martkit.operators.ordered import OrderedGroups
-from martkit.operators.skew import lookup_join
+from martkit.operators.skew import HotKeys, lookup_join
 from martkit.plans.runs.events import JOB, RUN
 from martkit.scratch import checkpoint
 
@@ -62,17 +62,21 @@ def stale_input_runs(runs: DataFrame) -> DataFrame:
 
     This is an as-of join: a dataset's reads and writes are put in one sequence by start, and each
     read looks back to the last write. Reads sort first, so a write at the same instant is not seen.
+    A hot dataset that is only read or only written has no stale reads, and is not shuffled.
     """
     started = checkpoint(runs.where("started_at IS NOT NULL"))
     sides = "stack(2, false, inputs, true, outputs) AS (writes, datasets)"
     touches = started.selectExpr(*RUN, "state", "started_at", "ended_at", sides).selectExpr(
         "* EXCEPT (datasets)", "explode(datasets) AS dataset"
     )
+    hot = HotKeys.find(touches, ["dataset"])
+    one_sided = hot.having(touches, F.min("writes") == F.max("writes"))
+    touches = touches.where(~one_sided.contain_row())
     problem = """CASE
         WHEN writer.ended_at IS NULL OR writer.ended_at > started_at THEN 'unfinished'
         WHEN writer.state IN ('FAIL', 'ABORT') THEN 'failed' END AS problem"""
     return (
-        OrderedGroups.of(touches, ["dataset"], ["started_at", "writes", "run_id", *JOB])
+        OrderedGroups.of(touches, ["dataset"], ["started_at", "writes", "run_id", *JOB], hot)
         .with_last_before("writer", F.expr("if(writes, struct(run_id, state, ended_at), NULL)"))
         .rows.where("NOT writes AND writer IS NOT NULL")
         .selectExpr(*RUN, "dataset", "writer.run_id AS writer_run_id", problem)

@@ -2,6 +2,8 @@
 
 import pytest
 
+from martkit.operators.ordered import OrderedGroups
+from martkit.operators.skew import MIN_HOT_ROWS
 from martkit.plans.runs import history, reports
 from martkit.plans.runs.events import valid_events
 from tests.compare import rows_of
@@ -56,3 +58,42 @@ def test_an_input_is_judged_by_the_last_write_that_started_earlier(runs_of):
         ("during w1", "w1", "unfinished"),
         ("with w2", "w1", "failed"),
     ]
+
+
+def test_hot_datasets_that_are_only_read_or_only_written_are_not_put_in_order(runs_of, monkeypatch):
+    ordered, prepare = set(), OrderedGroups.of
+
+    def noting(rows, *args):
+        ordered.update(row.dataset for row in rows.collect())
+        return prepare(rows, *args)
+
+    monkeypatch.setattr(OrderedGroups, "of", noting)
+    starts = [event(str(i), "START", "06:00:00", "calendar", "log") for i in range(MIN_HOT_ROWS)]
+    runs = runs_of(
+        *starts,
+        event("writer", "START", "05:00:00", outputs="t"),
+        event("reader", "START", "07:00:00", inputs="t calendar"),
+    )
+    assert rows_of(reports.stale_input_runs(runs)) == [
+        ("jobs", "job", "reader", "db.t", "writer", "unfinished")
+    ]
+    assert ordered == {"db.t"}
+
+
+def test_a_lone_writer_or_reader_of_a_hot_dataset_counts_among_odd_events(runs_of):
+    ids = [str(i) for i in range(MIN_HOT_ROWS)]
+    payloads = [
+        *(event(run, "START", "06:00:00", "calendar rates", "log") for run in ids),
+        *timed("writer", "05:00:00", "05:10:00", "ABORT", outputs="calendar"),
+        event("never started", "FAIL", "05:00:00", outputs="rates"),
+        event("reader", "START", "07:00:00", inputs="log"),
+        event(None, "START", "05:30:00", outputs="calendar rates"),
+        None,
+        "",
+    ]
+    stale = reports.stale_input_runs(runs_of(*payloads, *payloads))
+    assert rows_of(stale.drop("job_namespace", "job_name")) == [
+        *((run, "db.calendar", "writer", "failed") for run in sorted(ids)),
+        ("reader", "db.log", max(ids), "unfinished"),
+    ]
+    assert rows_of(reports.stale_input_runs(runs_of())) == []
