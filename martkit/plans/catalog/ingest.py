metadata_ingest: shuffle each table's columns once

Symptom: metadata_ingest wrote and read 115.6 MB of shuffle for 10 MB of metadata.
Evidence: Column lists moved four times: the stored ones by schema (26.7 MB) and by name (30.5 MB), the scanned ones by relation (19.5 MB) and by name (28.4 MB).
Fix: Curated fields are matched to the scan before its column lists are built, and only entities that the scan missed carry their lists into the join by schema. For that, merge_scan now takes the metadata and scan settings and calls harvest itself. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 309 -> 284 s, shuffle 0.87 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 247 -> 428 MB; at 6 GB of input CPU 848 -> 724 s, shuffle 7.06 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.27 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 495 -> 495 MB.

@@ -23,7 +23,6 @@ from martkit.plans.catalog.physical import (
     SERVICE,
     DatabaseMetadata,
     ScanSettings,
-    harvest,
     merge_scan,
 )
 from martkit.plans.lineage.columns import trace_columns
@@ -123,8 +122,7 @@ def ingest_metadata(
     warehouse: Warehouse, metadata: DatabaseMetadata, settings: ScanSettings = ScanSettings()
 ) -> dict[str, int]:
     """Merge a scan of the databases into the stored entities, and count them by action."""
-    swept = metadata.scanned_schemas(settings).where(F.lit(settings.mark_deleted))
-    merged = merge_scan(stored(warehouse, ENTITIES), harvest(metadata, settings), swept)
+    merged = merge_scan(stored(warehouse, ENTITIES), metadata, settings)
     by_action = {action: f"count_if(action = '{action}')" for action in ACTIONS}
     return warehouse.replace_and_measure(ENTITIES, merged, **by_action)
 

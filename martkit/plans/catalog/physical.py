@@ -81,11 +81,16 @@ def filter_relations(
     return outside if kinds is None else outside.where(F.col("kind").isin(*kinds))
 
 
-def with_column_list(relations: DataFrame, columns: DataFrame) -> DataFrame:
-    """Add each relation's columns as an ordered `column_list`, empty if it has none."""
+def with_column_list(
+    relations: DataFrame, columns: DataFrame, ids: DataFrame | None = None
+) -> DataFrame:
+    """Add each relation's columns as an ordered `column_list`, empty if it has none.
+
+    `relations` is computed twice, unless `ids` is a cheaper source of its `relation_id` values.
+    """
     column = F.struct("ordinal", "column_name", "data_type", "description")
     lists = (
-        columns.join(relations, "relation_id", "left_semi")
+        columns.join(relations if ids is None else ids, "relation_id", "left_semi")
         .groupBy("relation_id")
         .agg(F.sort_array(F.collect_list(column)).alias("column_list"))
     )
@@ -93,36 +98,51 @@ def with_column_list(relations: DataFrame, columns: DataFrame) -> DataFrame:
     return listed.withColumn("column_list", or_empty("column_list"))
 
 
-def harvest(metadata: DatabaseMetadata, settings: ScanSettings) -> DataFrame:
-    """One entity per scanned relation, with the fields that a database can tell."""
+def harvest(
+    metadata: DatabaseMetadata, settings: ScanSettings, known: DataFrame | None = None
+) -> DataFrame:
+    """One entity per scanned relation, with the fields that a database can tell.
+
+    The fields of `known` are added by `fqn`. That is done before the column lists are built, so
+    that these need no second shuffle.
+    """
     relations = metadata.scanned_relations(settings).select("relation_id", "fqn", *SCANNED_FIELDS)
-    return with_column_list(relations, metadata.columns).drop("relation_id")
+    matched = relations if known is None else relations.join(known, "fqn", "left")
+    listed = with_column_list(matched, metadata.columns, ids=relations).drop("relation_id")
+    # Made again from its parts, so that the join above need not carry both.
+    fqn = table_fqn(settings.service, "database_name", "schema_name", "table_name")
+    return listed.withColumn("fqn", fqn)
 
 
-def merge_scan(current: DataFrame, scanned: DataFrame, swept_schemas: DataFrame) -> DataFrame:
+def merge_scan(current: DataFrame, metadata: DatabaseMetadata, settings: ScanSettings) -> DataFrame:
     """The catalog after a scan, with the `action` taken on each entity.
 
     A scanned entity is added, restored or refreshed; what people curate stays as it is. An entity
-    that the scan missed is kept, or flagged as vanished if it lay in one of `swept_schemas`.
+    that the scan missed is kept, or with `mark_deleted` flagged as vanished if it lay in a scanned
+    schema. A swept schema that is listed twice gives its stored entities twice, found or missed.
     """
-    old = _with_swept_flag(current, swept_schemas).selectExpr("fqn", "struct(*) AS old")
-    new = scanned.selectExpr("fqn", "struct(*) AS new")
-
-    def latest(name: str) -> str:
-        return f"if(new IS NULL, old.{name}, new.{name}) AS {name}"
-
-    return old.join(new, "fqn", "full").selectExpr(
-        "fqn",
-        *map(latest, SCANNED_FIELDS),
-        "new IS NULL AND (old.deleted OR old.swept) AS deleted",
-        latest("column_list"),
-        *(f"old.{name} AS {name}" for name in CURATED_FIELDS),
-        """CASE
-            WHEN old IS NULL THEN 'added'
-            WHEN new IS NOT NULL THEN if(old.deleted, 'restored', 'refreshed')
-            WHEN old.swept AND NOT old.deleted THEN 'vanished'
-            ELSE 'kept' END AS action""",
+    swept_schemas = metadata.scanned_schemas(settings).where(F.lit(settings.mark_deleted))
+    known = _with_swept_flag(current, swept_schemas).selectExpr(
+        "fqn", *CURATED_FIELDS, "deleted IS TRUE AS was_deleted"
+    )
+    action = """CASE
+        WHEN was_deleted IS NULL THEN 'added'
+        WHEN was_deleted THEN 'restored'
+        ELSE 'refreshed' END"""
+    found = harvest(metadata, settings, known).withColumns(
+        {"deleted": F.lit(False), "action": F.expr(action)}
+    )
+    # Hashing a partition's distinct names takes less memory than sorting its whole entities.
+    seen = metadata.scanned_relations(settings).select("fqn").hint("shuffle_hash")
+    unseen = current.join(seen, "fqn", "left_anti")
+    missed = _with_swept_flag(unseen, swept_schemas).withColumns(
+        {
+            "deleted": F.expr("deleted OR swept"),
+            "action": F.expr("if(swept AND NOT deleted, 'vanished', 'kept')"),
+        }
     )
+    fields = ["fqn", *SCANNED_FIELDS, "deleted", "column_list", *CURATED_FIELDS, "action"]
+    return found.select(*fields).unionByName(missed.select(*fields))
 
 
 def mark_deleted(current: DataFrame, seen: DataFrame, swept_schemas: DataFrame) -> DataFrame:

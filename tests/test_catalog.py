@@ -15,7 +15,7 @@ from martkit.plans.flights.project import SOURCE
 from martkit.sources.artifacts import CATALOGS, MANIFESTS, document_name
 from martkit.sources.jdbc import Database
 from martkit.sources.tables import read_source
-from tests.compare import assert_same_rows, local_path, rows_of
+from tests.compare import assert_same_rows, in_any_order, local_path, rows_of
 from tests.samples import CLEAN_FLIGHTS, DIRTY_FLIGHTS, node
 
 
@@ -187,6 +187,64 @@ class TestSync:
             ingest.sync_catalog(warehouse, artifact_settings=settings).raise_if_failed()
 
 
+class TestOddScans:
+    @pytest.fixture
+    def scan(self, warehouse, frame):
+        def merged(entities, schemas, relations, columns):
+            warehouse.replace(ingest.ENTITIES, frame(entities, "catalog_entities"))
+            tables = [(number, 1, name, "r", 0.0, None) for number, name in relations]
+            metadata = DatabaseMetadata(
+                frame(schemas, "db_schemas"),
+                frame(tables, "db_relations"),
+                frame([(number, 1, name, "text", None) for number, name in columns], "db_columns"),
+            )
+            ingest.ingest_metadata(warehouse, metadata)
+            fields = ["table_name", "action", "deleted", "owner_name", "column_list.column_name"]
+            return rows_of(warehouse.read(ingest.ENTITIES).select(*fields))
+
+        return merged
+
+    def test_null_keys_match_nothing_and_lose_no_row(self, scan):
+        entities = [
+            entity("bookings", "no id", deleted=None, owner="ops"),
+            entity("bookings", "unsure", deleted=None),
+            entity(None, "no schema"),
+            (None, *entity("bookings", "no fqn")[1:]),
+        ]
+        relations, columns = [(None, "no id"), (1, None), (2, "")], [(None, "x"), (1, None)]
+        assert scan(entities, [(1, "demo", "bookings")], relations, columns) == in_any_order(
+            [
+                ("no id", "refreshed", False, "ops", []),
+                ("unsure", "kept", True, None, None),
+                ("no schema", "kept", False, None, None),
+                ("no fqn", "vanished", True, None, None),
+                (None, "added", False, None, [None]),
+                ("", "added", False, None, []),
+            ]
+        )
+
+    @pytest.mark.parametrize("listings", [1, 2])
+    def test_repeated_keys_are_not_merged(self, scan, listings):
+        entities = [
+            entity("bookings", "a", owner="ops"),
+            entity("bookings", "a", deleted=True, owner="bi"),
+            *[entity("bookings", "gone")] * 2,
+        ]
+        schemas = [(1, "demo", "bookings"), (2, "demo", "bookings")][:listings]
+        stored = [
+            ("a", "refreshed", False, "ops", ["x", "x"]),
+            ("a", "restored", False, "bi", ["x", "x"]),
+            ("gone", "vanished", True, None, None),
+        ]
+        added = ("b", "added", False, None, ["x", "x"])
+        found = scan(entities, schemas, [(1, "a"), (1, "a"), (1, "b")], [(1, "x")] * 2)
+        assert found == in_any_order([*stored * 2 * listings, added])
+
+    def test_an_empty_scan_keeps_the_catalog(self, scan):
+        assert scan([entity("bookings", "a")], [], [], []) == [("a", "kept", False, None, None)]
+        assert scan([], [], [], []) == []
+
+
 def test_the_daily_run_documents_itself_for_a_new_catalog(warehouse, frame, metadata):
     warehouse.replace(SOURCE.table, frame(CLEAN_FLIGHTS, "flights"))
     refresh.refresh(warehouse)

@@ -18,6 +18,7 @@ from martkit.plans.lineage import queries as lineage
 from martkit.plans.runs import duckdb_sql as runs_sql
 from martkit.plans.runs import queries as runs
 from martkit.session import overridden
+from martkit.sources.warehouse import Warehouse
 from tests.awkward import write_tables
 from tests.compare import AS_IF_LARGE, assert_matches_sql
 from tests.samples import at, deliveries, event, flight, node
@@ -36,6 +37,18 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffles(rows):
+    """The steps of a plan that shuffle, each with the steps that feed it."""
+
+    def below(step):
+        if step.nodeName() == "Exchange":
+            yield step
+        for position in range(step.children().size()):
+            yield from below(step.children().apply(position))
+
+    return list(below(rows._jdf.queryExecution().executedPlan().initialPlan()))
+
+
 class TestPlans:
     def test_the_mart_reads_three_columns_and_shuffles_once(self, spark, typical, plan_of):
         plan = plan_of(flights.local_daily_mart(spark, typical))
@@ -59,6 +72,19 @@ class TestPlans:
         assert steps(plan, "Exchange") == 0 and steps(plan, "BroadcastHashJoin") == 2
         assert plan.count("split(line_text") == 2
 
+    def test_a_scan_shuffles_only_missed_tables_columns_twice(self, spark, typical, monkeypatch):
+        found, replace = [], Warehouse.replace
+
+        def noting(warehouse, name, rows):
+            found.extend(shuffles(rows))
+            return replace(warehouse, name, rows)
+
+        monkeypatch.setattr(Warehouse, "replace", noting)
+        with overridden(spark, AS_IF_LARGE):
+            catalog.catalog_after_scan(spark, typical)
+        wide = [step for step in found if "column_name" in step.schema().catalogString()]
+        assert sorted("LeftAnti" in step.treeString() for step in wide) == [False, False, True]
+
 
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory):
