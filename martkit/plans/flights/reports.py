route_delay_stats: shuffle only counts in the delay histogram

Symptom: route_delay_stats wrote and read 68.0 MB of shuffle for 44 MB of flights.
Evidence: Both shuffles of the histogram (39.8 and 28.2 MB) carried six measures per route and delay, although the delays' count, sum and maximum follow from the row's own delay and flight count.
Fix: Those three are worked out after the shuffles. The shuffle by route keeps the session's partition count, so that smaller rows are not merged into larger sorts.
Effect: at 1 GB of input CPU 266 -> 303 s, shuffle 0.67 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 843 -> 810 s, shuffle 4.08 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 267 -> 229 s, shuffle 0.57 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -8,6 +8,7 @@ from martkit.operators.medians import mark_middle, middle_mean
 from martkit.operators.ordered import number_rows
 from martkit.operators.relational import top_k_per_group
 from martkit.plans.flights.models import DELAY, IS_CANCELLED, in_reporting_order, traffic_measures
+from martkit.session import shuffle_partitions
 from martkit.sources.warehouse import Warehouse
 
 MART_EXPORT = "exports.daily_flight_stats"
@@ -41,13 +42,20 @@ def route_stats(staged: DataFrame) -> DataFrame:
     """The mart's measures per route, with its cancellations and its exact median delay.
 
     All of them come from one histogram of delays, so the busiest route shrinks to a row per
-    tenth of a minute before it is shuffled.
+    tenth of a minute before it is shuffled. A row's flights share one delay, so their delays'
+    count, sum and maximum are worked out from it instead of being aggregated and shuffled.
     """
     histogram = staged.groupBy("route_no", DELAY).agg(
         *_additive_measures(), count_where(IS_CANCELLED).alias("cancelled_count")
     )
+    # Counts compress well, so merging partitions by their size would give a task more to sort.
+    by_route = histogram.repartition(shuffle_partitions(staged.sparkSession), "route_no")
+    counts = by_route.withColumn("delay_count", F.expr(f"if({DELAY} IS NULL, 0, flight_count)"))
+    # A wider type would leave the mean's division too few decimals to round correctly.
+    delay_sum = (F.col(DELAY) * F.col("delay_count")).cast(histogram.schema["delay_sum"].dataType)
     return (
-        mark_middle(histogram, ["route_no"], DELAY, "delay_count")
+        mark_middle(counts, ["route_no"], DELAY, "delay_count")
+        .withColumns({"delay_sum": delay_sum, "max_delay_min": F.col(DELAY)})
         .groupBy("route_no")
         .agg(
             *_combined_measures(),

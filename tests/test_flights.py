@@ -218,3 +218,33 @@ class TestChanges:
             changes.apply_updates(warehouse, updates)
         assert_same_rows(spark.table(SOURCE.table), frame(CLEAN_FLIGHTS, "flights"))
         self.assert_mart_equals_a_rebuild(warehouse)
+
+
+class TestRouteStats:
+    def test_null_routes_missing_delays_and_repeats_all_count(self, frame):
+        late = flight(1, "Arrived", "2025-09-01 08:00", "2025-09-01 08:10")
+        flights = [
+            *[late] * 2,
+            flight(2, "Cancelled", "2025-09-01 08:00", "2025-09-01 08:00:06"),
+            flight(3, None, "2025-09-01 08:00", "2025-09-01 07:59:54"),
+            flight(4, "Cancelled", "2025-09-01 08:00"),
+            flight(5, "Arrived", "2025-09-01 08:00", "2025-09-01 07:59:54", route=None),
+            flight(6, "Delayed", "2025-09-01 08:00", "2025-09-01 07:59:48", route=None),
+            flight(None, "Scheduled", None, route=""),
+        ]
+        stats = reports.route_stats(models.stage_flights(frame(flights, "flights")))
+        assert rows_of(stats) == [
+            ("", 1, 1, None, None, 0, None),
+            ("RT1", 5, 2, Decimal("5.0"), Decimal("10.0"), 2, Decimal("5.05")),
+            (None, 2, 1, Decimal("-0.2"), Decimal("-0.1"), 0, Decimal("-0.15")),
+        ]
+        assert rows_of(reports.route_stats(models.stage_flights(frame([], "flights")))) == []
+
+    def test_a_mean_just_under_a_half_rounds_down(self, spark):
+        staged = spark.range(200_001).selectExpr(
+            "'RT1' AS route_no",
+            "'Arrived' AS status",
+            "true AS is_active",
+            f"CAST(id % 2 / 10 AS DECIMAL(8, 1)) AS {models.DELAY}",
+        )
+        assert reports.route_stats(staged).first().avg_delay_min == Decimal("0.0")

@@ -55,6 +55,10 @@ class TestPlans:
         assert "<status:string,scheduled_departure:timestamp,actual_departure:timestamp>" in plan
         assert steps(plan, "Exchange") == 1 and steps(plan, "HashAggregate") == 2
 
+    def test_route_stats_shuffle_only_three_counts_per_route_and_delay(self, spark, typical):
+        found = shuffles(flights.route_stats(spark, typical))
+        assert [step.schema().length() for step in found] == [5, 5]
+
     def test_null_checks_reach_the_scan(self, spark, typical, plan_of):
         plan = plan_of(flights.incomplete_flights(spark, typical))
         assert re.search(r"PushedFilters: .*IsNull\(scheduled_departure\)", plan)
